@@ -79,7 +79,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) ->
     )
     links = materialize(to_nodes.union(to_hub))
 
-    scores = nodes.withColumn("score", F.lit(1 / size)).union(senders.agg(F.lit(_HUB), F.sum("spread")))
+    scores = nodes.withColumn("score", F.lit(1 / size)).union(senders.agg(F.lit(_HUB), F.avg("spread")))
     for step in range(1, steps + 1):
         scores = (
             links.join(scores.toDF("source", "score"), "source")

@@ -89,7 +89,7 @@ def parse_csv_contents(files: DataFrame, large_bytes: int = LARGE_CONTENT_BYTES)
     spread = _split_records(files.where(large)).repartition("file_no", "record_no")
     records = _split_records(files.where(~large)).unionByName(spread)
     split = {"record_no": F.col("record_no").cast("long"), "fields": _split_fields(F.col("record"))}
-    return CsvFiles(files.select("file_no", "file_name"), _chosen_fields(records.withColumns(split)))
+    return CsvFiles(files.select("file_no", "file_name"), _chosen_fields(records.withColumns(split), _unquote))
 
 
 def without_records(files: DataFrame) -> DataFrame:

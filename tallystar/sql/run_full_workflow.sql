@@ -1,7 +1,9 @@
 -- The four tables defined here hide the given star, so that the reports read the one that was just built.
 WITH kept AS (FROM ({{build_dimensions}}) WHERE NOT EXISTS (FROM ({{current_cleaned}}) WHERE long_name)),
 dim_country(country_id, country) AS (SELECT member_id, member_name FROM kept WHERE dimension_name = 'country'),
-dim_employment(employment_id) AS (SELECT member_id FROM kept WHERE dimension_name = 'employment'),
+dim_employment(employment_id, employment_type) AS (
+    SELECT member_id, member_name FROM kept WHERE dimension_name = 'employment'
+),
 dim_developer_type(dev_type_id, developer_type) AS (
     SELECT member_id, member_name FROM kept WHERE dimension_name = 'developer_type'
 ),
