@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.numbers import percent, rounded_mean
 from tallystar.jobs import job
+from tallystar.operators.joins import lookup
 from tallystar.operators.ranking import percentile_within
 from tallystar.schema import CHOICES, COUNTRY, DEVELOPER_TYPE, EMPLOYMENT, PERCENT
+from tallystar.sources.scratch import materialize
 from tallystar.star import read_star
 
 
@@ -20,19 +22,12 @@ def pay_position_by_answer(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     star = read_star(spark, data_dir)
     placed = percentile_within(star.salaries_in(COUNTRY), ["country_id"], "salary")
+    average = rounded_mean(F.sum("percentile"), F.count("*"), PERCENT)
     return (
         star.named(placed, EMPLOYMENT, how="left")
         .unpivot("percentile", [EMPLOYMENT.label, *CHOICES], "attribute", "answer")
         .groupBy("attribute", "answer")
-        .agg(F.count("*").alias("respondents"), F.sum((F.col("percentile") * 100).cast("long")).alias("points"))
-        .select(
-            "attribute",
-            "answer",
-            "respondents",
-            rounded_mean(F.col("points") * F.expr("0.01BD"), F.col("respondents"), PERCENT).alias(
-                "average_percentile"
-            ),
-        )
+        .agg(F.count("*").alias("respondents"), average.alias("average_percentile"))
     )
 
 
@@ -46,6 +41,6 @@ def answer_shares_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("country_id", "attribute", "answer")
         .agg(F.count("*").alias("respondents"))
     )
-    sizes = star.named(star.facts.groupBy("country_id").count(), COUNTRY)
+    sizes = materialize(star.named(star.facts.groupBy("country_id").count(), COUNTRY))
     share = percent(F.col("respondents"), F.col("count")).alias("share_percent")
-    return counts.join(sizes, "country_id").select("country", "attribute", "answer", "respondents", share)
+    return lookup(counts, sizes, ["country_id"]).select("country", "attribute", "answer", "respondents", share)

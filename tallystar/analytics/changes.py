@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.cleaning.responses import current_responses, names_where
+from tallystar.cleaning.responses import current_responses
+from tallystar.functions.conditions import names_where
 from tallystar.functions.numbers import percent
 from tallystar.jobs import job
 from tallystar.operators.items import explode_mentions, top_items
-from tallystar.operators.joins import broadcast_if_small, join_null_safe
+from tallystar.operators.joins import lookup
 from tallystar.operators.ranking import value_positions
 from tallystar.reports.standard import TOP_USED
 from tallystar.schema import COUNTRY, CURRENT_EXPORT, RESPONSE_VALUES, USED
@@ -20,8 +21,8 @@ from tallystar.star import read_star
 _SIDES = ("before", "after")
 
 
-def _delivered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_responses(read_table(spark, data_dir, CURRENT_EXPORT))
+def _delivered(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
+    return current_responses(read_table(spark, data_dir, CURRENT_EXPORT), values).drop("row_no")
 
 
 @job
@@ -33,7 +34,7 @@ def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     cleared = sum((F.isnull(name) & F.isnotnull(f"old.{name}")).cast("int") for name in RESPONSE_VALUES)
     action = F.when(~known, "insert").when(F.col("changed_columns") != "", "update").otherwise("unchanged")
     return (
-        _delivered(spark, data_dir)
+        _delivered(spark, data_dir, *RESPONSE_VALUES)
         .join(stored, "response_id", "left")
         .withColumn("changed_columns", F.when(known, changed).otherwise(""))
         .select("response_id", action.alias("action"), "changed_columns", cleared.alias("cleared_values"))
@@ -48,7 +49,7 @@ def top_technology_changes_after_load(spark: SparkSession, data_dir: str) -> Dat
     most, so that its long tail of free text is never sorted in one task.
     """
     star = read_star(spark, data_dir)
-    delivered = materialize(_delivered(spark, data_dir).select("response_id", "country", USED))
+    delivered = materialize(_delivered(spark, data_dir, "country", USED))
     replaced = delivered.select("response_id", F.lit(True).alias("replaced"))
     responses = (
         star.named(star.facts.join(replaced, "response_id", "left"), COUNTRY)
@@ -72,8 +73,7 @@ def top_technology_changes_after_load(spark: SparkSession, data_dir: str) -> Dat
         ahead = (rival > own) | ((rival == own) & (F.col("rival") < F.col("technology")))
         ranks.append(F.when(own > 0, F.count_if(ahead) + 1).alias(f"rank_{side}"))
     return (
-        counts.toDF("country", "rival", "rival_before", "rival_after")
-        .join(broadcast_if_small(contenders), "country")
+        lookup(counts.toDF("country", "rival", "rival_before", "rival_after"), contenders, ["country"])
         .groupBy(*counts.columns)
         .agg(*ranks)
         .select("country", "technology", "count_before", "rank_before", "count_after", "rank_after")
@@ -84,8 +84,8 @@ def top_technology_changes_after_load(spark: SparkSession, data_dir: str) -> Dat
 def benchmark_new_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each delivered salary among those stored for its country: the percentage of them below it."""
     star = read_star(spark, data_dir)
-    salary = F.col("converted_comp_yearly").alias("salary")
-    new = materialize(_delivered(spark, data_dir).select("response_id", "country", salary).dropna())
+    delivered = _delivered(spark, data_dir, "country", "converted_comp_yearly")
+    new = materialize(delivered.toDF("response_id", "country", "salary").dropna())
     stored = star.named(star.salaries_in(), COUNTRY).select("country", "salary", F.lit(1).alias("weight"))
     together = stored.union(new.select("country", "salary", F.lit(0)))
     size = F.col("group_size")
@@ -95,4 +95,4 @@ def benchmark_new_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
         size.alias("stored_salaries"),
         F.when(size > 0, percent(F.col("below"), size)).alias("percentile"),
     )
-    return join_null_safe(new, positions, ["country", "salary"])
+    return lookup(new, materialize(positions), ["country", "salary"]).select("response_id", *positions.columns)

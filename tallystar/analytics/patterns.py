@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.analytics.technologies import technology_sets
-from tallystar.functions.lists import SEPARATOR, item_set
+from tallystar.analytics.technologies import new_wishes
+from tallystar.functions.lists import SEPARATOR, distinct_items
 from tallystar.jobs import job
 from tallystar.operators.graphs import page_rank
-from tallystar.operators.items import count_across
-from tallystar.schema import USED
+from tallystar.operators.items import count_pairs, count_users, explode_mentions, frequent_sets
+from tallystar.parallel import map_together
+from tallystar.schema import USED, WANTED
+from tallystar.sources.scratch import materialize
 from tallystar.star import read_star
 
 # A set is frequent if one respondent in this many uses it, and at least the minimum number do.
@@ -28,30 +29,26 @@ INFLUENCE_DAMPING = 0.85
 def frequent_technology_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All combinations of technologies, of any size, that one respondent in a hundred works with."""
     facts = read_star(spark, data_dir).facts
-    baskets = facts.where(F.col(USED).rlike(f"[^ {SEPARATOR}]")).select(item_set(USED).alias("items"))
-    listers = baskets.count()
+    users = materialize(count_users(facts, [], USED, "item_set"))
+    listers = users.agg(F.zeroifnull(F.sum("firsts"))).first()[0]
     needed = max(math.ceil(listers / FREQUENT_ONE_IN), FREQUENT_MINIMUM)
-    miner = FPGrowth(
-        # Half a respondent less, so that the miner's own rounding up arrives at the intended count.
-        minSupport=min((needed - 0.5) / max(listers, 1), 1.0),
-        numPartitions=spark.sparkContext.defaultParallelism,
-    )
-    return (
-        miner.fit(baskets)
-        .freqItemsets.where(F.col("freq") >= needed)
-        .select(
-            F.array_join(F.sort_array("items"), SEPARATOR).alias("technologies"),
-            F.size("items").alias("set_size"),
-            F.col("freq").alias("respondents"),
-            F.try_divide("freq", F.lit(listers)).alias("support"),
-        )
+    singles = users.where(F.col("users") >= needed).drop("firsts")
+    # There can be no more of these than a hundred times the mean length of a list.
+    technologies = [row.item_set for row in singles.collect()]
+    return singles.union(frequent_sets(facts, USED, technologies, needed)).select(
+        F.col("item_set").alias("technologies"),
+        F.size(F.split("item_set", SEPARATOR)).alias("set_size"),
+        F.col("users").alias("respondents"),
+        F.try_divide("users", F.lit(listers)).alias("support"),
     )
 
 
 @job
 def technology_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank over the moves from each technology that a respondent uses to each they newly want."""
-    sets = technology_sets(read_star(spark, data_dir).facts)
-    nodes = sets.select(F.explode(F.concat("used", "wanted")).alias("node")).distinct()
-    moves = count_across(sets, F.col("used"), F.array_except("wanted", "used")).toDF("source", "target", "weight")
-    return page_rank(nodes, moves, INFLUENCE_STEPS, INFLUENCE_DAMPING).toDF("technology", "score")
+    answers = read_star(spark, data_dir).facts.select(USED, WANTED)
+    both_lists = answers.select(F.concat_ws(SEPARATOR, USED, WANTED).alias("items"))
+    technologies = explode_mentions(both_lists, "items", "node").select("node").distinct()
+    moves = count_pairs(answers, distinct_items(USED), new_wishes()).toDF("source", "target", "weight")
+    nodes, edges = map_together(spark, materialize, [technologies, moves])
+    return page_rank(nodes, edges, INFLUENCE_STEPS, INFLUENCE_DAMPING).toDF("technology", "score")

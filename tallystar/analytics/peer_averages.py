@@ -22,6 +22,7 @@ from tallystar.sources.tables import read_table
 from tallystar.star import Star, read_star
 
 PEER_GROUP = ["country", "dev_type"]
+PEER_VALUES = ["country", "developer_type", "converted_comp_yearly"]
 PEER_AVERAGES = Table(
     "peer_averages",
     schema_of(country=TEXT, dev_type=TEXT, respondents=LONG, salary_total=TOTAL, average_peer_salary=SALARY),
@@ -39,8 +40,7 @@ def adjusted_averages(store: TableStore, added: DataFrame, withdrawn: DataFrame)
     """The stored averages after some responses are added and others withdrawn."""
 
     def contributions(responses: DataFrame) -> DataFrame:
-        counted = responses.select("country", "developer_type", F.lit(1), "converted_comp_yearly").dropna()
-        return counted.toDF(*PEER_GROUP, "respondents", "salary_total")
+        return responses.select(*PEER_VALUES, F.lit(1)).toDF(*PEER_GROUP, "salary_total", "respondents").dropna()
 
     stored = store.read(PEER_AVERAGES).drop("average_peer_salary")
     totals = adjust_totals(stored, contributions(added), contributions(withdrawn), PEER_GROUP, "respondents")
@@ -63,7 +63,7 @@ def store_peer_averages(store: TableStore, star: Star) -> DataFrame:
 def apply_export(store: TableStore, star: Star, raw: DataFrame) -> DataFrame:
     """Add an export's responses and withdraw what they replace, be that a fact or an earlier export's row."""
     with scratch_scope(), store.transaction() as change:
-        added = materialize(current_responses(raw).select(*APPLIED.columns))
+        added = materialize(current_responses(raw, PEER_VALUES).select(*APPLIED.columns))
         counted = upsert(_star_responses(star), store.read(APPLIED), APPLIED.key)
         withdrawn = counted.join(added.select("response_id"), "response_id", "left_semi")
         change.replace(PEER_AVERAGES, adjusted_averages(store, added, withdrawn))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.numbers import rounded_mean
 from tallystar.jobs import job
-from tallystar.operators.joins import broadcast_if_small, join_null_safe
+from tallystar.operators.joins import lookup, with_group_totals
 from tallystar.operators.ranking import quantile, values_at
 from tallystar.operators.top import top_rows
 from tallystar.reports.standard import PEER_DIMENSIONS, PEER_KEYS
@@ -94,13 +94,13 @@ def _named_earners(star: Star, salaries: DataFrame, *measures: Column | str) ->
 def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salaries more than 1.5 interquartile ranges outside the quartiles of a peer group of five or more."""
     star = read_star(spark, data_dir)
-    salaries = star.salaries_in(*PEER_DIMENSIONS)
+    salaries = star.salaries_in()
     positions = {"q1": quantile(25), "q3": quantile(75)}
     quartiles = materialize(values_at(salaries, PEER_KEYS, "salary", positions, min_size=MIN_PEERS))
     salary, q1, q3 = F.col("salary"), F.col("q1"), F.col("q3")
     reach = (q3 - q1) * F.expr("1.5BD")
     side = F.when(salary < q1 - reach, "low").when(salary > q3 + reach, "high")
-    judged = salaries.join(broadcast_if_small(quartiles), PEER_KEYS).withColumn("side", side)
+    judged = lookup(salaries, quartiles, PEER_KEYS).withColumn("side", side)
     return _named_earners(star, judged.where(F.isnotnull("side")), "q1", "q3", "side")
 
 
@@ -111,12 +111,12 @@ def top_earners_by_peer_group(spark: SparkSession, data_dir: str) -> DataFrame:
     The three highest amounts are found first and then matched back, so no run of ties meets in one task.
     """
     star = read_star(spark, data_dir)
-    salaries = star.salaries_in(*PEER_DIMENSIONS)
+    salaries = star.salaries_in()
     highest = top_rows(salaries.select(*PEER_KEYS, "salary"), PEER_KEYS, [F.desc("salary")], TOP_EARNERS)
     ranks = highest.groupBy(*PEER_KEYS, "salary").agg(F.min("rank").alias("compensation_rank"))
     sizes = salaries.groupBy(*PEER_KEYS).agg(F.count("*").alias("peers"))
     podium = materialize(ranks.join(sizes, PEER_KEYS))
-    earners = salaries.join(broadcast_if_small(podium), [*PEER_KEYS, "salary"])
+    earners = lookup(salaries, podium, [*PEER_KEYS, "salary"])
     return _named_earners(star, earners, "compensation_rank", "peers")
 
 
@@ -133,17 +133,17 @@ def peer_average_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     def pool(level: str, size: Column, total: Column) -> Column:
         return F.struct(F.lit(level).alias("peer_level"), (size - 1).alias("peers"), total.alias("total"))
 
-    countries = cells.groupBy("country_id").agg(pool("country", F.sum("n"), F.sum("total")).alias("wider"))
+    widened = with_group_totals(cells, ["country_id"], country_n=F.sum("n"), country_total=F.sum("total"))
     chosen = (
         F.when(
             F.isnotnull("dev_type_id") & (F.col("n") > MIN_PEERS),
             pool("country_dev_type", F.col("n"), F.col("total")),
         )
-        .when(F.col("wider.peers") >= MIN_PEERS, F.col("wider"))
+        .when(F.col("country_n") > MIN_PEERS, pool("country", F.col("country_n"), F.col("country_total")))
         .otherwise(cells.agg(pool("all", F.sum("n"), F.sum("total"))).scalar())
     )
-    pools = cells.join(countries, "country_id").withColumn("pool", chosen).select(*PEER_KEYS, "pool.*")
+    pools = materialize(widened.withColumn("pool", chosen).select(*PEER_KEYS, "pool.*"))
     average = rounded_mean(F.col("total") - F.col("salary"), F.col("peers"))
-    return join_null_safe(salaries, broadcast_if_small(materialize(pools)), PEER_KEYS).select(
+    return lookup(salaries, pools, PEER_KEYS, nulls_match=True).select(
         "response_id", "salary", "peer_level", "peers", average.alias("peer_average")
     )

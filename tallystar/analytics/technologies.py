@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.cleaning.rows import responses_by_edition
-from tallystar.functions.lists import item_set, item_set_text, list_items
+from tallystar.functions.lists import distinct_items, has_any_item, item_set_text, list_items
 from tallystar.functions.numbers import ceil_div
 from tallystar.jobs import job
-from tallystar.operators.items import count_across, count_users, count_within, top_items
-from tallystar.operators.joins import broadcast_if_small
+from tallystar.operators.items import count_pairs, count_users, top_items
+from tallystar.operators.joins import lookup, with_group_totals
 from tallystar.operators.ranking import quantile, values_at
 from tallystar.reports.standard import TOP_USED, salaries_beside_peers
 from tallystar.schema import COUNTRY, DEVELOPER_TYPE, USED, WANTED
@@ -21,9 +21,14 @@ from tallystar.star import read_star
 TOP_TOOLSETS = 3
 
 
-def technology_sets(facts: DataFrame) -> DataFrame:
-    """Each fact's distinct technologies as the sorted arrays ``used`` and ``wanted``."""
-    return facts.select(item_set(USED).alias("used"), item_set(WANTED).alias("wanted"))
+def new_wishes() -> Column:
+    """The technologies that a fact wants but does not use."""
+    return F.array_except(list_items(WANTED), list_items(USED))
+
+
+def with_toolset(facts: DataFrame) -> DataFrame:
+    """The facts that use any technology, with the complete set of them as the text ``toolset``."""
+    return facts.where(has_any_item(USED)).withColumn("toolset", item_set_text(USED))
 
 
 @job
@@ -45,39 +50,29 @@ def technology_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame
     """Each technology's share of a country's users, and that share relative to its share everywhere."""
     star = read_star(spark, data_dir)
     users = materialize(count_users(star.facts_in(COUNTRY), ["country_id"], USED, "technology"))
-    countries = star.named(users.groupBy("country_id").agg(F.sum("firsts").alias("listers")), COUNTRY)
-    technologies = users.groupBy("technology").agg(F.sum("users").alias("all_users"))
+    by_country = with_group_totals(users, ["country_id"], listers=F.sum("firsts"))
+    totalled = with_group_totals(by_country, ["technology"], all_users=F.sum("users"))
     share = F.col("users") / F.col("listers")
     overall_share = F.col("all_users") / users.agg(F.sum("firsts")).scalar()
-    return (
-        users.join(countries, "country_id")
-        .join(technologies, "technology")
-        .withColumns({"share": share, "specialization": share / overall_share})
-        .select("country", "technology", "users", "share", "specialization")
+    return star.named(totalled, COUNTRY).select(
+        "country", "technology", "users", share.alias("share"), (share / overall_share).alias("specialization")
     )
 
 
 @job
 def technology_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Among those who filled both lists: who keeps, leaves and takes up each technology."""
-    used, wanted = F.col("used"), F.col("wanted")
-    kept, left, taken_up = F.array_intersect(used, wanted), F.array_except(used, wanted), F.array_except(wanted, used)
-    both_filled = (F.size(used) > 0) & (F.size(wanted) > 0)
-    # A technology's place in the joined array tells which of the three parts it came from.
-    moves = technology_sets(read_star(spark, data_dir).facts).select(
-        F.concat(kept, left, taken_up).alias("all"),
-        F.size(kept).alias("kept"),
-        F.size(used).alias("had"),
-        both_filled.alias("counts"),
-    )
-    at = F.col("at")
+    uses, wants = (F.array_contains(name, F.col("technology")) for name in ("used", "wanted"))
     return (
-        moves.select("kept", "had", F.posexplode(F.when(F.col("counts"), F.col("all"))).alias("at", "technology"))
+        read_star(spark, data_dir)
+        .facts.where(has_any_item(USED) & has_any_item(WANTED))
+        .select(list_items(USED).alias("used"), list_items(WANTED).alias("wanted"))
+        .withColumn("technology", F.explode(F.array_union("used", "wanted")))
         .groupBy("technology")
         .agg(
-            F.count_if(at < F.col("kept")).alias("keepers"),
-            F.count_if((at >= F.col("kept")) & (at < F.col("had"))).alias("leavers"),
-            F.count_if(at >= F.col("had")).alias("newcomers"),
+            F.count_if(uses & wants).alias("keepers"),
+            F.count_if(~wants).alias("leavers"),
+            F.count_if(~uses).alias("newcomers"),
         )
         .withColumn("retention", F.try_divide("keepers", F.col("keepers") + F.col("leavers")))
     )
@@ -86,22 +81,21 @@ def technology_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def technology_switch_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many want to leave one technology and take up another, and that move's share of all leaving it."""
-    sets = technology_sets(read_star(spark, data_dir).facts)
-    moves = count_across(sets, F.array_except("used", "wanted"), F.array_except("wanted", "used"))
+    answers = read_star(spark, data_dir).facts.select(USED, WANTED)
+    moves = count_pairs(answers, F.array_except(list_items(USED), list_items(WANTED)), new_wishes())
     flows = materialize(moves.toDF("from_technology", "to_technology", "switchers"))
-    outflow = flows.groupBy("from_technology").agg(F.sum("switchers").alias("outflow"))
     share = (F.col("switchers") / F.col("outflow")).alias("flow_share")
-    return flows.join(outflow, "from_technology").select(*flows.columns, share)
+    return with_group_totals(flows, ["from_technology"], outflow=F.sum("switchers")).select(*flows.columns, share)
 
 
 @job
 def technology_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The technologies used together, with their Jaccard overlap and their lift over independent use."""
-    facts = read_star(spark, data_dir).facts
-    users = materialize(count_users(facts, [], USED, "technology"))
-    pairs = count_within(facts, item_set(USED)).toDF("technology_a", "technology_b", "together")
+    answers = read_star(spark, data_dir).facts.select(USED)
+    users = materialize(count_users(answers, [], USED, "technology"))
+    pairs = count_pairs(answers, distinct_items(USED)).toDF("technology_a", "technology_b", "together")
     for side in "ab":
-        pairs = pairs.join(users.drop("firsts").toDF(f"technology_{side}", side), f"technology_{side}")
+        pairs = lookup(pairs, users.drop("firsts").toDF(f"technology_{side}", side), [f"technology_{side}"])
     together, a, b = F.col("together"), F.col("a"), F.col("b")
     return pairs.select(
         "technology_a",
@@ -117,7 +111,7 @@ def top_toolsets_by_developer_type(spark: SparkSession, data_dir: str) -> DataFr
     """Each developer type's three most common complete sets of technologies."""
     star = read_star(spark, data_dir)
     counts = (
-        star.facts.select("dev_type_id", nonempty_toolset())
+        with_toolset(star.facts)
         .groupBy("dev_type_id", "toolset")
         .agg(F.count("*").alias("respondents"))
     )
@@ -126,16 +120,11 @@ def top_toolsets_by_developer_type(spark: SparkSession, data_dir: str) -> DataFr
     return star.named(top, DEVELOPER_TYPE).select(dev_type, "toolset", "respondents", "toolset_rank")
 
 
-def nonempty_toolset() -> Column:
-    """Selects a fact's ``toolset`` and drops the fact if it has none. A filter would split the list twice."""
-    return F.explode(F.array_remove(F.array(item_set_text(USED)), "")).alias("toolset")
-
-
 @job
 def technology_salary_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each technology's users earn more than their peers, and their median distance from them."""
     compared = salaries_beside_peers(read_star(spark, data_dir))
-    gaps = compared.select("peer_difference", F.explode(item_set(USED)).alias("technology"))
+    gaps = compared.select("peer_difference", F.explode(distinct_items(USED)).alias("technology"))
     above = {"above_peers": (F.col("peer_difference") > 0).cast("long")}
     premium = values_at(gaps, ["technology"], "peer_difference", {"median_difference": quantile(50)}, above)
     return premium.withColumnRenamed("group_size", "users")
@@ -155,10 +144,10 @@ def top_decile_technologies(spark: SparkSession, data_dir: str) -> DataFrame:
     star = read_star(spark, data_dir)
     salaries = star.salaries_in()
     thresholds = materialize(values_at(salaries, ["country_id"], "salary", {"bar": _last_below_top_decile}))
-    judged = salaries.join(broadcast_if_small(thresholds), "country_id")
+    judged = lookup(salaries, thresholds, ["country_id"])
     is_top = F.col("salary") > F.col("bar")
     counts = (
-        judged.select("country_id", is_top.alias("is_top"), F.explode(item_set(USED)).alias("technology"))
+        judged.select("country_id", is_top.alias("is_top"), F.explode(distinct_items(USED)).alias("technology"))
         .groupBy("country_id", "technology")
         .agg(F.count_if("is_top").alias("top_users"), F.count_if(~F.col("is_top")).alias("other_users"))
         .where(F.col("top_users") > 0)
@@ -170,7 +159,7 @@ def top_decile_technologies(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def technology_trend_between_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each technology's share of users in the older and the current edition, and the ratio of the two."""
-    users = materialize(count_users(responses_by_edition(spark, data_dir), ["edition"], USED, "technology"))
+    users = materialize(count_users(responses_by_edition(spark, data_dir, [USED]), ["edition"], USED, "technology"))
     editions = ["legacy", "current"]
     trend = users.groupBy("technology").pivot("edition", editions).sum("users").fillna(0)
     for edition in editions:

@@ -1,93 +1,117 @@
-"""The one definition of how a raw row is read, when it is skipped, and when it breaks a column limit."""
+"""The one definition of how a raw row is read, when it is skipped, and when it breaks a column limit.
+
+``raw`` is always a table of text columns under the headers of any edition. Values and verdicts are each computed
+straight from those columns, so a query pays only for the ones it uses, and a filter on a verdict stays cheap
+when Spark pushes it down to the scan.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.numbers import integer_literal, salary_literal, to_decimal, years_literal
-from tallystar.functions.text import clean_text
+from tallystar.functions import numbers
+from tallystar.functions.conditions import first_name_where
+from tallystar.functions.text import clean_text, is_longer_than, strip
 from tallystar.operators.latest import latest_per_key
-from tallystar.schema import CHOICES, FACTS, MAX_NAME_LENGTH, RESPONSE_COLUMNS, SALARY, USED, WANTED, YEARS
+from tallystar.schema import CHOICES, FACTS, MAX_NAME_LENGTH, RESPONSE_COLUMNS, RESPONSE_VALUES, USED, WANTED
 from tallystar.sources.fields import source_columns
 
-NAME_FIELDS = ("country", "employment", "dev_type")
+# Each column of a response, with the raw field that it comes from and the way that field is read.
+_READERS = {
+    "response_id": ("response_id", numbers.parse_integer),
+    "country": ("country", clean_text),
+    "employment_type": ("employment", clean_text),
+    "developer_type": ("dev_type", clean_text),
+    "converted_comp_yearly": ("converted_comp_yearly", numbers.parse_salary),
+    "years_of_experience": ("years_code", numbers.parse_years),
+    **{name: (name, clean_text) for name in (USED, WANTED, *CHOICES)},
+}
+_NAME_LIMITS = dict.fromkeys(("country", "employment", "dev_type"), partial(is_longer_than, limit=MAX_NAME_LENGTH))
+_FACT_LIMITS = {
+    "response_id": numbers.integer_overflows,
+    "converted_comp_yearly": numbers.salary_overflows,
+    "years_code": numbers.years_overflow,
+    **{name: partial(is_longer_than, limit=limit) for name, limit in FACTS.rule("max_length").items()},
+}
+
+
+def _field(raw: DataFrame, field: str) -> Column:
+    source = source_columns(raw.columns)[field]
+    return F.col(source) if source else F.lit(None).cast("string")
+
+
+def cleaned(raw: DataFrame, column: str) -> Column:
+    """One typed column of a response. An id or a number that does not fit its type reads as null."""
+    field, read = _READERS[column]
+    return read(_field(raw, field)).alias(column)
+
+
+def clean(raw: DataFrame, columns: Sequence[str] = RESPONSE_COLUMNS, keep: Sequence[str] = ()) -> DataFrame:
+    """Every raw row as the columns in ``keep``, unchanged, and the named columns of its response."""
+    return raw.select(*keep, *(cleaned(raw, column) for column in columns))
+
+
+def blank_tokens(raw: DataFrame, tokens: Sequence[str]) -> DataFrame:
+    """The raw rows with texts such as 'NA' turned into unanswered questions."""
+    if not tokens:
+        return raw
+    sources = filter(None, source_columns(raw.columns).values())
+    return raw.withColumns({name: F.when(~strip(name).isin(*tokens), F.col(name)) for name in sources})
+
+
+def skip_reason(raw: DataFrame) -> Column:
+    """Why a load passes over the row; null if it does not."""
+    no_integer = ~F.equal_null(numbers.is_integer(_field(raw, "response_id")), F.lit(True))
+    return first_name_where(
+        {
+            "missing_id": F.isnull(clean_text(_field(raw, "response_id"))),
+            "missing_country": F.isnull(cleaned(raw, "country")),
+            "bad_id": no_integer,
+        }
+    )
 
 
-def clean(raw: DataFrame, keep: Sequence[str] = ("row_no",), null_tokens: Sequence[str] = ()) -> DataFrame:
-    """Every raw row, of any edition, as the columns in ``keep``, a typed response and three verdicts.
+def is_accepted(raw: DataFrame) -> Column:
+    """Whether the row has what every fact needs: a country and an id that fits."""
+    text = _field(raw, "response_id")
+    has_id = F.isnotnull(text) & numbers.is_integer(text) & ~numbers.integer_overflows(text)
+    return has_id & F.isnotnull(cleaned(raw, "country"))
 
-    ``skip_reason`` says why a load passes over the row, and is null if it does not. ``long_names`` lists the
-    raw fields too long for their dimension, and ``oversized`` those of an unskipped row that do not fit the
-    fact table; both are joined by ';' and empty if all is well. An oversized id or number reads as null.
-    ``null_tokens`` are texts such as 'NA' to treat as unanswered.
-    """
-    fields = [
-        (clean_text(source, null_tokens) if source else F.lit(None).cast("string")).alias(field)
-        for field, source in source_columns(raw.columns).items()
-    ]
-    literals = {
-        "_id_text": integer_literal(F.col("response_id")),
-        "_salary_text": salary_literal(F.col("converted_comp_yearly")),
-        "_years_text": years_literal(F.col("years_code")),
-    }
-    numbers = {
-        "_id": F.col("_id_text").try_cast("long"),
-        "_salary": to_decimal(F.col("_salary_text"), SALARY),
-        "_years": to_decimal(F.col("_years_text"), YEARS),
-        "skip_reason": F.when(F.isnull("response_id"), "missing_id")
-        .when(F.isnull("country"), "missing_country")
-        .when(F.isnull("_id_text"), "bad_id"),
-    }
-    oversized = {
-        "response_id": F.isnotnull("_id_text") & F.isnull("_id"),
-        "converted_comp_yearly": F.isnotnull("_salary_text") & F.isnull("_salary"),
-        "years_code": F.isnotnull("_years_text") & F.isnull("_years"),
-        **{field: _longer_than(field, limit) for field, limit in FACTS.rule("max_length").items()},
-    }
-    return (
-        raw.select(*keep, *fields)
-        .withColumns(literals)
-        .withColumns(numbers)
-        .select(
-            *keep,
-            F.col("_id").alias("response_id"),
-            "country",
-            F.col("employment").alias("employment_type"),
-            F.col("dev_type").alias("developer_type"),
-            F.col("_salary").alias("converted_comp_yearly"),
-            F.col("_years").alias("years_of_experience"),
-            USED,
-            WANTED,
-            *CHOICES,
-            "skip_reason",
-            names_where({name: _longer_than(name, MAX_NAME_LENGTH) for name in NAME_FIELDS}).alias("long_names"),
-            F.when(F.isnull("skip_reason"), names_where(oversized)).otherwise("").alias("oversized"),
-        )
-    )
 
+def _beyond(raw: DataFrame, limits: Mapping[str, Callable[[str], Column]]) -> dict[str, Column]:
+    sources = source_columns(raw.columns)
+    return {sources[field]: is_beyond(sources[field]) for field, is_beyond in limits.items() if sources[field]}
 
-def _longer_than(field: str, limit: int) -> Column:
-    """The byte length is known at once and rules out nearly every row before characters are counted."""
-    return (F.octet_length(field) > limit) & (F.length(field) > limit)
 
+def overlong_names(raw: DataFrame) -> dict[str, Column]:
+    """By raw column, whether the name is too long for its dimension. This matters in skipped rows too."""
+    return _beyond(raw, _NAME_LIMITS)
 
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The names whose condition holds, joined by ';'."""
-    return F.concat_ws(";", *(F.when(condition, name) for name, condition in conditions.items()))
 
+def oversized_values(raw: DataFrame) -> dict[str, Column]:
+    """By raw column, whether the value does not fit the fact table. This matters in unskipped rows only."""
+    return _beyond(raw, _FACT_LIMITS)
 
-def is_accepted() -> Column:
-    """Whether a cleaned row has what every fact needs: a country and an id that fits."""
-    return F.isnotnull("response_id") & F.isnotnull("country")
 
+def accepted_responses(raw: DataFrame, values: Sequence[str] = RESPONSE_VALUES, keep: Sequence[str] = ()) -> DataFrame:
+    """The accepted rows as ``keep``, ``response_id`` and the named values."""
+    return clean(raw.where(is_accepted(raw)), ["response_id", *values], keep)
 
-def accepted_responses(raw: DataFrame, keep: Sequence[str] = ("row_no",)) -> DataFrame:
-    return clean(raw, keep).where(is_accepted()).select(*keep, *RESPONSE_COLUMNS)
 
+def current_responses(
+    raw: DataFrame,
+    values: Sequence[str] = RESPONSE_VALUES,
+    order: Sequence[str] = ("row_no",),
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """Each respondent's last accepted row, as the columns in ``within`` and ``order``, the id and the values.
 
-def current_responses(raw: DataFrame) -> DataFrame:
-    """Each respondent's last accepted row."""
-    return latest_per_key(accepted_responses(raw), ["response_id"], ["row_no"]).drop("row_no")
+    ``within`` can split the rows into sets that each have their own last row. Only the winners are cleaned.
+    """
+    identified = raw.where(is_accepted(raw)).withColumn("_id", cleaned(raw, "response_id"))
+    winners = latest_per_key(identified, ["_id", *within], order)
+    return clean(winners, values, [*within, *order, "_id"]).withColumnRenamed("_id", "response_id")

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.cleaning.responses import clean, current_responses, is_accepted
+from tallystar.cleaning.responses import clean, current_responses, skip_reason
 from tallystar.functions.lists import stripped_items
 from tallystar.functions.numbers import parse_years
 from tallystar.functions.text import clean_text, first_non_empty
 from tallystar.jobs import job
-from tallystar.schema import CURRENT_EXPORT, LEGACY_EXPORT, RESPONSE_COLUMNS, WANTED
+from tallystar.schema import CURRENT_EXPORT, LEGACY_EXPORT, RESPONSE_VALUES, WANTED
 from tallystar.sources.store import save_table
 from tallystar.sources.tables import read_table
 
@@ -21,25 +22,20 @@ log = logging.getLogger(__name__)
 EDITIONS = {"current": CURRENT_EXPORT, "legacy": LEGACY_EXPORT}
 
 
-def clean_beside_raw(raw: DataFrame) -> DataFrame:
-    """The cleaned rows, each with the row as it was delivered in the struct ``raw``."""
-    return clean(raw.withColumn("raw", F.struct(*raw.columns)), keep=["raw"])
-
-
-def responses_by_edition(spark: SparkSession, data_dir: str) -> DataFrame:
+def responses_by_edition(spark: SparkSession, data_dir: str, values: Sequence[str] = RESPONSE_VALUES) -> DataFrame:
     """The current responses of both editions. Each numbers its own respondents, so ids never merge."""
     current, legacy = (
-        current_responses(read_table(spark, data_dir, table)).select(F.lit(edition).alias("edition"), "*")
+        current_responses(read_table(spark, data_dir, table), values).withColumn("edition", F.lit(edition))
         for edition, table in EDITIONS.items()
     )
-    return current.unionByName(legacy)
+    return current.unionByName(legacy).select("edition", "response_id", *values)
 
 
 @job
 def clean_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row as typed values, marked ``accepted`` if it can become a fact."""
-    cleaned = clean(read_table(spark, data_dir, CURRENT_EXPORT))
-    return cleaned.select("row_no", *RESPONSE_COLUMNS, is_accepted().alias("accepted"))
+    responses = clean(read_table(spark, data_dir, CURRENT_EXPORT), keep=["row_no"])
+    return responses.withColumn("accepted", F.isnotnull("response_id") & F.isnotnull("country"))
 
 
 @job
@@ -71,8 +67,7 @@ def first_non_empty_years(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the rows that a load skips, whole and with their reason, so that they can be repaired."""
     raw = read_table(spark, data_dir, CURRENT_EXPORT)
-    skipped = clean_beside_raw(raw).where(F.isnotnull("skip_reason"))
-    stored = save_table(skipped.select("raw.*", F.col("skip_reason").alias("reason")), "quarantine", out)
+    stored = save_table(raw.withColumn("reason", skip_reason(raw)).where(F.isnotnull("reason")), "quarantine", out)
     reasons = dict(sorted(stored.groupBy("reason").count().collect()))
     log.info("%d rows processed; skipped: %s", raw.count() - sum(reasons.values()), reasons)
     return stored.select(

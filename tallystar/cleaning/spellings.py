@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.numbers import salary_literal, to_decimal, years_literal, years_phrase
+from tallystar.functions.numbers import parse_salary, parse_years, salary_literal, years_literal, years_phrase
 from tallystar.functions.text import clean_text
 from tallystar.jobs import job
-from tallystar.schema import CURRENT_EXPORT, LEGACY_EXPORT, SALARY, YEARS
+from tallystar.schema import CURRENT_EXPORT, LEGACY_EXPORT
 from tallystar.sources.fields import source_columns
 from tallystar.sources.tables import read_table
 
@@ -22,10 +22,10 @@ def _spellings(spark: SparkSession, data_dir: str, field: str) -> DataFrame:
     return current.unionByName(legacy).groupBy("text").agg(F.count("*").alias("row_count"))
 
 
-def _outcome(value: str) -> Column:
+def _outcome(literal: Column, value: str) -> Column:
     return (
         F.when(F.isnull("text"), "missing")
-        .when(F.isnull("literal"), "invalid")
+        .when(F.isnull(literal), "invalid")
         .when(F.isnull(value), "too_large")
         .otherwise("parsed")
     )
@@ -34,22 +34,21 @@ def _outcome(value: str) -> Column:
 @job
 def parse_salary_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a salary, the amount it gives or why it gives none, and how often it occurs."""
+    outcome = _outcome(salary_literal("text"), "salary")
     return (
         _spellings(spark, data_dir, "converted_comp_yearly")
-        .withColumn("literal", salary_literal(F.col("text")))
-        .withColumn("salary", to_decimal(F.col("literal"), SALARY))
-        .select(F.col("text").alias("salary_text"), "salary", _outcome("salary").alias("outcome"), "row_count")
+        .withColumn("salary", parse_salary("text"))
+        .select(F.col("text").alias("salary_text"), "salary", outcome.alias("outcome"), "row_count")
     )
 
 
 @job
 def parse_years_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of years of experience, phrases included, how it is read, and how often it occurs."""
-    text = F.col("text")
-    outcome = F.when(years_phrase(text).isNotNull(), "phrase").otherwise(_outcome("years_of_experience"))
+    as_number = _outcome(years_literal("text"), "years_of_experience")
+    outcome = F.when(F.isnotnull(years_phrase("text")), "phrase").otherwise(as_number)
     return (
         _spellings(spark, data_dir, "years_code")
-        .withColumn("literal", years_literal(text))
-        .withColumn("years_of_experience", to_decimal(F.col("literal"), YEARS))
-        .select(text.alias("years_text"), "years_of_experience", outcome.alias("outcome"), "row_count")
+        .withColumn("years_of_experience", parse_years("text"))
+        .select(F.col("text").alias("years_text"), "years_of_experience", outcome.alias("outcome"), "row_count")
     )

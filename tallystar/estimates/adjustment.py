@@ -8,19 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.functions.constants import constant_rows
 from tallystar.jobs import job
-from tallystar.models.features import literal, most_frequent, token, token_encoder, tokens
-from tallystar.operators.joins import broadcast_if_small, join_null_safe
-from tallystar.schema import DIMENSIONS
+from tallystar.models.features import token, tokens
+from tallystar.models.ridge import fit_ridge
+from tallystar.operators.joins import lookup, with_group_totals
+from tallystar.schema import DIMENSIONS, DOUBLE, TEXT, schema_of
 from tallystar.sources.scratch import materialize
 from tallystar.star import read_star
 
 RAKING_MARGINS = ("country_id", "employment_id", "age", "ed_level")
 RAKING_SWEEPS = 10
+_SWEEPS_PER_CUT = 2
 
 FACTORS = tuple(dimension.key for dimension in DIMENSIONS)
 EFFECT_PENALTY = 10
@@ -28,13 +30,13 @@ EFFECT_PENALTY = 10
 
 def rake(cells: DataFrame, margins: Sequence[str], sweeps: int) -> DataFrame:
     """Scale the cells' ``mass`` to match their ``target`` along each margin in turn, sweep after sweep."""
-    factor = F.coalesce(F.try_divide(F.sum("target"), F.sum("mass")), F.lit(1.0)).alias("factor")
-    scaled = F.col("mass") * F.col("factor")
-    for _ in range(sweeps):
-        cells = materialize(cells)
+    totals = {"wanted": F.sum("target"), "held": F.sum("mass")}
+    scaled = F.zeroifnull(F.try_divide(F.col("mass") * F.col("wanted"), "held"))
+    for sweep in range(sweeps):
+        if sweep % _SWEEPS_PER_CUT == 0:
+            cells = materialize(cells)
         for margin in margins:
-            cells = join_null_safe(cells, cells.groupBy(margin).agg(factor), [margin], "left")
-            cells = cells.withColumn("mass", scaled).drop("factor")
+            cells = with_group_totals(cells, [margin], **totals).withColumn("mass", scaled).drop(*totals)
     return cells
 
 
@@ -47,37 +49,31 @@ def rake_salary_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     raked = rake(cells.withColumn("mass", F.col("reporters").cast("double")), RAKING_MARGINS, RAKING_SWEEPS)
     weights = materialize(raked.select(*RAKING_MARGINS, F.try_divide("mass", "reporters").alias("weight")))
-    weighted = join_null_safe(star.salaries_in(), broadcast_if_small(weights), RAKING_MARGINS)
-    return weighted.select("response_id", "weight")
+    return lookup(star.salaries_in(), weights, RAKING_MARGINS, nulls_match=True).select("response_id", "weight")
 
 
 @job
 def salary_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """By what factor each country, developer type and employment moves pay, the other two held constant.
 
-    This is a ridge regression of centred log salaries, whose penalty pulls thinly covered levels towards no
-    effect. It is solved as ordinary least squares in which every level also has ten made-up respondents who
-    show no effect; that has the same minimum, whereas MLlib would rescale a penalty of its own.
+    This is a ridge regression of centred log salaries, whose penalty pulls thinly covered levels towards no effect.
     """
     salaries = read_star(spark, data_dir).salaries_in().where(F.col("salary") > 0)
-    cells = materialize(salaries.groupBy(*FACTORS).agg(F.count("*").alias("n"), F.sum(F.ln("salary")).alias("logs")))
+    sums = [F.count("*").alias("weight"), F.sum(F.ln("salary")).alias("logs")]
+    cells = materialize(salaries.groupBy(*FACTORS).agg(*sums))
     level = F.coalesce(*(F.when(F.col("factor") == name, token(name, F.col("level_id"))) for name in FACTORS))
     levels = (
-        cells.unpivot("n", list(FACTORS), "factor", "level_id")
+        cells.unpivot("weight", list(FACTORS), "factor", "level_id")
         .groupBy("factor", "level_id")
-        .agg(F.sum("n").alias("respondents"))
+        .agg(F.sum("weight").alias("respondents"))
         .withColumn("token", level)
     )
-    vocabulary = most_frequent(levels, F.col("token"))
-    effects: list[float] = []
-    if vocabulary:
-        centred = F.col("logs") / F.col("n") - cells.agg(F.sum("logs") / F.sum("n")).first()[0]
-        observed = cells.select(tokens({name: F.col(name) for name in FACTORS}), centred, "n")
-        penalty = levels.select(F.array("token"), F.lit(0.0), F.lit(EFFECT_PENALTY))
-        design = token_encoder(vocabulary).transform(observed.union(penalty).toDF("tokens", "label", "n"))
-        solver = LinearRegression(weightCol="n", fitIntercept=False, tol=1e-14, maxIter=1_000)
-        effects = solver.fit(design).coefficients.toArray().tolist()
-    solved = spark.range(1).select(F.explode(literal(dict(zip(vocabulary, effects)), "map<string, double>")))
-    return levels.join(solved.toDF("token", "effect"), "token").select(
-        "factor", "level_id", "respondents", F.exp("effect").alias("multiplier")
+    # The model has one coefficient per dimension member, and MLlib needs them all in one vector.
+    vocabulary = sorted(row.token for row in levels.select("token").collect())
+    mean = cells.agg(F.sum("logs") / F.sum("weight")).first()[0]
+    described = cells.withColumns(
+        {"tokens": tokens({name: F.col(name) for name in FACTORS}), "label": F.col("logs") / F.col("weight") - mean}
     )
+    effects = fit_ridge(described, vocabulary, EFFECT_PENALTY).stages[-1].coefficients.toArray().tolist()
+    solved = constant_rows(spark, zip(vocabulary, effects), schema_of(token=TEXT, effect=DOUBLE))
+    return levels.join(solved, "token").select("factor", "level_id", "respondents", F.exp("effect").alias("multiplier"))

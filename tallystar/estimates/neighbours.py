@@ -1,9 +1,9 @@
 """For each respondent, a compatriot who works with nearly the same technologies.
 
-No pairs are compared. Of all sets that contain a given part of a respondent's set, the smallest is the
-most similar, so it is enough to remember the two smallest sets for every part that occurs. A set that
-offers all its parts is matched exactly. One with too many parts offers a random choice, as in an LSH forest
-(Bawa et al., 2005).
+Of all sets that contain a given part of a respondent's set, the smallest is the most similar. So every set
+offers its parts, and is matched only with the smallest holder of each; no group is compared pair by pair. A set
+that offers all its parts finds its best match exactly. One with too many parts offers a random choice of them,
+as in an LSH forest (Bawa et al., 2005).
 """
 
 from __future__ import annotations
@@ -11,97 +11,115 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.analytics.technologies import nonempty_toolset
+from tallystar.analytics.technologies import with_toolset
 from tallystar.functions.lists import SEPARATOR
 from tallystar.jobs import job
-from tallystar.operators.top import top_rows
+from tallystar.operators.joins import lookup
 from tallystar.sources.scratch import materialize
 from tallystar.star import read_star
 
 # Sets up to this size offer all their parts.
 MAX_ENUMERATED_SIZE = 8
 # Larger ones offer their single items, and their beginnings in this many random orders.
-RANDOM_ORDERS = 8
+RANDOM_ORDERS = 12
 
 # A part is the sum of its items' codes. The low bits of a code are 1, so those of a part count its items.
-_SIZE_BITS = 12
-_SIZE_MASK = 2**_SIZE_BITS - 1
-_PART_MASK = 2**62 - 1
+_COUNT_MASK = 2**10 - 1
+_PART_MASK = 2**59 - 1
 
+# A small number and a set's index share one long, so that a plain minimum or maximum picks the best set.
+_INDEX_BITS = 53
+_INDEX_MASK = 2**_INDEX_BITS - 1
 
-def _code(technology: Column) -> Column:
-    return F.xxhash64("country_id", technology).bitwiseAND(_PART_MASK - _SIZE_MASK) + 1
 
+def _pack(number: Column, index: Column) -> Column:
+    return F.shiftleft(F.least(number.cast("long"), F.lit(_COUNT_MASK)), _INDEX_BITS) + index
 
-def _plus(part: Column, code: Column) -> Column:
-    return (part + code).bitwiseAND(_PART_MASK)
 
+def _unpack(packed: str) -> tuple[Column, Column]:
+    return F.shiftright(packed, _INDEX_BITS), F.col(packed).bitwiseAND(_INDEX_MASK)
 
-def _parts(codes: Column) -> Column:
-    nothing = F.array(F.lit(0).cast("long"))
-    every_part = F.aggregate(
-        codes, nothing, lambda parts, code: F.concat(parts, F.transform(parts, lambda part: _plus(part, code)))
-    )
 
-    def beginnings(order: Column) -> Column:
-        shuffled = F.sort_array(F.transform(codes, lambda code: F.array(F.xxhash64(code, order), code)))
-        return F.aggregate(shuffled, nothing, lambda parts, item: F.array_prepend(parts, _plus(parts[0], item[1])))
+def _code(technology: Column) -> Column:
+    return F.xxhash64("country_id", technology).bitwiseAND(_PART_MASK - _COUNT_MASK) + 1
 
-    some_parts = F.array_union(codes, F.flatten(F.transform(F.lit(list(range(RANDOM_ORDERS))), beginnings)))
-    return F.array_remove(F.when(F.size(codes) <= MAX_ENUMERATED_SIZE, every_part).otherwise(some_parts), 0)
+
+def _beginnings(order: Column) -> Column:
+    shuffled = F.sort_array(F.transform("codes", lambda code: F.array(F.xxhash64(code, order), code)))
+    return F.aggregate(
+        shuffled,
+        F.array(F.lit(0).cast("long")),
+        lambda parts, item: F.array_prepend(parts, (parts[0] + item[1]).bitwiseAND(_PART_MASK)),
+    )
 
 
 def _offers(toolsets: DataFrame) -> DataFrame:
-    coded = toolsets.select("first_id", F.transform(F.split("toolset", SEPARATOR), _code).alias("codes"))
-    sized = coded.withColumn("size", F.size("codes"))
-    return sized.select("first_id", "size", F.explode(_parts(F.col("codes"))).alias("part"))
-
-
-def _nearest_toolsets(toolsets: DataFrame) -> DataFrame:
-    """For each set that only one respondent has: the best other set's first respondent, and the similarity."""
-    holder = F.struct("size", "first_id")
-    smallest = (
-        top_rows(_offers(toolsets), ["part"], ["size", "first_id"], 2)
-        .groupBy("part")
-        .agg(F.min(holder).alias("best"), F.max(holder).alias("second"))
-        .where(F.col("best") != F.col("second"))
-    )
-    other = F.when(F.col("best.first_id") == F.col("first_id"), F.col("second")).otherwise(F.col("best"))
-    shared = F.col("part").bitwiseAND(_SIZE_MASK)
-    at_least = shared / (F.col("size") + F.col("other.size") - shared)
-    chosen = (
-        _offers(toolsets.where(F.col("first_id") == F.col("last_id")))
-        # The hint keeps Spark, which underestimates exploded rows, from broadcasting them.
-        .join(smallest.hint("merge"), "part")
-        .withColumn("other", other)
-        .groupBy("first_id")
-        .agg(F.max(F.struct(at_least, "other.first_id"))["first_id"].alias("nearest_id"))
+    """Each ``part`` on offer, with the size and index of its ``holder``."""
+    codes = F.transform(F.split("toolset", SEPARATOR), _code)
+    coded = toolsets.select(_pack(F.col("size"), F.col("index")).alias("holder"), "size", codes.alias("codes"))
+    enumerated = F.col("size") <= MAX_ENUMERATED_SIZE
+    every_choice = F.sequence(F.lit(1), F.pow(2, "size").cast("long") - 1)
+    some_parts = F.array_union("codes", F.flatten(F.transform(F.lit(list(range(RANDOM_ORDERS))), _beginnings)))
+    chosen = sum(F.zeroifnull(F.get("codes", at)) * F.getbit("offer", F.lit(at)) for at in range(MAX_ENUMERATED_SIZE))
+    part = F.when(enumerated, chosen.bitwiseAND(_PART_MASK)).otherwise(F.col("offer"))
+    offers = F.when(enumerated, every_choice).otherwise(F.array_remove(some_parts, 0))
+    return coded.withColumn("offer", F.explode(offers)).select("holder", part.alias("part"))
+
+
+def _nearest_indexes(toolsets: DataFrame) -> DataFrame:
+    """For each set's ``index``, that of the ``nearest`` set, going by the largest similarity that a part proves."""
+    offers = _offers(toolsets)
+    holders = offers.groupBy("part").agg(F.min("holder").alias("smallest"), F.count("*").alias("holders"))
+    shared_parts = materialize(holders.where(F.col("holders") > 1).drop("holders"))
+
+    (size, index), (smallest_size, smallest_index) = _unpack("holder"), _unpack("smallest")
+    shared = F.col("part").bitwiseAND(_COUNT_MASK)
+    proven = _COUNT_MASK * shared / (size + smallest_size - shared)
+    # The smallest holder cannot be its own neighbour, and chooses among all the others.
+    both_ways = F.array(
+        *(
+            F.struct(one.alias("index"), _pack(proven, other).alias("match"))
+            for one, other in ((index, smallest_index), (smallest_index, index))
+        )
     )
-    items = toolsets.select("first_id", F.split("toolset", SEPARATOR).alias("own"))
-    similarity = F.size(F.array_intersect("own", "theirs")) / F.size(F.array_union("own", "theirs"))
     return (
-        chosen.join(items, "first_id")
-        .join(items.toDF("nearest_id", "theirs"), "nearest_id")
-        .select("first_id", "nearest_id", similarity.alias("similarity"))
+        lookup(offers, shared_parts, ["part"])
+        .where(F.col("holder") != F.col("smallest"))
+        .select(F.inline(both_ways))
+        .groupBy("index")
+        .agg(F.max("match").alias("best"))
+        .select("index", _unpack("best")[1].alias("nearest"))
     )
 
 
 @job
 def approx_nearest_respondent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each respondent someone in their country with a similar toolset, and the exact Jaccard similarity."""
-    respondents = read_star(spark, data_dir).facts.select("response_id", "country_id", nonempty_toolset())
+    respondents = with_toolset(read_star(spark, data_dir).facts).select("response_id", "country_id", "toolset")
+    own, theirs = F.split("toolset", SEPARATOR), F.split("their_toolset", SEPARATOR)
     toolsets = materialize(
-        respondents.groupBy("country_id", "toolset").agg(
-            F.min("response_id").alias("first_id"), F.max("response_id").alias("last_id")
-        )
+        respondents.groupBy("country_id", "toolset")
+        .agg(F.min("response_id").alias("first_id"), F.max("response_id").alias("last_id"))
+        .withColumns({"size": F.size(own), "index": F.monotonically_increasing_id()})
     )
     first, last = F.col("first_id"), F.col("last_id")
-    twins = respondents.join(toolsets.where(first != last), ["country_id", "toolset"]).select(
+    twins = lookup(respondents, materialize(toolsets.where(first != last)), ["country_id", "toolset"]).select(
         "response_id",
         "country_id",
         F.when(F.col("response_id") == first, last).otherwise(first).alias("neighbor_id"),
         F.lit(1.0).alias("similarity"),
     )
-    spread = toolsets.repartition(spark.sparkContext.defaultParallelism * 2, "first_id")
-    loners = toolsets.where(first == last).join(_nearest_toolsets(spread), "first_id", "left")
-    return twins.union(loners.select(first, "country_id", "nearest_id", F.zeroifnull("similarity")))
+    neighbours = toolsets.select(
+        F.col("index").alias("nearest"), "country_id", first.alias("their_id"), F.col("toolset").alias("their_toolset")
+    )
+    similarity = F.array_size(F.array_intersect(own, theirs)) / F.array_size(F.array_union(own, theirs))
+    loners = (
+        toolsets.where(first == last)
+        .join(_nearest_indexes(toolsets), "index", "left")
+        # A set without a match looks up an index of its own that does not exist, rather than crowding on null.
+        .withColumn("nearest", F.coalesce("nearest", -1 - F.col("index")))
+        .join(neighbours, ["nearest", "country_id"], "left")
+        .withColumn("similarity", F.zeroifnull(similarity))
+        .select(first, "country_id", F.when(F.col("similarity") > 0, F.col("their_id")), "similarity")
+    )
+    return twins.union(loners)

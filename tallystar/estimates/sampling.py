@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.numbers import ceil_div
 from tallystar.jobs import job
-from tallystar.operators.joins import broadcast_if_small
+from tallystar.operators.joins import lookup
 from tallystar.operators.ranking import quantile, values_at
 from tallystar.schema import COUNTRY
 from tallystar.sources.scratch import materialize
@@ -36,7 +36,7 @@ def stratified_sample(rows: DataFrame, stratum: str, key: str, one_in: int) -> D
     cuts = materialize(values_at(with_lots, [stratum], "_lot", {"_last_lot": drawn}))
     size = F.col("group_size")
     return (
-        with_lots.join(broadcast_if_small(cuts), stratum)
+        lookup(with_lots, cuts, [stratum])
         .where(F.col("_lot") <= F.col("_last_lot"))
         .select(*rows.columns, size.alias("stratum_size"), (size / drawn(size)).alias("weight"))
     )

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallystar.analytics.technologies import nonempty_toolset
+from tallystar.analytics.technologies import with_toolset
 from tallystar.cleaning.responses import accepted_responses
 from tallystar.functions.numbers import percent
 from tallystar.jobs import job
-from tallystar.operators.joins import broadcast_if_small
+from tallystar.operators.joins import lookup
 from tallystar.schema import BINARY, COUNTRY, CURRENT_EXPORT, INT, LONG, SALARY, TEXT, Table, schema_of
 from tallystar.sources.scratch import materialize
 from tallystar.sources.store import TableStore
@@ -86,8 +86,7 @@ def approx_salary_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     below = F.least(F.floor(points_below * size / GRID_SIZE + 0.5), size - 1)
     return (
-        salaries.withColumn("cents", _cents("salary"))
-        .join(broadcast_if_small(grids), "country_id")
+        lookup(salaries.withColumn("cents", _cents("salary")), grids, ["country_id"])
         .select("response_id", "country", "salary", below.alias("below"), F.greatest(size - 1, F.lit(1)).alias("of"))
         .select("response_id", "country", "salary", percent(F.col("below"), F.col("of")).alias("percentile"))
     )
@@ -96,7 +95,7 @@ def approx_salary_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
 def sketch_deliveries(store: TableStore, raw: DataFrame) -> None:
     """Summarize whole deliveries in the store. Earlier ones are not read, and a repeated one is replaced."""
     sketches = (
-        accepted_responses(raw, keep=["batch_no"])
+        accepted_responses(raw, ["country"], keep=["batch_no"])
         .groupBy("country", "batch_no")
         .agg(F.count("*").alias("row_count"), F.theta_sketch_agg("response_id", DISTINCT_SKETCH_BITS).alias("sketch"))
     )
@@ -133,19 +132,16 @@ def approx_frequent_toolsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each task keeps a fixed number of counters, so the huge number of rare sets is never shuffled.
     """
+    accumulate = F.expr(f"approx_top_k_accumulate(toolset, {TOOLSET_COUNTERS})")
+    combine = F.expr(f"approx_top_k_combine(part, {TOOLSET_COUNTERS})")
+    commonest = F.expr(f"approx_top_k_estimate(whole, {MAX_COMMON_TOOLSETS})")
     return (
-        read_star(spark, data_dir)
-        .facts.select(nonempty_toolset())
-        .groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
-        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(toolset, {TOOLSET_COUNTERS})").alias("part"))
-        .agg(
-            F.sum("n").alias("total_respondents"),
-            F.expr(f"approx_top_k_combine(part, {TOOLSET_COUNTERS})").alias("whole"),
-        )
-        .where(F.col("total_respondents") > 0)
-        .select(
-            F.inline(F.expr(f"approx_top_k_estimate(whole, {MAX_COMMON_TOOLSETS})")).alias("toolset", "respondents"),
-            "total_respondents",
-        )
+        with_toolset(read_star(spark, data_dir).facts)
+        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        .agg(F.count("*").alias("n"), accumulate.alias("part"))
+        # Unlike a global aggregate, a single group gives no row, and so no null sketch, if there are no toolsets.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("n").alias("total_respondents"), combine.alias("whole"))
+        .select(F.inline(commonest).alias("toolset", "respondents"), "total_respondents")
         .where(F.col("respondents") >= F.col("total_respondents") * COMMON_TOOLSET_SHARE)
     )

@@ -5,28 +5,35 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallystar.functions.text import strip
+from tallystar.functions.text import WHITESPACE, as_column
 
 SEPARATOR = ";"
 
 
-def _pieces(text: Column | str) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), SEPARATOR)
-
-
 def stripped_items(text: Column | str) -> Column:
     """The items of a raw answer without any white space around them, in order and with repeats."""
-    return F.array_remove(F.transform(_pieces(text), strip), "")
+    visible = f"[^{SEPARATOR}{WHITESPACE}]"
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"{visible}(?:[^{SEPARATOR}]*{visible})?"), 0)
 
 
 def list_items(text: Column | str) -> Column:
     """The items of a stored answer as the reports see them: only plain spaces are trimmed."""
-    return F.array_remove(F.transform(_pieces(text), lambda item: F.trim(item)), "")
+    text = as_column(text)
+    # Trimming item by item would take a higher-order function, for which Spark generates no code.
+    is_padded = F.contains(text, F.lit(f" {SEPARATOR}")) | F.contains(text, F.lit(f"{SEPARATOR} "))
+    unpadded = F.regexp_replace(text, f"(?:(?<! ) ++)?{SEPARATOR} *+", SEPARATOR)
+    tidy = F.trim(F.coalesce(F.when(is_padded, unpadded), text, F.lit("")))
+    return F.array_remove(F.split(tidy, SEPARATOR), "")
+
+
+def distinct_items(text: Column | str) -> Column:
+    """The items of a stored answer, each once. A null answer has none."""
+    return F.array_distinct(list_items(text))
 
 
 def item_set(text: Column | str) -> Column:
-    """The distinct items of a stored answer in code-point order. A null answer has none."""
-    return F.sort_array(F.array_distinct(list_items(text)))
+    """The distinct items in code-point order, so that equal sets are equal arrays."""
+    return F.sort_array(distinct_items(text))
 
 
 def item_set_text(text: Column | str) -> Column:
@@ -34,6 +41,11 @@ def item_set_text(text: Column | str) -> Column:
     return F.array_join(item_set(text), SEPARATOR)
 
 
+def has_any_item(text: Column | str) -> Column:
+    """Whether the answer names anything, found without splitting it."""
+    return F.rlike(text, F.lit(f"[^ {SEPARATOR}]"))
+
+
 def has_item(text: Column | str, item: str) -> Column:
     """Whether the answer names exactly this item. The substring test spares most rows the split."""
     return F.contains(text, F.lit(item)) & F.array_contains(list_items(text), item)

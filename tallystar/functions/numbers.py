@@ -1,8 +1,8 @@
 """Reading numbers that people typed, and exact rounding.
 
-Reading takes two steps. A ``*_literal`` function reduces stripped text to plain notation, or to null if it
-is no number. A conversion then gives the typed value, or null if it does not fit. Loads need the two kinds
-of null apart: junk is a missing answer, whereas an oversized number stops the load.
+A ``parse_*`` function gives the typed value of a raw text, or null if the text is junk or the number does not
+fit. Loads need those two apart, because junk is a missing answer whereas an oversized number stops the load. So
+``is_integer`` and the ``*_literal`` functions judge the notation alone, whatever the size.
 """
 
 from __future__ import annotations
@@ -11,11 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tallystar.functions.text import strip
+from tallystar.functions.conditions import first_name_where
+from tallystar.functions.text import WHITESPACE, as_column, strip
 from tallystar.schema import PERCENT, SALARY, YEARS
 
-_INTEGER = r"\A[+-]?[0-9]++(?:_[0-9]++)*+\z"
+_INTEGER = rf"\A[{WHITESPACE}]*+([+-]?[0-9]++(?:_[0-9]++)*+)[{WHITESPACE}]*+\z"
 _NUMBER = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_FEW_DIGITS = r"\A[0-9]{1,8}\z"
+_LONG_OR_EXPONENT = r"[eE]|.{8}"
+_DIGITS_THAT_FIT_64_BITS = 18
 
 # The questionnaire's open-ended experience answers, in lower case, under the years they stand for.
 YEARS_PHRASES = {
@@ -24,53 +28,80 @@ YEARS_PHRASES = {
 }
 
 
-def _without(text: Column, characters: str) -> Column:
+def _without(text: Column | str, characters: str) -> Column:
     for character in characters:
         text = F.replace(text, F.lit(character))
     return text
 
 
-def integer_literal(text: Column) -> Column:
+def is_integer(text: Column | str) -> Column:
     """A sign and ASCII digits, with single underscores allowed between them. '12.0' is no integer."""
-    return _without(F.regexp_substr(text, F.lit(_INTEGER)), "_")
+    return F.rlike(text, F.lit(_INTEGER))
 
 
-def number_literal(text: Column) -> Column:
+def parse_integer(text: Column | str) -> Column:
+    """A raw id as a 64-bit integer, so that '+5' and '005' are one id."""
+    return _without(F.nullif(F.regexp_extract(text, _INTEGER, 1), F.lit("")), "_").try_cast("long")
+
+
+def integer_overflows(text: Column | str) -> Column:
+    return (F.octet_length(text) > _DIGITS_THAT_FIT_64_BITS) & is_integer(text) & F.isnull(parse_integer(text))
+
+
+def _number_literal(text: Column | str) -> Column:
     """ASCII decimal or exponent notation, underscores ignored. 'NaN' and 'Infinity' are no numbers."""
-    return F.regexp_substr(_without(text, "_"), F.lit(_NUMBER))
+    return F.regexp_substr(_without(strip(text), "_"), F.lit(_NUMBER))
 
 
-def salary_literal(text: Column) -> Column:
+def salary_literal(text: Column | str) -> Column:
     """A number once thousands separators and dollar signs are dropped."""
-    return number_literal(strip(_without(text, ",$")))
+    return _number_literal(_without(text, ",$"))
 
 
-def years_phrase(text: Column) -> Column:
+def years_phrase(text: Column | str) -> Column:
     """The years that a known phrase stands for, in whatever case it is written."""
-    lowered = F.lower(text)
-    return F.coalesce(*(F.when(lowered.isin(*phrases), years) for years, phrases in YEARS_PHRASES.items()))
+    lowered = F.lower(strip(text))
+    return first_name_where({years: lowered.isin(*phrases) for years, phrases in YEARS_PHRASES.items()})
 
 
-def years_literal(text: Column) -> Column:
+def years_literal(text: Column | str) -> Column:
     """A number or a known phrase. Unlike in a salary, commas and dollar signs make it junk."""
-    return F.coalesce(number_literal(text), years_phrase(text))
+    return F.coalesce(_number_literal(text), years_phrase(text))
 
 
-def to_decimal(literal: Column, data_type: DecimalType) -> Column:
+def _to_decimal(literal: Column, data_type: DecimalType) -> Column:
     """Round a literal half away from zero into the type; null if it does not fit."""
     # The decimal cast refuses '0e99' and would expand '1e-999999999' digit by digit. Both are zero.
     vanishes = F.abs(literal.try_cast("double")) < 10.0 ** -(data_type.scale + 1)
     return F.when(vanishes, "0").otherwise(literal).try_cast(data_type)
 
 
+def _parse(text: Column, in_full: Column, data_type: DecimalType) -> Column:
+    """Nearly every answer is a few plain digits or has none at all, and is spared the full reading."""
+    plain = text.try_cast("int").cast(data_type)
+    return F.when(F.rlike(text, F.lit(_FEW_DIGITS)), plain).when(F.rlike(text, F.lit("[0-9]")), in_full)
+
+
 def parse_salary(text: Column | str) -> Column:
-    """A raw salary as an amount; null if it is junk or too large."""
-    return to_decimal(salary_literal(strip(text)), SALARY)
+    return _parse(as_column(text), _to_decimal(salary_literal(text), SALARY), SALARY)
 
 
 def parse_years(text: Column | str) -> Column:
-    """Raw years of experience as a number; null if they are junk or too large."""
-    return to_decimal(years_literal(strip(text)), YEARS)
+    in_full = F.coalesce(_to_decimal(_number_literal(text), YEARS), years_phrase(text).cast(YEARS))
+    return _parse(as_column(text), in_full, YEARS)
+
+
+def _overflows(text: Column | str, literal: Column, data_type: DecimalType) -> Column:
+    is_large = F.abs(literal.try_cast("double")) > 1
+    return F.rlike(text, F.lit(_LONG_OR_EXPONENT)) & F.when(is_large, F.isnull(literal.try_cast(data_type)))
+
+
+def salary_overflows(text: Column | str) -> Column:
+    return _overflows(text, salary_literal(text), SALARY)
+
+
+def years_overflow(text: Column | str) -> Column:
+    return _overflows(text, _number_literal(text), YEARS)
 
 
 def quotient(amount: Column, count: Column) -> Column:
@@ -79,7 +110,10 @@ def quotient(amount: Column, count: Column) -> Column:
     For counts up to 10^13 that is too fine to move a value across a half cent, so rounding it to cents
     equals rounding the exact fraction. ``avg`` keeps six places and goes wrong from 10,000 rows on.
     """
-    return F.try_divide(amount.cast("decimal(25,2)"), count.cast("decimal(20,0)")).cast("decimal(30,15)")
+    divisor = F.nullifzero(count).cast("decimal(20,0)")
+    # Dividing a wide total directly would cost decimal places, so only its remainder is.
+    fraction = ((amount % divisor) / divisor).cast("decimal(16,15)")
+    return (F.call_function("div", amount, divisor) + fraction).cast("decimal(30,15)")
 
 
 def rounded_mean(amount: Column, count: Column, data_type: DecimalType = SALARY) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,17 +9,22 @@ from pyspark.sql import functions as F
 WHITESPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
 
 
+def as_column(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text
+
+
 def strip(text: Column | str) -> Column:
     """Remove white space of every kind from both ends. SQL's ``trim`` removes only U+0020."""
     return F.btrim(text, F.lit(WHITESPACE))
 
 
-def clean_text(text: Column | str, null_tokens: Sequence[str] = ()) -> Column:
-    """The stripped text, or null if it is blank or one of ``null_tokens``. By default 'NA' is an answer."""
-    cleaned = strip(text)
-    for token in ("", *null_tokens):
-        cleaned = F.nullif(cleaned, F.lit(token))
-    return cleaned
+def clean_text(text: Column | str) -> Column:
+    """The stripped text, or null if it is blank. 'NA' is an answer like any other."""
+    text = as_column(text)
+    # Most texts begin and end with printable ASCII, which is much cheaper to confirm than to strip them.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_tidy = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(is_tidy, text).otherwise(F.nullif(strip(text), F.lit("")))
 
 
 def first_non_empty(*texts: Column | str) -> Column:
@@ -29,10 +32,15 @@ def first_non_empty(*texts: Column | str) -> Column:
     return F.coalesce(*(clean_text(text) for text in texts))
 
 
-def row_key(*values: Column) -> Column:
+def is_longer_than(text: Column | str, limit: int) -> Column:
+    """Whether the stripped text has more characters than this. Its byte length rules out most rows at once."""
+    return (F.octet_length(text) > limit) & (F.length(strip(text)) > limit)
+
+
+def row_key(*values: Column | str) -> Column:
     """One string that is equal for two rows exactly if all their values are, null being equal to null.
 
     Every value is prefixed with its length, so no content can be mistaken for a boundary.
     """
-    texts = [value.cast("string") for value in values]
+    texts = [as_column(value).cast("string") for value in values]
     return F.concat(*(F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in texts))

@@ -8,17 +8,17 @@ with its log entry. A delivery is finished exactly if it is in the log.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallystar.cleaning.responses import current_responses
 from tallystar.jobs import job
 from tallystar.loading.dimensions import new_members
 from tallystar.loading.runs import JudgedRuns, LoadReport, to_facts
 from tallystar.loading.setup import open_star
-from tallystar.operators.latest import latest_per_key
 from tallystar.parallel import map_together
 from tallystar.quality.verification import log_verification
 from tallystar.schema import (
@@ -64,10 +64,7 @@ _SIZE_COLUMNS = {COUNTRY: "countries", EMPLOYMENT: "employments", DEVELOPER_TYPE
 
 
 def load_deliveries(
-    store: TableStore,
-    raw: DataFrame,
-    null_tokens: Sequence[str] = (),
-    should_stop: Callable[[int], bool] = lambda batch_no: False,
+    store: TableStore, raw: DataFrame, should_stop: Callable[[int], bool] = lambda batch_no: False
 ) -> LoadReport | None:
     """Load every ``batch_no`` that the log lacks, in ascending order, each entirely or not at all.
 
@@ -76,7 +73,7 @@ def load_deliveries(
     finished = [batch_no for (batch_no,) in store.read(DELIVERY_LOG).select("batch_no").collect()]
     pending = raw.where(~F.col("batch_no").isin(finished)).withColumn("run_no", F.col("batch_no"))
     with scratch_scope():
-        runs = JudgedRuns(pending, null_tokens=null_tokens)
+        runs = JudgedRuns(pending)
         members, facts, entries = _prepare(store, runs)
         for batch_no in sorted(entries.parts):
             _commit(store, batch_no, *members)
@@ -84,9 +81,9 @@ def load_deliveries(
                 log.warning("Stopped before the facts of delivery %d", batch_no)
                 return None
             _commit(store, batch_no, facts, entries)
-        report = runs.report("Delivery {run_no}")
+        runs.log_outcome("Delivery {run_no}")
     log_verification(stored_star(store))
-    return report
+    return runs.report
 
 
 def _commit(store: TableStore, batch_no: int, *tables: PreparedParts) -> None:
@@ -98,12 +95,12 @@ def _commit(store: TableStore, batch_no: int, *tables: PreparedParts) -> None:
 def _prepare(store: TableStore, runs: JudgedRuns) -> tuple[list[PreparedParts], PreparedParts, PreparedParts]:
     """Write each run's new members, facts and log entry, without committing any."""
     star = stored_star(store)
-    absent = new_members(star, runs.names(), first_by=["run_no"])
+    absent = new_members(star, runs.naming_rows(), first_by=["run_no"])
     members = map_together(store.spark, lambda d: store.prepare(d.table, absent[d], "run_no"), DIMENSIONS)
     added = {prepared.table.name: prepared.rows for prepared in members}
     extended = Star(lambda table: star.table(table).unionByName(added[table.name].drop("run_no")))
 
-    last_rows = latest_per_key(runs.responses(), ["run_no", "response_id"], ["row_no"])
+    last_rows = current_responses(runs.loading_rows(), within=["run_no"])
     facts = store.prepare(FACTS, to_facts(extended, last_rows, keep=["run_no"]), "run_no")
 
     entries = runs.verdicts.join(_growth(star, added, facts.rows, runs.verdicts), "run_no")

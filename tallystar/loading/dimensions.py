@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.cleaning.responses import clean
+from tallystar.cleaning.responses import clean, cleaned
 from tallystar.jobs import job
 from tallystar.loading.setup import open_star
 from tallystar.operators.numbering import number_in_order
@@ -20,15 +20,15 @@ from tallystar.star import Star, read_star, stored_star
 _MEMBER = ["dimension_name", "member_name"]
 
 
-def new_members(star: Star, responses: DataFrame, first_by: Sequence[str] = ()) -> dict[Dimension, DataFrame]:
-    """The names that each dimension lacks, numbered on from its highest id in code-point order.
+def new_members(star: Star, raw: DataFrame, first_by: Sequence[str] = ()) -> dict[Dimension, DataFrame]:
+    """The names in raw rows that each dimension lacks, numbered on from its highest id in code-point order.
 
     ``first_by`` can name the column that numbers several loads. Each name then carries the first load that
     brings it, and gets the id that it would get if the loads ran one after another.
     """
-    labels = [F.col(dimension.label).alias(dimension.name) for dimension in DIMENSIONS]
+    labels = [cleaned(raw, dimension.label).alias(dimension.name) for dimension in DIMENSIONS]
     names = (
-        responses.unpivot(list(first_by), labels, *_MEMBER)
+        raw.unpivot(list(first_by), labels, *_MEMBER)
         .where(F.isnotnull("member_name"))
         .groupBy(*_MEMBER)
         .agg(F.count("*"), *(F.min(name).alias(name) for name in first_by))
@@ -48,10 +48,10 @@ def new_members(star: Star, responses: DataFrame, first_by: Sequence[str] = ())
     return {dimension: members_of(dimension) for dimension in DIMENSIONS}
 
 
-def add_members(store: TableStore, responses: DataFrame, first_by: Sequence[str] = ()) -> None:
+def add_members(store: TableStore, raw: DataFrame, first_by: Sequence[str] = ()) -> None:
     """Insert the absent names into the three dimensions, in one commit. No existing id changes."""
     with scratch_scope(), store.transaction() as change:
-        for dimension, members in new_members(stored_star(store), responses, first_by).items():
+        for dimension, members in new_members(stored_star(store), raw, first_by).items():
             change.add(dimension.table, members)
 
 
@@ -59,7 +59,7 @@ def add_members(store: TableStore, responses: DataFrame, first_by: Sequence[str]
 def build_dimensions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the three dimensions of a raw export. Rows that a load would skip contribute their names too."""
     store = open_star(spark, out)
-    add_members(store, clean(read_table(spark, data_dir, CURRENT_EXPORT)))
+    add_members(store, read_table(spark, data_dir, CURRENT_EXPORT))
     return stored_star(store).all_members().select(*_MEMBER, "member_id")
 
 
@@ -68,14 +68,15 @@ def extend_dimensions(spark: SparkSession, data_dir: str, out: str | None = None
     """Add an export's unknown names to a copy of the given dimensions, and mark those members as new."""
     store = open_star(spark, out, seed=data_dir)
     before = stored_star(store).all_members().select(*_MEMBER, F.lit(False).alias("is_new"))
-    add_members(store, clean(read_table(spark, data_dir, CURRENT_EXPORT)))
+    add_members(store, read_table(spark, data_dir, CURRENT_EXPORT))
     return stored_star(store).all_members().join(before, _MEMBER, "left").fillna({"is_new": True})
 
 
 @job
 def lookup_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each raw row's names against the dimensions as they stand. Only the country is required."""
-    keyed = read_star(spark, data_dir).keyed(clean(read_table(spark, data_dir, CURRENT_EXPORT)))
+    labels = [dimension.label for dimension in DIMENSIONS]
+    keyed = read_star(spark, data_dir).keyed(clean(read_table(spark, data_dir, CURRENT_EXPORT), labels, ["row_no"]))
     outcome = (
         F.when(F.isnull("country"), "missing_country")
         .when(F.isnull("country_id"), "unknown_country")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,23 +21,27 @@ class EmptyInputError(ValueError):
     """An export without rows is taken for a failed delivery, and is refused."""
 
 
-def load_export(store: TableStore, raw: DataFrame, null_tokens: Sequence[str] = ()) -> LoadReport:
+def require_rows(raw: DataFrame) -> DataFrame:
+    if raw.isEmpty():
+        raise EmptyInputError("The export has no rows")
+    return raw
+
+
+def load_export(store: TableStore, raw: DataFrame) -> LoadReport:
     """Load raw rows of any edition, ordered by ``row_no``, into the store's star.
 
     New names are committed first. Then each id's last row is inserted or replaces the stored fact, for all
     ids or, if a value breaks a limit, for none. Loading the same rows again changes nothing.
     """
-    if raw.isEmpty():
-        raise EmptyInputError("The export has no rows")
     with scratch_scope():
-        run = JudgedRuns(raw.withColumn("run_no", F.lit(1)), null_tokens=null_tokens)
-        report = run.report("The export")
-        add_members(store, run.names())
-        if report.succeeded:
+        run = JudgedRuns(require_rows(raw).withColumn("run_no", F.lit(1)))
+        add_members(store, run.naming_rows())
+        if run.report.succeeded:
             with store.transaction() as change:
                 change.add(FACTS, to_facts(stored_star(store), run.final_responses()))
+        run.log_outcome("The export")
     log_verification(stored_star(store))
-    return report
+    return run.report
 
 
 @job

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.cleaning.responses import accepted_responses
 from tallystar.jobs import job
 from tallystar.loading.dimensions import add_members
 from tallystar.loading.runs import JudgedRuns, LoadReport, to_facts
@@ -27,29 +26,30 @@ FILE_LOG = Table(
 FILE_LABEL = "File {run_no} ({file_name})"
 
 
-def judge_files(delivery: CsvFiles, null_tokens: Sequence[str] = ()) -> JudgedRuns:
+def judge_files(delivery: CsvFiles) -> JudgedRuns:
     """Parse the files once, and judge each as a run."""
     records = materialize(delivery.records).withColumnsRenamed({"file_no": "run_no", "record_no": "row_no"})
-    return JudgedRuns(records, delivery.files.withColumnRenamed("file_no", "run_no"), null_tokens)
+    return JudgedRuns(records, delivery.files.withColumnRenamed("file_no", "run_no"))
 
 
 def file_log_entries(files: JudgedRuns) -> DataFrame:
-    ids = files.responses().groupBy("run_no").agg(F.count_distinct("response_id").alias("ids_loaded"))
+    loaded = accepted_responses(files.loading_rows(), values=[], keep=["run_no"])
+    ids = loaded.groupBy("run_no").agg(F.count_distinct("response_id").alias("ids_loaded"))
     entries = files.verdicts.join(ids, "run_no", "left").fillna({"ids_loaded": 0})
     return entries.withColumnRenamed("run_no", "file_no")
 
 
-def load_files(store: TableStore, delivery: CsvFiles, null_tokens: Sequence[str] = ()) -> LoadReport:
+def load_files(store: TableStore, delivery: CsvFiles) -> LoadReport:
     """Load files into the store's star as if one after another. A failed file does not hold up the others."""
     with scratch_scope():
-        files = judge_files(delivery, null_tokens)
-        add_members(store, files.names(), first_by=["run_no"])
+        files = judge_files(delivery)
+        add_members(store, files.naming_rows(), first_by=["run_no"])
         with store.transaction() as change:
             change.add(FACTS, to_facts(stored_star(store), files.final_responses()))
             change.add(FILE_LOG, file_log_entries(files))
-        report = files.report(FILE_LABEL)
+        files.log_outcome(FILE_LABEL)
     log_verification(stored_star(store))
-    return report
+    return files.report
 
 
 @job

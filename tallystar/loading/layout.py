@@ -6,36 +6,44 @@ page. Sorting along a Z-order curve keeps those ranges narrow for all four colum
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.functions.constants import constant_array
+from tallystar.functions.numbers import floor_div
 from tallystar.jobs import job
 from tallystar.loading.setup import open_star
-from tallystar.schema import DIMENSIONS, FACTS, TOTAL
+from tallystar.operators.joins import lookup
+from tallystar.operators.ranking import value_positions
+from tallystar.schema import DIMENSIONS, FACTS, LONG, TOTAL
+from tallystar.sources.scratch import materialize
 from tallystar.sources.store import TableStore
 
+LOOKUP_COLUMNS = (*(dimension.key for dimension in DIMENSIONS), "converted_comp_yearly")
 SALARY_BAND_WIDTH = 10_000
+# Parquet starts a new page, the smallest unit that a reader can skip, after this many rows.
+ROWS_PER_PAGE = 20_000
 
 # A coordinate has 15 bits. Larger ids, which belong to rare free-text members, share the last value.
 _MAX_COORDINATE = 2**15 - 1
-# Salaries that are 6% apart get different coordinates.
-_SALARY_STEPS_PER_LOG_UNIT = 16
+# Salaries that are 1.6% apart get different coordinates.
+_SALARY_STEPS_PER_LOG_UNIT = 64
 
 
 def _z_order(*coordinates: Column) -> Column:
     """Interleave the bits of up to four coordinates. Null and negative ones count as zero."""
-    lanes = []
+    # Reading a byte's binary digits as hexadecimal ones leaves three free bits between any two.
+    spread = constant_array((int(f"{byte:b}", 16) for byte in range(256)), LONG)
+    pieces = []
     for lane, coordinate in enumerate(reversed(coordinates)):
         clamped = F.least(F.greatest(coordinate, F.lit(0)), F.lit(_MAX_COORDINATE))
-        # Reading binary digits as hexadecimal ones leaves three free bits between any two.
-        lanes.append(F.shiftleft(F.conv(F.bin(clamped), 16, 10).cast("long"), lane))
-    return reduce(lambda left, right: left.bitwiseOR(right), lanes)
+        pieces += [F.shiftleft(spread[F.shiftright(clamped, bit) % 256], 4 * bit + lane) for bit in (0, 8)]
+    return sum(pieces)
 
 
 def cluster_facts(store: TableStore) -> DataFrame:
     """Rewrite the stored facts as one clustered part, which also folds in all upserts since the last time."""
+    store.require(FACTS.name)
     salary = F.floor(F.log1p("converted_comp_yearly") * _SALARY_STEPS_PER_LOG_UNIT)
     curve = _z_order(*(F.col(dimension.key) for dimension in DIMENSIONS), salary)
     # The id lets the range shuffle divide a crowd of facts that share one point of the curve.
@@ -44,6 +52,27 @@ def cluster_facts(store: TableStore) -> DataFrame:
     return store.save(FACTS, facts.repartitionByRange(*order).sortWithinPartitions(*order))
 
 
+def lookup_costs(store: TableStore, rows_per_page: int = ROWS_PER_PAGE) -> DataFrame:
+    """For each lookup column, the ``share_read`` of the stored rows by a lookup of a random fact's value.
+
+    A page has to be read if the value lies between its least and its greatest.
+    """
+    stored = store.spark.read.schema(FACTS.schema).parquet(*store.parts(FACTS.name))
+    page = F.xxhash64("_metadata.file_name", floor_div(F.col("_metadata.row_index"), rows_per_page))
+    numbers = stored.select(page.alias("page"), *(F.col(name).cast("double") for name in LOOKUP_COLUMNS))
+    values = numbers.unpivot("page", None, "column_name", "value")
+    positions = materialize(value_positions(values, ["column_name"], "value"))
+    pages = values.groupBy("column_name", "page").agg(
+        F.count("*").alias("rows"), F.min("value").alias("least"), F.max("value").alias("greatest")
+    )
+    for end, passed in (("least", F.col("below")), ("greatest", F.col("below") + F.col("ties"))):
+        shares = positions.select("column_name", "value", passed / F.col("group_size"))
+        pages = lookup(pages, shares.toDF("column_name", end, f"at_{end}"), ["column_name", end], "left")
+    rows_read = F.col("rows") * F.zeroifnull(F.col("at_greatest") - F.col("at_least"))
+    share_read = (F.sum(rows_read) / F.sum("rows")).alias("share_read")
+    return pages.groupBy("column_name").agg(F.count("*").alias("pages"), share_read)
+
+
 @job
 def cluster_fact_layout(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the facts for selective reads, and count them by every lookup value to show that none is lost."""
@@ -55,3 +84,12 @@ def cluster_fact_layout(spark: SparkSession, data_dir: str, out: str | None = No
         .groupBy("access_path", "lookup_value")
         .agg(F.count("*").alias("responses"), F.sum("converted_comp_yearly").cast(TOTAL).alias("salary_total"))
     )
+
+
+@job
+def measure_fact_layout(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Show what clustering buys: the share of the facts that a lookup by each column reads, before and after."""
+    store = open_star(spark, out, seed=data_dir)
+    before = lookup_costs(store).select("column_name", F.col("share_read").alias("share_read_before"))
+    cluster_facts(store)
+    return before.join(lookup_costs(store).withColumnRenamed("share_read", "share_read_after"), "column_name")

@@ -14,12 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.cleaning.responses import clean
+from tallystar.cleaning.responses import current_responses, overlong_names, oversized_values, skip_reason
+from tallystar.functions.conditions import any_holds
 from tallystar.notices import log_rows
-from tallystar.operators.joins import broadcast_if_small
-from tallystar.operators.latest import latest_per_key
+from tallystar.operators.joins import lookup
 from tallystar.quality.constraints import enforce
-from tallystar.schema import DIMENSIONS, FACTS, RESPONSE_COLUMNS
+from tallystar.schema import FACTS
 from tallystar.sources.scratch import materialize
 from tallystar.star import Star
 
@@ -45,8 +45,8 @@ class LoadReport:
 
     @property
     def succeeded(self) -> bool:
-        """Whether there was something to load, and none of it was refused or rolled back."""
-        return set(self.runs) == {LOADED}
+        """Whether no run was empty or rolled back."""
+        return set(self.runs) <= {LOADED}
 
 
 class JudgedRuns:
@@ -58,63 +58,68 @@ class JudgedRuns:
     no rows are empty, and further columns of ``announced`` are passed on.
     """
 
-    def __init__(self, raw: DataFrame, announced: DataFrame | None = None, null_tokens: Sequence[str] = ()):
-        self._rows = clean(raw, ["run_no", "row_no"], null_tokens)
-        # One pass serves both the verdicts and the dimensions.
-        self._summary = materialize(
-            self._rows.groupBy("run_no", *(dimension.label for dimension in DIMENSIONS)).agg(
-                F.count("*").alias("rows_read"),
-                F.count("skip_reason").alias("rows_skipped"),
-                F.bool_or(F.col("long_names") != "").alias("long_names"),
-                F.bool_or(F.col("oversized") != "").alias("oversized"),
-            )
-        )
-        status = (
-            F.when(F.bool_or("long_names"), DIMENSIONS_FAILED)
-            .when(F.bool_or("oversized"), FACTS_FAILED)
-            .otherwise(LOADED)
-        )
-        verdicts = self._summary.groupBy("run_no").agg(
-            status.alias("status"), *(F.sum(name).alias(name) for name in ("rows_read", "rows_skipped"))
-        )
+    def __init__(self, raw: DataFrame, announced: DataFrame | None = None):
+        self._raw = raw
+        verdicts = _judge(raw)
         if announced is not None:
             nothing = {"status": EMPTY, "rows_read": 0, "rows_skipped": 0}
             verdicts = announced.join(verdicts, "run_no", "left").fillna(nothing)
         self.verdicts = materialize(verdicts)
+        self.report = _summarize(self.verdicts)
 
-    def names(self) -> DataFrame:
-        """The dimension names that may be stored, with their runs. Skipped rows bring names too."""
-        return self._without(self._summary, DIMENSIONS_FAILED)
+    def naming_rows(self) -> DataFrame:
+        """The raw rows whose names may enter the dimensions. Skipped rows are among them."""
+        return self._without(DIMENSIONS_FAILED)
 
-    def responses(self) -> DataFrame:
-        """The unskipped rows of the runs that load."""
-        unskipped = self._rows.where(F.isnull("skip_reason")).select("run_no", "row_no", *RESPONSE_COLUMNS)
-        return self._without(unskipped, DIMENSIONS_FAILED, FACTS_FAILED)
+    def loading_rows(self) -> DataFrame:
+        """The raw rows of the runs that load."""
+        return self._without(DIMENSIONS_FAILED, FACTS_FAILED)
 
     def final_responses(self) -> DataFrame:
         """For each id, the last row of the last run that loads it."""
-        return latest_per_key(self.responses(), ["response_id"], ["run_no", "row_no"])
+        return current_responses(self.loading_rows(), order=["run_no", "row_no"])
 
-    def report(self, run_label: str) -> LoadReport:
+    def log_outcome(self, run_label: str) -> None:
         """Log the totals and each run that did not load. ``run_label`` is a template that names a run."""
-        failures = self.verdicts.where(F.col("status") != LOADED).orderBy("run_no")
-        log_rows(log, logging.WARNING, run_label + " was not loaded: {status}", failures)
-        totals = self.verdicts.groupBy("status").agg(F.count("*"), F.sum("rows_read"), F.sum("rows_skipped"))
-        by_status = totals.collect()
-        report = LoadReport(
-            runs={status: runs for status, runs, _, _ in by_status},
-            rows_read=sum(read for _, _, read, _ in by_status),
-            rows_skipped=sum(skipped for _, _, _, skipped in by_status),
-        )
-        counts = (report.rows_read, report.rows_processed, report.rows_skipped)
-        log.info("%d rows read, %d processed, %d skipped", *counts)
-        return report
-
-    def _without(self, rows: DataFrame, *statuses: str) -> DataFrame:
+        report = self.report
+        if not report.succeeded:
+            failures = self.verdicts.where(F.col("status") != LOADED).orderBy("run_no")
+            log_rows(log, logging.WARNING, run_label + " was not loaded: {status}", failures)
+        log.info("%d rows read, %d processed, %d skipped", report.rows_read, report.rows_processed, report.rows_skipped)
+
+    def _without(self, *statuses: str) -> DataFrame:
+        if self.report.runs.keys().isdisjoint(statuses):
+            return self._raw
         barred = self.verdicts.where(F.col("status").isin(*statuses)).select("run_no")
-        return rows.join(broadcast_if_small(barred), "run_no", "left_anti")
+        return lookup(self._raw, barred, ["run_no"], "left_anti")
+
+
+def _judge(raw: DataFrame) -> DataFrame:
+    flags = raw.select(
+        "run_no",
+        F.isnotnull(skip_reason(raw)).alias("skipped"),
+        any_holds(overlong_names(raw)).alias("overlong"),
+        any_holds(oversized_values(raw)).alias("oversized"),
+    )
+    status = (
+        F.when(F.bool_or("overlong"), DIMENSIONS_FAILED)
+        .when(F.bool_or(F.col("oversized") & ~F.col("skipped")), FACTS_FAILED)
+        .otherwise(LOADED)
+    )
+    counts = [F.count("*").alias("rows_read"), F.count_if("skipped").alias("rows_skipped")]
+    return flags.groupBy("run_no").agg(status.alias("status"), *counts)
+
+
+def _summarize(verdicts: DataFrame) -> LoadReport:
+    totals = [F.count("*").alias("runs"), F.sum("rows_read").alias("read"), F.sum("rows_skipped").alias("skipped")]
+    by_status = verdicts.groupBy("status").agg(*totals).collect()
+    return LoadReport(
+        runs={row.status: row.runs for row in by_status},
+        rows_read=sum(row.read for row in by_status),
+        rows_skipped=sum(row.skipped for row in by_status),
+    )
 
 
 def to_facts(star: Star, responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Responses as rows of the fact table. One without a known country fails the write, and so the commit."""
+    """Responses as rows of the fact table. One that breaks a rule fails the write, and so the commit."""
     return enforce(star.keyed(responses), FACTS).select(*FACTS.columns, *keep)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tallystar.jobs import job
 from tallystar.loading.setup import open_star
 from tallystar.notices import log_rows
-from tallystar.operators.joins import broadcast_if_small
+from tallystar.operators.joins import lookup
 from tallystar.operators.latest import latest_per_key
 from tallystar.quality.constraints import column_rules, count_violations, key_violations, orphans
 from tallystar.schema import FACTS, INT, LONG, STAGED_FACTS, TEXT, Table, schema_of
@@ -50,7 +50,7 @@ def publish(store: TableStore, staged: DataFrame) -> DataFrame:
     held_back = store.save(HELD_BACK, broken_rules(staged, stored_star(store)))
     template = "Batch {batch_no} is held back: {violations} rows break {rule_name} on {column_name}"
     log_rows(log, logging.WARNING, template, held_back.orderBy(*HELD_BACK.columns))
-    passing = staged.join(broadcast_if_small(held_back), "batch_no", "left_anti")
+    passing = lookup(staged, held_back, ["batch_no"], "left_anti")
     with store.transaction() as change:
         change.add(PUBLISHED_FACTS, latest_per_key(passing, FACTS.key, ["batch_no"]))
     return held_back

@@ -11,11 +11,13 @@ from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.lists import item_set
+from tallystar.analytics.technologies import new_wishes
+from tallystar.functions.lists import list_items
 from tallystar.jobs import job
 from tallystar.models import features
-from tallystar.models.features import is_held_out, item_tokens, record_run, save_model, tokens
-from tallystar.schema import DEVELOPER_TYPE, DIMENSIONS, NA, USED, WANTED, Table
+from tallystar.models.features import is_held_out, item_tokens, tokens
+from tallystar.models.registry import record_run, save_model
+from tallystar.schema import DEVELOPER_TYPE, DIMENSIONS, NA, USED, Table
 from tallystar.sources.store import TableStore
 from tallystar.star import read_star
 
@@ -25,7 +27,7 @@ MAX_CLASSES = 1_000
 
 def fit_classifier(training: DataFrame, target: str, classes: list[str]) -> PipelineModel:
     """A model that reads ``tokens`` and adds the likeliest of the classes as ``predicted``."""
-    encoder = features.fit_encoder(training)
+    encoder = features.token_encoder(features.common_tokens(training))
     labels = StringIndexerModel.from_labels(classes, target, "label", handleInvalid="skip")
     bayes = NaiveBayes(probabilityCol="", rawPredictionCol="").fit(labels.transform(encoder.transform(training)))
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)
@@ -71,12 +73,8 @@ def predict_developer_type(spark: SparkSession, data_dir: str, out: str | None =
     star = read_star(spark, data_dir)
     described = F.concat(
         tokens({"remote_work": F.col("remote_work")}),
-        item_tokens("uses", F.col("used")),
-        item_tokens("wishes", F.array_except(item_set(WANTED), "used")),
+        item_tokens("uses", list_items(USED)),
+        item_tokens("wishes", new_wishes()),
     )
-    facts = (
-        star.named(star.facts, DEVELOPER_TYPE, how="left")
-        .withColumn("used", item_set(USED))
-        .select("response_id", F.col("developer_type").alias("dev_type"), described.alias("tokens"))
-    )
-    return _classify(TableStore(spark, out), facts, "dev_type")
+    facts = star.named(star.facts, DEVELOPER_TYPE, how="left").withColumnRenamed("developer_type", "dev_type")
+    return _classify(TableStore(spark, out), facts.withColumn("tokens", described), "dev_type")

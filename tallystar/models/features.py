@@ -1,4 +1,4 @@
-"""What the models share: the held-out split, answers as tokens, and the record of a training run.
+"""Responses as the models see them, and the held-out split.
 
 A response is described by tokens such as ``country_id=7`` or ``uses=Python``, each of which is present or
 not. Fitting on such features adds up whole numbers, so the same input gives the same model however Spark
@@ -7,20 +7,14 @@ happens to partition it.
 
 from __future__ import annotations
 
-import json
-import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.lists import item_set
-from tallystar.schema import NA, Table
-from tallystar.sources.store import TableStore
-
-log = logging.getLogger(__name__)
+from tallystar.functions.lists import SEPARATOR, item_set
+from tallystar.schema import NA
 
 HELD_OUT_ONE_IN = 5
 # A model has a weight for this many tokens at most. Rarer ones leave the prediction to the other answers.
@@ -32,16 +26,16 @@ def is_held_out() -> Column:
     return F.col("response_id") % HELD_OUT_ONE_IN == 0
 
 
-def literal(value: object, data_type: str) -> Column:
-    """A list or dictionary as one constant, in a single call to the JVM."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def real_technologies(answer: str) -> Column:
-    """The distinct technologies of a list, without the token for an unanswered question."""
+    """The distinct technologies of a list, sorted, without the token for an unanswered question."""
     return F.array_remove(item_set(answer), NA)
 
 
+def has_real_technology(answer: str) -> Column:
+    """Whether ``real_technologies`` has any, found without splitting the list."""
+    return F.rlike(answer, F.lit(rf"(?:\A|{SEPARATOR}) *+(?!{NA} *+(?:{SEPARATOR}|\z))[^ {SEPARATOR}]"))
+
+
 def token(name: str, value: Column) -> Column:
     """``name=value``, or the bare name for a null: not answering says something too."""
     return F.concat_ws("=", F.lit(name), value.cast("string"))
@@ -52,7 +46,8 @@ def tokens(answers: Mapping[str, Column]) -> Column:
 
 
 def item_tokens(name: str, items: Column) -> Column:
-    return F.transform(items, lambda item: token(name, item))
+    """A token for each item. Joining and splitting stays in generated code, where ``transform`` would not."""
+    return F.array_remove(F.split(F.concat_ws(f"{SEPARATOR}{name}=", F.lit(""), items), SEPARATOR), "")
 
 
 def experience_step() -> Column:
@@ -60,10 +55,10 @@ def experience_step() -> Column:
     return F.floor(F.log1p("years_of_experience") * 3)
 
 
-def most_frequent(rows: DataFrame, values: Column, limit: int | None = None) -> list[str]:
+def most_frequent(rows: DataFrame, values: Column, limit: int) -> list[str]:
     """The most frequent values, ties by code point. They become the dimensions of a model."""
-    counts = rows.select(values.alias("value")).groupBy("value").count().orderBy(F.desc("count"), "value")
-    return [row.value for row in (counts.limit(limit) if limit else counts).collect()]
+    counts = rows.select(values.alias("value")).groupBy("value").count()
+    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(limit)]
 
 
 def token_encoder(vocabulary: Sequence[str]) -> CountVectorizerModel:
@@ -71,22 +66,5 @@ def token_encoder(vocabulary: Sequence[str]) -> CountVectorizerModel:
     return CountVectorizerModel.from_vocabulary(list(vocabulary), "tokens", "features", binary=True)
 
 
-def fit_encoder(training: DataFrame) -> CountVectorizerModel:
-    vocabulary = most_frequent(training, F.explode_outer("tokens"), MAX_TOKENS)
-    if not vocabulary:
-        raise ValueError("There are no responses to learn from")
-    return token_encoder(vocabulary)
-
-
-def save_model(store: TableStore, name: str, model: PipelineModel) -> str:
-    """Save the model in a folder of its own, beside those of earlier runs."""
-    folder = store.new_folder(f"{name}_model")
-    model.save(folder)
-    return folder
-
-
-def record_run(store: TableStore, name: str, quality: DataFrame, model_folder: str | None) -> None:
-    """Store and log a one-row table of held-out results, with the model that they belong to."""
-    record = quality.withColumn("model", F.lit(model_folder).cast("string"))
-    stored = store.save(Table(f"{name}_quality", record.schema), record)
-    log.info("Held-out results of %s: %s", name, stored.first().asDict())
+def common_tokens(training: DataFrame) -> list[str]:
+    return most_frequent(training, F.explode_outer("tokens"), MAX_TOKENS)

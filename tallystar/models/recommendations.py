@@ -7,15 +7,20 @@ have too little to say.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.analytics.technologies import new_wishes
+from tallystar.functions.lists import SEPARATOR, list_items
 from tallystar.jobs import job
-from tallystar.models.features import is_held_out, real_technologies, record_run
-from tallystar.operators.items import count_across
+from tallystar.models.features import has_real_technology, is_held_out, item_tokens, real_technologies, token
+from tallystar.models.registry import record_run
+from tallystar.operators.items import count_pairs
+from tallystar.operators.joins import lookup
 from tallystar.operators.numbering import number_in_order
 from tallystar.operators.top import top_rows
-from tallystar.schema import INT, LONG, TEXT, USED, WANTED, Table, schema_of
+from tallystar.parallel import map_together, run_together
+from tallystar.schema import INT, LONG, NA, TEXT, USED, WANTED, Table, schema_of
 from tallystar.sources.scratch import materialize, scratch_scope
 from tallystar.sources.store import TableStore
 from tallystar.star import read_star
@@ -27,90 +32,89 @@ PRIOR_USERS = 20
 MIN_CONFIDENCE = 0.02
 MIN_WISHERS = 2
 
-AFFINITIES = Table("technology_affinities", schema_of(used=TEXT, technology=TEXT, strength=LONG))
+AFFINITIES = Table("technology_affinities", schema_of(used=TEXT, technology=TEXT, popularity_rank=LONG, strength=LONG))
 POPULARITY = Table("technology_popularity", schema_of(technology=TEXT, popularity_rank=LONG))
 RECOMMENDATIONS = Table(
     "technology_recommendations", schema_of(response_id=LONG, recommendation_rank=INT, technology=TEXT)
 )
 
 
-def describe(facts: DataFrame) -> DataFrame:
-    """The facts that use any technology, with their ``toolset`` and their new ``wishes``."""
-    return (
-        facts.withColumn("toolset", real_technologies(USED))
-        .where(F.size("toolset") > 0)
-        .select("response_id", "toolset", F.array_except(real_technologies(WANTED), "toolset").alias("wishes"))
+def _wishes() -> Column:
+    return F.array_remove(new_wishes(), NA)
+
+
+def _rank_technologies(training: DataFrame) -> DataFrame:
+    """Every technology with its ``users``, numbered by how many others wish for it."""
+    is_used = F.array_contains("used", F.col("technology"))
+    counts = (
+        training.select(real_technologies(USED).alias("used"), WANTED)
+        .withColumn("technology", F.explode(F.array_union("used", real_technologies(WANTED))))
+        .groupBy("technology")
+        .agg(F.count_if(is_used).alias("users"), F.count_if(~is_used).alias("wishers"))
     )
+    return materialize(number_in_order(counts, [], [F.desc("wishers"), "technology"], "popularity_rank"))
 
 
 def train_recommender(store: TableStore, training: DataFrame) -> None:
-    """Learn the two tables from described facts and commit them together."""
+    """Learn the two tables from facts, and commit them together."""
     with scratch_scope(), store.transaction() as change:
-        is_used = F.col("at") < F.col("size")
-        listed = F.posexplode(F.concat("toolset", "wishes")).alias("at", "technology")
-        counts = materialize(
-            training.select(F.size("toolset").alias("size"), listed)
-            .groupBy("technology")
-            .agg(F.count_if(is_used).alias("users"), F.count_if(~is_used).alias("wishers"))
+        pairs = count_pairs(training.select(USED, WANTED), real_technologies(USED), _wishes())
+        ranked, pairs = run_together(
+            store.spark,
+            lambda: _rank_technologies(training),
+            lambda: materialize(pairs.where(F.col("count") >= MIN_WISHERS).toDF("used", "technology", "together")),
         )
-        change.replace(POPULARITY, number_in_order(counts, [], [F.desc("wishers"), "technology"], "popularity_rank"))
-
         confidence = F.col("together") / (F.col("users") + PRIOR_USERS)
-        change.replace(
-            AFFINITIES,
-            count_across(training, F.col("toolset"), F.col("wishes"))
-            .toDF("used", "technology", "together")
-            .join(counts.select(F.col("technology").alias("used"), "users"), "used")
-            .where((confidence >= MIN_CONFIDENCE) & (F.col("together") >= MIN_WISHERS))
-            # Squaring lets one strong rule outweigh many weak ones, and whole numbers add up in any order.
-            .withColumn("strength", F.floor(confidence * confidence * 1e9)),
-        )
-
-
-def recommend(respondents: DataFrame, affinities: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Three technologies for each described fact that it does not use. Equal toolsets are scored once."""
-    toolsets = respondents.select("toolset").distinct()
-    suggested = (
-        toolsets.withColumn("used", F.explode("toolset"))
-        .join(affinities.join(popularity, "technology"), "used")
-        .select("toolset", "technology", "popularity_rank", "strength")
-    )
+        rules = lookup(pairs, ranked.select(F.col("technology").alias("used"), "users"), ["used"])
+        # Squaring lets one strong rule outweigh many weak ones, and whole numbers add up in any order.
+        rules = rules.where(confidence >= MIN_CONFIDENCE).withColumn("strength", F.floor(confidence**2 * 1e9))
+        change.replace(POPULARITY, ranked)
+        change.replace(AFFINITIES, lookup(rules, ranked.select(*POPULARITY.columns), ["technology"]))
+
+
+def recommend(facts: DataFrame, affinities: DataFrame, popularity: DataFrame) -> DataFrame:
+    """The facts with three technologies each that they do not use. Equal toolsets are scored once."""
+    described = facts.withColumn("toolset", F.array_join(real_technologies(USED), SEPARATOR))
+    owned = F.split("toolset", SEPARATOR)
+    # Scoring multiplies the rows, so they are spread before it, by a key that spares every later shuffle.
+    tasks = facts.sparkSession.sparkContext.defaultParallelism
+    toolsets = described.select("toolset").distinct().repartition(tasks, "toolset").withColumn("owned", owned)
+
+    # A used technology points to its affinities, and a place in the ranking to the technology that holds it.
     # Among the n + 3 most popular technologies, a toolset of n lacks at least three.
-    fallback = (
-        toolsets.withColumn("popularity_rank", F.explode(F.sequence(F.lit(1), F.size("toolset") + RECOMMENDED)))
-        .join(popularity, "popularity_rank")
-        .select("toolset", "technology", "popularity_rank", F.lit(0))
+    places = F.sequence(F.lit(1), F.size("owned") + RECOMMENDED).cast("array<string>")
+    cues = F.concat(item_tokens("uses", F.col("owned")), item_tokens("place", places))
+    pointers = affinities.select(token("uses", F.col("used")).alias("cue"), *POPULARITY.columns, "strength").union(
+        popularity.select(token("place", F.col("popularity_rank")), *POPULARITY.columns, F.lit(0))
     )
     candidates = (
-        suggested.union(fallback)
-        .where(~F.array_contains("toolset", F.col("technology")))
-        .groupBy("toolset", "technology", "popularity_rank")
+        lookup(toolsets.withColumn("cue", F.explode(cues)), pointers, ["cue"])
+        .where(~F.array_contains("owned", F.col("technology")))
+        .groupBy("toolset", *POPULARITY.columns)
         .agg(F.sum("strength").alias("score"))
     )
-    order = [F.desc("score"), "popularity_rank"]
-    best = materialize(top_rows(candidates, ["toolset"], order, RECOMMENDED, "recommendation_rank"))
-    return respondents.join(best, "toolset").select(*respondents.columns, "recommendation_rank", "technology")
+    best = top_rows(candidates, ["toolset"], [F.desc("score"), "popularity_rank"], RECOMMENDED, "recommendation_rank")
+    return lookup(described, materialize(best.select("toolset", "recommendation_rank", "technology")), ["toolset"])
 
 
-def _hits(recommended: DataFrame) -> DataFrame:
-    return recommended.where(F.array_contains("wishes", F.col("technology"))).agg(F.count_distinct("response_id"))
+def _hits(recommended: DataFrame) -> Column:
+    is_hit = F.array_contains(list_items(WANTED), F.col("technology"))
+    return recommended.where(is_hit).agg(F.count_distinct("response_id")).scalar()
 
 
 @job
 def recommend_technologies(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Recommend three new technologies to each held-out respondent, and count how often one is their wish."""
-    described = describe(read_star(spark, data_dir).facts)
+    users = read_star(spark, data_dir).facts.where(has_real_technology(USED))
     store = TableStore(spark, out)
-    train_recommender(store, described.where(~is_held_out()))
+    train_recommender(store, users.where(~is_held_out()))
 
-    held_out = described.where(is_held_out())
+    held_out = users.where(is_held_out())
     affinities, popularity = store.read(AFFINITIES), store.read(POPULARITY)
-    recommended = recommend(held_out, affinities, popularity)
-    quality = held_out.agg(F.count("*").alias("held_out")).withColumns(
-        {
-            "hits": _hits(recommended).scalar(),
-            "baseline_hits": _hits(recommend(held_out, affinities.limit(0), popularity)).scalar(),
-        }
+    recommended, most_popular = map_together(
+        spark, lambda rules: recommend(held_out, rules, popularity), [affinities, affinities.limit(0)]
     )
+    quality = held_out.agg(F.count("*").alias("held_out"))
+    quality = quality.withColumns({"hits": _hits(recommended), "baseline_hits": _hits(most_popular)})
     record_run(store, "recommendation", quality, store.parts(AFFINITIES.name)[0])
     return store.save(RECOMMENDATIONS, recommended)

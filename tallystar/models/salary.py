@@ -4,59 +4,72 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.lists import item_set
+from tallystar.functions.lists import list_items
 from tallystar.jobs import job
-from tallystar.models import features
-from tallystar.models.features import is_held_out, record_run, save_model
-from tallystar.operators.ranking import quantile, values_at
+from tallystar.models.features import common_tokens, experience_step, is_held_out, item_tokens, tokens
+from tallystar.models.registry import record_run, save_model
+from tallystar.models.ridge import fit_ridge
+from tallystar.parallel import run_together
 from tallystar.schema import CHOICES, DIMENSIONS, USED, Table
 from tallystar.sources.store import TableStore
 from tallystar.star import read_star
 
-# Every token's effect is pulled towards none as if by about this many contrary respondents.
+# Every token's effect is pulled towards none as if by this many contrary respondents.
 SHRINKAGE = 2.0
-# Log salaries are rounded to this binary fraction, so that their sums are exact in any order.
-LABEL_STEPS = 256
+# Joke salaries are learned as if they lay at these quantiles.
+CLIPPED_AT = (0.01, 0.995)
+# Logarithms are rounded to this binary fraction, so they take few values and add up exactly in any order.
+LOG_STEPS = 256
 CALIBRATION_ONE_IN = 4
-RANGE_PERCENTAGES = {"low": 10, "high": 90}
+RANGE_QUANTILES = (0.1, 0.9)
 
 
 def describe(facts: DataFrame) -> DataFrame:
     """The facts as the salary models take them: ``response_id``, ``salary`` and ``tokens``."""
     answers = {name: F.col(name) for name in (*(dimension.key for dimension in DIMENSIONS), *CHOICES)}
-    described = F.concat(
-        features.tokens({**answers, "experience": features.experience_step()}),
-        features.item_tokens("uses", item_set(USED)),
-    )
+    described = F.concat(tokens({**answers, "experience": experience_step()}), item_tokens("uses", list_items(USED)))
     return facts.select("response_id", F.col("converted_comp_yearly").alias("salary"), described.alias("tokens"))
 
 
-def _fit_log_salary(training: DataFrame) -> list:
-    """Pipeline stages that put the expected log salary in ``prediction``."""
-    encoder = features.fit_encoder(training)
-    labelled = training.withColumn("label", F.rint(F.ln("salary") * LABEL_STEPS) / LABEL_STEPS)
-    # Every task returns a whole normal-equations matrix, so there should be no more tasks than cores.
-    design = encoder.transform(labelled).coalesce(training.sparkSession.sparkContext.defaultParallelism)
-    solver = LinearRegression(solver="normal", regParam=SHRINKAGE / training.count(), standardization=False)
-    return [encoder, solver.fit(design)]
+def _in_steps(logarithm: Column) -> Column:
+    return F.rint(logarithm * LOG_STEPS) / LOG_STEPS
+
+
+def _log_quantiles(rows: DataFrame, logarithm: Column, *fractions: float) -> list[float]:
+    """Quantiles of the rounded logarithm, from a count of each of its few values. Zeros if there are no rows."""
+    counts = rows.groupBy(_in_steps(logarithm).alias("value")).count()
+    found = counts.agg(F.transform(F.percentile("value", list(fractions), F.col("count")), _in_steps)).first()[0]
+    return found or [0.0] * len(fractions)
+
+
+def _fit_log_salary(training: DataFrame) -> tuple[PipelineModel, float]:
+    """A model whose ``prediction`` is the expected log salary less the median one, and that median."""
+    vocabulary, (lowest, highest, median) = run_together(
+        training.sparkSession,
+        lambda: common_tokens(training),
+        lambda: _log_quantiles(training, F.ln("salary"), *CLIPPED_AT, 0.5),
+    )
+    clipped = F.least(F.greatest(_in_steps(F.ln("salary")), F.lit(lowest)), F.lit(highest))
+    labelled = training.withColumns({"label": clipped - median, "weight": F.lit(1)})
+    return fit_ridge(labelled, vocabulary, SHRINKAGE), median
 
 
-def _amounts(offsets: dict[str, float]) -> SQLTransformer:
-    """A last stage that turns the log salary plus each offset into a positive amount, to the cent."""
+def _with_amounts(model: PipelineModel, **offsets: float) -> PipelineModel:
+    """Add a last stage that turns the prediction plus each offset into a positive amount, to the cent."""
     columns = [
         f"greatest(round(exp(least(prediction + {offset!r}D, 30D)), 2), 0.01D) AS {name}"
         for name, offset in offsets.items()
     ]
-    return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
+    return PipelineModel([*model.stages, SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")])
 
 
 def fit_salary_model(training: DataFrame) -> PipelineModel:
     """A model that adds ``predicted_salary`` to described facts. It learns from positive salaries."""
-    return PipelineModel([*_fit_log_salary(training), _amounts({"predicted_salary": 0.0})])
+    model, median = _fit_log_salary(training)
+    return _with_amounts(model, predicted_salary=median)
 
 
 def fit_range_model(training: DataFrame) -> PipelineModel:
@@ -66,24 +79,10 @@ def fit_range_model(training: DataFrame) -> PipelineModel:
     its own rows are too small (split conformal prediction).
     """
     calibrates = F.pmod(F.xxhash64("response_id"), F.lit(CALIBRATION_ONE_IN)) == 0
-    fitting, calibration = training.where(~calibrates), training.where(calibrates)
-    if fitting.isEmpty() or calibration.isEmpty():
-        fitting = calibration = training
-    stages = _fit_log_salary(fitting)
-    errors = PipelineModel(stages).transform(calibration).select(_log_error(F.exp("prediction")).alias("error"))
-    positions = {name: quantile(percentage) for name, percentage in RANGE_PERCENTAGES.items()}
-    offsets = values_at(errors, [], "error", positions).select(*positions).first()
-    return PipelineModel([*stages, _amounts(offsets.asDict())])
-
-
-def _log_error(estimate: Column) -> Column:
-    return F.ln("salary") - F.ln(estimate)
-
-
-def _training_quantiles(training: DataFrame, *percentages: int) -> list[float]:
-    """What a model without any answers to go by would say; the baseline needs no more than a sketch."""
-    sketch = F.percentile_approx(F.col("salary").cast("double"), [percentage / 100 for percentage in percentages])
-    return training.agg(sketch).first()[0]
+    model, median = _fit_log_salary(training.where(~calibrates))
+    error = F.ln("salary") - median - F.col("prediction")
+    low, high = _log_quantiles(model.transform(training.where(calibrates)), error, *RANGE_QUANTILES)
+    return _with_amounts(model, low=median + low, high=median + high)
 
 
 @job
@@ -100,11 +99,11 @@ def predict_salary(spark: SparkSession, data_dir: str, out: str | None = None) -
     rows = scored.select("response_id", row_kind, "salary", "predicted_salary")
     predictions = store.save(Table("salary_predictions", rows.schema), rows)
 
-    (median,) = _training_quantiles(training, 50)
+    (median,) = _log_quantiles(training, F.ln("salary"), 0.5)
     quality = predictions.agg(
         F.count("salary").alias("held_out"),
-        F.avg(F.abs(_log_error(F.col("predicted_salary")))).alias("log_error"),
-        F.avg(F.abs(_log_error(F.lit(median)))).alias("baseline_log_error"),
+        F.avg(F.abs(F.ln("salary") - F.ln("predicted_salary"))).alias("log_error"),
+        F.avg(F.abs(F.ln("salary") - median)).alias("baseline_log_error"),
     )
     record_run(store, "salary", quality, folder)
     return predictions
@@ -118,16 +117,16 @@ def predict_salary_range(spark: SparkSession, data_dir: str, out: str | None = N
     store = TableStore(spark, out)
     folder = save_model(store, "salary_range", fit_range_model(training))
 
-    rows = PipelineModel.load(folder).transform(paid.where(is_held_out()))
-    rows = rows.select("response_id", "salary", *RANGE_PERCENTAGES)
+    scored = PipelineModel.load(folder).transform(paid.where(is_held_out()))
+    rows = scored.select("response_id", "salary", "low", "high")
     ranges = store.save(Table("salary_range_predictions", rows.schema), rows)
 
-    low, high = _training_quantiles(training, *RANGE_PERCENTAGES.values())
+    low, high = _log_quantiles(training, F.ln("salary"), *RANGE_QUANTILES)
     quality = ranges.agg(
         F.count("*").alias("held_out"),
         F.avg(F.col("salary").between(F.col("low"), F.col("high")).cast("int")).alias("coverage"),
         F.avg(F.ln(F.col("high") / F.col("low"))).alias("log_width"),
-        F.ln(F.lit(high / low)).alias("baseline_log_width"),
+        F.lit(high - low).alias("baseline_log_width"),
     )
     record_run(store, "salary_range", quality, folder)
     return ranges

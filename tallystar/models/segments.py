@@ -7,9 +7,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.functions.constants import constant_array
 from tallystar.jobs import job
-from tallystar.models.features import literal, most_frequent, real_technologies, token_encoder
-from tallystar.operators.joins import broadcast_if_bounded
+from tallystar.models.features import has_real_technology, most_frequent, real_technologies, token_encoder
+from tallystar.operators.joins import lookup
 from tallystar.operators.top import top_rows
 from tallystar.schema import DOUBLE, INT, LONG, TEXT, USED, Table, schema_of
 from tallystar.sources.scratch import materialize
@@ -45,7 +46,7 @@ def _segment_using_all(clustered: DataFrame) -> Column:
     leaders = commonest.select("prediction", "rank", "count", "tokens").collect()
     unused = sorted(set(range(SEGMENTS)) - {row.prediction for row in leaders})
     movable = sorted((row for row in leaders if row.rank > 1), key=lambda row: (-row["count"], row.tokens))
-    moves = [F.when(F.col("tokens") == literal(r.tokens, "array<string>"), to) for to, r in zip(unused, movable)]
+    moves = [F.when(F.col("tokens") == constant_array(r.tokens, TEXT), to) for to, r in zip(unused, movable)]
     return F.coalesce(*moves, "prediction") + 1
 
 
@@ -55,17 +56,16 @@ def segment_respondents(spark: SparkSession, data_dir: str, out: str | None = No
 
     Each segment's size and technology shares are stored, so that it can be given a name.
     """
-    facts = read_star(spark, data_dir).facts
-    users = facts.select("response_id", real_technologies(USED).alias("used")).where(F.size("used") > 0)
-    vocabulary = most_frequent(facts, F.explode(real_technologies(USED)), DESCRIBING_TECHNOLOGIES)
+    users = read_star(spark, data_dir).facts.where(has_real_technology(USED))
+    vocabulary = most_frequent(users, F.explode(real_technologies(USED)), DESCRIBING_TECHNOLOGIES)
     store = TableStore(spark, out)
     if not vocabulary:
         return store.read(SEGMENT_SIZES).limit(0).select(F.lit(0).cast("long").alias("response_id"), "*")
 
-    described = users.withColumn("tokens", F.array_intersect("used", literal(vocabulary, "array<string>")))
+    described = users.withColumn("tokens", F.filter(real_technologies(USED), lambda name: name.isin(vocabulary)))
     profiles = materialize(described.groupBy("tokens").count())
     model = _fit(profiles, vocabulary)
-    clustered = model.transform(profiles)
+    clustered = materialize(model.transform(profiles).drop("features"))
     segment = _segment_using_all(clustered).alias("segment")
 
     segmented = clustered.select(segment, "tokens", "count")
@@ -81,5 +81,5 @@ def segment_respondents(spark: SparkSession, data_dir: str, out: str | None = No
         change.replace(SEGMENT_SIZES, sizes)
         change.replace(SEGMENT_SHARES, shares)
     assigned = model.transform(described).select("response_id", segment)
-    stored_sizes = broadcast_if_bounded(store.read(SEGMENT_SIZES), SEGMENTS)
-    return assigned.join(stored_sizes, "segment", "left").select("response_id", "segment", "segment_size")
+    sized = lookup(assigned, store.read(SEGMENT_SIZES), ["segment"], "left")
+    return sized.select("response_id", "segment", "segment_size")

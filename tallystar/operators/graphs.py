@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.operators.joins import is_small, lookup, with_group_totals
 from tallystar.sources.scratch import materialize
 
 _STEPS_PER_CUT = 5
@@ -15,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For edges given as two columns, each ``node`` with the least node it is connected to, its ``root``.
 
     Roots have no row of their own. Large-star and small-star contractions alternate (Kiveris et al., 2014),
-    so the passes grow with the logarithm of a chain's length and no component is ever held in one task.
+    so the passes grow with the logarithm of a chain's length and no large component is held in one task.
     """
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
@@ -31,17 +32,16 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each node's greater neighbours to the least node that it sees."""
-    around = _both_ways(links)
-    least = around.groupBy("centre").agg(F.least(F.min("neighbour"), "centre").alias("root"))
+    around = with_group_totals(_both_ways(links), ["centre"], least=F.min("neighbour"))
     greater = around.where(F.col("neighbour") > F.col("centre"))
-    return greater.join(least, "centre").select(F.col("neighbour").alias("node"), "root")
+    return greater.select(F.col("neighbour").alias("node"), F.least("least", "centre").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Move each node and its lesser neighbours to the least of those."""
-    least = links.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return links.join(least, "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    around = with_group_totals(links, ["node"], least=F.min("root"))
+    return around.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 
 def _is_star_forest(links: DataFrame) -> bool:
@@ -54,38 +54,44 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) ->
     """Each ``node``'s ``score`` after a number of steps from an even start. Nodes are non-empty strings.
 
     ``edges`` has ``source``, ``target`` and ``weight``. A node without outgoing edges passes its score evenly
-    to all nodes.
+    to all nodes. Both tables should be stored.
     """
-    nodes = materialize(nodes)
     size = nodes.count()
     if size == 0:
         return nodes.withColumn("score", F.lit(0.0))
-    edges = materialize(edges)
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-
-    # What all nodes receive alike is held by an extra node, the hub, which is filled one step ahead. That
-    # makes a step a single join, where summing the scores first would read each step's result twice.
-    to_everyone = F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping) / size
-    senders = materialize(nodes.toDF("source").join(outflow, "source", "left").withColumn("spread", to_everyone))
-    to_nodes = (
-        edges.join(senders, "source")
-        .select("source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share"))
-        .union(nodes.select(F.lit(_HUB), "node", F.lit(1.0)))
-    )
-    to_hub = (
-        to_nodes.join(senders.select(F.col("source").alias("target"), "spread"), "target")
-        .groupBy("source")
-        .agg(F.lit(_HUB), F.sum(F.col("share") * F.col("spread")))
-    )
-    links = materialize(to_nodes.union(to_hub))
-
-    scores = nodes.withColumn("score", F.lit(1 / size)).union(senders.agg(F.lit(_HUB), F.avg("spread")))
+    links = _transitions(nodes, edges, size, damping)
+    hub = links.where(F.isnull("source")).select("target", "share")
+    scores = nodes.withColumn("score", F.lit(1 / size)).union(hub)
+    # There is one score per node, so the nodes' size decides for all steps.
+    hint = "broadcast" if is_small(nodes) else "merge"
     for step in range(1, steps + 1):
         scores = (
-            links.join(scores.toDF("source", "score"), "source")
+            links.join(scores.toDF("source", "score").hint(hint), "source")
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(F.col("share") * F.col("score")).alias("score"))
         )
-        if step % _STEPS_PER_CUT == 0:
+        # Adaptive execution splits a popular node's edges only if the scores come straight from a table.
+        if hint == "merge" or step % _STEPS_PER_CUT == 0:
             scores = materialize(scores)
     return scores.where(F.col("node") != _HUB)
+
+
+def _transitions(nodes: DataFrame, edges: DataFrame, size: int, damping: float) -> DataFrame:
+    """The ``share`` of its score that each ``source`` passes to each ``target`` in one step.
+
+    What all nodes receive alike is held by an extra node, the hub, which is filled one step ahead. That makes a
+    step a single join, where summing the scores first would read each step's result twice. The row without a
+    source gives the hub's score at the start.
+    """
+    along_edges = with_group_totals(edges, ["source"], outflow=F.sum("weight")).select(
+        "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
+    )
+    to_nodes = along_edges.union(nodes.select(F.lit(_HUB), "node", F.lit(1.0)))
+    at_start = nodes.select(F.lit(None), "node", F.lit(1 / size))
+    senders = materialize(edges.select(F.col("source").alias("target"), F.lit(damping).alias("sent")).distinct())
+    to_hub = (
+        lookup(to_nodes.union(at_start), senders, ["target"], "left")
+        .groupBy("source")
+        .agg(F.lit(_HUB), F.sum(F.col("share") * (1 - F.zeroifnull("sent"))) / size)
+    )
+    return materialize(to_nodes.union(to_hub))

@@ -1,18 +1,24 @@
-"""Counting the items of list answers, alone and in pairs."""
+"""Counting the items of list answers: alone, in pairs and in frequent sets."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.lists import SEPARATOR, item_set
+from tallystar.functions.lists import SEPARATOR, distinct_items, item_set
+from tallystar.operators.joins import lookup
 from tallystar.operators.top import top_rows
+from tallystar.sources.scratch import materialize
 
-# A longer list is paired in blocks of this many items, which the shuffle hands to different tasks.
+# Answers longer than this are paired in blocks of items, which a shuffle hands to different tasks.
+LONG_ANSWER_BYTES = 512
 PAIRING_BLOCK = 32
 
+_SET_SIZES_PER_CUT = 4
+
 
 def explode_mentions(rows: DataFrame, answer: str, item: str) -> DataFrame:
     """One row per item of the list answer, repeats included, with plain spaces trimmed."""
@@ -31,7 +37,7 @@ def count_users(rows: DataFrame, by: Sequence[str], answer: str, item: str) -> D
     ``firsts`` counts every row under one of its items only, so it adds up to the rows that name any.
     """
     return (
-        rows.select(*by, F.posexplode(item_set(answer)).alias("_at", item))
+        rows.select(*by, F.posexplode(distinct_items(answer)).alias("_at", item))
         .groupBy(*by, item)
         .agg(F.count("*").alias("users"), F.count_if(F.col("_at") == 0).alias("firsts"))
     )
@@ -48,34 +54,67 @@ def top_items(
     return top_rows(counts, by, [F.desc(count), *names], k, f"{item}_rank")
 
 
-def count_across(rows: DataFrame, left: Column, right: Column) -> DataFrame:
-    """For each ``left_item`` of one array and ``right_item`` of another, the ``count`` of their meetings."""
-    blocks = _blocks(rows.select(left.alias("left"), right.alias("right")))
-    return _count_meetings(blocks.select("block", "right"), F.lit(True))
-
+def count_pairs(answers: DataFrame, left: Column, right: Column | None = None) -> DataFrame:
+    """For each ``left_item`` of one array and ``right_item`` of another, the ``count`` of their meetings in a row.
 
-def count_within(rows: DataFrame, items: Column) -> DataFrame:
-    """For ``left_item`` before ``right_item``, the ``count`` of the sorted sets that hold both."""
-    blocks = _blocks(rows.select(items.alias("left")))
-    later = F.slice("left", F.col("start") + 1, F.size("left"))
-    ordered = F.col("left_item") < F.col("right_item")
-    return _count_meetings(blocks.select("block", later.alias("right")), ordered)
+    ``answers`` holds just the texts that the arrays are made from. Without ``right``, the items of ``left`` meet
+    each other, the lesser one on the left. Pairs never span rows, and are summed before their shuffle. A long
+    answer is paired once for all who gave it, and by many tasks.
+    """
+    is_long = sum(F.zeroifnull(F.octet_length(name)) for name in answers.columns) > LONG_ANSWER_BYTES
 
+    def arrays(rows: DataFrame) -> DataFrame:
+        if right is None:
+            return rows.select(left.alias("left")).withColumn("right", F.col("left"))
+        return rows.select(left.alias("left"), right.alias("right"))
 
-def _blocks(lists: DataFrame) -> DataFrame:
     starts = F.sequence(F.lit(1), F.greatest(F.size("left"), F.lit(1)), F.lit(PAIRING_BLOCK))
-    cut = lists.withColumn("start", F.explode(starts))
-    return cut.withColumn("block", F.slice("left", F.col("start"), PAIRING_BLOCK))
-
-
-def _count_meetings(blocks: DataFrame, counted: Column) -> DataFrame:
-    """Pairs form within one answer only, once for all who gave it, and are summed before their shuffle."""
-    return (
-        blocks.groupBy("block", "right")
+    blocks = (
+        arrays(answers.where(is_long))
+        .groupBy("left", "right")
         .count()
-        .select(F.explode_outer("block").alias("left_item"), "right", "count")
+        .withColumn("start", F.explode(starts))
+        .select(F.slice("left", F.col("start"), PAIRING_BLOCK).alias("left"), "right", "count")
+        .repartition(answers.sparkSession.sparkContext.defaultParallelism, "left", "right")
+    )
+    return (
+        arrays(answers.where(~is_long))
+        .withColumn("count", F.lit(1))
+        .unionByName(blocks)
+        # A plain explode makes Spark add a filter that builds each array a second time.
+        .select(F.explode_outer("left").alias("left_item"), "right", "count")
         .select("left_item", F.explode_outer("right").alias("right_item"), "count")
-        .where(F.col("left_item").isNotNull() & F.col("right_item").isNotNull() & counted)
+        .where(F.col("left_item") < F.col("right_item") if right is None else F.lit(True))
+        .dropna()
         .groupBy("left_item", "right_item")
         .agg(F.sum("count").alias("count"))
     )
+
+
+def frequent_sets(rows: DataFrame, answer: str, frequent_items: Sequence[str], needed: int) -> DataFrame:
+    """Each ``item_set`` of two or more ``frequent_items`` that ``needed`` answers contain, with its ``users``.
+
+    Equal answers are folded into one. Each then extends the frequent sets that it contains by one later item at
+    a time, so no set is counted whose beginning was already too rare.
+    """
+    kept = F.filter(item_set(answer), lambda item: item.isin(list(frequent_items)))
+    baskets = materialize(rows.groupBy(kept.alias("rest")).agg(F.count("*").alias("users")))
+    open_sets = _extend_sets(baskets.withColumn("item_set", F.lit(None).cast("string")))
+    users = F.sum("users").alias("users")
+    found: list[DataFrame] = []
+    while True:
+        extended = _extend_sets(open_sets)
+        found.append(materialize(extended.groupBy("item_set").agg(users).where(F.col("users") >= needed)))
+        if found[-1].isEmpty():
+            return reduce(DataFrame.union, found)
+        open_sets = lookup(extended, found[-1], ["item_set"], "left_semi")
+        if len(found) % _SET_SIZES_PER_CUT == 0:
+            open_sets = materialize(open_sets.groupBy("item_set", "rest").agg(users))
+
+
+def _extend_sets(open_sets: DataFrame) -> DataFrame:
+    return open_sets.select("*", F.posexplode("rest").alias("at", "item")).select(
+        F.concat_ws(SEPARATOR, "item_set", "item").alias("item_set"),
+        F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"),
+        "users",
+    )

@@ -1,33 +1,80 @@
-"""Joins whose strategy follows from a checked size.
+"""Joins that stay parallel however unevenly the rows are spread over their keys.
 
-A side that fails its check is left to a shuffle join, where adaptive execution splits the partition of a
-hot key between tasks.
+The strategy always follows from a checked size. "Stored" rows are those read straight from files, or through
+``materialize``, because only then does Spark know how large they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_FILE_BYTES = 16 * 2**20
-MAX_BROADCAST_ROWS = 2_000_000
+from tallystar.sources.scratch import materialize
+
+# Stored rows up to this size may be broadcast, or meet in one task. The session setting overrides it.
+SMALL_TABLE_SETTING = "spark.tallystar.smallTableBytes"
+SMALL_TABLE_BYTES = 16 * 2**20
+
+# Hot keys are recognised from this share of the rows. Overlooking one costs time, never a row.
+HOT_KEY_SAMPLE = 0.01
+LANES_PER_TASK = 4
+
+
+def is_small(stored: DataFrame) -> bool:
+    limit = int(stored.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
+    return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a table that is read straight from files for broadcast if those files are small."""
-    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(stored) if size <= MAX_BROADCAST_FILE_BYTES else stored
+    """Mark stored rows for broadcast if they are small. Otherwise adaptive execution has to split hot keys."""
+    return F.broadcast(stored) if is_small(stored) else stored
+
+
+def lookup(
+    rows: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "inner", nulls_match: bool = False
+) -> DataFrame:
+    """Join many rows to a stored table that has one row, or a few, per key. ``how`` is inner or a left join.
 
+    A small table is broadcast, so the rows stay where they are. For a large one, the rows of each hot key are
+    dealt into lanes, and the table's row for that key is copied into every lane.
+    """
+    if is_small(stored):
+        return _join(rows, F.broadcast(stored), on, how, nulls_match)
+    hot_keys = F.broadcast(_hot_keys(rows, on))
 
-def broadcast_if_bounded(rows: DataFrame, max_rows: int | None) -> DataFrame:
-    """Mark narrow rows for broadcast if the caller has proof that there are few enough of them."""
-    return F.broadcast(rows) if max_rows is not None and max_rows <= MAX_BROADCAST_ROWS else rows
+    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
+        return _join(side, hot_keys, on, "left", nulls_match=True).withColumn("_lane", lane).drop("_lanes")
 
+    lanes = F.coalesce("_lanes", F.lit(1))
+    dealt = with_lane(rows, F.spark_partition_id() % lanes)
+    copied = with_lane(stored, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    # Spark underestimates exploded rows, and without the hint might broadcast either side.
+    return _join(dealt, copied.hint("merge"), [*on, "_lane"], how, nulls_match).drop("_lane")
 
-def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which null matches null, as it does in a grouping. Keeps the left side's keys."""
+
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys that fill more than one lane, with their number of lanes. They are fewer than there are lanes."""
+    all_lanes = LANES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = rows.select(*on).sample(HOT_KEY_SAMPLE, seed=0)
+    counts = materialize(sample.groupBy(*on).agg(F.count("*").alias("_rows")))
+    lanes = F.ceil(F.col("_rows") * all_lanes / counts.agg(F.sum("_rows")).scalar()).cast("int")
+    return materialize(counts.select(*on, lanes.alias("_lanes")).where(F.col("_lanes") > 1))
+
+
+def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
+    if not nulls_match:
+        return left.join(right, list(on), how)
     renamed = {name: f"_right_{name}" for name in on}
-    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    matches = [F.equal_null(name, other) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def with_group_totals(stored: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Put each group's aggregates beside its rows: by a window if the rows are small, else by joining back."""
+    if is_small(stored):
+        group = Window.partitionBy(*by)
+        return stored.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
+    totals = stored.groupBy(*by).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return lookup(stored, materialize(totals), by, nulls_match=True)

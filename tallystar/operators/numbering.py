@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.operators.joins import join_null_safe
+from tallystar.operators.joins import lookup
 from tallystar.sources.scratch import materialize
 
 
@@ -31,5 +31,5 @@ def _number_pieces(rows: DataFrame, by: Sequence[str], piece: Column, name: str)
     # This window sees one row per piece.
     shift = F.sum("_size").over(Window.partitionBy(*by).orderBy("_piece")) - F.col("_last")
     shifts = materialize(pieces.select(*by, "_piece", shift.alias("_shift")))
-    numbered = join_null_safe(pinned, shifts, [*by, "_piece"])
+    numbered = lookup(pinned, shifts, [*by, "_piece"], nulls_match=True)
     return numbered.select(*rows.columns, (F.col("_at") + F.col("_shift")).alias(name))

@@ -1,4 +1,7 @@
-"""Each amount beside the mean of its group."""
+"""Each amount beside the mean of its group.
+
+The means are aggregated and joined back, where a window would buffer a whole group in one task.
+"""
 
 from __future__ import annotations
 
@@ -8,31 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.numbers import quotient
-from tallystar.operators.joins import broadcast_if_bounded, join_null_safe
+from tallystar.operators.joins import lookup
 from tallystar.schema import SALARY, SALARY_GAP
+from tallystar.sources.scratch import materialize
+
+
+def mean_table(rows: DataFrame, by: Sequence[str], amount: str) -> DataFrame:
+    """Each group's ``exact_mean``, stored. Rows with a null in ``by`` belong to no group."""
+    means = rows.dropna(subset=list(by)).groupBy(*by).agg(quotient(F.sum(amount), F.count(amount)).alias("exact_mean"))
+    return materialize(means.withColumn("peer_average", F.col("exact_mean").cast(SALARY)))
 
 
-def compare_with_peers(
-    rows: DataFrame,
-    by: Sequence[str],
-    amount: str,
-    max_groups: int | None = None,
-    among: DataFrame | None = None,
-) -> DataFrame:
+def compare_with_peers(rows: DataFrame, by: Sequence[str], amount: str, means: DataFrame | None = None) -> DataFrame:
     """Add ``peer_average`` and ``peer_difference``, each rounded once from the group's exact mean.
 
-    The means are aggregated and joined back, where a window would buffer a whole group in one task. If
-    ``max_groups`` proves them few, the rows are not shuffled at all. ``among`` names other rows to take the
-    means from; a group that is absent from those gets nulls.
+    ``means`` can be the ``mean_table`` of other rows. A row whose group is not in it gets nulls.
     """
-    means = (
-        (rows if among is None else among)
-        .groupBy(*by)
-        .agg(quotient(F.sum(amount), F.count(amount)).alias("_mean"))
-        .withColumn("peer_average", F.col("_mean").cast(SALARY))
-    )
-    return (
-        join_null_safe(rows, broadcast_if_bounded(means, max_groups), by, "left")
-        .withColumn("peer_difference", (F.col(amount) - F.col("_mean")).cast(SALARY_GAP))
-        .drop("_mean")
-    )
+    compared = lookup(rows, mean_table(rows, by, amount) if means is None else means, by, "left")
+    difference = (F.col(amount) - F.col("exact_mean")).cast(SALARY_GAP)
+    return compared.withColumn("peer_difference", difference).drop("exact_mean")

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallystar.functions.numbers import ceil_div, percent
-from tallystar.operators.joins import broadcast_if_small, join_null_safe
+from tallystar.operators.joins import lookup
 from tallystar.sources.scratch import materialize
 
 # Ranges are 0.4% wide, so no group of 64-bit values has more than 23,000 of them.
@@ -30,7 +30,7 @@ def _range_of(value: str) -> Column:
     return F.floor(F.signum(number) * F.log1p(F.abs(number)) * RANGES_PER_LOG_UNIT)
 
 
-def _so_far(by: Sequence[str], order: Column | str):
+def _so_far(by: Sequence[str], order: Column | str) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
@@ -78,35 +78,30 @@ def value_positions(rows: DataFrame, by: Sequence[str], value: str, weight: Colu
     )
 
 
-def _with_position(
-    rows: DataFrame, by: Sequence[str], value: str, measure: Column, among: DataFrame | None
-) -> DataFrame:
-    positions = value_positions(rows if among is None else among, by, value)
-    return join_null_safe(rows, positions.select(*by, value, measure), [*by, value])
+def percentile_table(rows: DataFrame, by: Sequence[str], value: str, name: str = "percentile") -> DataFrame:
+    """Each distinct value's ``PERCENT_RANK`` times 100, rounded to two places from the exact fraction, stored."""
+    share = percent(F.col("below"), F.greatest(F.col("group_size") - 1, F.lit(1)))
+    return materialize(value_positions(rows, by, value).select(*by, value, share.alias(name)))
 
 
-def percentile_within(
-    rows: DataFrame, by: Sequence[str], value: str, name: str = "percentile", among: DataFrame | None = None
+def rank_table(
+    rows: DataFrame, by: Sequence[str], value: str, name: str = "rank", descending: bool = True
 ) -> DataFrame:
-    """Add SQL's ``PERCENT_RANK`` times 100, rounded to two places from the exact fraction.
+    """Each distinct value's ``RANK``, stored. Ties share a rank and leave a gap."""
+    ahead = F.col("group_size") - F.col("below") - F.col("ties") if descending else F.col("below")
+    return materialize(value_positions(rows, by, value).select(*by, value, (ahead + 1).alias(name)))
 
-    ``among`` can name a cheaper source of the same groups and values.
-    """
-    share = percent(F.col("below"), F.greatest(F.col("group_size") - 1, F.lit(1)))
-    return _with_position(rows, by, value, share.alias(name), among)
+
+def percentile_within(rows: DataFrame, by: Sequence[str], value: str, name: str = "percentile") -> DataFrame:
+    """The rows, each with its percentile within its group."""
+    return lookup(rows, percentile_table(rows, by, value, name), [*by, value], nulls_match=True)
 
 
 def rank_within(
-    rows: DataFrame,
-    by: Sequence[str],
-    value: str,
-    name: str = "rank",
-    descending: bool = True,
-    among: DataFrame | None = None,
+    rows: DataFrame, by: Sequence[str], value: str, name: str = "rank", descending: bool = True
 ) -> DataFrame:
-    """Add SQL's ``RANK``: ties share a rank and leave a gap. ``among`` is as in ``percentile_within``."""
-    ahead = F.col("group_size") - F.col("below") - F.col("ties") if descending else F.col("below")
-    return _with_position(rows, by, value, (ahead + 1).alias(name), among)
+    """The rows, each with its rank within its group."""
+    return lookup(rows, rank_table(rows, by, value, name, descending), [*by, value], nulls_match=True)
 
 
 def quantile(percentage: int) -> Position:
@@ -137,7 +132,7 @@ def values_at(
     per_group = [*by, "group_size", *sums]
     reached = F.col("_before") + F.sum("count").over(_so_far([*by, "_range"], value))
     return (
-        join_null_safe(ranged.select(*by, "_range", value), broadcast_if_small(wanted), [*by, "_range"])
+        lookup(ranged.select(*by, "_range", value), wanted, [*by, "_range"], nulls_match=True)
         .groupBy(*per_group, "_range", "_before", value)
         .count()
         .withColumn("_reached", reached)

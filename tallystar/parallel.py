@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,13 +15,14 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def map_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Apply ``action`` to a handful of items at once, under the caller's job group, and wait for all."""
-    items = list(items)
-    if len(items) <= 1:
-        return [action(item) for item in items]
-    with ThreadPoolExecutor(len(items)) as pool:
-        runs = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
-        ]
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run a handful of actions at once, under the caller's job group, and wait for all their results."""
+    if len(actions) <= 1:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(len(actions)) as pool:
+        runs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [run.result() for run in runs]
+
+
+def map_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    return run_together(spark, *(partial(action, item) for item in items))

@@ -7,8 +7,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tallystar.functions.constants import constant_rows
 from tallystar.jobs import job
 from tallystar.reports.standard import REPORTS
 from tallystar.schema import DOUBLE, LONG, TEXT, Table, schema_of
@@ -99,6 +99,5 @@ def capture_report_plans(spark: SparkSession, data_dir: str, out: str | None = N
     for report in REPORTS:
         run = execute(report.ordered(star))
         path = save_plan(folder, spark, report.name, str(run))
-        values = (report.name, run.row_count, run.planning_seconds, run.execution_seconds, path.location)
-        entries.append(F.struct(*(F.lit(value).alias(name) for name, value in zip(PLAN_INDEX.columns, values))))
-    return store.save(PLAN_INDEX, spark.range(1, numPartitions=1).select(F.inline(F.array(*entries))))
+        entries.append((report.name, run.row_count, run.planning_seconds, run.execution_seconds, path.location))
+    return store.save(PLAN_INDEX, constant_rows(spark, entries, PLAN_INDEX.schema))

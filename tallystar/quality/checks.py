@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.cleaning.responses import NAME_FIELDS
-from tallystar.cleaning.rows import clean_beside_raw
+from tallystar.cleaning.responses import overlong_names, oversized_values, skip_reason
+from tallystar.functions.conditions import any_holds, names_where
 from tallystar.jobs import job
 from tallystar.operators.items import explode_mentions
-from tallystar.operators.joins import join_null_safe
+from tallystar.operators.joins import lookup
 from tallystar.quality.constraints import ColumnRule, column_rules, count_violations, key_violations, orphans
 from tallystar.schema import FACTS, LEGACY_EXPORT, MAX_NAME_LENGTH, STAGED_FACTS, STAGED_MEMBERS
-from tallystar.sources.fields import source_columns
 from tallystar.sources.scratch import materialize
 from tallystar.sources.tables import read_table
 from tallystar.star import read_star
@@ -20,21 +19,19 @@ from tallystar.star import read_star
 
 def limit_violations(raw: DataFrame) -> DataFrame:
     """One row per raw value, of any edition, that would roll a load back, with the stage that would fail."""
-    sources = {field: source for field, source in source_columns(raw.columns).items() if source}
-    delivered = [
-        F.when(F.col("field") == field, F.struct(F.lit(source).alias("name"), F.col("raw")[source].alias("text")))
-        for field, source in sources.items()
-    ]
-    rows = clean_beside_raw(raw).select("raw", F.concat_ws(";", "long_names", "oversized").alias("fields"))
+    names, values = overlong_names(raw), oversized_values(raw)
+    suspects = raw.where(any_holds(names | values)).withColumn("offenders", names_where(names | values))
+    column = F.col("column_name")
+    is_name = column.isin(*names)
     return (
-        explode_mentions(rows, "fields", "field")
-        .withColumn("offender", F.coalesce(*delivered))
+        explode_mentions(suspects, "offenders", "column_name")
+        .where(is_name | F.isnull(skip_reason(raw)))
         .select(
-            "raw.row_no",
-            F.col("offender.name").alias("column_name"),
-            "raw.batch_no",
-            F.when(F.col("field").isin(*NAME_FIELDS), "dimensions").otherwise("facts").alias("stage"),
-            F.col("offender.text").alias("raw_value"),
+            "row_no",
+            "column_name",
+            "batch_no",
+            F.when(is_name, "dimensions").otherwise("facts").alias("stage"),
+            F.coalesce(*(F.when(column == name, F.col(name)) for name in names | values)).alias("raw_value"),
         )
     )
 
@@ -56,7 +53,7 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     offending = materialize(key_violations(staged, ["batch_no"], "response_id"))
     violation = F.when(F.isnull("response_id"), "null_key").otherwise("duplicate_key")
     return (
-        join_null_safe(staged, offending, key)
+        lookup(staged, offending, key, nulls_match=True)
         .distinct()
         .groupBy(*key, violation.alias("violation"), "row_count")
         .agg(F.count("*").alias("versions"))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.analytics.technologies import nonempty_toolset
+from tallystar.analytics.technologies import with_toolset
 from tallystar.functions.lists import SEPARATOR
 from tallystar.functions.text import row_key
 from tallystar.jobs import job
 from tallystar.operators.graphs import connected_components
+from tallystar.operators.joins import lookup, with_group_totals
 from tallystar.sources.scratch import materialize
 from tallystar.star import read_star
 
@@ -22,44 +23,45 @@ def _one_technology_apart(variants: DataFrame) -> DataFrame:
     Each variant looks for itself less one technology, so it has no more partners than technologies. A
     fingerprint that XORs the items' hashes finds the partner, and the texts then confirm it.
     """
-    hashes = F.transform(F.split("toolset", SEPARATOR), lambda technology: F.xxhash64(technology))
-    whole = F.aggregate("hashes", F.xxhash64("profile"), lambda so_far, item: so_far.bitwiseXOR(item))
-    printed = variants.withColumn("hashes", hashes).withColumn("fingerprint", whole)
-    reduced = printed.withColumn("dropped", F.explode_outer("hashes")).select(
-        F.col("node").alias("longer"), F.col("fingerprint").bitwiseXOR(F.col("dropped")).alias("fingerprint")
+    reduced = variants.withColumn("dropped", F.explode(F.split("toolset", SEPARATOR))).select(
+        F.col("node").alias("longer"), F.col("fingerprint").bitwiseXOR(F.xxhash64("dropped")).alias("fingerprint")
     )
     # The hint keeps Spark, which underestimates exploded rows, from broadcasting them.
-    pairs = reduced.join(printed.select(F.col("node").alias("shorter"), "fingerprint").hint("merge"), "fingerprint")
-    pairs = materialize(pairs.select("longer", "shorter"))
+    whole = variants.select(F.col("node").alias("shorter"), "fingerprint").hint("merge")
+    pairs = materialize(reduced.join(whole, "fingerprint").select("longer", "shorter"))
     for side in ("longer", "shorter"):
-        texts = variants.select("node", "profile", F.split("toolset", SEPARATOR))
-        pairs = pairs.join(texts.toDF(side, f"{side}_profile", f"{side}_items"), side)
-    return pairs.where(
-        (F.col("longer_profile") == F.col("shorter_profile"))
-        & (F.size("longer_items") == F.size("shorter_items") + 1)
-        & (F.size(F.array_except("longer_items", "shorter_items")) == 1)
-    ).select("longer", "shorter")
+        texts = variants.select("node", "profile", "toolset")
+        pairs = pairs.join(texts.toDF(side, f"{side}_profile", f"{side}_toolset"), side)
+    longer, shorter = F.split("longer_toolset", SEPARATOR), F.split("shorter_toolset", SEPARATOR)
+    has_one_more = (F.size(longer) == F.size(shorter) + 1) & (F.size(F.array_except(longer, shorter)) == 1)
+    return pairs.where((F.col("longer_profile") == F.col("shorter_profile")) & has_one_more).select("longer", "shorter")
+
+
+def _variants(responses: DataFrame) -> DataFrame:
+    """Exact copies folded into one row, however many there are, under the least of their ids."""
+    fingerprint = F.aggregate(
+        F.split("toolset", SEPARATOR), F.xxhash64("profile"), lambda so_far, item: so_far.bitwiseXOR(F.xxhash64(item))
+    )
+    alike = responses.groupBy("profile", "toolset")
+    folded = alike.agg(F.min("response_id").alias("node"), F.count("*").alias("copies"))
+    return materialize(folded.withColumn("fingerprint", fingerprint))
 
 
 @job
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group responses with the same profile and salary whose technologies differ by at most one extra.
 
-    Links chain, so a group can hold responses that differ by more. Exact copies are folded into one variant
-    before any linking, however many of them there are.
+    Links chain, so a group can hold responses that differ by more.
     """
-    profile = row_key(*(F.col(name) for name in PROFILE)).alias("profile")
-    responses = read_star(spark, data_dir).salaries_in().select("response_id", profile, nonempty_toolset())
-    variants = materialize(
-        responses.groupBy("profile", "toolset").agg(F.min("response_id").alias("node"), F.count("*").alias("copies"))
-    )
+    salaries = with_toolset(read_star(spark, data_dir).salaries_in())
+    responses = salaries.select("response_id", row_key(*PROFILE).alias("profile"), "toolset")
+    variants = _variants(responses)
     roots = connected_components(_one_technology_apart(variants))
     linked = roots.union(roots.select("root", "root").distinct())
     grouped = materialize(
         variants.join(linked, "node", "left")
         .where(F.isnotnull("root") | (F.col("copies") > 1))
-        .withColumn("group_id", F.coalesce("root", "node"))
+        .select("profile", "toolset", "copies", F.coalesce("root", "node").alias("group_id"))
     )
-    sizes = grouped.groupBy("group_id").agg(F.sum("copies").alias("group_size"))
-    groups = materialize(grouped.join(sizes, "group_id").select("profile", "toolset", "group_id", "group_size"))
-    return responses.join(groups, ["profile", "toolset"]).select("response_id", "group_id", "group_size")
+    groups = materialize(with_group_totals(grouped, ["group_id"], group_size=F.sum("copies")))
+    return lookup(responses, groups, ["profile", "toolset"]).select("response_id", "group_id", "group_size")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.analytics.salaries import experience_band
-from tallystar.functions.lists import item_set
+from tallystar.functions.conditions import first_name_where
+from tallystar.functions.lists import list_items
 from tallystar.jobs import job
-from tallystar.operators.joins import broadcast_if_small, join_null_safe
-from tallystar.operators.ranking import value_positions
+from tallystar.operators.joins import lookup
+from tallystar.operators.ranking import quantile, value_positions, values_at
 from tallystar.parallel import map_together
 from tallystar.schema import USED, WANTED
 from tallystar.sources.scratch import materialize
@@ -18,9 +19,32 @@ from tallystar.star import read_star
 # Each measure, with the columns that define who counts as comparable for it.
 COMPARED_WITHIN = {
     "experience": ["age"],
-    "salary": ["country_id", "experience_band"],
+    "salary": ["experience_band"],
     "breadth": ["experience_band"],
 }
+# Salaries are compared in steps of about a tenth, which keeps the tables small whatever the number of facts.
+SALARY_STEPS_PER_LOG_UNIT = 10
+# A country with fewer salaries has no median of its own, and takes that of the other countries' medians.
+MIN_SALARIES = 5
+
+
+def _salary_step() -> Column:
+    pay = F.col("converted_comp_yearly")
+    return F.floor(F.signum(pay) * F.log1p(F.abs(pay)) * SALARY_STEPS_PER_LOG_UNIT)
+
+
+def _measure(facts: DataFrame) -> DataFrame:
+    stepped = facts.withColumn("step", _salary_step())
+    medians = materialize(values_at(stepped, ["country_id"], "step", {"usual": quantile(50)}, min_size=MIN_SALARIES))
+    usual = F.coalesce("usual", medians.agg(F.floor(F.median("usual"))).scalar(), F.lit(0))
+    return lookup(stepped, medians, ["country_id"], "left").select(
+        "response_id",
+        "age",
+        experience_band(F.col("years_of_experience")).alias("experience_band"),
+        F.floor("years_of_experience").alias("experience"),
+        (F.col("step") - usual).alias("salary"),
+        F.nullifzero(F.greatest(F.size(list_items(USED)), F.size(list_items(WANTED)))).alias("breadth"),
+    )
 
 
 def _surprises(measured: DataFrame, measure: str) -> DataFrame:
@@ -36,32 +60,22 @@ def _surprises(measured: DataFrame, measure: str) -> DataFrame:
 def score_implausible_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how rare each response's experience, salary and number of technologies are among its like.
 
-    Experience is compared within the age group, salary within the country and band of experience, and the
-    length of the longer list within the band. A surprise of 3 means that one comparable response in a
-    thousand is as extreme, and an unanswered question surprises nobody. ``score`` is the sum of the three
-    and ``main_reason`` names the largest.
+    Experience is compared within the age group. The salary's distance from its country's median and the length
+    of the longer list are compared within the band of experience. A surprise of 3 means that one comparable
+    response in a thousand is as extreme, and an unanswered question surprises nobody. ``score`` is the sum of
+    the three and ``main_reason`` names the largest.
     """
-    pay = F.col("converted_comp_yearly")
-    measured = read_star(spark, data_dir).facts.select(
-        "response_id",
-        "country_id",
-        "age",
-        experience_band(F.col("years_of_experience")).alias("experience_band"),
-        F.floor("years_of_experience").alias("experience"),
-        # Steps of about a tenth keep the table of salaries small, whatever the number of facts.
-        F.floor(F.signum(pay) * F.log1p(F.abs(pay)) * 10).alias("salary"),
-        F.nullifzero(F.greatest(F.size(item_set(USED)), F.size(item_set(WANTED)))).alias("breadth"),
-    )
+    measured = materialize(_measure(read_star(spark, data_dir).facts))
     tables = map_together(spark, lambda measure: _surprises(measured, measure), COMPARED_WITHIN)
     columns = {measure: f"{measure}_surprise" for measure in COMPARED_WITHIN}
     scored = measured
     for (measure, by), table in zip(COMPARED_WITHIN.items(), tables):
-        lookup = broadcast_if_small(table.withColumnRenamed("surprise", columns[measure]))
-        scored = join_null_safe(scored, lookup, [*by, measure], "left")
+        named = table.withColumnRenamed("surprise", columns[measure])
+        scored = lookup(scored, named, [*by, measure], "left", nulls_match=True)
     largest = F.nullifzero(F.greatest(*columns.values()))
     return scored.fillna(0.0, list(columns.values())).select(
         "response_id",
         sum(F.col(column) for column in columns.values()).alias("score"),
-        F.coalesce(*(F.when(F.col(c) == largest, measure) for measure, c in columns.items())).alias("main_reason"),
+        first_name_where({measure: F.col(name) == largest for measure, name in columns.items()}).alias("main_reason"),
         *columns.values(),
     )

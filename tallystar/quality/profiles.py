@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.cleaning.responses import accepted_responses
+from tallystar.cleaning.responses import accepted_responses, clean, cleaned, is_accepted
 from tallystar.functions.lists import SEPARATOR
-from tallystar.functions.text import strip
+from tallystar.functions.text import clean_text, strip
 from tallystar.jobs import job
 from tallystar.operators.items import count_mentions
+from tallystar.operators.joins import lookup, with_group_totals
 from tallystar.schema import CURRENT_EXPORT, DIMENSIONS, EXPORT_ANSWERS, NA, RESPONSE_VALUES, USED, WANTED
 from tallystar.sources.scratch import materialize
 from tallystar.sources.tables import read_table
@@ -20,31 +21,28 @@ from tallystar.star import read_star
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivery and answer column: gaps, NA tokens, padding, distinct values and greatest length.
 
-    Equal values are counted together first, so each is stripped once and the distinct count stays exact.
+    Equal values are counted together first, which keeps the distinct count exact and the shuffle small.
     """
     by = ["batch_no", "column_name"]
     text, rows = F.col("text"), F.col("count")
-    padded = (text != "") & (text != F.col("value"))
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, rows).otherwise(0))
 
     return (
         read_table(spark, data_dir, CURRENT_EXPORT)
         .unpivot("batch_no", list(EXPORT_ANSWERS), "column_name", "value")
-        .groupBy(*by, "value")
-        .count()
-        .withColumn("text", strip("value"))
-        .groupBy(*by, "text")
-        .agg(F.sum(rows).alias("count"), rows_where(padded).alias("padded"))
+        .withColumn("text", clean_text("value"))
+        .groupBy(*by, "text", F.isnull("value").alias("is_null"))
+        .agg(F.count("*").alias("count"), F.count_if(text != F.col("value")).alias("padded"))
         .groupBy(*by)
         .agg(
             F.sum(rows).alias("row_count"),
-            rows_where(text.isNull()).alias("null_values"),
-            rows_where(text == "").alias("blank_values"),
+            rows_where(F.col("is_null")).alias("null_values"),
+            rows_where(text.isNull() & ~F.col("is_null")).alias("blank_values"),
             rows_where(text == NA).alias("na_values"),
             F.sum("padded").alias("padded_values"),
-            F.count_if(text != "").alias("distinct_values"),
+            F.count(text).alias("distinct_values"),
             F.coalesce(F.max(F.length(text)), F.lit(0)).cast("long").alias("max_length"),
         )
     )
@@ -66,13 +64,20 @@ def dimension_member_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def audit_repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the ids delivered more than once, which delivery wins, and whether that one wipes out a salary."""
+    """Show the ids delivered more than once, which delivery wins, and whether that one wipes out a salary.
+
+    Repeated ids are found from the id column alone; only their rows are then cleaned and compared in full.
+    """
+    raw = read_table(spark, data_dir, CURRENT_EXPORT)
+    deliveries = accepted_responses(raw, values=[]).groupBy(F.col("response_id").alias("id")).count()
+    repeated = materialize(deliveries.where(F.col("count") > 1).select("id"))
+    identified = raw.where(is_accepted(raw)).withColumn("id", cleaned(raw, "response_id"))
     has_salary = F.isnotnull("converted_comp_yearly")
     return (
-        accepted_responses(read_table(spark, data_dir, CURRENT_EXPORT))
-        .groupBy("response_id", *RESPONSE_VALUES)
+        clean(lookup(identified, repeated, ["id"]), RESPONSE_VALUES, keep=["id", "row_no"])
+        .groupBy("id", *RESPONSE_VALUES)
         .agg(F.count("*").alias("copies"), F.min("row_no").alias("first"), F.max("row_no").alias("last"))
-        .groupBy("response_id")
+        .groupBy(F.col("id").alias("response_id"))
         .agg(
             F.sum("copies").alias("deliveries"),
             F.count("*").alias("versions"),
@@ -80,7 +85,25 @@ def audit_repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("last").alias("winning_row_no"),
             (F.bool_or(has_salary) & ~F.max_by(has_salary, "last")).alias("salary_lost"),
         )
-        .where(F.col("deliveries") > 1)
+    )
+
+
+@job
+def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every row of each delivery: rejected, superseded by a later row, or current.
+
+    This explains the gap between the rows that were sent and the facts that they become.
+    """
+    raw = read_table(spark, data_dir, CURRENT_EXPORT)
+    sent = raw.groupBy("batch_no").agg(F.count("*").alias("rows_read"), F.count_if(is_accepted(raw)).alias("accepted"))
+    winners = accepted_responses(raw, values=[], keep=["batch_no", "row_no"]).groupBy("response_id")
+    surviving = winners.agg(F.max_by("batch_no", "row_no").alias("batch_no")).groupBy("batch_no").count()
+    return sent.join(surviving, "batch_no", "left").select(
+        "batch_no",
+        "rows_read",
+        (F.col("rows_read") - F.col("accepted")).alias("rows_rejected"),
+        (F.col("accepted") - F.zeroifnull("count")).alias("rows_superseded"),
+        F.zeroifnull("count").alias("rows_current"),
     )
 
 
@@ -91,6 +114,5 @@ def technology_spelling_variants(spark: SparkSession, data_dir: str) -> DataFram
     counts = count_mentions(lists, [], "items", "spelling", "mentions")
     spellings = materialize(counts.withColumn("folded", F.lower(strip("spelling"))))
     usual = F.min_by("spelling", F.struct(-F.col("mentions"), "spelling"))
-    families = spellings.groupBy("folded").agg(usual.alias("usual_spelling"), F.count("*").alias("variants"))
-    split = families.where(F.col("variants") > 1)
-    return spellings.join(split, "folded").select("spelling", "usual_spelling", "mentions")
+    families = with_group_totals(spellings, ["folded"], usual_spelling=usual, variants=F.count("*"))
+    return families.where(F.col("variants") > 1).select("spelling", "usual_spelling", "mentions")

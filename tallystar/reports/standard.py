@@ -38,11 +38,9 @@ def most_used(star: Star, k: int = TOP_USED, collation: str | None = None) -> Da
 
 def experience_ranking(star: Star) -> DataFrame:
     """Every salary's rank among those with exactly as many years of experience, in any country."""
-    salaries = star.salaries_in(COUNTRY).where(F.col("years_of_experience").isNotNull())
+    salaries = star.named(star.salaries_in().where(F.isnotnull("years_of_experience")), COUNTRY)
     ranked = rank_within(salaries, ["years_of_experience"], "salary", "compensation_rank")
-    return star.named(ranked, COUNTRY).select(
-        "response_id", "country", "years_of_experience", "salary", "compensation_rank"
-    )
+    return ranked.select("response_id", "country", "years_of_experience", "salary", "compensation_rank")
 
 
 def most_wanted(
@@ -55,14 +53,13 @@ def most_wanted(
 
 
 def salaries_beside_peers(star: Star) -> DataFrame:
-    """The facts that have a salary and a peer group, with ``peer_average`` and ``peer_difference``."""
-    salaries = star.salaries_in(*PEER_DIMENSIONS)
-    return compare_with_peers(salaries, PEER_KEYS, "salary", star.combinations(*PEER_DIMENSIONS))
+    """The facts that have a salary and a peer group, with its names, ``peer_average`` and ``peer_difference``."""
+    return star.named(compare_with_peers(star.salaries_in(), PEER_KEYS, "salary"), *PEER_DIMENSIONS)
 
 
 def peer_comparison(star: Star) -> DataFrame:
     """Every salary beside the mean of its country and developer type."""
-    return star.named(salaries_beside_peers(star), *PEER_DIMENSIONS).select(
+    return salaries_beside_peers(star).select(
         "response_id",
         "country",
         F.col("developer_type").alias("dev_type"),

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.lists import item_set, list_items
+from tallystar.functions.lists import distinct_items, list_items
 from tallystar.jobs import job
-from tallystar.operators.items import count_across, top_items
-from tallystar.operators.peers import compare_with_peers
-from tallystar.operators.ranking import percentile_within, rank_within
-from tallystar.reports.standard import PEER_DIMENSIONS, PEER_KEYS, TOP_WANTED, most_used
-from tallystar.schema import COUNTRY, USED, WANTED
+from tallystar.operators.items import count_pairs, top_items
+from tallystar.operators.joins import lookup
+from tallystar.operators.peers import compare_with_peers, mean_table
+from tallystar.operators.ranking import percentile_table, rank_table
+from tallystar.parallel import run_together
+from tallystar.reports.standard import PEER_KEYS, TOP_WANTED, most_used
+from tallystar.schema import COUNTRY, DEVELOPER_TYPE, USED, WANTED
 from tallystar.star import read_star
 
 
@@ -24,8 +26,8 @@ def top_technologies_dictionary_ties(spark: SparkSession, data_dir: str) -> Data
 @job
 def desired_technologies_for_each_technology(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three technologies most wanted by the users of every technology, in one pass."""
-    facts = read_star(spark, data_dir).facts
-    counts = count_across(facts, item_set(USED), F.sort_array(list_items(WANTED)))
+    answers = read_star(spark, data_dir).facts.select(USED, WANTED)
+    counts = count_pairs(answers, distinct_items(USED), list_items(WANTED))
     named = counts.toDF("used_technology", "technology", "desired_count")
     return top_items(named, ["used_technology"], "technology", "desired_count", TOP_WANTED)
 
@@ -37,17 +39,14 @@ def respondent_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     The rank is null without years of experience, and the gap without a known developer type.
     """
     star = read_star(spark, data_dir)
-    salaries = star.salaries_in(COUNTRY)
-    card = percentile_within(salaries, ["country_id"], "salary")
-    card = rank_within(card, ["years_of_experience"], "salary", among=salaries)
-    card = compare_with_peers(
-        card, PEER_KEYS, "salary", star.combinations(*PEER_DIMENSIONS), star.salaries_in(*PEER_DIMENSIONS)
-    )
-    return star.named(card, COUNTRY).select(
-        "response_id",
-        "country",
-        "salary",
-        "percentile",
-        F.when(F.col("years_of_experience").isNotNull(), F.col("rank")).alias("compensation_rank"),
-        F.col("peer_difference").alias("difference_from_peer_average"),
+    percentiles, ranks, means = run_together(
+        spark,
+        lambda: percentile_table(star.salaries_in(), ["country_id"], "salary"),
+        lambda: rank_table(star.salaries_in(COUNTRY), ["years_of_experience"], "salary", "compensation_rank"),
+        lambda: mean_table(star.salaries_in(DEVELOPER_TYPE), PEER_KEYS, "salary"),
     )
+    card = lookup(star.salaries_in(), percentiles, ["country_id", "salary"])
+    card = lookup(card, ranks, ["years_of_experience", "salary"], "left")
+    card = star.named(compare_with_peers(card, PEER_KEYS, "salary", means), COUNTRY)
+    gap = F.col("peer_difference").alias("difference_from_peer_average")
+    return card.select("response_id", "country", "salary", "percentile", "compensation_rank", gap)

@@ -1,7 +1,7 @@
 """The tables of the star and of the deliveries that feed it.
 
-Parquet enforces nothing, so each column carries its rules as metadata (``required``, ``max_length``,
-``refers_to``). The loads and the quality checks read their limits from here.
+Parquet enforces nothing, so each column carries its rules as metadata (``required``, ``unique``,
+``max_length``, ``refers_to``). The loads and the quality checks read their limits from here.
 """
 
 from __future__ import annotations
@@ -59,8 +59,8 @@ class Dimension:
 
     @property
     def table(self) -> Table:
-        key = _field(self.key, LONG, required=True)
-        label = _field(self.label, TEXT, required=True, max_length=MAX_NAME_LENGTH)
+        key = _field(self.key, LONG, required=True, unique=True)
+        label = _field(self.label, TEXT, required=True, unique=True, max_length=MAX_NAME_LENGTH)
         return Table(f"dim_{self.name}", T.StructType([key, label]), self.comment)
 
 
@@ -90,7 +90,7 @@ FACTS = Table(
     "fact_responses",
     T.StructType(
         [
-            _field("response_id", LONG, required=True),
+            _field("response_id", LONG, required=True, unique=True),
             _field("country_id", LONG, required=True, refers_to=COUNTRY.table.name),
             _field("employment_id", LONG, refers_to=EMPLOYMENT.table.name),
             _field("dev_type_id", LONG, refers_to=DEVELOPER_TYPE.table.name),

@@ -6,15 +6,18 @@ the twelve fields, as data, so any number of files and layouts is read by one pl
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from tallystar.functions.constants import constant_array, constant_rows
 from tallystar.functions.text import clean_text
-from tallystar.schema import TEXT, schema_of
+from tallystar.operators.joins import lookup
+from tallystar.schema import LONG, TEXT, schema_of
 from tallystar.sources.csv_tables import CSV_DIALECT
 from tallystar.sources.fields import FIELD_HEADERS
 from tallystar.sources.scratch import materialize
@@ -22,7 +25,8 @@ from tallystar.sources.scratch import materialize
 # A quote opens only at the start of a field. Possessive repeats keep matching linear and off the stack.
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
-_LINE = rf"(?:\A﻿)?+({_RECORD})(?:\r?\n)*+"
+_LINE = rf"(?:\A\uFEFF)?+({_RECORD})(?:\r?\n)*+"
+_FIELD_CONTENT = r',"?+((?<=")(?:[^"]++|"")*+|[^,]*+)'
 
 # The records of a file above this size are dealt out to many tasks before their fields are parsed.
 LARGE_CONTENT_BYTES = 2**20
@@ -38,13 +42,18 @@ class CsvFiles:
     files: DataFrame
     records: DataFrame
 
+    def as_one_export(self) -> DataFrame:
+        """The records as raw rows of a single export that runs through the files in order, parsed once."""
+        return materialize(self.records.select(F.struct("file_no", "record_no").alias("row_no"), *FIELD_HEADERS))
+
 
 def _split_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    """A record's fields without their enclosing quotes. Inner quotes are still doubled."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_CONTENT))
 
 
-def _unquote(field: Column) -> Column:
-    return F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"("?)', "$1")).otherwise(field)
+def _undouble_quotes(field: Column) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def with_header_choice(files: DataFrame) -> DataFrame:
@@ -52,8 +61,8 @@ def with_header_choice(files: DataFrame) -> DataFrame:
 
     Headers match exactly, a doubled header means its last column, and an absent field has nulls.
     """
-    header = F.transform(_split_fields(F.regexp_extract("content", _LINE, 1)), _unquote)
-    candidates = F.from_json(F.lit(json.dumps(list(FIELD_HEADERS.values()))), "array<array<string>>")
+    header = F.transform(_split_fields(F.regexp_extract("content", _LINE, 1)), _undouble_quotes)
+    candidates = constant_array(FIELD_HEADERS.values(), ArrayType(TEXT))
     names = F.transform(candidates, lambda choices: F.get(F.array_intersect(choices, "header"), 0))
     positions = F.transform(
         "header_names", lambda name: (F.size("header") + 1 - F.array_position(F.reverse("header"), name))
@@ -66,12 +75,12 @@ def with_header_choice(files: DataFrame) -> DataFrame:
 
 
 def _chosen_fields(records: DataFrame, decode: Callable[[Column], Column] = lambda text: text) -> DataFrame:
-    picked = records.select(
-        "file_no",
-        "record_no",
-        *(F.try_element_at("fields", F.col("field_nos")[at]).alias(n) for at, n in enumerate(FIELD_HEADERS)),
+    picked = [F.try_element_at("fields", F.col("field_nos")[at]).alias(name) for at, name in enumerate(FIELD_HEADERS)]
+    return (
+        records.select("file_no", "record_no", *picked)
+        .withColumns({name: decode(F.col(name)) for name in FIELD_HEADERS})
+        .withColumns({name: clean_text(name) for name in FIELD_HEADERS})
     )
-    return picked.withColumns({name: clean_text(decode(F.col(name))) for name in FIELD_HEADERS})
 
 
 def _split_records(files: DataFrame) -> DataFrame:
@@ -89,7 +98,7 @@ def parse_csv_contents(files: DataFrame, large_bytes: int = LARGE_CONTENT_BYTES)
     spread = _split_records(files.where(large)).repartition("file_no", "record_no")
     records = _split_records(files.where(~large)).unionByName(spread)
     split = {"record_no": F.col("record_no").cast("long"), "fields": _split_fields(F.col("record"))}
-    return CsvFiles(files.select("file_no", "file_name"), _chosen_fields(records.withColumns(split), _unquote))
+    return CsvFiles(files.select("file_no", "file_name"), _chosen_fields(records.withColumns(split), _undouble_quotes))
 
 
 def without_records(files: DataFrame) -> DataFrame:
@@ -97,41 +106,49 @@ def without_records(files: DataFrame) -> DataFrame:
     return files.where(F.col("content").rlike(rf"\A{_LINE}\z"))
 
 
-def read_csv_files(spark: SparkSession, paths: str | Sequence[str], line_breaks: bool = True) -> CsvFiles:
+def read_csv_files(
+    spark: SparkSession, paths: str | Sequence[str], line_breaks: bool = True, first_file_no: int = 1
+) -> CsvFiles:
     """Read CSV files of any size, or a folder of them, numbered in name order.
 
     While quoted values may hold ``line_breaks``, one task has to stream through a whole file. Without them,
     Spark splits a large file between tasks.
     """
     lines = spark.read.text(paths)
-    names = sorted(path.rpartition("/")[2] for path in lines.inputFiles())
+    names = sorted((path.rpartition("/")[2] for path in lines.inputFiles()), key=unquote)
     if not names:
         raise FileNotFoundError(f"There are no files at {paths}")
     if len(set(names)) < len(names):
         raise ValueError(f"File names at {paths} are not unique")
-    listed = spark.range(1).select(F.posexplode(F.split(F.lit("/".join(names)), "/")))
-    files = listed.select((F.col("pos") + 1).cast("long").alias("file_no"), F.col("col").alias("file_name"))
-
-    file_name = F.col("_metadata.file_name")
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
-    first_lines = (
-        lines.select(file_name, place.alias("place"), "value")
-        .groupBy("file_name")
-        .agg(F.min_by("value", "place").alias("content"))
-    )
-    headers = materialize(
-        with_header_choice(first_lines.join(files, "file_name")).select(
-            "file_name", "file_no", "field_nos", F.size("header").alias("width")
-        )
-    )
+    listing = ((file_no, name, unquote(name)) for file_no, name in enumerate(names, first_file_no))
+    files = constant_rows(spark, listing, schema_of(file_no=LONG, file_name=TEXT, plain_name=TEXT))
 
+    chosen = with_header_choice(_first_lines(lines).join(files, "file_name"))
+    headers = materialize(chosen.select("file_name", "file_no", "field_nos", F.size("header").alias("width")))
     columns = [f"_c{at}" for at in range(max(headers.agg(F.max("width")).first()[0] or 0, 2))]
     reader = spark.read.schema(schema_of(**dict.fromkeys(columns, TEXT)))
     records = (
         reader.options(**CSV_DIALECT, multiLine=line_breaks)
         .csv(paths)
-        .select(file_name, place.alias("record_no"), F.array(*columns).alias("fields"))
+        .select("_metadata.file_name", _place_in_file().alias("record_no"), F.array(*columns).alias("fields"))
         # An empty line that ends in CR LF comes through as a lone CR.
         .where(~(F.col("fields")[0].eqNullSafe("\r") & F.col("fields")[1].isNull()))
     )
-    return CsvFiles(files, _chosen_fields(records.join(headers, "file_name")))
+    named = files.select("file_no", F.col("plain_name").alias("file_name"))
+    return CsvFiles(named, _chosen_fields(lookup(records, headers, ["file_name"])))
+
+
+def _place_in_file() -> Column:
+    return F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Each file's first line as ``content``. Lines that name no known header are blanked before they are compared."""
+    known = "|".join(header for headers in FIELD_HEADERS.values() for header in headers)
+    line = F.when(F.col("value").rlike(known), F.col("value")).otherwise("")
+    return (
+        lines.where(F.col("_metadata.file_block_start") == 0)
+        .select("_metadata.file_name", _place_in_file().alias("place"), line.alias("line"))
+        .groupBy("file_name")
+        .agg(F.min_by("line", "place").alias("content"))
+    )

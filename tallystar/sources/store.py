@@ -72,6 +72,9 @@ class TableStore:
         """A progress marker that was committed together with the tables."""
         return self._record["marks"].get(name)
 
+    def names(self) -> list[str]:
+        return sorted(self._record["tables"])
+
     def has(self, name: str) -> bool:
         return name in self._record["tables"]
 

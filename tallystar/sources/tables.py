@@ -10,6 +10,7 @@ from tallystar.sources.store import MissingTableError
 
 # Enough for a micro-batch to fill a large cluster, and little enough to repeat after a stop.
 BYTES_PER_TRIGGER = 256 * 2**30
+FILES_PER_TRIGGER = 10_000
 
 
 def table_path(spark: SparkSession, data_dir: str, table: Table) -> str:
@@ -36,3 +37,9 @@ def stream_table(
     if bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     return reader.parquet(path)
+
+
+def stream_file_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each file in a folder and of each that is added later. No content is read."""
+    reader = spark.readStream.schema("path string, modificationTime timestamp, length long, content binary")
+    return reader.format("binaryFile").option("maxFilesPerTrigger", FILES_PER_TRIGGER).load(folder).select("path")

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.operators.joins import broadcast_if_small
+from tallystar.operators.joins import lookup
 from tallystar.schema import DIMENSIONS, FACTS, RESPONSE_COLUMNS, STAR_TABLES, Dimension, Table
 from tallystar.sources.store import TableStore
 from tallystar.sources.tables import read_table
@@ -43,20 +42,16 @@ class Star:
         tables = [self.members(d).select(F.lit(d.name), d.key, d.label) for d in DIMENSIONS]
         return reduce(DataFrame.union, tables).toDF("dimension_name", "member_id", "member_name")
 
-    def combinations(self, *dimensions: Dimension) -> int:
-        """The most groups that the members of these dimensions can form."""
-        return math.prod(self.members(dimension).count() for dimension in dimensions)
-
     def named(self, rows: DataFrame, *dimensions: Dimension, how: str = "inner") -> DataFrame:
         """Attach members' names by id. With ``how="left"``, a null or unknown id gives a null name."""
         for dimension in dimensions:
-            rows = rows.join(broadcast_if_small(self.members(dimension)), dimension.key, how)
+            rows = lookup(rows, self.members(dimension), [dimension.key], how)
         return rows
 
     def keyed(self, responses: DataFrame) -> DataFrame:
         """Attach the three ids by name. A null or unknown name gives a null id."""
         for dimension in DIMENSIONS:
-            responses = responses.join(broadcast_if_small(self.members(dimension)), dimension.label, "left")
+            responses = lookup(responses, self.members(dimension), [dimension.label], "left")
         return responses
 
     def facts_in(self, *dimensions: Dimension) -> DataFrame:
@@ -72,6 +67,11 @@ class Star:
         """All facts, with names in place of ids."""
         return self.named(self.facts, *DIMENSIONS, how="left").select(*RESPONSE_COLUMNS)
 
+    def create_views(self) -> None:
+        """Make the four tables available to ``spark.sql`` under their names, for this session."""
+        for table in STAR_TABLES:
+            self.table(table).createOrReplaceTempView(table.name)
+
 
 def stored_star(store: TableStore) -> Star:
     """The star that loads have built in a store."""

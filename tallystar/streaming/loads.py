@@ -1,4 +1,4 @@
-"""Keeping the star current from a stream of rows or of whole CSV files."""
+"""Keeping the star current from a stream of rows, or of whole CSV files."""
 
 from __future__ import annotations
 
@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystar.cleaning.responses import clean
-from tallystar.cleaning.rows import clean_beside_raw
+from tallystar.cleaning.responses import current_responses, overlong_names, oversized_values, skip_reason
+from tallystar.functions.conditions import any_holds
 from tallystar.jobs import job
 from tallystar.loading.dimensions import add_members
 from tallystar.loading.files import FILE_LABEL, FILE_LOG, file_log_entries, judge_files
 from tallystar.loading.runs import to_facts
 from tallystar.loading.setup import open_star
-from tallystar.operators.latest import latest_per_key
-from tallystar.schema import CURRENT_EXPORT, DELIVERED_FILES, FACTS, LONG, RESPONSE_COLUMNS, Table, schema_of
-from tallystar.sources.csv_exports import parse_csv_contents
+from tallystar.parallel import run_together
+from tallystar.schema import CURRENT_EXPORT, DELIVERED_FILES, FACTS, LONG, Table, schema_of
+from tallystar.sources.csv_exports import CsvFiles, parse_csv_contents, read_csv_files
+from tallystar.sources.files import escape_glob
 from tallystar.sources.scratch import materialize
 from tallystar.sources.store import TableStore, Transaction
-from tallystar.sources.tables import stream_table
+from tallystar.sources.tables import stream_file_paths, stream_table
 from tallystar.star import stored_star
 from tallystar.streaming.corrections import reconcile
 from tallystar.streaming.runner import catch_up, maintain_tables
@@ -34,23 +35,20 @@ OVER_LIMIT = "over_limit"
 
 
 def _load_rows(raw: DataFrame, store: TableStore, change: Transaction) -> None:
-    too_large = F.concat_ws(";", F.nullif("long_names", F.lit("")), F.nullif("oversized", F.lit("")))
-    reason = F.coalesce("skip_reason", F.when(too_large != "", OVER_LIMIT))
-    rejected = materialize(
-        clean_beside_raw(raw)
-        .select("raw.*", reason.alias("reason"), too_large.alias("oversized_fields"))
-        .where(F.isnotnull("reason"))
+    over_limit = any_holds(overlong_names(raw) | oversized_values(raw))
+    reason = F.coalesce(skip_reason(raw), F.when(over_limit, OVER_LIMIT))
+    arrived, rejected, news, _ = run_together(
+        store.spark,
+        raw.count,
+        lambda: materialize(raw.withColumn("reason", reason).where(F.isnotnull("reason"))),
+        lambda: reconcile(current_responses(raw.where(~over_limit)), "row_no", ROW_LEDGER, store, change),
+        lambda: add_members(store, raw.where(~any_holds(overlong_names(raw)))),
     )
-    cleaned = clean(raw)
-    add_members(store, cleaned.where(F.col("long_names") == ""))
-    usable = cleaned.where(reason.isNull()).select("row_no", *RESPONSE_COLUMNS)
-    news = reconcile(latest_per_key(usable, FACTS.key, ["row_no"]), "row_no", ROW_LEDGER, store, change)
     change.add(FACTS, to_facts(stored_star(store), news.added))
     change.add(Table(REJECTED_ROWS, rejected.schema), rejected)
 
-    is_set_aside = F.col("reason") == OVER_LIMIT
-    skipped, set_aside = rejected.agg(F.count_if(~is_set_aside), F.count_if(is_set_aside)).first()
-    counts = {"rows_processed": raw.count() - skipped - set_aside, "rows_skipped": skipped, "rows_set_aside": set_aside}
+    refused, set_aside = rejected.agg(F.count("*"), F.count_if(F.col("reason") == OVER_LIMIT)).first()
+    counts = {"rows_processed": arrived - refused, "rows_skipped": refused - set_aside, "rows_set_aside": set_aside}
     change.marks.update({name: (store.mark(name) or 0) + count for name, count in counts.items()})
     log.info("So far: %s", change.marks)
 
@@ -65,19 +63,41 @@ def start_star_load(raw: DataFrame, location: str, every: str | None = None) ->
     return maintain_tables(raw, location, "star_load", _load_rows, every)
 
 
-def _load_files(contents: DataFrame, store: TableStore, change: Transaction) -> None:
-    files = judge_files(parse_csv_contents(contents))
-    add_members(store, files.names(), first_by=["run_no"])
-    news = reconcile(files.final_responses(), "run_no", FILE_LEDGER, store, change)
+def _load_files(delivery: CsvFiles, store: TableStore, change: Transaction) -> None:
+    files = judge_files(delivery)
+    news, _ = run_together(
+        store.spark,
+        lambda: reconcile(files.final_responses(), "run_no", FILE_LEDGER, store, change),
+        lambda: add_members(store, files.naming_rows(), first_by=["run_no"]),
+    )
     change.add(FACTS, to_facts(stored_star(store), news.added))
     change.add(FILE_LOG, file_log_entries(files))
-    files.report(FILE_LABEL)
+    files.log_outcome(FILE_LABEL)
 
 
 def start_csv_inbox(files: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Load a stream of whole files, each entirely or not at all. An id's highest ``file_no`` wins."""
+
+    def load(contents: DataFrame, store: TableStore, change: Transaction) -> None:
+        _load_files(parse_csv_contents(contents), store, change)
+
     open_star(files.sparkSession, location)
-    return maintain_tables(files, location, "csv_inbox", _load_files, every)
+    return maintain_tables(files, location, "csv_inbox", load, every)
+
+
+def start_folder_watch(spark: SparkSession, folder: str, location: str, every: str | None = None) -> StreamingQuery:
+    """Load each CSV file that appears in a folder once. Files are numbered as they arrive, and then by name."""
+
+    def load(arrived: DataFrame, store: TableStore, change: Transaction) -> None:
+        # The file source repeats a micro-batch's files if the name of one of them looks like a glob pattern.
+        paths = list({escape_glob(row.path) for row in arrived.collect()})
+        seen = store.mark("files_seen") or 0
+        if paths:
+            _load_files(read_csv_files(store.spark, paths, first_file_no=seen + 1), store, change)
+        change.marks["files_seen"] = seen + len(paths)
+
+    open_star(spark, location)
+    return maintain_tables(stream_file_paths(spark, folder), location, "folder_watch", load, every)
 
 
 @job

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystar.analytics.peer_averages import PEER_AVERAGES, adjusted_averages
+from tallystar.analytics.peer_averages import PEER_AVERAGES, PEER_VALUES, adjusted_averages
 from tallystar.cleaning.responses import accepted_responses
 from tallystar.jobs import job
 from tallystar.operators.items import count_mentions, top_items
@@ -44,16 +44,15 @@ SALARY_ALERTS = Table(
 )
 
 
-def _corrections(raw: DataFrame, ledger: Table, store: TableStore, change: Transaction) -> Corrections:
-    latest = latest_per_key(accepted_responses(raw).select(*ledger.columns), ["response_id"], ["row_no"])
-    return reconcile(latest, "row_no", ledger, store, change)
+def _corrections(arrived: DataFrame, ledger: Table, store: TableStore, change: Transaction) -> Corrections:
+    return reconcile(latest_per_key(arrived, ["response_id"], ["row_no"]), "row_no", ledger, store, change)
 
 
-def _update_ranking(raw: DataFrame, store: TableStore, change: Transaction) -> None:
+def _update_ranking(arrived: DataFrame, store: TableStore, change: Transaction) -> None:
     def mentions(responses: DataFrame) -> DataFrame:
         return count_mentions(responses, ["country"], USED, "technology", "usage_count")
 
-    news = _corrections(raw, LIST_LEDGER, store, change)
+    news = _corrections(arrived, LIST_LEDGER, store, change)
     stored, by = store.read(TECHNOLOGY_COUNTS), ["country", "technology"]
     counts = materialize(adjust_totals(stored, mentions(news.added), mentions(news.withdrawn), by, "usage_count"))
     change.replace(TECHNOLOGY_COUNTS, counts)
@@ -62,17 +61,19 @@ def _update_ranking(raw: DataFrame, store: TableStore, change: Transaction) -> N
 
 def start_top_technologies(raw: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep each country's five most used technologies. A correction takes back what its id said before."""
-    return maintain_tables(raw, location, TOP_TECHNOLOGIES.name, _update_ranking, every)
+    responses = accepted_responses(raw, ["country", USED], keep=["row_no"])
+    return maintain_tables(responses, location, TOP_TECHNOLOGIES.name, _update_ranking, every)
 
 
-def _update_averages(raw: DataFrame, store: TableStore, change: Transaction) -> None:
-    news = _corrections(raw, SALARY_LEDGER, store, change)
+def _update_averages(arrived: DataFrame, store: TableStore, change: Transaction) -> None:
+    news = _corrections(arrived, SALARY_LEDGER, store, change)
     change.replace(PEER_AVERAGES, adjusted_averages(store, news.added, news.withdrawn))
 
 
 def start_peer_averages(raw: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep the mean salary of each country and developer type. A correction can move or remove a salary."""
-    return maintain_tables(raw, location, PEER_AVERAGES.name, _update_averages, every)
+    responses = accepted_responses(raw, PEER_VALUES, keep=["row_no"])
+    return maintain_tables(responses, location, PEER_AVERAGES.name, _update_averages, every)
 
 
 def start_salary_alerts(raw: DataFrame, location: str, star: Star, every: str | None = None) -> StreamingQuery:
@@ -85,7 +86,7 @@ def start_salary_alerts(raw: DataFrame, location: str, star: Star, every: str |
     bounds = materialize(star.named(found, COUNTRY))
     salary = F.col("salary")
     alerts = (
-        accepted_responses(raw)
+        accepted_responses(raw, ["country", "converted_comp_yearly"], keep=["row_no"])
         .withColumnRenamed("converted_comp_yearly", "salary")
         .join(broadcast_if_small(bounds), "country")
         .withColumn("side", F.when(salary < F.col("low_bound"), "low").when(salary > F.col("high_bound"), "high"))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.functions.text import clean_text, row_key
 from tallystar.jobs import job
-from tallystar.operators.joins import broadcast_if_small
+from tallystar.operators.joins import lookup
 from tallystar.schema import CURRENT_EXPORT, DATE, EXPORT_ANSWERS, INT, LONG, TEXT, TIMESTAMP, Table, schema_of
 from tallystar.sources.scratch import materialize
 from tallystar.sources.store import TableStore, Transaction
@@ -55,34 +55,42 @@ def start_daily_submissions(raw: DataFrame, location: str, every: str | None = N
 
 
 def _judge_timeliness(raw: DataFrame, store: TableStore, change: Transaction) -> None:
-    known = store.read(TIMELINESS)
-    arriving = materialize(raw.groupBy("batch_no").agg(F.max("submitted_at").alias("latest")))
+    # Rows count as punctual at first. Those found to be late are moved over at the end.
+    arriving = materialize(
+        raw.groupBy("batch_no").agg(
+            F.max("submitted_at").alias("latest"),
+            F.count("submitted_at").alias("on_time"),
+            F.count_if(F.isnull("submitted_at")).alias("undated"),
+        )
+    )
+    _advance_delivery(arriving, store, change)
+    totals = (
+        store.read(TIMELINESS)
+        .unionByName(arriving, allowMissingColumns=True)
+        .groupBy("batch_no")
+        .agg(F.max("latest").alias("latest"), *(F.zeroifnull(F.sum(name)).alias(name) for name in _VERDICTS))
+    )
+    # This window sees one row per delivery.
+    event_time = F.max("latest").over(Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1))
+    cutoff = F.timestamp_micros(F.unix_micros(event_time) - ALLOWED_DELAY_DAYS * SECONDS_PER_DAY * 10**6)
+    deliveries = materialize(totals.withColumn("cutoff", cutoff))
+
+    late_rows = materialize(lookup(raw, deliveries, ["batch_no"]).where(F.col("submitted_at") < F.col("cutoff")))
+    moved = {"on_time": F.col("on_time") - F.zeroifnull("count"), "late": F.col("late") + F.zeroifnull("count")}
+    counted = deliveries.join(late_rows.groupBy("batch_no").count(), "batch_no", "left")
+    change.replace(TIMELINESS, counted.withColumns(moved))
+    change.add(LATE_ROWS, late_rows)
+
+
+def _advance_delivery(arriving: DataFrame, store: TableStore, change: Transaction) -> None:
     lowest, highest = arriving.agg(F.min("batch_no"), F.max("batch_no")).first()
-    reached = store.mark("highest_delivery")
     if lowest is None:
         return
+    reached = store.mark("highest_delivery")
     if reached is not None and lowest < reached:
         raise ValueError(f"Delivery {lowest} arrived after delivery {reached}, whose cutoff it could move")
     change.marks["highest_delivery"] = highest
 
-    # This window sees one row per delivery.
-    event_time = F.max("latest").over(Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1))
-    cutoff = F.timestamp_micros(F.unix_micros(event_time) - ALLOWED_DELAY_DAYS * SECONDS_PER_DAY * 10**6)
-    times = known.select(*arriving.columns).union(arriving).groupBy("batch_no").agg(F.max("latest").alias("latest"))
-    cutoffs = materialize(times.withColumn("cutoff", cutoff))
-
-    submitted = F.col("submitted_at")
-    verdict = F.when(submitted.isNull(), "undated").when(submitted < F.col("cutoff"), "late").otherwise("on_time")
-    judged = raw.join(broadcast_if_small(cutoffs), "batch_no")
-    counts = (
-        judged.select("batch_no", *((verdict == name).cast("long").alias(name) for name in _VERDICTS))
-        .union(known.select("batch_no", *_VERDICTS))
-        .groupBy("batch_no")
-        .agg(*(F.sum(name).alias(name) for name in _VERDICTS))
-    )
-    change.replace(TIMELINESS, cutoffs.join(counts, "batch_no"))
-    change.add(LATE_ROWS, judged.where(verdict == "late"))
-
 
 def start_late_submissions(raw: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Count and keep the rows sent over seven days before the newest submission of earlier deliveries.
@@ -95,7 +103,7 @@ def start_late_submissions(raw: DataFrame, location: str, every: str | None = No
 
 def start_drop_repeats(raw: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Append each distinct submission once. The state holds only digests, and keeps them for good."""
-    content = row_key(F.unix_micros("submitted_at"), *(F.col(name) for name in EXPORT_ANSWERS))
+    content = row_key(F.unix_micros("submitted_at"), *EXPORT_ANSWERS)
     lane = F.pmod(F.xxhash64("row_no"), F.lit(DEDUPLICATION_LANES))
     distinct = (
         raw.select(*SUBMISSIONS.columns, F.unhex(F.sha2(content, 256)).alias("digest"), lane.alias("lane"))

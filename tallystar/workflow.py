@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.jobs import job
-from tallystar.loading.exports import load_export
+from tallystar.loading.exports import load_export, require_rows
 from tallystar.loading.layout import cluster_facts
+from tallystar.loading.runs import LoadReport
 from tallystar.loading.setup import recreate_star
 from tallystar.parallel import map_together
 from tallystar.plans.capture import formatted_plan, save_plan
@@ -20,6 +21,7 @@ from tallystar.reports.standard import REPORTS, Report
 from tallystar.schema import CURRENT_EXPORT, STAR_TABLES, TOTAL, Table
 from tallystar.sources.csv_tables import write_csv
 from tallystar.sources.files import SharedPath
+from tallystar.sources.scratch import scratch_scope
 from tallystar.sources.store import TableStore
 from tallystar.sources.tables import read_table
 from tallystar.star import Star, stored_star
@@ -38,7 +40,7 @@ def deliver_reports(star: Star, store: TableStore) -> None:
         text = f"Written in {time.perf_counter() - started:.3f} s\n\n{formatted_plan(rows)}"
         return csv_table(report.name, rows), folder, save_plan(plans, store.spark, report.name, text)
 
-    with store.transaction() as change:
+    with scratch_scope(), store.transaction() as change:
         for table, folder, plan in map_together(store.spark, write, REPORTS):
             if not plan.read_text():
                 raise RuntimeError(f"The plan at {plan.location} is empty")
@@ -63,13 +65,22 @@ def list_deliverables(store: TableStore) -> DataFrame:
     return reduce(DataFrame.unionByName, totals)
 
 
-@job
-def run_full_workflow(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Rebuild the star from the current export, cluster it, write the reports, and list what was delivered."""
-    raw = read_table(spark, data_dir, CURRENT_EXPORT)
-    store = TableStore(spark, out)
+def rebuild_and_report(store: TableStore, raw: DataFrame) -> LoadReport:
+    """Replace the store's star with that of an export, cluster its facts, and deliver the reports.
+
+    An empty export is refused before anything is dropped.
+    """
+    require_rows(raw)
     recreate_star(store)
-    load_export(store, raw)
+    report = load_export(store, raw)
     cluster_facts(store)
     deliver_reports(stored_star(store), store)
+    return report
+
+
+@job
+def run_full_workflow(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Rebuild the star from the current export, write the five reports, and list what was delivered."""
+    store = TableStore(spark, out)
+    rebuild_and_report(store, read_table(spark, data_dir, CURRENT_EXPORT))
     return list_deliverables(store)
