@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.functions.text import clean_text
 from tallystar.jobs import job
 from tallystar.notices import log_rows
 from tallystar.schema import DELIVERED_FILES
@@ -23,7 +24,7 @@ def read_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_table(spark, data_dir, DELIVERED_FILES)
     empty = without_records(files).select("file_no", "file_name").orderBy("file_no")
     log_rows(log, logging.WARNING, "File {file_no} ({file_name}) has no records", empty)
-    return parse_csv_contents(files).records
+    return parse_csv_contents(files).records.withColumns({name: clean_text(name) for name in FIELD_HEADERS})
 
 
 @job

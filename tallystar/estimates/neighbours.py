@@ -100,6 +100,7 @@ def approx_nearest_respondent(spark: SparkSession, data_dir: str) -> DataFrame:
     toolsets = materialize(
         respondents.groupBy("country_id", "toolset")
         .agg(F.min("response_id").alias("first_id"), F.max("response_id").alias("last_id"))
+        .sortWithinPartitions("country_id", "toolset")
         .withColumns({"size": F.size(own), "index": F.monotonically_increasing_id()})
     )
     first, last = F.col("first_id"), F.col("last_id")

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallystar.functions.text import WHITESPACE, as_column
+from tallystar.functions.text import WHITESPACE_CLASS, as_column
 
 SEPARATOR = ";"
 
 
 def stripped_items(text: Column | str) -> Column:
     """The items of a raw answer without any white space around them, in order and with repeats."""
-    visible = f"[^{SEPARATOR}{WHITESPACE}]"
+    visible = f"[^{SEPARATOR}{WHITESPACE_CLASS}]"
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"{visible}(?:[^{SEPARATOR}]*{visible})?"), 0)
 
 

@@ -7,15 +7,17 @@ fit. Loads need those two apart, because junk is a missing answer whereas an ove
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tallystar.functions.conditions import first_name_where
-from tallystar.functions.text import WHITESPACE, as_column, strip
+from tallystar.functions.text import WHITESPACE_CLASS, as_column, strip
 from tallystar.schema import PERCENT, SALARY, YEARS
 
-_INTEGER = rf"\A[{WHITESPACE}]*+([+-]?[0-9]++(?:_[0-9]++)*+)[{WHITESPACE}]*+\z"
+_INTEGER = rf"\A[{WHITESPACE_CLASS}]*+([+-]?[0-9]++(?:_[0-9]++)*+)[{WHITESPACE_CLASS}]*+\z"
 _NUMBER = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _FEW_DIGITS = r"\A[0-9]{1,8}\z"
 _LONG_OR_EXPONENT = r"[eE]|.{8}"
@@ -69,6 +71,14 @@ def years_literal(text: Column | str) -> Column:
     return F.coalesce(_number_literal(text), years_phrase(text))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Use a value several times without repeating its expression.
+
+    This also keeps a rarely taken path out of whole-stage code, which the JVM stops compiling once it is too long.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def _to_decimal(literal: Column, data_type: DecimalType) -> Column:
     """Round a literal half away from zero into the type; null if it does not fit."""
     # The decimal cast refuses '0e99' and would expand '1e-999999999' digit by digit. Both are zero.
@@ -76,24 +86,24 @@ def _to_decimal(literal: Column, data_type: DecimalType) -> Column:
     return F.when(vanishes, "0").otherwise(literal).try_cast(data_type)
 
 
-def _parse(text: Column, in_full: Column, data_type: DecimalType) -> Column:
+def _parse(text: Column | str, literal: Column, data_type: DecimalType) -> Column:
     """Nearly every answer is a few plain digits or has none at all, and is spared the full reading."""
-    plain = text.try_cast("int").cast(data_type)
+    plain = as_column(text).try_cast("int").cast(data_type)
+    in_full = _let(literal, lambda number: _to_decimal(number, data_type))
     return F.when(F.rlike(text, F.lit(_FEW_DIGITS)), plain).when(F.rlike(text, F.lit("[0-9]")), in_full)
 
 
 def parse_salary(text: Column | str) -> Column:
-    return _parse(as_column(text), _to_decimal(salary_literal(text), SALARY), SALARY)
+    return _parse(text, salary_literal(text), SALARY)
 
 
 def parse_years(text: Column | str) -> Column:
-    in_full = F.coalesce(_to_decimal(_number_literal(text), YEARS), years_phrase(text).cast(YEARS))
-    return _parse(as_column(text), in_full, YEARS)
+    return _parse(text, years_literal(text), YEARS)
 
 
 def _overflows(text: Column | str, literal: Column, data_type: DecimalType) -> Column:
-    is_large = F.abs(literal.try_cast("double")) > 1
-    return F.rlike(text, F.lit(_LONG_OR_EXPONENT)) & F.when(is_large, F.isnull(literal.try_cast(data_type)))
+    in_full = _let(literal, lambda number: F.isnotnull(number) & F.isnull(_to_decimal(number, data_type)))
+    return F.when(F.rlike(text, F.lit(_LONG_OR_EXPONENT)), in_full).otherwise(False)
 
 
 def salary_overflows(text: Column | str) -> Column:

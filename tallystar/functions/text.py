@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space and the separators U+001C to U+001F. The last of them is U+3000.
+# Unicode white space and the separators U+001C to U+001F, as text and for a Java pattern. The last is U+3000.
 WHITESPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
+WHITESPACE_CLASS = r"\p{IsWhite_Space}\x1c-\x1f"
 
 
 def as_column(text: Column | str) -> Column:
@@ -24,7 +25,7 @@ def clean_text(text: Column | str) -> Column:
     # Most texts begin and end with printable ASCII, which is much cheaper to confirm than to strip them.
     last_byte = F.substring(text.cast("binary"), -1, 1)
     is_tidy = text.between("!", "~") & last_byte.between(b"!", b"~")
-    return F.when(is_tidy, text).otherwise(F.nullif(strip(text), F.lit("")))
+    return F.nullif(F.when(is_tidy, text).otherwise(strip(text)), F.lit(""))
 
 
 def first_non_empty(*texts: Column | str) -> Column:

@@ -16,7 +16,7 @@ from tallystar.jobs import job
 from tallystar.models.features import has_real_technology, is_held_out, item_tokens, real_technologies, token
 from tallystar.models.registry import record_run
 from tallystar.operators.items import count_pairs
-from tallystar.operators.joins import lookup
+from tallystar.operators.joins import lookup, shuffle_tasks
 from tallystar.operators.numbering import number_in_order
 from tallystar.operators.top import top_rows
 from tallystar.parallel import map_together, run_together
@@ -75,10 +75,14 @@ def train_recommender(store: TableStore, training: DataFrame) -> None:
 def recommend(facts: DataFrame, affinities: DataFrame, popularity: DataFrame) -> DataFrame:
     """The facts with three technologies each that they do not use. Equal toolsets are scored once."""
     described = facts.withColumn("toolset", F.array_join(real_technologies(USED), SEPARATOR))
-    owned = F.split("toolset", SEPARATOR)
     # Scoring multiplies the rows, so they are spread before it, by a key that spares every later shuffle.
-    tasks = facts.sparkSession.sparkContext.defaultParallelism
-    toolsets = described.select("toolset").distinct().repartition(tasks, "toolset").withColumn("owned", owned)
+    key = ["first_id", "toolset"]
+    toolsets = (
+        described.groupBy("toolset")
+        .agg(F.min("response_id").alias("first_id"))
+        .repartition(shuffle_tasks(facts), "first_id")
+        .withColumn("owned", F.split("toolset", SEPARATOR))
+    )
 
     # A used technology points to its affinities, and a place in the ranking to the technology that holds it.
     # Among the n + 3 most popular technologies, a toolset of n lacks at least three.
@@ -90,10 +94,10 @@ def recommend(facts: DataFrame, affinities: DataFrame, popularity: DataFrame) ->
     candidates = (
         lookup(toolsets.withColumn("cue", F.explode(cues)), pointers, ["cue"])
         .where(~F.array_contains("owned", F.col("technology")))
-        .groupBy("toolset", *POPULARITY.columns)
+        .groupBy(*key, *POPULARITY.columns)
         .agg(F.sum("strength").alias("score"))
     )
-    best = top_rows(candidates, ["toolset"], [F.desc("score"), "popularity_rank"], RECOMMENDED, "recommendation_rank")
+    best = top_rows(candidates, key, [F.desc("score"), "popularity_rank"], RECOMMENDED, "recommendation_rank")
     return lookup(described, materialize(best.select("toolset", "recommendation_rank", "technology")), ["toolset"])
 
 

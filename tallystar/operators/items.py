@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.lists import SEPARATOR, distinct_items, item_set
-from tallystar.operators.joins import lookup
+from tallystar.operators.joins import lookup, shuffle_tasks
 from tallystar.operators.top import top_rows
 from tallystar.sources.scratch import materialize
 
@@ -75,7 +75,7 @@ def count_pairs(answers: DataFrame, left: Column, right: Column | None = None) -
         .count()
         .withColumn("start", F.explode(starts))
         .select(F.slice("left", F.col("start"), PAIRING_BLOCK).alias("left"), "right", "count")
-        .repartition(answers.sparkSession.sparkContext.defaultParallelism, "left", "right")
+        .repartition(shuffle_tasks(answers), "left", "right")
     )
     return (
         arrays(answers.where(~is_long))

@@ -22,9 +22,14 @@ HOT_KEY_SAMPLE = 0.01
 LANES_PER_TASK = 4
 
 
-def is_small(stored: DataFrame) -> bool:
+def is_small(stored: DataFrame, shared_by: int = 1) -> bool:
+    """Whether one task can hold the rows, or its share of them."""
     limit = int(stored.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
-    return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit * shared_by
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -50,13 +55,14 @@ def lookup(
     lanes = F.coalesce("_lanes", F.lit(1))
     dealt = with_lane(rows, F.spark_partition_id() % lanes)
     copied = with_lane(stored, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    # Spark underestimates exploded rows, and without the hint might broadcast either side.
-    return _join(dealt, copied.hint("merge"), [*on, "_lane"], how, nulls_match).drop("_lane")
+    # A hash join spares the rows a sort. Without any hint, Spark might broadcast rows that it underestimates.
+    strategy = "shuffle_hash" if is_small(stored, shared_by=shuffle_tasks(rows)) else "merge"
+    return _join(dealt, copied.hint(strategy), [*on, "_lane"], how, nulls_match).drop("_lane")
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys that fill more than one lane, with their number of lanes. They are fewer than there are lanes."""
-    all_lanes = LANES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_lanes = LANES_PER_TASK * shuffle_tasks(rows)
     sample = rows.select(*on).sample(HOT_KEY_SAMPLE, seed=0)
     counts = materialize(sample.groupBy(*on).agg(F.count("*").alias("_rows")))
     lanes = F.ceil(F.col("_rows") * all_lanes / counts.agg(F.sum("_rows")).scalar()).cast("int")

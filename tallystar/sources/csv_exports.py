@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallystar.functions.constants import constant_array, constant_rows
-from tallystar.functions.text import clean_text
 from tallystar.operators.joins import lookup
 from tallystar.schema import LONG, TEXT, schema_of
 from tallystar.sources.csv_tables import CSV_DIALECT
@@ -36,7 +35,7 @@ LARGE_CONTENT_BYTES = 2**20
 class CsvFiles:
     """``files`` has ``file_no`` and ``file_name`` of every file, empty ones too.
 
-    ``records`` has ``file_no``, a ``record_no`` that rises through each file, and the stripped fields.
+    ``records`` has ``file_no``, a ``record_no`` that rises through each file, and the fields as delivered.
     """
 
     files: DataFrame
@@ -75,12 +74,9 @@ def with_header_choice(files: DataFrame) -> DataFrame:
 
 
 def _chosen_fields(records: DataFrame, decode: Callable[[Column], Column] = lambda text: text) -> DataFrame:
-    picked = [F.try_element_at("fields", F.col("field_nos")[at]).alias(name) for at, name in enumerate(FIELD_HEADERS)]
-    return (
-        records.select("file_no", "record_no", *picked)
-        .withColumns({name: decode(F.col(name)) for name in FIELD_HEADERS})
-        .withColumns({name: clean_text(name) for name in FIELD_HEADERS})
-    )
+    chosen = F.transform("field_nos", lambda field_no: decode(F.get("fields", field_no - 1)))
+    fields = [F.get("chosen", at).alias(name) for at, name in enumerate(FIELD_HEADERS)]
+    return records.withColumn("chosen", chosen).select("file_no", "record_no", *fields)
 
 
 def _split_records(files: DataFrame) -> DataFrame:
@@ -143,12 +139,9 @@ def _place_in_file() -> Column:
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:
-    """Each file's first line as ``content``. Lines that name no known header are blanked before they are compared."""
-    known = "|".join(header for headers in FIELD_HEADERS.values() for header in headers)
-    line = F.when(F.col("value").rlike(known), F.col("value")).otherwise("")
     return (
         lines.where(F.col("_metadata.file_block_start") == 0)
-        .select("_metadata.file_name", _place_in_file().alias("place"), line.alias("line"))
+        .select("_metadata.file_name", F.monotonically_increasing_id().alias("place"), "value")
         .groupBy("file_name")
-        .agg(F.min_by("line", "place").alias("content"))
+        .agg(F.min_by("value", "place").alias("content"))
     )

@@ -13,6 +13,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallystar.functions.text import clean_text
 from tallystar.schema import DELIVERED_FILES, LONG, TEXT, Table, schema_of
 from tallystar.sources import store as store_module
 from tallystar.sources.csv_exports import parse_csv_contents, read_csv_files, without_records
@@ -40,7 +41,8 @@ def records_by_python(contents):
 
 
 def in_file_order(delivery):
-    return [tuple(row) for row in delivery.records.orderBy("file_no", "record_no").drop("record_no").collect()]
+    records = delivery.records.orderBy("file_no", "record_no").select("file_no", *map(clean_text, FIELD_HEADERS))
+    return [tuple(row) for row in records.collect()]
 
 
 def file_table(spark, contents):
