@@ -49,7 +49,7 @@ def _load(args: Arguments) -> bool:
     spark = build_session(args.master)
     rows = _csv_files(spark, args) if args.per == "file" else _export(spark, args)
     load = {"export": load_export, "file": load_files, "delivery": load_deliveries}[args.per]
-    return load(open_star(spark, args.star), rows).succeeded
+    return load(open_star(spark, args.star, args.seed), rows).succeeded
 
 
 def _workflow(args: Arguments) -> bool:
@@ -131,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
         default="export",
         help="what loads entirely or not at all: the whole input, each CSV file, or each batch_no of Parquet rows",
     )
+    load.add_argument("--seed", help="another star, or a folder of its Parquet tables, that a new star starts from")
     for loader in (load, command("workflow", _workflow, input=export, star=star)):
         loader.add_argument("--null-token", action="append", default=[], help="a text that means no answer, such as NA")
         loader.add_argument("--no-line-breaks", action="store_true", help="no value spans lines, so files can be split")

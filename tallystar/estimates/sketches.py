@@ -10,6 +10,7 @@ from tallystar.cleaning.responses import accepted_responses
 from tallystar.functions.numbers import percent
 from tallystar.jobs import job
 from tallystar.operators.joins import lookup
+from tallystar.operators.summaries import in_few_enough_tasks
 from tallystar.schema import BINARY, COUNTRY, CURRENT_EXPORT, INT, LONG, SALARY, TEXT, Table, schema_of
 from tallystar.sources.scratch import materialize
 from tallystar.sources.store import TableStore
@@ -46,8 +47,7 @@ def _cents(amount: str) -> Column:
 
 
 def _quantile_sketch(fractions: list[float]) -> Column:
-    wanted = F.expr(f"array({', '.join(f'{fraction!r}D' for fraction in fractions)})")
-    return F.percentile_approx(_cents("salary"), wanted, RANK_ACCURACY)
+    return F.percentile_approx(_cents("salary"), F.lit(fractions), RANK_ACCURACY)
 
 
 @job
@@ -57,7 +57,7 @@ def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     fractions = [percentage / 100 for percentage in QUANTILE_PERCENTAGES]
     points = F.arrays_zip(F.lit(list(QUANTILE_PERCENTAGES)), "cents")
     return (
-        star.named(star.salaries_in(), COUNTRY)
+        in_few_enough_tasks(star.named(star.salaries_in(), COUNTRY))
         .rollup("country")
         .agg(F.count("*").alias("respondents"), _quantile_sketch(fractions).alias("cents"))
         .select("country", "respondents", F.inline(points).alias("quantile_percent", "salary"))
@@ -75,7 +75,8 @@ def approx_salary_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     star = read_star(spark, data_dir)
     salaries = star.salaries_in()
     fractions = [(point + 0.5) / GRID_SIZE for point in range(GRID_SIZE)]
-    summaries = salaries.groupBy("country_id").agg(F.count("*").alias("n"), _quantile_sketch(fractions).alias("grid"))
+    countries = in_few_enough_tasks(salaries).groupBy("country_id")
+    summaries = countries.agg(F.count("*").alias("n"), _quantile_sketch(fractions).alias("grid"))
     grids = materialize(star.named(summaries, COUNTRY))
 
     cents, size = F.col("cents"), F.col("n")

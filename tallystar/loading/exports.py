@@ -46,7 +46,7 @@ def load_export(store: TableStore, raw: DataFrame) -> LoadReport:
 
 @job
 def load_star_initial(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Build a star from the current export alone, and return its facts."""
+    """Load the current export into a star that starts empty, and return its facts."""
     store = open_star(spark, out)
     load_export(store, read_table(spark, data_dir, CURRENT_EXPORT))
     return store.read(FACTS)

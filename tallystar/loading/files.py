@@ -54,7 +54,7 @@ def load_files(store: TableStore, delivery: CsvFiles) -> LoadReport:
 
 @job
 def load_csv_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Build a star from the table of delivered CSV files, and return its facts with their names."""
+    """Load the delivered CSV files into a star that starts empty, and return its facts with their names."""
     store = open_star(spark, out)
     load_files(store, parse_csv_contents(read_table(spark, data_dir, DELIVERED_FILES)))
     return stored_star(store).responses()

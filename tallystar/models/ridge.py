@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tallystar.functions.constants import constant_rows
 from tallystar.models.features import token_encoder
+from tallystar.operators.summaries import in_few_enough_tasks
 
 # Up to this many tokens the normal equations are summed in one pass. Beyond it, L-BFGS iterates.
 MAX_TOKENS_SOLVED_DIRECTLY = 2_000
@@ -22,13 +23,11 @@ def fit_ridge(rows: DataFrame, vocabulary: Sequence[str], penalty: float) -> Pip
     plain least squares in which every token also occurs alone, without effect, with the penalty as its weight.
     That has the same minimum, whereas MLlib would rescale a penalty of its own.
     """
-    spark = rows.sparkSession
     observed = rows.select("tokens", rows.label.cast("double"), rows.weight.cast("double"))
     vocabulary = vocabulary or [""]
-    alone = constant_rows(spark, (([token], 0.0, penalty) for token in vocabulary), observed.schema)
+    alone = constant_rows(rows.sparkSession, (([token], 0.0, penalty) for token in vocabulary), observed.schema)
     encoder = token_encoder(vocabulary)
-    # Every task returns a whole matrix or gradient, so there should be no more tasks than cores.
-    design = encoder.transform(observed.coalesce(spark.sparkContext.defaultParallelism).union(alone))
+    design = encoder.transform(in_few_enough_tasks(observed).union(alone))
     if len(vocabulary) <= MAX_TOKENS_SOLVED_DIRECTLY:
         solver = GeneralizedLinearRegression(weightCol="weight", fitIntercept=False)
     else:

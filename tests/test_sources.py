@@ -6,6 +6,7 @@ import csv
 import gzip
 import io
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -21,7 +22,7 @@ from tallystar.sources.fields import FIELD_HEADERS, source_columns
 from tallystar.sources.scratch import materialize, scratch_scope, shared_folder
 from tallystar.sources.store import ConcurrentWriteError, MissingTableError, TableStore
 from tests.awkward import csv_contents
-from tests.support import frame, tuples
+from tests.support import assert_same_rows, frame, tuples
 
 NOTES = Table("notes", schema_of(id=LONG, note=TEXT), comment="A note per id", key=("id",))
 EVENTS = Table("events", schema_of(id=LONG))
@@ -80,6 +81,15 @@ def test_a_file_without_line_breaks_is_split_between_tasks_and_keeps_its_order(s
     assert in_file_order(delivery) == records_by_python([content])
 
 
+def test_any_text_survives_the_round_trip_through_csv(spark):
+    # Made-up texts of the characters that CSV readers and writers treat specially.
+    random, pieces = Random(4), [*'a,"\\#\n\r\t \x00\x1f\ufeff\u2028\uffff🐍', "\r\n", "null", "NA"]
+    texts = [None, *("".join(random.choices(pieces, k=random.randrange(4))) for _ in range(3_000))]
+    rows = frame(spark, "first string, last string", [(None, None), *zip(texts, reversed(texts))])
+    stored = TableStore(spark).save(Table("texts", rows.schema, file_format="csv"), rows)
+    assert_same_rows(tuples(stored), tuples(rows))
+
+
 def test_the_first_header_present_feeds_a_field():
     chosen = source_columns(["years_code_professional", "years_code_pro", "ResponseID", "COUNTRY"])
     assert {field: source for field, source in chosen.items() if source} == {
