@@ -18,7 +18,7 @@ from tallystar.functions.conditions import first_name_where
 from tallystar.functions.text import clean_text, is_longer_than, strip
 from tallystar.operators.latest import latest_per_key
 from tallystar.schema import CHOICES, FACTS, MAX_NAME_LENGTH, RESPONSE_COLUMNS, RESPONSE_VALUES, USED, WANTED
-from tallystar.sources.fields import source_columns
+from tallystar.sources.fields import FIELD_HEADERS, source_columns
 
 # Each column of a response, with the raw field that it comes from and the way that field is read.
 _READERS = {
@@ -44,6 +44,11 @@ def _field(raw: DataFrame, field: str) -> Column:
     return F.col(source) if source else F.lit(None).cast("string")
 
 
+def under_field_names(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The raw texts under the same twelve names whatever the edition, so that editions can be put together."""
+    return raw.select(*keep, *(_field(raw, field).alias(field) for field in FIELD_HEADERS))
+
+
 def cleaned(raw: DataFrame, column: str) -> Column:
     """One typed column of a response. An id or a number that does not fit its type reads as null."""
     field, read = _READERS[column]

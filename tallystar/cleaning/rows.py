@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.cleaning.responses import clean, current_responses, skip_reason
+from tallystar.cleaning.responses import clean, current_responses, skip_reason, under_field_names
 from tallystar.functions.lists import stripped_items
 from tallystar.functions.numbers import parse_years
 from tallystar.functions.text import clean_text, first_non_empty
@@ -25,10 +25,10 @@ EDITIONS = {"current": CURRENT_EXPORT, "legacy": LEGACY_EXPORT}
 def responses_by_edition(spark: SparkSession, data_dir: str, values: Sequence[str] = RESPONSE_VALUES) -> DataFrame:
     """The current responses of both editions. Each numbers its own respondents, so ids never merge."""
     current, legacy = (
-        current_responses(read_table(spark, data_dir, table), values).withColumn("edition", F.lit(edition))
+        under_field_names(read_table(spark, data_dir, table), keep=["row_no"]).withColumn("edition", F.lit(edition))
         for edition, table in EDITIONS.items()
     )
-    return current.unionByName(legacy).select("edition", "response_id", *values)
+    return current_responses(current.unionByName(legacy), values, within=["edition"]).drop("row_no")
 
 
 @job

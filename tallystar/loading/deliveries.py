@@ -20,7 +20,6 @@ from tallystar.loading.dimensions import new_members
 from tallystar.loading.runs import JudgedRuns, LoadReport, to_facts
 from tallystar.loading.setup import open_star
 from tallystar.parallel import map_together
-from tallystar.quality.verification import log_verification
 from tallystar.schema import (
     COUNTRY,
     CURRENT_EXPORT,
@@ -82,7 +81,6 @@ def load_deliveries(
                 return None
             _commit(store, batch_no, facts, entries)
         runs.log_outcome("Delivery {run_no}")
-    log_verification(stored_star(store))
     return runs.report
 
 
@@ -112,22 +110,18 @@ def _growth(star: Star, members: Mapping[str, DataFrame], facts: DataFrame, runs
 
     The star as it stands enters as a run with a null number, which sorts before all others.
     """
-    salary = F.coalesce("converted_comp_yearly", F.expr("0BD")).alias("salary_total")
+    salary = F.coalesce("converted_comp_yearly", F.expr("0BD")).alias("salary")
     stored = star.facts.select(F.lit(None).cast("int").alias("run_no"), "response_id", salary)
-    written = facts.select("run_no", "response_id", salary)
-    history = stored.join(written.select("response_id"), "response_id", "left_semi").unionByName(written)
     # An id has at most one row per run.
-    replaced = F.lag("salary_total").over(Window.partitionBy("response_id").orderBy("run_no"))
+    replaced = F.lag("salary").over(Window.partitionBy("response_id").orderBy("run_no"))
+    history = stored.union(facts.select("run_no", "response_id", salary)).withColumn("replaced", replaced)
     movements = [
         runs.select("run_no"),
-        stored.select("run_no", F.lit(1).alias("facts"), "salary_total"),
-        history.withColumn("replaced", replaced)
-        .where(F.isnotnull("run_no"))
-        .select(
+        history.select(
             "run_no",
             F.isnull("replaced").cast("int").alias("facts"),
             F.isnotnull("replaced").cast("int").alias("ids_updated"),
-            (F.col("salary_total") - F.zeroifnull("replaced")).alias("salary_total"),
+            (F.col("salary") - F.zeroifnull("replaced")).alias("salary_total"),
         ),
     ]
     for dimension, size in _SIZE_COLUMNS.items():
@@ -155,14 +149,14 @@ def load_batches_all_or_nothing(spark: SparkSession, data_dir: str, out: str | N
 
 @job
 def load_resume_after_stop(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Rehearse a restart: load the deliveries on top of the given star, stop inside the last, and resume.
+    """Rehearse a restart: load deliveries on top of the given star, stop inside the second, and resume with all.
 
     The second start knows only what the first one committed. The log is the same as without the stop.
     """
     raw = read_table(spark, data_dir, CURRENT_EXPORT)
-    last = raw.agg(F.max("batch_no")).first()[0]
+    arrived = [row.batch_no for row in raw.select("batch_no").distinct().orderBy("batch_no").take(2)]
     stopped = open_star(spark, out, seed=data_dir)
-    load_deliveries(stopped, raw, should_stop=lambda batch_no: batch_no == last)
+    load_deliveries(stopped, raw.where(F.col("batch_no").isin(arrived)), lambda batch_no: batch_no == arrived[-1])
 
     resumed = TableStore(spark, stopped.location)
     load_deliveries(resumed, raw)

@@ -52,7 +52,7 @@ def _rank_technologies(training: DataFrame) -> DataFrame:
         .groupBy("technology")
         .agg(F.count_if(is_used).alias("users"), F.count_if(~is_used).alias("wishers"))
     )
-    return materialize(number_in_order(counts, [], [F.desc("wishers"), "technology"], "popularity_rank"))
+    return number_in_order(counts, [], [F.desc("wishers"), "technology"], "popularity_rank")
 
 
 def train_recommender(store: TableStore, training: DataFrame) -> None:

@@ -36,7 +36,8 @@ def _fit(profiles: DataFrame, vocabulary: list[str]) -> PipelineModel:
     # The random start draws partition by partition, so it repeats only if the data alone sets their layout.
     tasks = SEGMENTS + profiles.count() // PROFILES_PER_TASK
     pinned = profiles.repartition(tasks, "tokens").sortWithinPartitions("tokens")
-    means = KMeans(k=SEGMENTS, weightCol="count", maxIter=MAX_ITERATIONS, seed=1)
+    # Unlike the block solver, the row solver copes with fewer profiles than segments.
+    means = KMeans(k=SEGMENTS, weightCol="count", maxIter=MAX_ITERATIONS, seed=1, solver="row")
     return PipelineModel([encoder, means.fit(encoder.transform(pinned))])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallystar.operators.joins import is_small, lookup, with_group_totals
 from tallystar.sources.scratch import materialize
 
-_STEPS_PER_CUT = 5
+_STEPS_PER_CUT = 7
 _HUB = ""
 
 
@@ -62,17 +62,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) ->
     links = _transitions(nodes, edges, size, damping)
     hub = links.where(F.isnull("source")).select("target", "share")
     scores = nodes.withColumn("score", F.lit(1 / size)).union(hub)
-    # There is one score per node, so the nodes' size decides for all steps.
-    hint = "broadcast" if is_small(nodes) else "merge"
+    # No node has more edges than there are nodes. So among few nodes none is hot, and a step needs one shuffle.
+    few_nodes = is_small(nodes)
     for step in range(1, steps + 1):
-        scores = (
-            links.join(scores.toDF("source", "score").hint(hint), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("share") * F.col("score")).alias("score"))
-        )
-        # Adaptive execution splits a popular node's edges only if the scores come straight from a table.
-        if hint == "merge" or step % _STEPS_PER_CUT == 0:
-            scores = materialize(scores)
+        senders = scores.toDF("source", "score")
+        if not few_nodes or step % _STEPS_PER_CUT == 0:
+            senders = materialize(senders)
+        sent = links.join(senders.hint("shuffle_hash"), "source") if few_nodes else lookup(links, senders, ["source"])
+        scores = sent.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("share") * F.col("score")).alias("score"))
     return scores.where(F.col("node") != _HUB)
 
 

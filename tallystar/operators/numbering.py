@@ -7,16 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.operators.joins import lookup
+from tallystar.operators.joins import is_small, lookup
 from tallystar.sources.scratch import materialize
 
 
-def number_in_order(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str
-) -> DataFrame:
-    """Number each group's rows from 1 in a total order. A range shuffle spreads a group over many tasks."""
-    ranged = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    return _number_pieces(ranged, by, F.spark_partition_id(), name)
+def number_in_order(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number each group's rows from 1 in a total order. Unless they are small, a range shuffle spreads a group."""
+    stored = materialize(rows)
+    if is_small(stored):
+        return stored.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("long"))
+    ranged = stored.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    return materialize(_number_pieces(ranged, by, F.spark_partition_id(), name))
 
 
 def number_as_stored(rows: DataFrame, name: str) -> DataFrame:

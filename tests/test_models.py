@@ -143,11 +143,12 @@ def test_segments_are_tighter_than_the_whole(outcome, facts):
         assert share == pytest.approx(members[segment][:, axes.index(technology)].mean())
 
 
-def test_eight_distinct_toolsets_fill_eight_segments(spark, tmp_path):
-    toolsets = ["A"] * 200 + [f"A;B{number}" for number in range(7)]
+@pytest.mark.parametrize("distinct", [1, 8])
+def test_each_of_a_few_toolsets_gets_its_own_segment(spark, tmp_path, distinct):
+    toolsets = ["A"] * 200 + [f"A;B{number}" for number in range(distinct - 1)]
     facts = [{"response_id": number, "country_id": 1, USED: toolset} for number, toolset in enumerate(toolsets)]
     rows = segment_respondents(spark, write_tables(tmp_path, fact_responses=facts)).collect()
-    assert {row.segment for row in rows} == set(range(1, 9))
+    assert {row.segment for row in rows} == set(range(1, distinct + 1))
 
 
 def test_odd_rows_get_the_predictions_that_they_are_due(outcome, awkward_dir):

@@ -6,12 +6,13 @@ from collections import Counter
 from itertools import combinations
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.lists import distinct_items
-from tallystar.operators.graphs import connected_components
+from tallystar.operators.graphs import connected_components, page_rank
 from tallystar.operators.items import count_pairs, frequent_sets, top_items
 from tallystar.operators.joins import lookup, with_group_totals
 from tallystar.operators.latest import latest_per_key, upsert
@@ -69,11 +70,7 @@ def test_lookup_in_a_large_table_spreads_a_hot_key_over_tasks(large_spark):
     key = F.when(F.col("id") % 50 == 0, F.col("id")).otherwise(0)
     rows = large_spark.range(200_000, numPartitions=32).withColumn("key", key)
     table = materialize(large_spark.range(200_000).toDF("key"))
-    large_spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        sizes = [size for _, size in lookup(rows, table, ["key"]).groupBy(F.spark_partition_id()).count().collect()]
-    finally:
-        large_spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    sizes = [size for _, size in lookup(rows, table, ["key"]).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 200_000
     assert max(sizes) < 200_000 / 3
 
@@ -83,9 +80,7 @@ def test_group_totals_treat_null_as_a_group(session):
     assert tuples(with_group_totals(rows, ["g"], total=F.sum("v"))) == [(None, 1, 3), (None, 2, 3), (5, 4, 4)]
 
 
-def test_numbers_run_on_across_tasks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_numbers_run_on_across_tasks(session):
     rows = skewed_rows(session)
     expected = rows.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("v", "id")))
     assert tuples(number_in_order(rows, ["g"], ["v", "id"], "n")) == tuples(expected)
@@ -129,3 +124,17 @@ def test_components_of_a_shuffled_chain_and_a_hub(spark):
     edges = [*zip(chain, chain[1:]), *((99, leaf) for leaf in range(1, 99)), (500, 500)]
     expected = dict.fromkeys(range(2, 100), 1) | dict.fromkeys(range(101, 400), 100)
     assert dict(tuples(connected_components(frame(spark, "a long, b long", edges)))) == expected
+
+
+def test_components_with_the_plans_for_large_tables(large_spark):
+    edges = frame(large_spark, "a long, b long", [(3, 1), (3, 2), (8, 7)])
+    assert tuples(connected_components(edges)) == [(2, 1), (3, 1), (8, 7)]
+
+
+def test_page_rank_equals_the_matrix_product(session):
+    nodes = materialize(frame(session, "node string", zip("abcd")))
+    edges = frame(session, "source string, target string, weight long", [("a", "b", 3), ("a", "c", 1), ("b", "a", 5)])
+    passed_on = np.array([[0, 0.75, 0.25, 0], [1, 0, 0, 0], [0.25] * 4, [0.25] * 4])
+    expected = np.full(4, 0.25) @ np.linalg.matrix_power(0.15 / 4 + 0.85 * passed_on, 3)
+    scores = page_rank(nodes, materialize(edges), steps=3, damping=0.85)
+    assert [score for _, score in tuples(scores)] == pytest.approx(expected)

@@ -28,7 +28,6 @@ SIZE_DEPENDENT = [
     "publish_staged_facts",
     "respondent_scorecard",
     "salary_outliers",
-    "technology_influence_rank",
     "technology_share_by_country",
     "top_technology_changes_after_load",
 ]
