@@ -10,7 +10,13 @@ from tallystar.cleaning.responses import accepted_responses
 from tallystar.functions.numbers import percent
 from tallystar.jobs import job
 from tallystar.operators.joins import lookup
-from tallystar.operators.summaries import in_few_enough_tasks
+from tallystar.operators.summaries import (
+    GRID_SIZE,
+    approx_quantiles,
+    in_few_enough_tasks,
+    quantile_grid,
+    with_grid_place,
+)
 from tallystar.schema import BINARY, COUNTRY, CURRENT_EXPORT, INT, LONG, SALARY, TEXT, Table, schema_of
 from tallystar.sources.scratch import materialize
 from tallystar.sources.store import TableStore
@@ -18,11 +24,6 @@ from tallystar.sources.tables import read_table
 from tallystar.star import read_star
 
 QUANTILE_PERCENTAGES = (10, 25, 50, 75, 90, 99)
-# Quantile summaries misplace a value by at most one part in this many.
-RANK_ACCURACY = 1_000
-# A country's distribution is kept as 2^8 - 1 evenly spaced quantiles, which eight halvings can search.
-GRID_HALVINGS = 8
-GRID_SIZE = 2**GRID_HALVINGS - 1
 
 # Distinct counts are exact up to 2^13 and have a standard error of 1.1% beyond.
 DISTINCT_SKETCH_BITS = 13
@@ -46,20 +47,17 @@ def _cents(amount: str) -> Column:
     return (F.col(amount) * 100).cast("long")
 
 
-def _quantile_sketch(fractions: list[float]) -> Column:
-    return F.percentile_approx(_cents("salary"), F.lit(fractions), RANK_ACCURACY)
-
-
 @job
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six salary quantiles of each country and, under a null country, of all, within 0.1% in rank."""
     star = read_star(spark, data_dir)
     fractions = [percentage / 100 for percentage in QUANTILE_PERCENTAGES]
+    summary = [F.count("*").alias("respondents"), approx_quantiles(_cents("salary"), fractions).alias("cents")]
+    salaries = in_few_enough_tasks(star.salaries_in(COUNTRY))
+    countries = star.named(salaries.groupBy("country_id").agg(*summary), COUNTRY)
     points = F.arrays_zip(F.lit(list(QUANTILE_PERCENTAGES)), "cents")
     return (
-        in_few_enough_tasks(star.named(star.salaries_in(), COUNTRY))
-        .rollup("country")
-        .agg(F.count("*").alias("respondents"), _quantile_sketch(fractions).alias("cents"))
+        countries.unionByName(salaries.agg(*summary), allowMissingColumns=True)
         .select("country", "respondents", F.inline(points).alias("quantile_percent", "salary"))
         .withColumn("salary", (F.col("salary") * F.expr("0.01BD")).cast(SALARY))
         .select("country", "quantile_percent", "respondents", "salary")
@@ -73,24 +71,15 @@ def approx_salary_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     Each is looked up in a grid of its country's quantiles. A country smaller than the grid comes out exact.
     """
     star = read_star(spark, data_dir)
-    salaries = star.salaries_in()
-    fractions = [(point + 0.5) / GRID_SIZE for point in range(GRID_SIZE)]
+    salaries = star.salaries_in().withColumn("cents", _cents("salary"))
     countries = in_few_enough_tasks(salaries).groupBy("country_id")
-    summaries = countries.agg(F.count("*").alias("n"), _quantile_sketch(fractions).alias("grid"))
-    grids = materialize(star.named(summaries, COUNTRY))
-
-    cents, size = F.col("cents"), F.col("n")
-    points_below = F.aggregate(
-        F.lit([2**power for power in reversed(range(GRID_HALVINGS))]),
-        F.lit(0),
-        lambda found, step: F.when(F.element_at("grid", found + step) < cents, found + step).otherwise(found),
-    )
-    below = F.least(F.floor(points_below * size / GRID_SIZE + 0.5), size - 1)
-    return (
-        lookup(salaries.withColumn("cents", _cents("salary")), grids, ["country_id"])
-        .select("response_id", "country", "salary", below.alias("below"), F.greatest(size - 1, F.lit(1)).alias("of"))
-        .select("response_id", "country", "salary", percent(F.col("below"), F.col("of")).alias("percentile"))
-    )
+    summaries = countries.agg(F.count("*").alias("size"), quantile_grid("cents").alias("grid"))
+    beside_grids = lookup(salaries, materialize(star.named(summaries, COUNTRY)), ["country_id"])
+    placed = with_grid_place(beside_grids, "cents", "grid", "place")
+    size = F.col("size")
+    below = F.least(F.floor(F.col("place") * size / GRID_SIZE + 0.5), size - 1)
+    percentile = percent(below, F.greatest(size - 1, F.lit(1)))
+    return placed.select("response_id", "country", "salary", percentile.alias("percentile"))
 
 
 def sketch_deliveries(store: TableStore, raw: DataFrame) -> None:

@@ -6,6 +6,9 @@ page. Sorting along a Z-order curve keeps those ranges narrow for all four colum
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from tallystar.jobs import job
 from tallystar.loading.setup import open_star
 from tallystar.operators.joins import lookup
 from tallystar.operators.ranking import value_positions
+from tallystar.operators.summaries import in_few_enough_tasks, quantile_grid
 from tallystar.schema import DIMENSIONS, FACTS, LONG, TOTAL
 from tallystar.sources.scratch import materialize
 from tallystar.sources.store import TableStore
@@ -23,33 +27,42 @@ LOOKUP_COLUMNS = (*(dimension.key for dimension in DIMENSIONS), "converted_comp_
 SALARY_BAND_WIDTH = 10_000
 # Parquet starts a new page, the smallest unit that a reader can skip, after this many rows.
 ROWS_PER_PAGE = 20_000
+# The curve is fitted to this share of the facts. A poor fit would cost reading time, never a row.
+CURVE_SAMPLE = 0.1
 
-# A coordinate has 15 bits. Larger ids, which belong to rare free-text members, share the last value.
-_MAX_COORDINATE = 2**15 - 1
-# Salaries that are 1.6% apart get different coordinates.
-_SALARY_STEPS_PER_LOG_UNIT = 64
 
+def _with_curve(facts: DataFrame) -> DataFrame:
+    """Add each fact's point on the ``_curve``, which interleaves the bits of its four columns' quantiles.
 
-def _z_order(*coordinates: Column) -> Column:
-    """Interleave the bits of up to four coordinates. Null and negative ones count as zero."""
-    # Reading a byte's binary digits as hexadecimal ones leaves three free bits between any two.
-    spread = constant_array((int(f"{byte:b}", 16) for byte in range(256)), LONG)
-    pieces = []
-    for lane, coordinate in enumerate(reversed(coordinates)):
-        clamped = F.least(F.greatest(coordinate, F.lit(0)), F.lit(_MAX_COORDINATE))
-        pieces += [F.shiftleft(spread[F.shiftright(clamped, bit) % 256], 4 * bit + lane) for bit in (0, 8)]
-    return sum(pieces)
+    Quantiles give every column an equal say, however few or lopsided its values are.
+    """
+    sample = in_few_enough_tasks(facts.select(_coordinates()).sample(CURVE_SAMPLE, seed=0))
+    grids = sample.agg(*map(quantile_grid, LOOKUP_COLUMNS)).first()
+    curved = facts.withColumn("_curve", F.lit(0))
+    for coordinate, grid in zip(_coordinates(), grids):
+        starts = sorted(set(grid or []))
+        if not starts:
+            continue
+        places = [0, *(grid.index(start) + 1 for start in starts)]
+        # Reading binary digits as hexadecimal ones leaves three free bits between any two.
+        spread = constant_array((int(f"{place:b}", 16) for place in places), LONG)
+        buckets = Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol="_value", outputCol="_bucket")
+        bits = F.zeroifnull(F.get(spread, F.col("_bucket").cast("int")))
+        curved = buckets.transform(curved.withColumn("_value", coordinate))
+        curved = curved.select(*facts.columns, (F.col("_curve") * 2 + bits).alias("_curve"))
+    return curved
+
+
+def _coordinates() -> list[Column]:
+    return [F.col(name).cast("double") for name in LOOKUP_COLUMNS]
 
 
 def cluster_facts(store: TableStore) -> DataFrame:
     """Rewrite the stored facts as one clustered part, which also folds in all upserts since the last time."""
     store.require(FACTS.name)
-    salary = F.floor(F.log1p("converted_comp_yearly") * _SALARY_STEPS_PER_LOG_UNIT)
-    curve = _z_order(*(F.col(dimension.key) for dimension in DIMENSIONS), salary)
     # The id lets the range shuffle divide a crowd of facts that share one point of the curve.
     order = ["_curve", "response_id"]
-    facts = store.read(FACTS).withColumn("_curve", curve)
-    return store.save(FACTS, facts.repartitionByRange(*order).sortWithinPartitions(*order))
+    return store.save(FACTS, _with_curve(store.read(FACTS)).repartitionByRange(*order).sortWithinPartitions(*order))
 
 
 def lookup_costs(store: TableStore, rows_per_page: int = ROWS_PER_PAGE) -> DataFrame:
@@ -59,7 +72,7 @@ def lookup_costs(store: TableStore, rows_per_page: int = ROWS_PER_PAGE) -> DataF
     """
     stored = store.spark.read.schema(FACTS.schema).parquet(*store.parts(FACTS.name))
     page = F.xxhash64("_metadata.file_name", floor_div(F.col("_metadata.row_index"), rows_per_page))
-    numbers = stored.select(page.alias("page"), *(F.col(name).cast("double") for name in LOOKUP_COLUMNS))
+    numbers = stored.select(page.alias("page"), *_coordinates())
     values = numbers.unpivot("page", None, "column_name", "value")
     positions = materialize(value_positions(values, ["column_name"], "value"))
     pages = values.groupBy("column_name", "page").agg(

@@ -101,24 +101,28 @@ def recommend(facts: DataFrame, affinities: DataFrame, popularity: DataFrame) ->
     return lookup(described, materialize(best.select("toolset", "recommendation_rank", "technology")), ["toolset"])
 
 
-def _hits(recommended: DataFrame) -> Column:
-    is_hit = F.array_contains(list_items(WANTED), F.col("technology"))
-    return recommended.where(is_hit).agg(F.count_distinct("response_id")).scalar()
+def _tried_on(held_out: DataFrame, affinities: DataFrame, popularity: DataFrame) -> DataFrame:
+    is_hit = F.array_contains(list_items(WANTED), F.col("technology")).alias("is_hit")
+    return materialize(recommend(held_out, affinities, popularity).select(*RECOMMENDATIONS.columns, is_hit))
+
+
+def _hits(tried: DataFrame) -> Column:
+    return tried.where("is_hit").agg(F.count_distinct("response_id")).scalar()
 
 
 @job
 def recommend_technologies(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Recommend three new technologies to each held-out respondent, and count how often one is their wish."""
-    users = read_star(spark, data_dir).facts.where(has_real_technology(USED))
+    facts = read_star(spark, data_dir).facts
     store = TableStore(spark, out)
-    train_recommender(store, users.where(~is_held_out()))
+    train_recommender(store, facts.where(~is_held_out() & has_real_technology(USED)))
 
-    held_out = users.where(is_held_out())
+    held_out = facts.where(is_held_out() & has_real_technology(USED))
     affinities, popularity = store.read(AFFINITIES), store.read(POPULARITY)
     recommended, most_popular = map_together(
-        spark, lambda rules: recommend(held_out, rules, popularity), [affinities, affinities.limit(0)]
+        spark, lambda rules: _tried_on(held_out, rules, popularity), [affinities, affinities.limit(0)]
     )
-    quality = held_out.agg(F.count("*").alias("held_out"))
+    quality = recommended.agg(F.count_if(F.col("recommendation_rank") == 1).alias("held_out"))
     quality = quality.withColumns({"hits": _hits(recommended), "baseline_hits": _hits(most_popular)})
     record_run(store, "recommendation", quality, store.parts(AFFINITIES.name)[0])
     return store.save(RECOMMENDATIONS, recommended)

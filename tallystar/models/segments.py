@@ -1,15 +1,20 @@
-"""Segments of respondents who work with similar technologies, found by k-means."""
+"""Segments of respondents who work with similar technologies, found by k-means.
+
+A respondent's *profile* is the common technologies that they use. Each distinct profile is clustered once,
+weighted by its respondents.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.constants import constant_array
+from tallystar.functions.constants import constant_rows
+from tallystar.functions.lists import SEPARATOR
 from tallystar.jobs import job
 from tallystar.models.features import has_real_technology, most_frequent, real_technologies, token_encoder
+from tallystar.operators.items import explode_mentions
 from tallystar.operators.joins import lookup
 from tallystar.operators.top import top_rows
 from tallystar.schema import DOUBLE, INT, LONG, TEXT, USED, Table, schema_of
@@ -28,27 +33,40 @@ SEGMENT_SHARES = Table(
     schema_of(segment=INT, technology=TEXT, share=DOUBLE),
     comment="The share of a segment's respondents who use each technology",
 )
+_ASSIGNMENTS = schema_of(response_id=LONG, segment=INT, segment_size=LONG)
 
 
-def _fit(profiles: DataFrame, vocabulary: list[str]) -> PipelineModel:
-    """Cluster the distinct profiles, each weighted by its respondents."""
-    encoder = token_encoder(vocabulary)
+def _cluster(profiles: DataFrame, vocabulary: list[str]) -> DataFrame:
     # The random start draws partition by partition, so it repeats only if the data alone sets their layout.
-    tasks = SEGMENTS + profiles.count() // PROFILES_PER_TASK
-    pinned = profiles.repartition(tasks, "tokens").sortWithinPartitions("tokens")
+    tasks = max(SEGMENTS, profiles.count() // PROFILES_PER_TASK)
+    pinned = profiles.repartition(tasks, "profile").sortWithinPartitions("profile")
+    points = token_encoder(vocabulary).transform(pinned.withColumn("tokens", F.split("profile", SEPARATOR)))
     # Unlike the block solver, the row solver copes with fewer profiles than segments.
-    means = KMeans(k=SEGMENTS, weightCol="count", maxIter=MAX_ITERATIONS, seed=1, solver="row")
-    return PipelineModel([encoder, means.fit(encoder.transform(pinned))])
+    means = KMeans(k=SEGMENTS, weightCol="users", maxIter=MAX_ITERATIONS, seed=1, solver="row").fit(points)
+    return materialize(means.transform(points).select("profile", "users", (F.col("prediction") + 1).alias("segment")))
+
+
+def _fill_empty_segments(clustered: DataFrame) -> DataFrame:
+    """Should k-means leave a segment empty, it takes a common profile from a segment that has others."""
+    leaders = top_rows(clustered, ["segment"], [F.desc("users"), "profile"], SEGMENTS).collect()
+    unused = sorted(set(range(1, SEGMENTS + 1)) - {row.segment for row in leaders})
+    movable = sorted((-row.users, row.profile) for row in leaders if row.rank > 1)
+    moves = [F.when(F.col("profile") == profile, segment) for segment, (_, profile) in zip(unused, movable)]
+    return clustered.withColumn("segment", F.coalesce(*moves, "segment"))
 
 
-def _segment_using_all(clustered: DataFrame) -> Column:
-    """The segment of a clustered row. Should k-means leave a segment empty, it gets a common profile."""
-    commonest = top_rows(clustered, ["prediction"], [F.desc("count"), "tokens"], SEGMENTS)
-    leaders = commonest.select("prediction", "rank", "count", "tokens").collect()
-    unused = sorted(set(range(SEGMENTS)) - {row.prediction for row in leaders})
-    movable = sorted((row for row in leaders if row.rank > 1), key=lambda row: (-row["count"], row.tokens))
-    moves = [F.when(F.col("tokens") == constant_array(r.tokens, TEXT), to) for to, r in zip(unused, movable)]
-    return F.coalesce(*moves, "prediction") + 1
+def _store_descriptions(store: TableStore, segmented: DataFrame) -> None:
+    sizes = segmented.groupBy("segment").agg(F.sum("users").alias("segment_size"))
+    shares = (
+        explode_mentions(segmented, "profile", "technology")
+        .groupBy("segment", "technology")
+        .agg(F.sum("users").alias("users"))
+        .join(sizes, "segment")
+        .withColumn("share", F.col("users") / F.col("segment_size"))
+    )
+    with store.transaction() as change:
+        change.replace(SEGMENT_SIZES, sizes)
+        change.replace(SEGMENT_SHARES, shares)
 
 
 @job
@@ -59,28 +77,14 @@ def segment_respondents(spark: SparkSession, data_dir: str, out: str | None = No
     """
     users = read_star(spark, data_dir).facts.where(has_real_technology(USED))
     vocabulary = most_frequent(users, F.explode(real_technologies(USED)), DESCRIBING_TECHNOLOGIES)
-    store = TableStore(spark, out)
     if not vocabulary:
-        return store.read(SEGMENT_SIZES).limit(0).select(F.lit(0).cast("long").alias("response_id"), "*")
-
-    described = users.withColumn("tokens", F.filter(real_technologies(USED), lambda name: name.isin(vocabulary)))
-    profiles = materialize(described.groupBy("tokens").count())
-    model = _fit(profiles, vocabulary)
-    clustered = materialize(model.transform(profiles).drop("features"))
-    segment = _segment_using_all(clustered).alias("segment")
+        return constant_rows(spark, [], _ASSIGNMENTS)
+    common = F.filter(real_technologies(USED), lambda technology: technology.isin(vocabulary))
+    described = users.select("response_id", F.concat_ws(SEPARATOR, common).alias("profile"))
+    profiles = materialize(described.groupBy("profile").agg(F.count("*").alias("users")))
+    segmented = _fill_empty_segments(_cluster(profiles, vocabulary))
 
-    segmented = clustered.select(segment, "tokens", "count")
-    sizes = segmented.groupBy("segment").agg(F.sum("count").alias("segment_size"))
-    shares = (
-        segmented.withColumn("technology", F.explode("tokens"))
-        .groupBy("segment", "technology")
-        .agg(F.sum("count").alias("users"))
-        .join(sizes, "segment")
-        .withColumn("share", F.col("users") / F.col("segment_size"))
-    )
-    with store.transaction() as change:
-        change.replace(SEGMENT_SIZES, sizes)
-        change.replace(SEGMENT_SHARES, shares)
-    assigned = model.transform(described).select("response_id", segment)
-    sized = lookup(assigned, store.read(SEGMENT_SIZES), ["segment"], "left")
-    return sized.select("response_id", "segment", "segment_size")
+    store = TableStore(spark, out)
+    _store_descriptions(store, segmented)
+    assigned = lookup(described, segmented, ["profile"])
+    return lookup(assigned, store.read(SEGMENT_SIZES), ["segment"]).select(*_ASSIGNMENTS.fieldNames())

@@ -1,13 +1,41 @@
-"""Bounding the work of merging per-task summaries."""
+"""Fixed-size summaries of a column's distribution, and placing rows by them without a sort."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Enough to fill a very large cluster, and few enough for their sketches or matrices to be merged quickly.
 MAX_SUMMARIZING_TASKS = 20_000
 
+# A quantile summary misplaces a value by at most one part in this many.
+RANK_ACCURACY = 1_000
+# A grid is 2^8 - 1 evenly spaced quantiles, which eight halvings can search.
+GRID_HALVINGS = 8
+GRID_SIZE = 2**GRID_HALVINGS - 1
+
 
 def in_few_enough_tasks(rows: DataFrame) -> DataFrame:
     """The same rows, for an aggregation in which every task returns a bulky summary. Nothing is shuffled."""
     return rows.coalesce(MAX_SUMMARIZING_TASKS)
+
+
+def approx_quantiles(value: Column | str, fractions: Sequence[float]) -> Column:
+    """An aggregate: for each fraction, one of the values that has about that share of them below it."""
+    wanted = F.expr(f"array({', '.join(f'{fraction!r}D' for fraction in fractions)})")
+    return F.percentile_approx(value, wanted, RANK_ACCURACY)
+
+
+def quantile_grid(value: Column | str) -> Column:
+    return approx_quantiles(value, [(point + 0.5) / GRID_SIZE for point in range(GRID_SIZE)])
+
+
+def with_grid_place(rows: DataFrame, value: str, grid: str, name: str) -> DataFrame:
+    """Add how many points of each row's grid lie below its value."""
+    rows, place = rows.withColumn(name, F.lit(0)), F.col(name)
+    for power in reversed(range(GRID_HALVINGS)):
+        further = place + 2**power
+        rows = rows.withColumn(name, F.when(F.element_at(grid, further) < F.col(value), further).otherwise(place))
+    return rows

@@ -74,9 +74,10 @@ def with_header_choice(files: DataFrame) -> DataFrame:
 
 
 def _chosen_fields(records: DataFrame, decode: Callable[[Column], Column] = lambda text: text) -> DataFrame:
-    chosen = F.transform("field_nos", lambda field_no: decode(F.get("fields", field_no - 1)))
+    # Inside a lambda, Spark would split the record again for every field.
+    picked = F.array(*(F.get("fields", F.get("field_nos", at) - 1) for at in range(len(FIELD_HEADERS))))
     fields = [F.get("chosen", at).alias(name) for at, name in enumerate(FIELD_HEADERS)]
-    return records.withColumn("chosen", chosen).select("file_no", "record_no", *fields)
+    return records.withColumn("chosen", F.transform(picked, decode)).select("file_no", "record_no", *fields)
 
 
 def _split_records(files: DataFrame) -> DataFrame:

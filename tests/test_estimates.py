@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from tallystar.estimates import adjustment, neighbours, sampling, sketches
+from tallystar.operators.summaries import RANK_ACCURACY
 from tallystar.plain_sql import plain_sql
 from tallystar.schema import FACTS, USED
 from tallystar.sources.store import TableStore
@@ -65,7 +66,7 @@ def test_quantiles_are_own_salaries_near_their_rank(result_of, salaries):
     for country, percentage, respondents, salary in rows:
         values = groups[country]
         first, last = bisect_left(values, salary) + 1, bisect_right(values, salary)
-        slack = respondents / sketches.RANK_ACCURACY + 1
+        slack = respondents / RANK_ACCURACY + 1
         assert respondents == len(values)
         assert first <= last
         assert first - slack <= respondents * percentage / 100 <= last + slack
