@@ -63,7 +63,9 @@ def _offers(toolsets: DataFrame) -> DataFrame:
     chosen = sum(F.zeroifnull(F.get("codes", at)) * F.getbit("offer", F.lit(at)) for at in range(MAX_ENUMERATED_SIZE))
     part = F.when(enumerated, chosen.bitwiseAND(_PART_MASK)).otherwise(F.col("offer"))
     offers = F.when(enumerated, every_choice).otherwise(F.array_remove(some_parts, 0))
-    return coded.withColumn("offer", F.explode(offers)).select("holder", part.alias("part"))
+    # Exploding a finished column keeps the many rows in generated code, which higher-order functions prevent.
+    offered = coded.withColumn("offers", offers).withColumn("offer", F.explode_outer("offers"))
+    return offered.select("holder", F.zeroifnull(part).alias("part"))
 
 
 def _nearest_indexes(toolsets: DataFrame) -> DataFrame:

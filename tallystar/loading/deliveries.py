@@ -2,7 +2,8 @@
 
 Spark prepares what every unfinished delivery will add in a fixed number of passes, however many there are.
 The deliveries are then committed in order, two commits each: its new members, and then its facts together
-with its log entry. A delivery is finished exactly if it is in the log.
+with its log entry. A delivery is finished exactly if it is in the log. That includes one that was rolled back,
+whose correction needs a new number.
 """
 
 from __future__ import annotations

@@ -27,8 +27,9 @@ from tallystar.sources.csv_tables import read_csv, write_csv
 from tallystar.sources.files import SharedPath
 from tallystar.sources.scratch import scratch_location
 
-# Beyond this many parts, those after the first are merged, which keeps plans and commit records small.
-MAX_PARTS = 32
+# This many added parts are merged into one, as are this many of those, and so on. That keeps the plans of a
+# long-running stream small, and rewrites each row only a few times.
+PARTS_PER_MERGE = 16
 
 
 class MissingTableError(LookupError):
@@ -143,22 +144,27 @@ class TableStore:
             return content.removeprefix(f"{self.location}/")
         return SharedPath(self.spark, content).absolute()
 
+    def _append(self, entry: dict, table: Table, part: str) -> None:
+        """Add a part to a table's entry. The first part, usually the bulk, is never merged."""
+        parts, pending = entry["parts"], entry["additions"]
+        parts.append(part)
+        entry["additions"] += 1
+        while pending and pending % PARTS_PER_MERGE == 0:
+            newest = [self._resolve(part) for part in parts[-PARTS_PER_MERGE:]]
+            parts[-PARTS_PER_MERGE:] = [self._stage(table, _read_parts(self.spark, table, newest))]
+            pending //= PARTS_PER_MERGE
+
     def _commit(self, change: Transaction) -> None:
         staged = map_together(self.spark, lambda addition: self._stage(*addition), change.additions)
         record = copy.deepcopy(self._record)
+        entries = record["tables"]
         for name, table in change.tables.items():
-            parts = record["tables"][name]["parts"] if self.has(name) and name not in change.cleared else []
-            parts += [part for (target, _), part in zip(change.additions, staged) if target.name == name]
-            if len(parts) > MAX_PARTS:
-                later = _read_parts(self.spark, table, [self._resolve(part) for part in parts[1:]])
-                parts = [parts[0], self._stage(table, later)]
-            record["tables"][name] = {
-                "comment": table.comment,
-                "format": table.file_format,
-                "key": table.key,
-                "schema": table.schema.jsonValue(),
-                "parts": parts,
-            }
+            if name in change.cleared or name not in entries:
+                entries[name] = {"parts": [], "additions": 0}
+            schema = table.schema.jsonValue()
+            entries[name].update(comment=table.comment, format=table.file_format, key=table.key, schema=schema)
+        for (table, _), part in zip(change.additions, staged):
+            self._append(entries[table.name], table, part)
         record["marks"].update(change.marks)
         record["version"] += 1
         try:

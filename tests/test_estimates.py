@@ -9,6 +9,7 @@ from itertools import groupby
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallystar.estimates import adjustment, neighbours, sampling, sketches
 from tallystar.operators.summaries import RANK_ACCURACY
@@ -114,6 +115,15 @@ def test_frequent_toolsets_hold_all_common_ones_and_no_rare_one(result_of, facts
         assert total_respondents == total
 
 
+def test_frequent_toolsets_survive_overflowing_and_merging_many_sketches(large_spark, tmp_path):
+    number = F.col("response_id")
+    toolset = F.when(number % 3 == 0, "B;A").when(number % 450 == 1, "C").otherwise(F.concat(F.lit("Rare "), number))
+    facts = large_spark.range(450_000, numPartitions=12).toDF("response_id").withColumn(USED, toolset)
+    facts.write.parquet(str(tmp_path / "fact_responses.parquet"))
+    found = dict(tuples(sketches.approx_frequent_toolsets(large_spark, str(tmp_path)), "toolset", "respondents"))
+    assert found == pytest.approx({"A;B": 150_000, "C": 1_000}, abs=0.00025 * 450_000)
+
+
 def check_neighbours(rows, facts):
     """Every answer must be true, and the best one for a small set. Returns how far each falls short of the best."""
     countries = defaultdict(dict)

@@ -99,14 +99,18 @@ def test_the_first_header_present_feeds_a_field():
 
 
 def test_upserts_survive_merging_and_reopening(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
-    for rows in ([(1, "a"), (2, "a")], [(2, "b"), (3, "b")], [(3, None)], [(4, "d"), (2, "d")], [(4, "e")]):
+    monkeypatch.setattr(store_module, "PARTS_PER_MERGE", 2)
+    changes = [[(1, "a"), (2, "a")], [(2, "b"), (3, "b")], [(3, None)], [(4, "d"), (2, "d")], [(4, "e")], [(1, "f")]]
+    expected = {}
+    for rows, parts in zip(changes, [1, 2, 2, 3, 2, 3]):
         with TableStore(spark, str(tmp_path)).transaction() as change:
             change.add(NOTES, frame(spark, NOTES.schema, rows))
-    store = TableStore(spark, str(tmp_path))
-    assert tuples(store.read(NOTES)) == [(1, "a"), (2, "d"), (3, None), (4, "e")]
+        expected.update(rows)
+        store = TableStore(spark, str(tmp_path))
+        assert tuples(store.read(NOTES)) == sorted(expected.items())
+        assert len(store.parts("notes")) == parts
     assert store.describe("notes") == NOTES
-    assert (len(store.parts("notes")), len(store.unused_parts())) == (3, 3)
+    assert sorted(store.parts("notes") + store.unused_parts()) == sorted(map(str, tmp_path.glob("notes/*")))
 
 
 def test_a_failed_write_commits_none_of_the_tables(spark, tmp_path):
