@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.numbers import percent, rounded_mean
 from tallystar.jobs import job
-from tallystar.operators.joins import lookup
+from tallystar.operators.joins import with_group_totals
 from tallystar.operators.ranking import percentile_within
 from tallystar.schema import CHOICES, COUNTRY, DEVELOPER_TYPE, EMPLOYMENT, PERCENT
 from tallystar.sources.scratch import materialize
@@ -41,6 +41,6 @@ def answer_shares_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("country_id", "attribute", "answer")
         .agg(F.count("*").alias("respondents"))
     )
-    sizes = materialize(star.named(star.facts.groupBy("country_id").count(), COUNTRY))
-    share = percent(F.col("respondents"), F.col("count")).alias("share_percent")
-    return lookup(counts, sizes, ["country_id"]).select("country", "attribute", "answer", "respondents", share)
+    totalled = with_group_totals(materialize(counts), ["country_id", "attribute"], asked=F.sum("respondents"))
+    share = percent(F.col("respondents"), F.col("asked")).alias("share_percent")
+    return star.named(totalled, COUNTRY).select("country", "attribute", "answer", "respondents", share)

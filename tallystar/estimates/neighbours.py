@@ -96,7 +96,10 @@ def _nearest_indexes(toolsets: DataFrame) -> DataFrame:
 
 @job
 def approx_nearest_respondent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each respondent someone in their country with a similar toolset, and the exact Jaccard similarity."""
+    """Find each respondent someone in their country with a similar toolset, and the exact Jaccard similarity.
+
+    Which of several equally similar respondents is named depends on how Spark partitions the data.
+    """
     respondents = with_toolset(read_star(spark, data_dir).facts).select("response_id", "country_id", "toolset")
     own, theirs = F.split("toolset", SEPARATOR), F.split("their_toolset", SEPARATOR)
     toolsets = materialize(

@@ -90,6 +90,8 @@ class JudgedRuns:
     def _without(self, *statuses: str) -> DataFrame:
         if self.report.runs.keys().isdisjoint(statuses):
             return self._raw
+        if self.report.runs.keys() <= set(statuses):
+            return self._raw.limit(0)
         barred = self.verdicts.where(F.col("status").isin(*statuses)).select("run_no")
         return lookup(self._raw, barred, ["run_no"], "left_anti")
 

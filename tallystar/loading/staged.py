@@ -14,11 +14,11 @@ from tallystar.loading.setup import open_star
 from tallystar.notices import log_rows
 from tallystar.operators.joins import lookup
 from tallystar.operators.latest import latest_per_key
-from tallystar.quality.constraints import column_rules, count_violations, key_violations, orphans
+from tallystar.quality.constraints import audit
 from tallystar.schema import FACTS, INT, LONG, STAGED_FACTS, TEXT, Table, schema_of
 from tallystar.sources.store import TableStore
 from tallystar.sources.tables import read_table
-from tallystar.star import Star, stored_star
+from tallystar.star import stored_star
 
 log = logging.getLogger(__name__)
 
@@ -31,23 +31,10 @@ HELD_BACK = Table(
 )
 
 
-def broken_rules(staged: DataFrame, star: Star) -> DataFrame:
-    """For each batch, the constraints of the fact table that it breaks, and in how many rows."""
-    by = ["batch_no"]
-    values = count_violations(staged, by, column_rules(FACTS)).where(F.col("violations") > 0)
-    keys = key_violations(staged.where(F.isnotnull("response_id")), by, "response_id")
-    return (
-        values.select(*HELD_BACK.columns)
-        .union(keys.select(*by, F.lit("response_id"), F.lit("unique"), "row_count"))
-        .union(orphans(staged, by, star).select(*by, "column_name", F.lit("foreign_key"), "row_count"))
-        .groupBy(*by, "column_name", "rule_name")
-        .agg(F.sum("violations").alias("violations"))
-    )
-
-
 def publish(store: TableStore, staged: DataFrame) -> DataFrame:
     """Upsert the batches that break no rule, the highest winning a repeated id. Returns the broken rules."""
-    held_back = store.save(HELD_BACK, broken_rules(staged, stored_star(store)))
+    findings = audit(staged, ["batch_no"], FACTS, stored_star(store))
+    held_back = store.save(HELD_BACK, findings.where(F.col("violations") > 0))
     template = "Batch {batch_no} is held back: {violations} rows break {rule_name} on {column_name}"
     log_rows(log, logging.WARNING, template, held_back.orderBy(*HELD_BACK.columns))
     passing = lookup(staged, held_back, ["batch_no"], "left_anti")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from tallystar.jobs import job
 from tallystar.reports.standard import REPORTS
 from tallystar.schema import DOUBLE, LONG, TEXT, Table, schema_of
 from tallystar.sources.files import SharedPath
+from tallystar.sources.scratch import ScratchTable, scratch_scope
 from tallystar.sources.store import TableStore
 from tallystar.star import read_star
 
@@ -83,9 +84,14 @@ def _metric_lines(node, depth: int) -> Iterator[str]:
         yield from _metric_lines(children.apply(at), depth + 1)
 
 
-def save_plan(folder: str, spark: SparkSession, name: str, text: str) -> SharedPath:
-    path = SharedPath(spark, f"{folder}/{name}.txt")
-    path.create_text(f"Report: {name}\n{text}")
+def save_plan(folder: SharedPath, name: str, steps: Sequence[ScratchTable], last_step: str) -> SharedPath:
+    """Save the plans and times of the intermediate tables that a report needed, followed by its last step."""
+    sections = [
+        *(f"Intermediate table, written in {step.seconds:.3f} s\n\n{formatted_plan(step.query)}" for step in steps),
+        last_step,
+    ]
+    path = folder / f"{name}.txt"
+    path.create_text("".join(f"==== {name}, step {at} ====\n{text}\n" for at, text in enumerate(sections, start=1)))
     return path
 
 
@@ -94,10 +100,12 @@ def capture_report_plans(spark: SparkSession, data_dir: str, out: str | None = N
     """Run the five reports one by one, save each plan with its timings as a text file, and list the files."""
     star = read_star(spark, data_dir)
     store = TableStore(spark, out)
-    folder = store.new_folder("plans")
+    folder = SharedPath(spark, store.new_folder("plans"))
     entries = []
     for report in REPORTS:
-        run = execute(report.ordered(star))
-        path = save_plan(folder, spark, report.name, str(run))
-        entries.append((report.name, run.row_count, run.planning_seconds, run.execution_seconds, path.location))
+        with scratch_scope() as steps:
+            run = execute(report.ordered(star))
+            path = save_plan(folder, report.name, steps, str(run))
+        seconds = run.execution_seconds + sum(step.seconds for step in steps)
+        entries.append((report.name, run.row_count, run.planning_seconds, seconds, path.location))
     return store.save(PLAN_INDEX, constant_rows(spark, entries, PLAN_INDEX.schema))

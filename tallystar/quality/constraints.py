@@ -85,3 +85,19 @@ def orphans(facts: DataFrame, by: Sequence[str], star: Star) -> DataFrame:
         .join(reduce(DataFrame.unionByName, members), ["column_name", "missing_id"], "left_anti")
         .select(*by, "column_name", "missing_id", "row_count", "first_response_id")
     )
+
+
+def audit(rows: DataFrame, by: Sequence[str], table: Table, star: Star) -> DataFrame:
+    """One row per set and constraint of the table, with the number of rows that break it: its ``violations``."""
+    # Key rules are listed with the column rules too, so that they get a row even if nothing breaks them.
+    key_rules = [
+        *(ColumnRule(column, "unique", F.lit(False)) for column in table.rule("unique")),
+        *(ColumnRule(column, "foreign_key", F.lit(False)) for column in table.rule("refers_to")),
+    ]
+    findings = count_violations(rows, by, [*column_rules(table), *key_rules]).drop("rows_checked")
+    for column in table.rule("unique"):
+        repeats = key_violations(rows.dropna(subset=column), by, column)
+        findings = findings.union(repeats.select(*by, F.lit(column), F.lit("unique"), "row_count"))
+    if table.rule("refers_to"):
+        findings = findings.union(orphans(rows, by, star).select(*by, "column_name", F.lit("foreign_key"), "row_count"))
+    return findings.groupBy(*by, "column_name", "rule_name").agg(F.sum("violations").alias("violations"))

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.jobs import job
-from tallystar.quality.constraints import column_rules, count_violations, key_violations, orphans
-from tallystar.schema import COUNTRY, DIMENSIONS, FACTS, STAR_TABLES, Table
+from tallystar.quality.constraints import audit
+from tallystar.schema import COUNTRY, DIMENSIONS, FACTS, STAR_TABLES
 from tallystar.star import Star, read_star
 
 log = logging.getLogger(__name__)
@@ -47,23 +47,12 @@ def verify_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_metrics(read_star(spark, data_dir))
 
 
-def _audit_table(star: Star, table: Table) -> DataFrame:
-    def finding(offenders: DataFrame, column: str, rule: str) -> DataFrame:
-        return offenders.agg(F.lit(column), F.lit(rule), F.zeroifnull(F.sum("row_count")))
-
-    rows = star.table(table)
-    findings = [count_violations(rows, [], column_rules(table)).drop("rows_checked")]
-    for column in table.rule("unique"):
-        findings.append(finding(key_violations(rows.dropna(subset=column), [], column), column, "unique"))
-    for column in table.rule("refers_to"):
-        unmatched = orphans(rows, [], star).where(F.col("column_name") == column)
-        findings.append(finding(unmatched, column, "foreign_key"))
-    return reduce(DataFrame.union, findings).select(F.lit(table.name).alias("table_name"), "*")
-
-
 @job
 def audit_star_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that break each constraint of the four tables, for a star that other tools may have written."""
     star = read_star(spark, data_dir)
-    findings = reduce(DataFrame.union, (_audit_table(star, table) for table in STAR_TABLES))
-    return findings.withColumn("passed", F.col("violations") == 0)
+    findings = [
+        audit(star.table(table), [], table, star).select(F.lit(table.name).alias("table_name"), "*")
+        for table in STAR_TABLES
+    ]
+    return reduce(DataFrame.union, findings).withColumn("passed", F.col("violations") == 0)

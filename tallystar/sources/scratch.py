@@ -4,15 +4,27 @@ from __future__ import annotations
 
 import re
 import tempfile
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.sources.files import TemporaryFolder
 
-_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+
+@dataclass
+class ScratchTable:
+    """A materialized table: the query behind it, where it lies, and how long it took to write."""
+
+    query: DataFrame
+    folder: TemporaryFolder
+    seconds: float = 0.0
+
+
+_scope: ContextVar[list[ScratchTable] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,21 +50,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     size, so that a join broadcasts it only if it really is small.
     """
     spark = rows.sparkSession
-    folder = TemporaryFolder(spark, shared_folder(spark))
+    table = ScratchTable(rows, TemporaryFolder(spark, shared_folder(spark)))
     if (made := _scope.get()) is not None:
-        made.append(folder)
-    rows.write.parquet(f"{folder.location}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder.location}/rows")
+        made.append(table)
+    path, started = f"{table.folder.location}/rows", time.perf_counter()
+    rows.write.parquet(path)
+    table.seconds = time.perf_counter() - started
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Free the tables materialized inside the block at its end, rather than at the application's."""
-    made: list[TemporaryFolder] = []
+def scratch_scope() -> Iterator[list[ScratchTable]]:
+    """List the tables materialized inside the block, and free them at its end rather than at the application's."""
+    made: list[ScratchTable] = []
     token = _scope.set(made)
     try:
-        yield
+        yield made
     finally:
         _scope.reset(token)
-        for folder in made:
-            folder.remove()
+        for table in made:
+            table.folder.remove()

@@ -31,16 +31,17 @@ log = logging.getLogger(__name__)
 
 def deliver_reports(star: Star, store: TableStore) -> None:
     """Write the five ordered CSV reports and their plans. The reports replace earlier ones all at once."""
-    plans = store.new_folder("plans")
+    plans = SharedPath(store.spark, store.new_folder("plans"))
 
     def write(report: Report) -> tuple[Table, str, SharedPath]:
-        rows, folder = report.ordered(star), store.new_folder(report.name)
-        started = time.perf_counter()
-        write_csv(rows, folder)
-        text = f"Written in {time.perf_counter() - started:.3f} s\n\n{formatted_plan(rows)}"
-        return csv_table(report.name, rows), folder, save_plan(plans, store.spark, report.name, text)
-
-    with scratch_scope(), store.transaction() as change:
+        with scratch_scope() as steps:
+            rows, folder = report.ordered(star), store.new_folder(report.name)
+            started = time.perf_counter()
+            write_csv(rows, folder)
+            text = f"Report, written in {time.perf_counter() - started:.3f} s\n\n{formatted_plan(rows)}"
+            return csv_table(report.name, rows), folder, save_plan(plans, report.name, steps, text)
+
+    with store.transaction() as change:
         for table, folder, plan in map_together(store.spark, write, REPORTS):
             if not plan.read_text():
                 raise RuntimeError(f"The plan at {plan.location} is empty")

@@ -8,7 +8,7 @@ from tallystar.cli import main
 from tallystar.jobs import catalogue
 from tallystar.sources.store import TableStore
 from tallystar.star import read_star
-from tests.support import tuples
+from tests.support import raw_rows, tuples, write_tables
 
 # These responses are made up for the tests.
 EXPORT = """\
@@ -74,3 +74,17 @@ def test_a_missing_or_empty_input_is_refused_before_the_star_is_touched(tmp_path
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     assert capsys.readouterr().out.splitlines()[::2] == list(catalogue())
+
+
+def test_parquet_deliveries_load_once_on_top_of_a_seed(spark, star, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "data",
+        dim_country=[(7, "Zed")],
+        fact_responses=[(1, 7)],
+        survey_rows=raw_rows({"response_id": "2"}, {"response_id": "3", "batch_no": 2}),
+    )
+    for _ in range(2):
+        assert main(["load", f"{data_dir}/survey_rows.parquet", star, "--per", "delivery", "--seed", data_dir]) == 0
+    assert main(["cluster", star]) == 0
+    assert len(TableStore(spark, star).parts("fact_responses")) == 1
+    assert tuples(read_star(spark, star).facts, "response_id", "country_id") == [(1, 7), (2, 8), (3, 8)]

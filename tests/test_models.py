@@ -209,6 +209,20 @@ def test_both_ridge_solvers_agree(spark, monkeypatch):
     assert ridge.fit_ridge(rows, vocabulary, 10).stages[-1].coefficients.toArray() == pytest.approx(direct, abs=1e-7)
 
 
+def test_surprise_is_the_rarity_of_a_value_among_comparable_responses(outcome, awkward_dir):
+    facts = read_rows(awkward_dir, FACTS.name)
+    answered = [fact for fact in facts if fact["years_of_experience"] is not None]
+    expected = {fact["response_id"]: 0.0 for fact in facts}
+    for fact in answered:
+        own = math.floor(fact["years_of_experience"])
+        peers = [math.floor(other["years_of_experience"]) for other in answered if other["age"] == fact["age"]]
+        tail = min(sum(years <= own for years in peers), sum(years >= own for years in peers))
+        expected[fact["response_id"]] = max(math.log10(len(peers) / (2 * tail)), 0)
+    rows, _ = outcome(score_implausible_responses, "awkward")
+    assert {row.response_id: row.experience_surprise for row in rows} == pytest.approx(expected)
+    assert [row.score for row in rows] == pytest.approx([sum(row[-3:]) for row in rows])
+
+
 def test_planted_jokes_score_among_the_most_implausible(spark, facts, tmp_path):
     country_id, age, years = mode((fact["country_id"], fact["age"], fact["years_of_experience"]) for fact in facts)
     usual = {"country_id": country_id, "age": age, "years_of_experience": years, USED: "A;B;C;D"}

@@ -87,3 +87,5 @@ def test_each_report_gets_a_plan_file_with_timings(spark, small_dir, tmp_path):
         text = Path(entry.plan_file).read_text()
         assert entry.row_count > 0 and entry.execution_seconds > 0
         assert all(part in text for part in (f"Rows: {entry.row_count}", "Execution time", "Scan parquet", "rows="))
+        assert "fact_responses.parquet" in text.split("step 2")[0]
+        assert ("step 2" in text) == (entry.report not in (standard.MOST_USED.name, standard.MOST_WANTED.name))
