@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.cleaning.responses import current_responses
@@ -16,7 +16,7 @@ from tallystar.reports.standard import TOP_USED
 from tallystar.schema import COUNTRY, CURRENT_EXPORT, RESPONSE_VALUES, USED
 from tallystar.sources.scratch import materialize
 from tallystar.sources.tables import read_table
-from tallystar.star import read_star
+from tallystar.star import Star, read_star
 
 _SIDES = ("before", "after")
 
@@ -41,41 +41,48 @@ def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@job
-def top_technology_changes_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and ranks before and after the load, for all that is in a country's top five on either side.
-
-    A rank beyond five comes from counting the technologies ahead of each of a country's ten contenders at
-    most, so that its long tail of free text is never sorted in one task.
-    """
-    star = read_star(spark, data_dir)
-    delivered = materialize(_delivered(spark, data_dir, "country", USED))
+def _counts_on_both_sides(star: Star, delivered: DataFrame) -> DataFrame:
     replaced = delivered.select("response_id", F.lit(True).alias("replaced"))
     responses = (
         star.named(star.facts.join(replaced, "response_id", "left"), COUNTRY)
         .select("country", USED, F.lit(True).alias("before"), F.isnull("replaced").alias("after"))
         .union(delivered.select("country", USED, F.lit(False), F.lit(True)))
     )
-    counts = materialize(
+    return (
         explode_mentions(responses, USED, "technology")
         .groupBy("country", "technology")
         .agg(*(F.count_if(side).alias(f"count_{side}") for side in _SIDES))
     )
 
-    def leaders(count: str) -> DataFrame:
-        top = top_items(counts.where(F.col(count) > 0), ["country"], "technology", count, TOP_USED)
-        return top.select(*counts.columns)
 
-    contenders = materialize(leaders("count_before").union(leaders("count_after")).distinct())
-    ranks = []
-    for side in _SIDES:
-        own, rival = F.col(f"count_{side}"), F.col(f"rival_{side}")
-        ahead = (rival > own) | ((rival == own) & (F.col("rival") < F.col("technology")))
-        ranks.append(F.when(own > 0, F.count_if(ahead) + 1).alias(f"rank_{side}"))
+def _contenders(counts: DataFrame) -> DataFrame:
+    before, after = (
+        top_items(counts.where(F.col(f"count_{side}") > 0), ["country"], "technology", f"count_{side}", TOP_USED)
+        for side in _SIDES
+    )
+    return before.union(after).select(*counts.columns).distinct()
+
+
+def _rank_among_rivals(side: str) -> Column:
+    own, rival = F.col(f"count_{side}"), F.col(f"rival_{side}")
+    is_ahead = (rival > own) | ((rival == own) & (F.col("rival") < F.col("technology")))
+    return F.when(own > 0, F.count_if(is_ahead) + 1).alias(f"rank_{side}")
+
+
+@job
+def top_technology_changes_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and ranks before and after the load, for all that is in a country's top five on either side.
+
+    A rank beyond five comes from counting the technologies ahead of each of a country's ten contenders at
+    most, so that its long tail of free text is never sorted in one task.
+    """
+    delivered = materialize(_delivered(spark, data_dir, "country", USED))
+    counts = materialize(_counts_on_both_sides(read_star(spark, data_dir), delivered))
+    rivals = counts.toDF("country", "rival", "rival_before", "rival_after")
     return (
-        lookup(counts.toDF("country", "rival", "rival_before", "rival_after"), contenders, ["country"])
+        lookup(rivals, materialize(_contenders(counts)), ["country"])
         .groupBy(*counts.columns)
-        .agg(*ranks)
+        .agg(*map(_rank_among_rivals, _SIDES))
         .select("country", "technology", "count_before", "rank_before", "count_after", "rank_after")
     )
 

@@ -100,8 +100,8 @@ def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     salary, q1, q3 = F.col("salary"), F.col("q1"), F.col("q3")
     reach = (q3 - q1) * F.expr("1.5BD")
     side = F.when(salary < q1 - reach, "low").when(salary > q3 + reach, "high")
-    judged = lookup(salaries, quartiles, PEER_KEYS).withColumn("side", side)
-    return _named_earners(star, judged.where(F.isnotnull("side")), "q1", "q3", "side")
+    sided = lookup(salaries, quartiles, PEER_KEYS).withColumn("side", side)
+    return _named_earners(star, sided.where(F.isnotnull("side")), "q1", "q3", "side")
 
 
 @job

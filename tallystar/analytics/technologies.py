@@ -144,10 +144,10 @@ def top_decile_technologies(spark: SparkSession, data_dir: str) -> DataFrame:
     star = read_star(spark, data_dir)
     salaries = star.salaries_in()
     thresholds = materialize(values_at(salaries, ["country_id"], "salary", {"bar": _last_below_top_decile}))
-    judged = lookup(salaries, thresholds, ["country_id"])
+    with_bar = lookup(salaries, thresholds, ["country_id"])
     is_top = F.col("salary") > F.col("bar")
     counts = (
-        judged.select("country_id", is_top.alias("is_top"), F.explode(distinct_items(USED)).alias("technology"))
+        with_bar.select("country_id", is_top.alias("is_top"), F.explode(distinct_items(USED)).alias("technology"))
         .groupBy("country_id", "technology")
         .agg(F.count_if("is_top").alias("top_users"), F.count_if(~F.col("is_top")).alias("other_users"))
         .where(F.col("top_users") > 0)

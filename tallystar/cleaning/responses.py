@@ -1,7 +1,7 @@
 """The one definition of how a raw row is read, when it is skipped, and when it breaks a column limit.
 
-``raw`` is always a table of text columns under the headers of any edition. Values and verdicts are each computed
-straight from those columns, so a query pays only for the ones it uses, and a filter on a verdict stays cheap
+``raw`` is always a table of text columns under the headers of any edition. Values and checks are each computed
+straight from those columns, so a query pays only for the ones it uses, and a filter on a check stays cheap
 when Spark pushes it down to the scan.
 """
 

@@ -2,7 +2,7 @@
 
 A ``parse_*`` function gives the typed value of a raw text, or null if the text is junk or the number does not
 fit. Loads need those two apart, because junk is a missing answer whereas an oversized number stops the load. So
-``is_integer`` and the ``*_literal`` functions judge the notation alone, whatever the size.
+``is_integer`` and the ``*_literal`` functions look at the notation alone, whatever the size.
 """
 
 from __future__ import annotations

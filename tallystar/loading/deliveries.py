@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallystar.cleaning.responses import current_responses
 from tallystar.jobs import job
 from tallystar.loading.dimensions import new_members
-from tallystar.loading.runs import JudgedRuns, LoadReport, to_facts
+from tallystar.loading.runs import CheckedRuns, LoadReport, to_facts
 from tallystar.loading.setup import open_star
 from tallystar.parallel import map_together
 from tallystar.schema import (
@@ -73,7 +73,7 @@ def load_deliveries(
     finished = [batch_no for (batch_no,) in store.read(DELIVERY_LOG).select("batch_no").collect()]
     pending = raw.where(~F.col("batch_no").isin(finished)).withColumn("run_no", F.col("batch_no"))
     with scratch_scope():
-        runs = JudgedRuns(pending)
+        runs = CheckedRuns(pending)
         members, facts, entries = _prepare(store, runs)
         for batch_no in sorted(entries.parts):
             _commit(store, batch_no, *members)
@@ -91,7 +91,7 @@ def _commit(store: TableStore, batch_no: int, *tables: PreparedParts) -> None:
             prepared.add_to(change, batch_no)
 
 
-def _prepare(store: TableStore, runs: JudgedRuns) -> tuple[list[PreparedParts], PreparedParts, PreparedParts]:
+def _prepare(store: TableStore, runs: CheckedRuns) -> tuple[list[PreparedParts], PreparedParts, PreparedParts]:
     """Write each run's new members, facts and log entry, without committing any."""
     star = stored_star(store)
     absent = new_members(star, runs.naming_rows(), first_by=["run_no"])
@@ -102,7 +102,7 @@ def _prepare(store: TableStore, runs: JudgedRuns) -> tuple[list[PreparedParts],
     last_rows = current_responses(runs.loading_rows(), within=["run_no"])
     facts = store.prepare(FACTS, to_facts(extended, last_rows, keep=["run_no"]), "run_no")
 
-    entries = runs.verdicts.join(_growth(star, added, facts.rows, runs.verdicts), "run_no")
+    entries = runs.outcomes.join(_growth(star, added, facts.rows, runs.outcomes), "run_no")
     return members, facts, store.prepare(DELIVERY_LOG, entries.withColumn("batch_no", F.col("run_no")), "run_no")
 
 

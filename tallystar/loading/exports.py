@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallystar.jobs import job
 from tallystar.loading.dimensions import add_members
-from tallystar.loading.runs import JudgedRuns, LoadReport, to_facts
+from tallystar.loading.runs import CheckedRuns, LoadReport, to_facts
 from tallystar.loading.setup import open_star
 from tallystar.quality.verification import log_verification
 from tallystar.schema import CURRENT_EXPORT, FACTS
@@ -34,7 +34,7 @@ def load_export(store: TableStore, raw: DataFrame) -> LoadReport:
     ids or, if a value breaks a limit, for none. Loading the same rows again changes nothing.
     """
     with scratch_scope():
-        run = JudgedRuns(require_rows(raw).withColumn("run_no", F.lit(1)))
+        run = CheckedRuns(require_rows(raw).withColumn("run_no", F.lit(1)))
         add_members(store, run.naming_rows())
         if run.report.succeeded:
             with store.transaction() as change:

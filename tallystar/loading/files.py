@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallystar.cleaning.responses import accepted_responses
 from tallystar.jobs import job
 from tallystar.loading.dimensions import add_members
-from tallystar.loading.runs import JudgedRuns, LoadReport, to_facts
+from tallystar.loading.runs import CheckedRuns, LoadReport, to_facts
 from tallystar.loading.setup import open_star
 from tallystar.quality.verification import log_verification
 from tallystar.schema import DELIVERED_FILES, FACTS, LONG, TEXT, Table, schema_of
@@ -26,23 +26,23 @@ FILE_LOG = Table(
 FILE_LABEL = "File {run_no} ({file_name})"
 
 
-def judge_files(delivery: CsvFiles) -> JudgedRuns:
-    """Parse the files once, and judge each as a run."""
+def check_files(delivery: CsvFiles) -> CheckedRuns:
+    """Parse the files once, and check each as a run."""
     records = materialize(delivery.records).withColumnsRenamed({"file_no": "run_no", "record_no": "row_no"})
-    return JudgedRuns(records, delivery.files.withColumnRenamed("file_no", "run_no"))
+    return CheckedRuns(records, delivery.files.withColumnRenamed("file_no", "run_no"))
 
 
-def file_log_entries(files: JudgedRuns) -> DataFrame:
+def file_log_entries(files: CheckedRuns) -> DataFrame:
     loaded = accepted_responses(files.loading_rows(), values=[], keep=["run_no"])
     ids = loaded.groupBy("run_no").agg(F.count_distinct("response_id").alias("ids_loaded"))
-    entries = files.verdicts.join(ids, "run_no", "left").fillna({"ids_loaded": 0})
+    entries = files.outcomes.join(ids, "run_no", "left").fillna({"ids_loaded": 0})
     return entries.withColumnRenamed("run_no", "file_no")
 
 
 def load_files(store: TableStore, delivery: CsvFiles) -> LoadReport:
     """Load files into the store's star as if one after another. A failed file does not hold up the others."""
     with scratch_scope():
-        files = judge_files(delivery)
+        files = check_files(delivery)
         add_members(store, files.naming_rows(), first_by=["run_no"])
         with store.transaction() as change:
             change.add(FACTS, to_facts(stored_star(store), files.final_responses()))

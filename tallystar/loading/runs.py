@@ -1,7 +1,7 @@
 """The rules of a load, applied to any number of runs at once.
 
 A *run* is the unit that loads entirely or not at all: an export, a weekly delivery or a file. Its fate
-depends on its own rows only. So a million files need no loop: one aggregation judges them all, and one
+depends on its own rows only. So a million files need no loop: one aggregation checks them all, and one
 shuffle by id leaves the same facts as loading them one after another.
 """
 
@@ -49,10 +49,10 @@ class LoadReport:
         return set(self.runs) <= {LOADED}
 
 
-class JudgedRuns:
+class CheckedRuns:
     """Raw rows that carry ``run_no`` and ``row_no``, and what each run is allowed to store.
 
-    ``verdicts`` has one row per run with its ``status``, ``rows_read`` and ``rows_skipped``. A name too long
+    ``outcomes`` has one row per run with its ``status``, ``rows_read`` and ``rows_skipped``. A name too long
     for its dimension keeps the whole run out. Any other oversized value of an unskipped row, even one that a
     later row supersedes, keeps out the run's facts but not its names. Runs that are ``announced`` but have
     no rows are empty, and further columns of ``announced`` are passed on.
@@ -60,12 +60,12 @@ class JudgedRuns:
 
     def __init__(self, raw: DataFrame, announced: DataFrame | None = None):
         self._raw = raw
-        verdicts = _judge(raw)
+        outcomes = _check_runs(raw)
         if announced is not None:
             nothing = {"status": EMPTY, "rows_read": 0, "rows_skipped": 0}
-            verdicts = announced.join(verdicts, "run_no", "left").fillna(nothing)
-        self.verdicts = materialize(verdicts)
-        self.report = _summarize(self.verdicts)
+            outcomes = announced.join(outcomes, "run_no", "left").fillna(nothing)
+        self.outcomes = materialize(outcomes)
+        self.report = _summarize(self.outcomes)
 
     def naming_rows(self) -> DataFrame:
         """The raw rows whose names may enter the dimensions. Skipped rows are among them."""
@@ -83,7 +83,7 @@ class JudgedRuns:
         """Log the totals and each run that did not load. ``run_label`` is a template that names a run."""
         report = self.report
         if not report.succeeded:
-            failures = self.verdicts.where(F.col("status") != LOADED).orderBy("run_no")
+            failures = self.outcomes.where(F.col("status") != LOADED).orderBy("run_no")
             log_rows(log, logging.WARNING, run_label + " was not loaded: {status}", failures)
         log.info("%d rows read, %d processed, %d skipped", report.rows_read, report.rows_processed, report.rows_skipped)
 
@@ -92,11 +92,11 @@ class JudgedRuns:
             return self._raw
         if self.report.runs.keys() <= set(statuses):
             return self._raw.limit(0)
-        barred = self.verdicts.where(F.col("status").isin(*statuses)).select("run_no")
+        barred = self.outcomes.where(F.col("status").isin(*statuses)).select("run_no")
         return lookup(self._raw, barred, ["run_no"], "left_anti")
 
 
-def _judge(raw: DataFrame) -> DataFrame:
+def _check_runs(raw: DataFrame) -> DataFrame:
     flags = raw.select(
         "run_no",
         F.isnotnull(skip_reason(raw)).alias("skipped"),
@@ -112,9 +112,9 @@ def _judge(raw: DataFrame) -> DataFrame:
     return flags.groupBy("run_no").agg(status.alias("status"), *counts)
 
 
-def _summarize(verdicts: DataFrame) -> LoadReport:
+def _summarize(outcomes: DataFrame) -> LoadReport:
     totals = [F.count("*").alias("runs"), F.sum("rows_read").alias("read"), F.sum("rows_skipped").alias("skipped")]
-    by_status = verdicts.groupBy("status").agg(*totals).collect()
+    by_status = outcomes.groupBy("status").agg(*totals).collect()
     return LoadReport(
         runs={row.status: row.runs for row in by_status},
         rows_read=sum(row.read for row in by_status),

@@ -1 +1 @@
-"""Models learned from the responses, each judged on respondents it has not seen."""
+"""Models learned from the responses, each tested on respondents it has not seen."""

@@ -22,7 +22,7 @@ MAX_TOKENS = 1_000
 
 
 def is_held_out() -> Column:
-    """The fifth of the respondents that no model learns from, and that every model is judged on."""
+    """The fifth of the respondents that no model learns from, and that every model is tested on."""
     return F.col("response_id") % HELD_OUT_ONE_IN == 0
 
 

@@ -1,6 +1,6 @@
 """The star's keys and column rules as checks, which a database would enforce and Parquet does not.
 
-Every check takes any rows and a list of columns, ``by``, that splits them into sets judged on their own.
+Every check takes any rows and a list of columns, ``by``, that splits them into sets checked on their own.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Jobs that describe where the data is untidy, without judging it."""
+"""Jobs that describe where the data is untidy."""
 
 from __future__ import annotations
 

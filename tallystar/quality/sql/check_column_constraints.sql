@@ -1,4 +1,4 @@
-WITH verdicts AS (
+WITH flags AS (
     SELECT batch_no, response_id IS NULL AS response_id, country_id IS NULL AS country_id,
            abs(converted_comp_yearly) >= 10000000000000 AS converted_comp_yearly,
            abs(years_of_experience) >= 100000000 AS years_of_experience, length(age) > 100 AS age,
@@ -11,5 +11,5 @@ SELECT batch_no, column_name,
             WHEN column_name IN ('converted_comp_yearly', 'years_of_experience') THEN 'range'
             ELSE 'max_length' END AS rule_name,
        count(*) AS rows_checked, count(*) FILTER (broken) AS violations, violations = 0 AS passed
-FROM verdicts UNPIVOT INCLUDE NULLS (broken FOR column_name IN (COLUMNS(* EXCLUDE batch_no)))
+FROM flags UNPIVOT INCLUDE NULLS (broken FOR column_name IN (COLUMNS(* EXCLUDE batch_no)))
 GROUP BY batch_no, column_name

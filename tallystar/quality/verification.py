@@ -20,7 +20,7 @@ THRESHOLDS = {COUNTRY.table.name: 100, FACTS.name: 50_000}
 
 
 def star_metrics(star: Star) -> DataFrame:
-    """The four tables' sizes and the number of salaries, each judged against its threshold if it has one."""
+    """The four tables' sizes and the number of salaries, each held against its threshold if it has one."""
     counts = star.facts.agg(
         F.count("*").alias(FACTS.name), F.count("converted_comp_yearly").alias("non_null_salaries")
     ).unpivot([], None, "metric", "metric_value")

@@ -12,7 +12,7 @@ from tallystar.cleaning.responses import current_responses, overlong_names, over
 from tallystar.functions.conditions import any_holds
 from tallystar.jobs import job
 from tallystar.loading.dimensions import add_members
-from tallystar.loading.files import FILE_LABEL, FILE_LOG, file_log_entries, judge_files
+from tallystar.loading.files import FILE_LABEL, FILE_LOG, file_log_entries, check_files
 from tallystar.loading.runs import to_facts
 from tallystar.loading.setup import open_star
 from tallystar.parallel import run_together
@@ -64,7 +64,7 @@ def start_star_load(raw: DataFrame, location: str, every: str | None = None) ->
 
 
 def _load_files(delivery: CsvFiles, store: TableStore, change: Transaction) -> None:
-    files = judge_files(delivery)
+    files = check_files(delivery)
     news, _ = run_together(
         store.spark,
         lambda: reconcile(files.final_responses(), "run_no", FILE_LEDGER, store, change),

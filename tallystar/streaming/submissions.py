@@ -30,7 +30,7 @@ TIMELINESS = Table(
 LATE_ROWS = Table("late_rows", CURRENT_EXPORT.schema)
 SUBMISSIONS = Table("submissions", schema_of(submitted_at=TIMESTAMP, **dict.fromkeys(EXPORT_ANSWERS, TEXT)))
 
-_VERDICTS = ("on_time", "late", "undated")
+_TIMELINESS_COUNTS = ("on_time", "late", "undated")
 
 
 def _store_daily_counts(cells: DataFrame, store: TableStore, change: Transaction) -> None:
@@ -54,7 +54,7 @@ def start_daily_submissions(raw: DataFrame, location: str, every: str | None = N
     return maintain_tables(cells, location, DAILY_SUBMISSIONS.name, _store_daily_counts, every, "complete")
 
 
-def _judge_timeliness(raw: DataFrame, store: TableStore, change: Transaction) -> None:
+def _track_timeliness(raw: DataFrame, store: TableStore, change: Transaction) -> None:
     # Rows count as punctual at first. Those found to be late are moved over at the end.
     arriving = materialize(
         raw.groupBy("batch_no").agg(
@@ -68,7 +68,7 @@ def _judge_timeliness(raw: DataFrame, store: TableStore, change: Transaction) ->
         store.read(TIMELINESS)
         .unionByName(arriving, allowMissingColumns=True)
         .groupBy("batch_no")
-        .agg(F.max("latest").alias("latest"), *(F.zeroifnull(F.sum(name)).alias(name) for name in _VERDICTS))
+        .agg(F.max("latest").alias("latest"), *(F.zeroifnull(F.sum(name)).alias(name) for name in _TIMELINESS_COUNTS))
     )
     # This window sees one row per delivery.
     event_time = F.max("latest").over(Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1))
@@ -98,7 +98,7 @@ def start_late_submissions(raw: DataFrame, location: str, every: str | None = No
     Spark's own watermark moves with micro-batches and drops what is late. This one moves with deliveries, so
     the outcome does not depend on how the stream is cut, as long as deliveries come in ascending order.
     """
-    return maintain_tables(raw, location, TIMELINESS.name, _judge_timeliness, every)
+    return maintain_tables(raw, location, TIMELINESS.name, _track_timeliness, every)
 
 
 def start_drop_repeats(raw: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
