@@ -127,8 +127,10 @@ def quotient(amount: Column, count: Column) -> Column:
 
 
 def rounded_mean(amount: Column, count: Column, data_type: DecimalType = SALARY) -> Column:
-    """The exact mean, rounded half away from zero once."""
-    return quotient(amount, count).cast(data_type)
+    """The exact mean, rounded half away from zero to two places; null if the count is zero."""
+    half_away = F.when(amount < 0, -count).otherwise(count)
+    hundredths = F.call_function("div", amount * 200 + half_away, F.nullifzero(count) * 2)
+    return (hundredths * F.expr("0.01BD")).cast(data_type)
 
 
 def floor_div(dividend: Column, divisor: Column | int) -> Column:

@@ -77,18 +77,20 @@ def count_pairs(answers: DataFrame, left: Column, right: Column | None = None) -
         .select(F.slice("left", F.col("start"), PAIRING_BLOCK).alias("left"), "right", "count")
         .repartition(shuffle_tasks(answers), "left", "right")
     )
-    return (
-        arrays(answers.where(~is_long))
-        .withColumn("count", F.lit(1))
-        .unionByName(blocks)
-        # A plain explode makes Spark add a filter that builds each array a second time.
-        .select(F.explode_outer("left").alias("left_item"), "right", "count")
-        .select("left_item", F.explode_outer("right").alias("right_item"), "count")
-        .where(F.col("left_item") < F.col("right_item") if right is None else F.lit(True))
-        .dropna()
-        .groupBy("left_item", "right_item")
-        .agg(F.sum("count").alias("count"))
-    )
+    short_answers = arrays(answers.where(~is_long)).withColumn("count", F.lit(1))
+    first, second = F.col("left_item"), F.col("right_item")
+    is_pair = first < second if right is None else first.isNotNull() & second.isNotNull()
+    return _sum_pairs(_count_meetings(short_answers, is_pair).union(_count_meetings(blocks, is_pair)))
+
+
+def _count_meetings(arrays: DataFrame, is_pair: Column) -> DataFrame:
+    # A plain explode makes Spark add a filter that builds each array a second time.
+    lefts = arrays.select(F.explode_outer("left").alias("left_item"), "right", "count")
+    return _sum_pairs(lefts.select("left_item", F.explode_outer("right").alias("right_item"), "count").where(is_pair))
+
+
+def _sum_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("left_item", "right_item").agg(F.sum("count").alias("count"))
 
 
 def frequent_sets(rows: DataFrame, answer: str, frequent_items: Sequence[str], needed: int) -> DataFrame:

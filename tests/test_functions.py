@@ -109,7 +109,8 @@ def test_a_mean_is_rounded_only_once(spark, total, count):
     cents = abs(Fraction(total)) * 100 / count
     expected = Decimal(int(cents + Fraction(1, 2))).copy_sign(Decimal(total)) / 100
     rows = frame(spark, "total decimal(38,2), n long", [(Decimal(total), count)])
-    assert rows.select(numbers.rounded_mean(F.col("total"), F.col("n"))).first()[0] == expected
+    means = [numbers.rounded_mean(rows.total, rows.n), F.round(numbers.quotient(rows.total, rows.n), 2)]
+    assert rows.select(means).first() == (expected, expected)
 
 
 def test_lists_are_split_and_trimmed_as_in_python(spark):
