@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions import numbers
-from tallystar.functions.conditions import first_name_where
-from tallystar.functions.text import clean_text, is_longer_than, strip
+from tallystar.functions.text import clean_text, is_filled, is_longer_than, strip
 from tallystar.operators.latest import latest_per_key
 from tallystar.schema import CHOICES, FACTS, MAX_NAME_LENGTH, RESPONSE_COLUMNS, RESPONSE_VALUES, USED, WANTED
 from tallystar.sources.fields import FIELD_HEADERS, source_columns
@@ -70,13 +69,11 @@ def blank_tokens(raw: DataFrame, tokens: Sequence[str]) -> DataFrame:
 
 def skip_reason(raw: DataFrame) -> Column:
     """Why a load passes over the row; null if it does not."""
-    no_integer = ~F.equal_null(numbers.is_integer(_field(raw, "response_id")), F.lit(True))
-    return first_name_where(
-        {
-            "missing_id": F.isnull(clean_text(_field(raw, "response_id"))),
-            "missing_country": F.isnull(cleaned(raw, "country")),
-            "bad_id": no_integer,
-        }
+    text = _field(raw, "response_id")
+    return (
+        F.when(~is_filled(text), "missing_id")
+        .when(~is_filled(_field(raw, "country")), "missing_country")
+        .when(~numbers.is_integer(text), "bad_id")
     )
 
 
@@ -84,7 +81,7 @@ def is_accepted(raw: DataFrame) -> Column:
     """Whether the row has what every fact needs: a country and an id that fits."""
     text = _field(raw, "response_id")
     has_id = F.isnotnull(text) & numbers.is_integer(text) & ~numbers.integer_overflows(text)
-    return has_id & F.isnotnull(cleaned(raw, "country"))
+    return has_id & is_filled(_field(raw, "country"))
 
 
 def _beyond(raw: DataFrame, limits: Mapping[str, Callable[[str], Column]]) -> dict[str, Column]:

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.cleaning.responses import clean, current_responses, skip_reason, under_field_names
+from tallystar.functions.conditions import first_name_where
 from tallystar.functions.lists import stripped_items
 from tallystar.functions.numbers import parse_years
-from tallystar.functions.text import clean_text, first_non_empty
+from tallystar.functions.text import first_non_empty, is_filled
 from tallystar.jobs import job
 from tallystar.schema import CURRENT_EXPORT, LEGACY_EXPORT, RESPONSE_VALUES, WANTED
 from tallystar.sources.store import save_table
@@ -55,7 +56,7 @@ def first_non_empty_years(spark: SparkSession, data_dir: str) -> DataFrame:
     A load reads one column for the whole edition; this shows what choosing row by row would recover.
     """
     columns = ("years_code_pro", "years_code_professional")
-    source = F.coalesce(*(F.when(clean_text(name).isNotNull(), name) for name in columns))
+    source = first_name_where({name: is_filled(name) for name in columns})
     return (
         read_table(spark, data_dir, LEGACY_EXPORT)
         .select("row_no", first_non_empty(*columns).alias("years_text"), source.alias("source_column"))

@@ -28,6 +28,11 @@ def clean_text(text: Column | str) -> Column:
     return F.nullif(F.when(is_tidy, text).otherwise(strip(text)), F.lit(""))
 
 
+def is_filled(text: Column | str) -> Column:
+    """Whether anything is left of the text once it is stripped. Never null."""
+    return F.isnotnull(text) & F.rlike(text, F.lit(f"[^{WHITESPACE_CLASS}]"))
+
+
 def first_non_empty(*texts: Column | str) -> Column:
     """Row by row, the first of the texts that is not blank, stripped."""
     return F.coalesce(*(clean_text(text) for text in texts))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystar.functions import lists, numbers
-from tallystar.functions.text import WHITESPACE, clean_text, first_non_empty, is_longer_than, row_key
+from tallystar.functions.text import WHITESPACE, clean_text, first_non_empty, is_filled, is_longer_than, row_key
 from tallystar.models.features import has_real_technology, item_tokens
 from tests.support import frame, technologies
 
@@ -45,8 +45,8 @@ def read_number(text, limit):
 def test_cleaning_strips_every_kind_of_white_space_and_nothing_else(spark):
     others = ["a", "NA", "~", "!", "é", "à", "🐍", "\x00", "\x7f", "\u200b", "\ufeff"]
     texts = random_texts([*WHITESPACE, *others], longest=3)
-    actual = evaluate(spark, texts, clean_text("text"), is_longer_than("text", 1))
-    assert actual == {text: (text.strip() or None, len(text.strip()) > 1) for text in texts}
+    actual = evaluate(spark, texts, clean_text("text"), is_filled("text"), is_longer_than("text", 1))
+    assert actual == {text: (text.strip() or None, bool(text.strip()), len(text.strip()) > 1) for text in texts}
 
 
 def test_first_non_empty_takes_junk_over_a_later_value(spark):

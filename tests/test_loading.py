@@ -70,7 +70,8 @@ def test_a_fact_without_a_known_country_cannot_be_written(spark):
         to_facts(stored_star(open_star(spark)), clean(raw_frame(spark, {"response_id": "1"}))).collect()
 
 
-def test_a_load_stopped_between_its_commits_shows_no_half_delivery_and_resumes(spark, tmp_path):
+def test_a_load_stopped_between_its_commits_shows_no_half_delivery_and_resumes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallystar.sources.store.PARTS_PER_MERGE", 2)
     raw = raw_frame(
         spark,
         {"batch_no": 1, "response_id": "1", "country": "Mid"},
