@@ -9,7 +9,10 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-import tallystar
+# The packages, and the one plain module, that define jobs.
+JOB_MODULES = (
+    "analytics", "cleaning", "estimates", "loading", "models", "plans", "quality", "reports", "streaming", "workflow",
+)
 
 Job = TypeVar("Job", bound=Callable[..., DataFrame])
 
@@ -23,7 +26,9 @@ def job(function: Job) -> Job:
 
 
 def catalogue() -> dict[str, Callable[..., DataFrame]]:
-    """Every job of the library, by name."""
-    for module in pkgutil.walk_packages(tallystar.__path__, prefix="tallystar."):
-        importlib.import_module(module.name)
+    """Every survey job, by name."""
+    for name in JOB_MODULES:
+        package = importlib.import_module(f"tallystar.{name}")
+        for module in pkgutil.iter_modules(getattr(package, "__path__", []), prefix=f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.operators.joins import is_small, lookup, with_group_totals
-from tallystar.sources.scratch import materialize
+from tallystar.sources.scratch import materialize, self_contained
 
 _STEPS_PER_CUT = 7
 _HUB = ""
 
 
+@self_contained
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges given as two columns, each ``node`` with the least node it is connected to, its ``root``.
 
@@ -21,27 +22,40 @@ def connected_components(edges: DataFrame) -> DataFrame:
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     links = materialize(links.where(F.col("node") != F.col("root")).distinct())
-    while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+    while True:
+        # A contraction never adds links. So if one task can hold them in both directions, it needs no shuffle.
+        few = is_small(links, copies=2)
+        links = links.coalesce(1) if few else links
+        if _is_star_forest(links):
+            return links
+        links = materialize(_small_star(_large_star(links, few), few))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    return links.union(links.select("root", "node")).toDF("centre", "neighbour")
+    def seen_from(centre: str, neighbour: str) -> Column:
+        return F.struct(F.col(centre).alias("centre"), F.col(neighbour).alias("neighbour"))
 
+    return links.select(F.inline(F.array(seen_from("node", "root"), seen_from("root", "node"))))
 
-def _large_star(links: DataFrame) -> DataFrame:
+
+def _with_least(rows: DataFrame, by: str, value: str, few: bool) -> DataFrame:
+    if few:
+        return rows.withColumn("least", F.min(value).over(Window.partitionBy(by)))
+    return lookup(rows, materialize(rows.groupBy(by).agg(F.min(value).alias("least"))), [by])
+
+
+def _large_star(links: DataFrame, few: bool) -> DataFrame:
     """Move each node's greater neighbours to the least node that it sees."""
-    around = with_group_totals(_both_ways(links), ["centre"], least=F.min("neighbour"))
+    around = _with_least(_both_ways(links), "centre", "neighbour", few)
     greater = around.where(F.col("neighbour") > F.col("centre"))
-    return greater.select(F.col("neighbour").alias("node"), F.least("least", "centre").alias("root"))
+    moved = greater.select(F.col("neighbour").alias("node"), F.least("least", "centre").alias("root"))
+    return moved if few else materialize(moved)
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, few: bool) -> DataFrame:
     """Move each node and its lesser neighbours to the least of those."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    around = with_group_totals(links, ["node"], least=F.min("root"))
-    return around.select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    return _with_least(links, "node", "root", few).select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 
 def _is_star_forest(links: DataFrame) -> bool:

@@ -12,20 +12,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.sources.scratch import materialize
+from tallystar.sources.sizes import decoded_bytes, file_bytes
 
-# Stored rows up to this size may be broadcast, or meet in one task. The session setting overrides it.
+# Stored rows up to this decoded size may be broadcast, or meet in one task. The session setting overrides it.
 SMALL_TABLE_SETTING = "spark.tallystar.smallTableBytes"
-SMALL_TABLE_BYTES = 16 * 2**20
+SMALL_TABLE_BYTES = 32 * 2**20
 
 # Hot keys are recognised from this share of the rows. Overlooking one costs time, never a row.
 HOT_KEY_SAMPLE = 0.01
 LANES_PER_TASK = 4
 
 
-def is_small(stored: DataFrame, shared_by: int = 1) -> bool:
-    """Whether one task can hold the rows, or its share of them."""
-    limit = int(stored.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
-    return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit * shared_by
+def is_small(stored: DataFrame, copies: float = 1) -> bool:
+    """Whether one task can hold so many copies of the decoded rows, or such a fraction of them."""
+    limit = int(stored.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES))) / copies
+    return file_bytes(stored) <= limit and decoded_bytes(stored) <= limit
+
+
+def is_empty(stored: DataFrame) -> bool:
+    """Whether there are no rows. For a materialized table that is known without a job."""
+    return decoded_bytes(stored) == 0
 
 
 def shuffle_tasks(rows: DataFrame) -> int:
@@ -56,7 +62,7 @@ def lookup(
     dealt = with_lane(rows, F.spark_partition_id() % lanes)
     copied = with_lane(stored, F.explode(F.sequence(F.lit(0), lanes - 1)))
     # A hash join spares the rows a sort. Without any hint, Spark might broadcast rows that it underestimates.
-    strategy = "shuffle_hash" if is_small(stored, shared_by=shuffle_tasks(rows)) else "merge"
+    strategy = "shuffle_hash" if is_small(stored, copies=1 / shuffle_tasks(rows)) else "merge"
     return _join(dealt, copied.hint(strategy), [*on, "_lane"], how, nulls_match).drop("_lane")
 
 

@@ -5,14 +5,20 @@ from __future__ import annotations
 import re
 import tempfile
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
+from functools import wraps
+from pathlib import Path
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.sources.files import TemporaryFolder
+from tallystar.sources.sizes import observe_size, remember_size
+
+Arguments = ParamSpec("Arguments")
 
 
 @dataclass
@@ -28,14 +34,13 @@ _scope: ContextVar[list[ScratchTable] | None] = ContextVar("scratch_scope", defa
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named in ``spark.checkpoint.dir``. A local session that has none uses the temporary folder."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallystar-"))
-    return spark.sparkContext.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_location(spark: SparkSession) -> str:
@@ -46,17 +51,18 @@ def scratch_location(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a Parquet table in the shared folder, and read them from there.
 
-    That cuts the lineage, pins whatever depended on partitioning, and shows the optimizer the table's true
-    size, so that a join broadcasts it only if it really is small.
+    That cuts the lineage, pins whatever depended on partitioning, and records the table's true size, so that a
+    join broadcasts it only if it really is small.
     """
     spark = rows.sparkSession
     table = ScratchTable(rows, TemporaryFolder(spark, shared_folder(spark)))
     if (made := _scope.get()) is not None:
         made.append(table)
     path, started = f"{table.folder.location}/rows", time.perf_counter()
-    rows.write.parquet(path)
+    observed, size = observe_size(rows)
+    observed.write.parquet(path)
     table.seconds = time.perf_counter() - started
-    return spark.read.schema(rows.schema).parquet(path)
+    return remember_size(spark.read.schema(rows.schema).parquet(path), size)
 
 
 @contextmanager
@@ -70,3 +76,15 @@ def scratch_scope() -> Iterator[list[ScratchTable]]:
         _scope.reset(token)
         for table in made:
             table.folder.remove()
+
+
+def self_contained(build: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a function materialize its result, and free at once the tables that it made on the way."""
+
+    @wraps(build)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        callers_scope = copy_context()
+        with scratch_scope():
+            return callers_scope.run(materialize, build(*args, **kwargs))
+
+    return run
