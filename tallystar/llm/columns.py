@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def has_words(text: str) -> Column:
+    return F.coalesce(F.col(text).rlike(WORD), F.lit(False))
+
+
 def word_count(text: str) -> Column:
     return F.zeroifnull(F.regexp_count(text, F.lit(WORD))).cast("long")
 

@@ -38,10 +38,22 @@ def split_words(texts: pa.Array) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy(), offsets - np.searchsorted(empty, offsets))
 
 
+def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes at which the words of one text start, and those before which they end."""
+    data = np.frombuffer(b" " + text + b" ", np.uint8)
+    space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    changes = np.flatnonzero(space[1:] != space[:-1])
+    return changes[::2], changes[1::2]
+
+
+def hash_each(words: pa.Array) -> np.ndarray:
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 def sequence_hashes(words: Words, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
     """A 64-bit hash of each run of words, given by its start in ``words.codes`` and its length."""
-    spellings = words.distinct.cast(pa.large_binary()).to_pylist()
-    terms = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[words.codes]
+    terms = hash_each(words.distinct)[words.codes]
     sums = np.zeros(len(terms) + 1, np.uint64)
     np.cumsum(terms * _powers(_BASE, len(terms)), out=sums[1:])
     return scramble((sums[starts + lengths] - sums[starts]) * _powers(pow(_BASE, -1, 2**64), len(terms))[starts])
