@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from tallystar.llm.columns import word_count
 from tallystar.llm.embedding_dedup import link_near_vectors
 from tallystar.llm.language_id import fit_language_model, identify_languages
+from tallystar.llm.line_dedup import remove_duplicate_lines
+from tallystar.llm.lm_scoring import fit_scorer, score_texts
 from tallystar.llm.mixing import cycling_weights, plan_mix
+from tallystar.llm.near_dedup import find_near_duplicates
 from tallystar.llm.sharding import assign_shards
+from tallystar.llm.substring_dedup import remove_repeated_passages
 from tallystar.llm.tokenization import decode_texts, encode_texts
 from tallystar.llm.top_k import quantize, top_k_matches
 from tallystar.llm.vocabulary import load_codec
@@ -49,6 +53,18 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share three quarters of their five-word shingles, and keep the first of each group."""
+    return find_near_duplicates(read_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every run of fifty words that an earlier document has, and give a digest of the words that stay."""
+    cleaned = remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
+    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the vectors that are linked by a cosine of 0.9 or more, and keep the first of each group."""
     linked = link_near_vectors(read_embeddings(spark, data_dir).select("vec_id", "embedding"))
@@ -64,6 +80,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line exactly or nearly."""
+    return remove_duplicate_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def document_scores(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Score every document with the language models that nine tenths of them have trained."""
+    docs = read_documents(spark, data_dir).select("doc_id", held_out(SCORING_FOLDS).alias("held_out"), "text")
+    return score_texts(docs, fit_scorer(docs.where(~F.col("held_out")), load_codec(tokenizer_path)))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth vector, the twenty others with the highest inner product after quantization."""
     weights = quantize(F.col("embedding"), QUANTIZATION_SCALE).alias("embedding")
