@@ -18,9 +18,11 @@ from tallystar.operators.joins import lookup
 from tallystar.sources.scratch import materialize, self_contained
 
 SHINGLE_CHARS = 8
-# Two lines with a similarity of 0.8 agree in some band with a chance of 99.8%, and at 0.9 of 99.9997%.
-BANDS = 12
+# Two lines with a similarity of 0.8 agree in some band with a chance of 99.5%, and at 0.9 of 99.998%.
+BANDS = 10
 BAND_ROWS = 4
+# A bin's minimum is sought among the shingles with the least draws, of which about so many fall into each bin.
+CONTENDERS_PER_BIN = 3
 
 # In UTF-32, a shingle is found by its position rather than by walking the line.
 _CHAR_BYTES = 4
@@ -71,23 +73,38 @@ def _removals(texts: DataFrame, percent: int) -> DataFrame:
 def _sign(lines: DataFrame) -> DataFrame:
     """For each distinct line, a ``node`` number, whether it is ``repeated``, and the hashes of its ``bands``.
 
+    This is one-permutation hashing (Li et al., 2012). Every shingle is hashed to a bin and a draw, and a bin's
+    value is its least draw. A bin that stays empty takes the minimum of a permutation of its own.
+
     The shingles are rows of an aggregation rather than items of an array, because only that runs as generated
     code. They are never shuffled, since the lines are already partitioned by the same key.
     """
     distinct = lines.groupBy("high", "low").agg(F.first("line").alias("line"), (F.count("*") > 1).alias("repeated"))
-    line = ["high", "low", "repeated"]
-    wide = distinct.select(*line, F.encode("line", "UTF-32").alias("wide"))
-    shingles = wide.select("*", F.explode(_shingle_starts(F.col("wide"))).alias("start"))
-    # Multiplying by an odd number permutes the odd 32-bit numbers. The products fit a long.
-    odd = F.shiftrightunsigned(_shingle_hash(F.col("wide"), F.col("start")), 32).bitwiseOR(1)
-    draw = random.Random(0)
-    minima = [
-        [F.min((F.col("odd") * draw.randrange(1, 2**31, 2)).bitwiseAND(2**32 - 1)) for _ in range(BAND_ROWS)]
-        for _ in range(BANDS)
-    ]
-    bands = F.array(*(F.xxhash64(F.lit(band), *rows) for band, rows in enumerate(minima)))
-    signed = shingles.select(*line, odd.alias("odd")).groupBy(*line).agg(bands.alias("bands"))
-    return signed.withColumn("node", F.monotonically_increasing_id())
+    line, bins, hashed = ["high", "low", "repeated"], BANDS * BAND_ROWS, F.col("hash")
+    wide = distinct.select(*line, F.encode("line", "UTF-32").alias("wide"), _highest_contender(bins).alias("cutoff"))
+    shingles = wide.select("*", F.explode_outer(_shingle_starts(F.col("wide"))).alias("start"))
+    shingles = shingles.withColumn("hash", _shingle_hash(F.col("wide"), F.col("start")))
+    drawn = shingles.withColumns({"bin": F.shiftrightunsigned(hashed, 32) % bins, "draw": hashed.bitwiseAND(2**32 - 1)})
+    masks = random.Random(0)
+
+    def value(place: int) -> Column:
+        permuted = F.shiftrightunsigned(F.shiftleft(hashed.bitwiseXOR(masks.getrandbits(63)), place), 1)
+        return F.min(F.when(F.col("bin") == place, F.col("draw").bitwiseOR(-(2**32))).otherwise(permuted))
+
+    bands = [F.xxhash64(F.lit(band), *map(value, range(band, bins, BANDS))) for band in range(BANDS)]
+    contenders = drawn.where((F.col("draw") <= F.col("cutoff")) | (F.col("start") == 1))
+    return contenders.groupBy(*line).agg(F.array(*bands).alias("bands")).withColumn("node", F.monotonically_increasing_id())
+
+
+def _highest_contender(bins: int) -> Column:
+    """The draw above which a shingle of ``line`` is not expected to be the least of its bin.
+
+    The length of the distinct words stands in for the number of distinct shingles, so a line that repeats itself
+    keeps enough contenders. A word counts as one shingle's length at most, as it may repeat itself too.
+    """
+    words = F.array_distinct(F.split("line", " "))
+    variety = F.least(F.length("line"), F.array_size(words) * SHINGLE_CHARS)
+    return F.ceil(2**32 * bins * CONTENDERS_PER_BIN / variety)
 
 
 def _shingle_starts(wide: Column) -> Column:
@@ -101,7 +118,7 @@ def _shingle_hash(wide: Column, start: Column) -> Column:
 
 def _shingle_set(line: Column) -> Column:
     def hashes(wide: Column) -> Column:
-        return F.array_distinct(F.transform(_shingle_starts(wide), lambda start: _shingle_hash(wide, start)))
+        return F.transform(_shingle_starts(wide), lambda start: _shingle_hash(wide, start))
 
     # The array of one item binds the encoded line to a variable, so that it is not encoded again for each shingle.
-    return F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0]
+    return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0])

@@ -47,40 +47,50 @@ def similar_components(sets: Sets, buckets: DataFrame, percent: int, proposals:
     """The ``root`` of each ``node`` but the roots, linking sets with a Jaccard similarity of ``percent`` or more."""
     if not 0 < percent <= 100:
         raise ValueError("The similarity must be above 0 and at most 100 percent")
+    linker = _Linker(sets, percent)
     firsts = buckets.groupBy("node").agg(F.min("first"))
-    roots = connected_components(_confirm(firsts if proposals is None else firsts.union(proposals), sets, percent))
-    divided = _divided_buckets(buckets, roots)
-    if is_empty(divided):
-        return roots
-    index = _prefix_index(materialize(divided.where(F.col("members") > CROWD).select("node").distinct()), sets, percent)
-    candidates = _small_bucket_pairs(divided)
-    if not is_empty(index):
-        roots = _extend(roots, _confirm(candidates.union(_central_pairs(index, roots)), sets, percent))
-        candidates = _remaining_pairs(index, roots)
-    return _extend(roots, _confirm(candidates, sets, percent))
-
-
-def _extend(roots: DataFrame, links: DataFrame) -> DataFrame:
-    return roots if is_empty(links) else connected_components(roots.union(links))
-
-
-@self_contained
-def _confirm(candidates: DataFrame, sets: Sets, percent: int) -> DataFrame:
-    """The pairs of nodes, given as two columns, whose whole sets are similar enough."""
-    ends = F.least(*candidates.columns).alias("one"), F.greatest(*candidates.columns).alias("other")
-    pairs = materialize(candidates.select(*ends).where(F.col("one") != F.col("other")).distinct())
-    if is_empty(pairs):
-        return pairs
-    # Stored pairs are tiny beside the work that each stands for, so they are dealt out before they get their sets.
-    pairs = pairs.repartition(shuffle_tasks(pairs), "one", "other")
-    for end in ("other", "one"):
-        pairs = lookup(pairs, sets.rows.select(F.col("node").alias(end), F.col("content").alias(f"{end}_content")), [end])
-    one, other = (sets.elements(F.col(f"{end}_content")).alias(f"{end}_set") for end in ("one", "other"))
-    common, sizes = F.size(F.array_intersect("one_set", "other_set")), F.size("one_set") + F.size("other_set")
-    similar = common.cast("long") * (100 + percent) >= sizes.cast("long") * percent
-    # Storing the verdicts keeps the optimizer from building the sets anew for each use in a filter.
-    verdicts = materialize(pairs.select("one", "other", one, other).select("one", "other", similar.alias("similar")))
-    return verdicts.where("similar").drop("similar")
+    linker.try_pairs(firsts if proposals is None else firsts.union(proposals))
+    divided = _divided_buckets(buckets, linker.roots)
+    crowded = materialize(divided.where(F.col("members") > CROWD).select("node").distinct())
+    if is_empty(crowded):
+        linker.try_pairs(_small_bucket_pairs(divided))
+    else:
+        index = _prefix_index(crowded, sets, percent)
+        linker.try_pairs(_small_bucket_pairs(divided).union(_central_pairs(index, linker.roots)))
+        linker.try_pairs(_remaining_pairs(index, linker.roots))
+    return linker.roots
+
+
+class _Linker:
+    """A union-find whose ``roots`` grow as candidates are confirmed. No pair is compared twice."""
+
+    def __init__(self, sets: Sets, percent: int):
+        self._sets, self._percent = sets, percent
+        self._tried: list[DataFrame] = []
+        self.roots = sets.rows.select("node", F.col("node").alias("root")).limit(0)
+
+    def try_pairs(self, candidates: DataFrame) -> None:
+        """Link those pairs of nodes, given as two columns, whose whole sets are similar enough."""
+        ends = F.least(*candidates.columns).alias("one"), F.greatest(*candidates.columns).alias("other")
+        pairs = candidates.select(*ends).where(F.col("one") != F.col("other")).distinct()
+        for earlier in self._tried:
+            pairs = lookup(pairs, earlier, ["one", "other"], "left_anti")
+        if is_empty(pairs := materialize(pairs)):
+            return
+        self._tried.append(verdicts := self._compare(pairs))
+        self.roots = connected_components(self.roots.union(verdicts.where("similar").drop("similar")))
+
+    @self_contained
+    def _compare(self, pairs: DataFrame) -> DataFrame:
+        # Pairs are tiny beside the work that each stands for, so they are dealt out before they get their sets.
+        pairs = pairs.repartition(shuffle_tasks(pairs), "one", "other")
+        for end in ("other", "one"):
+            pairs = lookup(pairs.withColumn("node", F.col(end)), self._sets.rows, ["node"])
+            pairs = pairs.withColumnRenamed("content", f"{end}_content")
+        pairs = pairs.withColumns({f"{end}_set": self._sets.elements(F.col(f"{end}_content")) for end in ("one", "other")})
+        common, sizes = F.size(F.array_intersect("one_set", "other_set")), F.size("one_set") + F.size("other_set")
+        similar = common.cast("long") * (100 + self._percent) >= sizes.cast("long") * self._percent
+        return pairs.select("one", "other", similar.alias("similar"))
 
 
 @self_contained
@@ -105,8 +115,6 @@ def _prefix_index(nodes: DataFrame, sets: Sets, percent: int) -> DataFrame:
 
     All else that the two share is then among its commoner elements, which limits the other set's size to ``reach``.
     """
-    if is_empty(nodes):
-        return nodes
     chosen = lookup(sets.rows, nodes, ["node"]).repartition(shuffle_tasks(nodes), "node")
     chosen = materialize(chosen.select("node", sets.elements(F.col("content")).alias("elements")))
     entries = chosen.select("node", F.size("elements").cast("long").alias("size"), F.explode("elements").alias("element"))
