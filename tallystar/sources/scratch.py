@@ -16,10 +16,13 @@ from typing import ParamSpec
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.sources.files import TemporaryFolder
-from tallystar.sources.sizes import observe_size, remember_size
+from tallystar.sources.sizes import input_bytes, observe_size, remember_size
 
 Arguments = ParamSpec("Arguments")
 
+# Beyond one file for each core, a table gets no more than one for so many bytes that its query reads.
+INPUT_BYTES_PER_FILE = 4 * 2**20
+
 
 @dataclass
 class ScratchTable:
@@ -60,7 +63,8 @@ def materialize(rows: DataFrame) -> DataFrame:
         made.append(table)
     path, started = f"{table.folder.location}/rows", time.perf_counter()
     observed, size = observe_size(rows)
-    observed.write.parquet(path)
+    files = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // INPUT_BYTES_PER_FILE)
+    observed.coalesce(min(files, 2**31 - 1)).write.parquet(path)
     table.seconds = time.perf_counter() - started
     return remember_size(spark.read.schema(rows.schema).parquet(path), size)
 

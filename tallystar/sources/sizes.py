@@ -20,6 +20,12 @@ def file_bytes(stored: DataFrame) -> int:
     return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that a query reads. Spark takes any other source for boundless."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(leaves.apply(at).computeStats().sizeInBytes() for at in range(leaves.size()))
+
+
 def decoded_bytes(stored: DataFrame) -> int:
     """The sum of the rows' widths. It takes a scan, unless it was observed while the rows were written."""
     if stored not in _measured:
