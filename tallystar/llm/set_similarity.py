@@ -25,6 +25,7 @@ from tallystar.sources.scratch import materialize, self_contained
 
 # A bucket with more members is searched through an index. That changes the work, and never the result.
 CROWD = 8
+PAIRS_PER_LANE = 64
 
 
 @dataclass(frozen=True)
@@ -82,11 +83,15 @@ class _Linker:
 
     @self_contained
     def _compare(self, pairs: DataFrame) -> DataFrame:
-        # Pairs are tiny beside the work that each stands for, so they are dealt out before they get their sets.
-        pairs = pairs.repartition(shuffle_tasks(pairs), "one", "other")
+        """Only the sets that the pairs name are shuffled. One that is in many pairs is copied into many lanes."""
+        ends = pairs.select(F.explode(F.array("one", "other")).alias("node"))
+        needed = materialize(ends.groupBy("node").agg(F.ceil(F.count("*") / PAIRS_PER_LANE).alias("lanes")))
+        every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+        contents = lookup(self._sets.rows, needed, ["node"]).select("node", every_lane, "content").hint("merge")
         for end in ("other", "one"):
-            pairs = lookup(pairs.withColumn("node", F.col(end)), self._sets.rows, ["node"])
-            pairs = pairs.withColumnRenamed("content", f"{end}_content")
+            pairs = lookup(pairs.withColumn("node", F.col(end)), needed, ["node"])
+            pairs = pairs.withColumn("lane", F.pmod(F.xxhash64("one", "other"), "lanes")).drop("lanes")
+            pairs = pairs.join(contents, ["node", "lane"]).withColumnRenamed("content", f"{end}_content")
         pairs = pairs.withColumns({f"{end}_set": self._sets.elements(F.col(f"{end}_content")) for end in ("one", "other")})
         common, sizes = F.size(F.array_intersect("one_set", "other_set")), F.size("one_set") + F.size("other_set")
         similar = common.cast("long") * (100 + self._percent) >= sizes.cast("long") * self._percent
