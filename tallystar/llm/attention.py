@@ -7,8 +7,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Attention scores are clipped to this size, and the hidden state is bounded, so no softmax needs its maximum.
-_SCORE_LIMIT = np.float32(30)
+# Attention scores are capped, and the hidden state is bounded, so no softmax needs to subtract its maximum.
+_SCORE_CAP = 30
+_TINY = 1e-30
 
 
 class Shape(NamedTuple):
@@ -54,76 +55,93 @@ def initial_parameters(shape: Shape, class_shares: np.ndarray, seed: int) -> np.
     return flat
 
 
-class Pass:
-    """One forward pass over a batch of windows, an integer array with a row of ``context`` inputs for each.
+class Attention:
+    """The network over a flat vector of parameters. A batch of ``windows`` has a row of ``context`` inputs for each.
 
-    Sums along a short last axis are written as products with ones, which is several times faster in numpy.
+    Sums along a short last axis are written as products with ones, and the classes run down the rows, because
+    numpy is fast only along a long, contiguous axis.
     """
 
-    def __init__(self, weights: Weights, windows: np.ndarray):
-        self._weights, self._windows = weights, windows
-        context, width = weights.positions.shape
-        self._inputs = weights.tokens.take(windows, axis=0)
-        self._inputs += weights.positions
-        self._inputs_across = np.ascontiguousarray(self._inputs.transpose(0, 2, 1))
-        rows = self._inputs.reshape(-1, width)
-        self._queries = (rows @ (weights.query_key / math.sqrt(width))).reshape(self._inputs.shape)
-        attention = self._queries @ self._inputs_across
-        np.exp(attention.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=attention), out=attention)
-        attention *= np.tri(context, dtype=attention.dtype)
-        attention /= _row_totals(attention)
-        self._attention = attention
-        self._gathered = (attention @ self._inputs).reshape(-1, width)
-        hidden = self._gathered @ weights.value
-        hidden += rows
-        self._hidden = np.tanh(hidden, out=hidden)
-        # A row for each class and a column for each position, so that the long axis is the contiguous one.
-        odds = weights.output.T @ hidden.T
-        odds += weights.bias[:, None]
-        self._odds = np.exp(odds, out=odds)
-        self._totals = np.ones(len(odds), odds.dtype) @ odds
-
-    def log_probabilities(self, targets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of the probability of each position's target class."""
-        odds = np.maximum(self._odds.take(self._cells(targets)), np.finfo(self._odds.dtype).tiny)
-        return (np.log(odds) - np.log(self._totals)).reshape(targets.shape)
-
-    def gradient(self, targets: np.ndarray) -> np.ndarray:
-        """The gradient of the summed cross-entropy, as a flat vector. The pass is used up by it."""
-        weights, inputs, attention = self._weights, self._inputs, self._attention
-        width = inputs.shape[-1]
-        d_logits = np.multiply(self._odds, 1 / self._totals, out=self._odds)
-        d_logits.ravel()[self._cells(targets)] -= 1
-        d_hidden = d_logits.T @ weights.output.T
-        d_hidden *= 1 - self._hidden * self._hidden
+    def __init__(self, parameters: np.ndarray, shape: Shape):
+        self._weights, self._shape = unflatten(parameters, shape), shape
+        self._ones = np.ones((shape.context, shape.context), parameters.dtype)
+        # The causal mask: a later position's score is capped at minus infinity.
+        self._caps = np.where(np.tri(shape.context), _SCORE_CAP, -np.inf).astype(parameters.dtype)
+
+    def log_probabilities(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The natural log probability of the target classes, which belong to the last positions of the windows."""
+        state = self._forward(windows, self._shape.context - targets.shape[1])
+        odds = state.odds.take(_cells(targets)) * state.priors.take(targets.ravel())
+        return np.log(odds / state.totals + _TINY).reshape(targets.shape)
+
+    def gradient(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The gradient of the cross-entropy, summed over all positions, as a flat vector."""
+        weights, width = self._weights, self._shape.width
+        inputs, across, queries, attention, gathered, hidden, priors, odds, totals = self._forward(windows, 0)
+        # The errors of the logits are these times the priors, which are multiplied into smaller arrays instead.
+        odds *= 1 / totals
+        odds.ravel()[_cells(targets)] -= (1 / priors).take(targets.ravel())
+        d_hidden = odds.T @ np.ascontiguousarray((weights.output * priors).T)
+        d_output = (odds @ hidden).T * priors
+        d_hidden *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
         d_gathered = (d_hidden @ weights.value.T.copy()).reshape(inputs.shape)
-        d_scores = d_gathered @ self._inputs_across
-        d_scores -= _row_totals(d_scores * attention)
+        d_scores = d_gathered @ across
+        d_scores -= self._row_totals(d_scores * attention)
         d_scores *= attention
         d_queries = (d_scores @ inputs).reshape(-1, width)
         d_inputs = (d_queries @ (weights.query_key.T.copy() / math.sqrt(width))).reshape(inputs.shape)
         d_inputs += d_hidden.reshape(inputs.shape)
         d_inputs += attention.transpose(0, 2, 1) @ d_gathered
-        d_inputs += d_scores.transpose(0, 2, 1) @ self._queries
+        d_inputs += d_scores.transpose(0, 2, 1) @ queries
         gradient = Weights(
-            tokens=_add_rows(np.zeros_like(weights.tokens), self._windows.ravel(), d_inputs.reshape(-1, width)),
+            tokens=_add_rows(np.zeros_like(weights.tokens), windows.ravel(), d_inputs.reshape(-1, width)),
             positions=d_inputs.sum(axis=0),
             query_key=inputs.reshape(-1, width).T @ d_queries / math.sqrt(width),
-            value=self._gathered.T @ d_hidden,
-            output=(d_logits @ self._hidden).T,
-            bias=d_logits @ np.ones(targets.size, d_logits.dtype),
+            value=gathered.T @ d_hidden,
+            output=d_output,
+            bias=odds @ np.ones_like(totals) * priors,
         )
-        return np.concatenate([part.ravel() for part in gradient])
-
-    @staticmethod
-    def _cells(targets: np.ndarray) -> np.ndarray:
-        return targets.ravel() * targets.size + np.arange(targets.size)
-
-
-def _row_totals(squares: np.ndarray) -> np.ndarray:
-    """Each row's sum in every place of the row."""
-    side = squares.shape[-1]
-    return (squares.reshape(-1, side) @ np.ones((side, side), squares.dtype)).reshape(squares.shape)
+        return np.concatenate(gradient, axis=None)
+
+    def _forward(self, windows: np.ndarray, first: int) -> _State:
+        """Predict from position ``first`` on. Earlier positions are only attended to."""
+        weights, width = self._weights, self._shape.width
+        inputs = weights.tokens.take(windows, axis=0)
+        inputs += weights.positions
+        across = np.ascontiguousarray(inputs.transpose(0, 2, 1))
+        asking = inputs[:, first:].reshape(-1, width)
+        queries = (asking @ (weights.query_key / math.sqrt(width))).reshape(len(windows), -1, width)
+        attention = queries @ across
+        np.exp(np.minimum(attention, self._caps[first:], out=attention), out=attention)
+        attention /= self._row_totals(attention) + _TINY
+        gathered = (attention @ inputs).reshape(-1, width)
+        hidden = gathered @ weights.value
+        hidden += asking
+        odds = weights.output.T @ np.tanh(hidden, out=hidden).T
+        priors = np.exp(weights.bias)
+        return _State(inputs, across, queries, attention, gathered, hidden, priors, odds, priors @ np.exp(odds, out=odds))
+
+    def _row_totals(self, rows: np.ndarray) -> np.ndarray:
+        """Each row's sum in every place of the row."""
+        return (rows.reshape(-1, len(self._ones)) @ self._ones).reshape(rows.shape)
+
+
+class _State(NamedTuple):
+    """A class's probability at a position is its entry of ``priors`` times that of ``odds``, over that of ``totals``."""
+
+    inputs: np.ndarray
+    across: np.ndarray
+    queries: np.ndarray
+    attention: np.ndarray
+    gathered: np.ndarray
+    hidden: np.ndarray
+    priors: np.ndarray
+    odds: np.ndarray
+    totals: np.ndarray
+
+
+def _cells(targets: np.ndarray) -> np.ndarray:
+    return targets.ravel() * targets.size + np.arange(targets.size)
 
 
 def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> np.ndarray:

@@ -1,272 +1,93 @@
-"""Scoring documents with a causal self-attention model over subwords, beside a word unigram model.
-
-A subword's probability is that of its class, which the network predicts from the subwords before it, times its
-share of the class in the corpus. All counts come from all training documents, and the network is trained on each
-of them once: in a round, every task trains a copy on its own documents, and the copies are then averaged.
-"""
+"""Scoring documents with a causal self-attention model over subwords, beside a word unigram model."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.arrays import as_lists, flatten, list_sums, offsets_of, owners, ranges
-from tallystar.llm.attention import Adam, Pass, Shape, initial_parameters, unflatten
+from tallystar.llm.arrays import as_lists, list_sums
+from tallystar.llm.attention import Shape
 from tallystar.llm.bpe import BytePairCodec
 from tallystar.llm.columns import pack, unpack
-from tallystar.llm.tasks import per_text, share, sum_over_tasks
-from tallystar.llm.words import Words, hash_each, split_words
+from tallystar.llm.lexicon import LEXICON_WORDS, Lexicon, WordCounts
+from tallystar.llm.subword_model import SMOOTHING, SubwordModel, pack_ids, train_subword_model, unpack_ids
+from tallystar.llm.tasks import per_text, share
+from tallystar.llm.words import split_words
 from tallystar.operators.joins import lookup
 from tallystar.sources.scratch import materialize, self_contained
 
-SMOOTHING = 0.1
-# Each round trains on its share of the documents at its learning rate. The copies start alike from a short round.
-ROUNDS = ((0.15, 0.02), (0.85, 0.005))
-BATCH_TOKENS = 2048
-# When scoring, a window repeats this share of the one before it as context.
-OVERLAP = 0.25
-
-# At most so many words, none longer than this, are broadcast. All others get their counts by a join.
-LEXICON_WORDS = 2**19
-LEXICON_WORD_BYTES = 32
-# Copies of the network are added up as integers with this scale, so that their order does not matter.
-_FIXED_POINT = 2**20
-
-
-class Lexicon:
-    """The commonest words with their counts and subwords. The id after the codec's last one ends a text."""
-
-    def __init__(self, table: pa.Table, codec: BytePairCodec):
-        self._words, self._subwords = table["word"].combine_chunks(), table["subwords"].combine_chunks()
-        self._hashes = hash_each(self._words)
-        self._codec = codec
-        self.counts = table["count"].to_numpy()
-        self.end = codec.size
-
-    @cached_property
-    def _index(self) -> pd.Series:
-        places = pd.Series(np.arange(len(self._hashes)), self._hashes)
-        return places[~places.index.duplicated()]
-
-    def find(self, words: pa.Array) -> np.ndarray:
-        """The place of each word, or -1."""
-        places = self._index.reindex(hash_each(words), fill_value=-1).to_numpy()
-        same = pc.equal(self._words.take(pa.array(places, mask=places < 0)), words).fill_null(False)
-        return np.where(same, places, -1)
-
-    def subwords(self, words: Words, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and offsets of the texts, each with its end. ``places`` are those of the distinct words."""
-        listed = places >= 0
-        spelled = [self._subwords.take(places[listed]), _spell(self._codec, words.distinct.filter(~listed))]
-        rows = np.where(listed, np.cumsum(listed), listed.sum() + np.cumsum(~listed)) - 1
-        ids, ends = flatten(pa.concat_arrays([part.cast(spelled[1].type) for part in spelled]).take(rows[words.codes]))
-        return np.insert(ids, ends[words.offsets[1:]], self.end), ends[words.offsets] + np.arange(len(words.offsets))
-
-
-class Network(NamedTuple):
-    """The network's parameters, and for each subword its ``embedding``, its ``group`` and its log share of that."""
-
-    shape: Shape
-    parameters: np.ndarray
-    embedding: np.ndarray
-    group: np.ndarray
-    log_share: np.ndarray
-
-
-@dataclass(frozen=True)
-class Scorer:
-    """What was learned: the table of ``word`` and ``count``, its totals, and the two broadcast parts."""
-
-    counts: DataFrame
-    documents: int
-    tokens: int
-    distinct_tokens: int
-    lexicon: Broadcast
-    network: Network
-
-
-def fit_scorer(
-    training: DataFrame, codec: BytePairCodec, shape: Shape = Shape(), lexicon_words: int = LEXICON_WORDS, seed: int = 0
-) -> Scorer:
-    """Learn from every whole ``text``, with A-Z as lower case. Null counts as empty, and repeated rows count again.
-
-    The network depends on how the rows are partitioned, since each task trains a copy. Nothing else does.
-    """
-    spark, texts = training.sparkSession, training.select("text")
-    counted = texts.mapInArrow(_count_words, "word string, count long")
-    counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    # Counts that add up to n take fewer than sqrt(2n) different values.
-    histogram = sorted(map(tuple, counts.groupBy("count").agg(F.count("*")).collect()), reverse=True)
-    documents = texts.count()
-    shared_codec = share(spark, codec)
-    lexicon = share(spark, Lexicon(_commonest_words(counts, histogram, lexicon_words, shared_codec), codec))
-    network = _untrained_network(np.append(_count_subwords(counts, shared_codec), documents), codec, shape, seed)
-    draw, drawn = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(2**20)) / 2**20, 0.0
-    for portion, rate in ROUNDS:
-        network = _train(network, texts.where((draw >= drawn) & (draw < drawn + portion)), lexicon, rate, seed)
-        drawn += portion
-    tokens = documents + sum(count * words for count, words in histogram)
-    return Scorer(counts, documents, tokens, min(documents, 1) + sum(words for _, words in histogram), lexicon, network)
-
 
 @self_contained
-def score_texts(docs: DataFrame, scorer: Scorer) -> DataFrame:
-    """Replace ``text`` by its log10 probabilities: ``score`` under the network and ``base_score`` under the unigrams.
-
-    Also adds ``n_tokens``, the words and one end; ``n_known``, those seen in training; and ``train_tokens``. A null
-    or empty text is an end alone. A long one is scored whole, window by window. Each row is scored on its own,
-    repeated or not. No rows give no rows. Columns named like the new ones are replaced.
+def score_texts(
+    docs: DataFrame,
+    trains: Column,
+    codec: BytePairCodec,
+    shape: Shape = Shape(),
+    lexicon_words: int = LEXICON_WORDS,
+    seed: int = 0,
+) -> DataFrame:
+    """Learn from all rows where ``trains`` holds, and replace every row's ``text`` by its log10 probabilities.
+
+    ``score`` is that under the attention model, and ``base_score`` that under smoothed word counts. A-Z count as
+    lower case. Also adds ``n_tokens``, the words and one end; ``n_known``, those seen in training; and
+    ``train_tokens``. Up to ``lexicon_words`` counts are broadcast and all others joined, which changes no result.
+
+    A null or empty text is an end alone, and a long one is scored whole, window by window. Repeated rows train
+    again and get the same scores. Without training rows nothing is known and all subwords are equally likely. No
+    rows give no rows. Columns named like the new ones are replaced.
     """
-    lexicon, network = scorer.lexicon, share(docs.sparkSession, scorer.network)
-    fields = "words long, listed_log double, unlisted array<string>, score double"
-    found = per_text(lambda texts: _score(texts, lexicon.value, network.value), "text", fields)
-    without_text = F.col("row").withField("text", F.lit("")).alias("row")
-    scored = pack(docs, found=found).select(without_text, "found.*", F.monotonically_increasing_id().alias("row_no"))
-    scored = materialize(scored)
-    unlisted = lookup(scored.select("row_no", F.explode("unlisted").alias("word")), scorer.counts, ["word"])
-    gain = F.log10(F.col("count") / SMOOTHING + 1).cast("decimal(18,15)")
-    gains = materialize(unlisted.groupBy("row_no").agg(F.count("*").alias("known"), F.sum(gain).alias("gain")))
-    n_tokens, n_unlisted = F.col("words") + 1, F.size("unlisted")
-    numerators = F.col("listed_log") + n_unlisted * math.log10(SMOOTHING) + F.zeroifnull("gain").cast("double")
-    denominator = math.log10(scorer.tokens + SMOOTHING * (scorer.distinct_tokens + 1))
+    words = WordCounts(docs.where(trains))
+    lexicon = share(docs.sparkSession, words.lexicon(codec, lexicon_words))
+    fields = "words long, listed_log double, unlisted array<string>, subwords binary"
+    packed = pack(docs, trains=trains, found=per_text(lambda texts: _encode(texts, lexicon.value), "text", fields))
+    row, row_no = F.col("row").withField("text", F.lit("")).alias("row"), F.monotonically_increasing_id().alias("row_no")
+    encoded = materialize(packed.select(row, row_no, "trains", "found.*"))
+
+    training = encoded.where("trains").select("subwords")
+    model = share(docs.sparkSession, train_subword_model(training, codec, shape, seed))
+    scored = encoded.withColumn("score", per_text(lambda ids: _score(ids, model.value), "subwords", "double"))
+    scored = materialize(scored.withColumn("unlisted", F.size("unlisted")).drop("subwords"))
+
+    ends, n_tokens = training.count(), F.col("words") + 1
+    numerators = F.col("listed_log") + F.col("unlisted") * math.log10(SMOOTHING) + F.zeroifnull("gain").cast("double")
+    denominator = math.log10(words.total + ends + SMOOTHING * (words.distinct + min(ends, 1) + 1))
     return unpack(
-        lookup(scored, gains, ["row_no"], "left"),
+        lookup(scored, _unlisted_counts(encoded, words), ["row_no"], "left"),
         n_tokens=n_tokens,
-        n_known=F.col("words") - n_unlisted + F.zeroifnull("known") + min(scorer.documents, 1),
-        train_tokens=F.lit(scorer.tokens).cast("long"),
-        base_score=numerators + math.log10(scorer.documents + SMOOTHING) - n_tokens * denominator,
+        n_known=F.col("words") - F.col("unlisted") + F.zeroifnull("known") + min(ends, 1),
+        train_tokens=F.lit(words.total + ends).cast("long"),
+        base_score=numerators + math.log10(ends + SMOOTHING) - n_tokens * denominator,
         score=F.col("score"),
     ).drop("text")
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counted = pc.value_counts(pc.ascii_split_whitespace(pc.ascii_lower(batch["text"])).flatten())
-        yield pa.record_batch(counted.flatten(), ["word", "count"]).filter(pc.not_equal(counted.field(0), ""))
-
-
-def _spell(codec: BytePairCodec, words: pa.Array) -> pa.ListArray:
-    """The subwords of each word after a space."""
-    nothing, space = (pa.scalar(text, words.type) for text in ("", " "))
-    return codec.encode(pc.binary_join_element_wise(nothing, words, space)).cast(pa.list_(pa.int32()))
-
-
-def _commonest_words(counts: DataFrame, histogram: list[tuple[int, int]], most: int, codec: Broadcast) -> pa.Table:
-    within = np.cumsum([words for _, words in histogram]) <= most
-    too_rare = next((count for (count, _), fits in zip(histogram, within) if not fits), 0)
-    common = counts.where((F.col("count") > too_rare) & (F.octet_length("word") <= LEXICON_WORD_BYTES))
-    return common.withColumn("subwords", per_text(lambda words: _spell(codec.value, words), "word", "array<int>")).toArrow()
-
-
-def _count_subwords(counts: DataFrame, codec: Broadcast) -> np.ndarray:
-    size = codec.value.size
-
-    def count(pieces: Iterator[pa.RecordBatch]) -> np.ndarray:
-        totals = np.zeros(size, np.int64)
-        for piece in pieces:
-            ids, offsets = flatten(_spell(codec.value, piece["text"]))
-            np.add.at(totals, ids, piece["count"].to_numpy()[owners(offsets)])
-        return totals
-
-    return sum_over_tasks(counts.withColumnRenamed("word", "text"), count, size)
-
-
-def _untrained_network(counts: np.ndarray, codec: BytePairCodec, shape: Shape, seed: int) -> Network:
-    """Common subwords get an embedding of their own and a class that they share with few.
-
-    The classes are stretches of equal root frequency, among the subwords that start a word and then among the rest.
-    """
-    weights = counts + SMOOTHING
-    starts_word = np.append(pc.starts_with(codec.spellings, " "), True)
-    order = np.lexsort((-counts, ~starts_word))
-    roots = np.sqrt(counts[order])
-    group, rank = np.empty((2, len(counts)), np.intp)
-    group[order] = (np.cumsum(roots) - roots) * shape.classes // (roots.sum() + 1)
-    rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
-    own = shape.embeddings - shape.classes
-    masses = np.bincount(group, weights, shape.classes)
-    parameters = initial_parameters(shape, np.maximum(masses / masses.sum(), 1e-9), seed)
-    return Network(shape, parameters, np.where(rank < own, rank, own + group), group, np.log(weights / masses[group]))
-
-
-def _train(network: Network, texts: DataFrame, lexicon: Broadcast, rate: float, seed: int) -> Network:
-    """One round. Each copy's change counts by the number of steps that it took."""
-    start = share(texts.sparkSession, network)
-
-    def train_copy(pieces: Iterator[pa.RecordBatch]) -> np.ndarray:
-        parameters, steps = start.value.parameters.copy(), 0
-        weights, optimizer = unflatten(parameters, start.value.shape), Adam(parameters, rate)
-        random = np.random.default_rng(seed)
-        for piece in pieces:
-            words = split_words(pc.ascii_lower(piece["text"]))
-            ids, _ = lexicon.value.subwords(words, lexicon.value.find(words.distinct))
-            for inputs, targets in _training_batches(start.value, ids, random):
-                optimizer.step(Pass(weights, inputs).gradient(targets))
-                steps += 1
-        return steps * np.append(np.rint((parameters - start.value.parameters) * _FIXED_POINT).astype(np.int64), 1)
-
-    totals = sum_over_tasks(texts, train_copy, network.shape.size + 1)
-    change = totals[:-1] / (max(totals[-1], 1) * _FIXED_POINT)
-    return network._replace(parameters=(network.parameters + change).astype(np.float32))
-
-
-def _training_batches(
-    network: Network, ids: np.ndarray, random: np.random.Generator
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The texts end to end, cut into windows and shuffled. The last window is filled up from the first text."""
-    context = network.shape.context
-    count = -(-len(ids) // context)
-    inputs = np.resize(network.embedding.take(np.roll(ids, 1)), (count, context))
-    targets = np.resize(network.group.take(ids), (count, context))
-    for rows in np.array_split(random.permutation(count), -(-len(ids) // BATCH_TOKENS)):
-        yield inputs[rows], targets[rows]
+def _unlisted_counts(encoded: DataFrame, words: WordCounts) -> DataFrame:
+    """How many of each row's unlisted words are ``known``, and the ``gain`` of their logarithms over unknown ones."""
+    counted = lookup(encoded.select("row_no", F.explode("unlisted").alias("word")), words.table, ["word"])
+    gain = F.log10(F.col("count") / SMOOTHING + 1).cast("decimal(18,15)")
+    return materialize(counted.groupBy("row_no").agg(F.count("*").alias("known"), F.sum(gain).alias("gain")))
 
 
-def _score(texts: pa.Array, lexicon: Lexicon, network: Network) -> pa.StructArray:
+def _encode(texts: pa.Array, lexicon: Lexicon) -> pa.StructArray:
     words = split_words(pc.ascii_lower(texts))
     places = lexicon.find(words.distinct)
     logs = np.zeros(len(places))
     logs[places >= 0] = np.log10(lexicon.counts[places[places >= 0]] + SMOOTHING)
     unlisted = np.flatnonzero((places < 0)[words.codes])
-    ids, offsets = lexicon.subwords(words, places)
     columns = {
         "words": words.counts,
         "listed_log": list_sums(logs[words.codes], words.offsets),
         "unlisted": as_lists(words.distinct.take(words.codes[unlisted]), np.searchsorted(unlisted, words.offsets)),
-        "score": list_sums(token_log_probabilities(network, ids, offsets), offsets) / math.log(10),
+        "subwords": pack_ids(*lexicon.subwords(words, places), lexicon.codec.size),
     }
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
-def token_log_probabilities(network: Network, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The natural log probability of every token of some texts, each of which closes with the end token.
-
-    A text's first window scores all its places, and each later one those that the window before did not reach.
-    What follows a text inside its last window is harmless, because attention only looks back.
-    """
-    context = network.shape.context
-    overlap = int(context * OVERLAP)
-    counts = np.maximum(-(-(np.diff(offsets) - overlap) // (context - overlap)), 1)
-    text, number = owners(offsets_of(counts)), ranges(0, counts)
-    starts = offsets[text] + number * (context - overlap)
-    inputs, targets = (
-        np.lib.stride_tricks.sliding_window_view(np.pad(values, (0, context)), context)
-        for values in (network.embedding.take(np.roll(ids, 1)), network.group.take(ids))
-    )
-    weights = unflatten(network.parameters, network.shape)
-    batches = np.array_split(starts, -(-len(starts) * context // BATCH_TOKENS))
-    logs = np.concatenate([Pass(weights, inputs[rows]).log_probabilities(targets[rows]) for rows in batches])
-    place = np.arange(context)
-    scored = ((number == 0)[:, None] | (place >= overlap)) & (place < (offsets[text + 1] - starts)[:, None])
-    return logs[scored] + network.log_share.take(ids)
+def _score(packed: pa.Array, model: SubwordModel) -> pa.Array:
+    ids, offsets = unpack_ids(packed, len(model.group) - 1)
+    return pa.array(list_sums(model.log_probabilities(ids, offsets), offsets) / math.log(10))

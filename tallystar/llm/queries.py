@@ -9,7 +9,7 @@ from tallystar.llm.columns import word_count
 from tallystar.llm.embedding_dedup import link_near_vectors
 from tallystar.llm.language_id import fit_language_model, identify_languages
 from tallystar.llm.line_dedup import remove_duplicate_lines
-from tallystar.llm.lm_scoring import fit_scorer, score_texts
+from tallystar.llm.lm_scoring import score_texts
 from tallystar.llm.mixing import cycling_weights, plan_mix
 from tallystar.llm.near_dedup import find_near_duplicates
 from tallystar.llm.sharding import assign_shards
@@ -88,7 +88,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Score every document with the language models that nine tenths of them have trained."""
     docs = read_documents(spark, data_dir).select("doc_id", held_out(SCORING_FOLDS).alias("held_out"), "text")
-    return score_texts(docs, fit_scorer(docs.where(~F.col("held_out")), load_codec(tokenizer_path)))
+    return score_texts(docs, ~F.col("held_out"), load_codec(tokenizer_path))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,11 +31,11 @@ def per_text(compute: Callable[[pa.Array], pa.Array], texts: Column | str, retur
 
 def map_pieces(rows: DataFrame, compute: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Turn each piece of rows with a ``text`` into any number of rows, which are given as a dictionary of columns."""
-    return rows.mapInArrow(lambda batches: (pa.record_batch(compute(piece)) for piece in in_pieces(batches)), schema)
 
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(compute(batch[piece])) for batch in batches for piece in _pieces(batch["text"]))
 
-def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[piece] for batch in batches for piece in _pieces(batch["text"]))
+    return rows.mapInArrow(apply, schema)
 
 
 def _pieces(texts: pa.Array) -> list[slice]:
@@ -44,13 +44,14 @@ def _pieces(texts: pa.Array) -> list[slice]:
     return [slice(start, end) for start, end in zip(starts, [*starts[1:], len(texts)])]
 
 
-def sum_over_tasks(rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
-    """Add up the integer vector that each task makes of its pieces. A tree of tasks does so, in any order."""
+def sum_over_tasks(texts: DataFrame, compute: Callable[[Iterator[pa.Array]], np.ndarray], size: int) -> np.ndarray:
+    """Add up the vectors of longs that the tasks make of their pieces of one column. A tree of tasks does so."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"vector": [compute(in_pieces(batches)).astype(np.int64).tobytes()]})
+        pieces = (batch[0][piece] for batch in batches for piece in _pieces(batch[0]))
+        yield pa.record_batch({"vector": [compute(pieces).tobytes()]})
 
-    vectors = rows.mapInArrow(apply, "vector binary").rdd.map(lambda row: np.frombuffer(row.vector, np.int64))
+    vectors = texts.mapInArrow(apply, "vector binary").rdd.map(lambda row: np.frombuffer(row.vector, np.int64))
     return vectors.treeAggregate(np.zeros(size, np.int64), np.add, np.add)
 
 
