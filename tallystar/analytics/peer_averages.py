@@ -67,7 +67,7 @@ def apply_export(store: TableStore, star: Star, raw: DataFrame) -> DataFrame:
         counted = upsert(_star_responses(star), store.read(APPLIED), APPLIED.key)
         withdrawn = counted.join(added.select("response_id"), "response_id", "left_semi")
         change.replace(PEER_AVERAGES, adjusted_averages(store, added, withdrawn))
-        change.add(APPLIED, added)
+        change.upsert(APPLIED, added)
     return store.read(PEER_AVERAGES)
 
 
@@ -77,7 +77,7 @@ def refresh_peer_averages(spark: SparkSession, data_dir: str, out: str | None =
     star = read_star(spark, data_dir)
     store = TableStore(spark, out)
     states = {
-        "before": store_peer_averages(store, star),
+        "before": materialize(store_peer_averages(store, star)),
         "after": apply_export(store, star, read_table(spark, data_dir, CURRENT_EXPORT)),
     }
     before, after = (

@@ -13,16 +13,20 @@ from tallystar.notices import log_rows
 from tallystar.schema import DELIVERED_FILES
 from tallystar.sources.csv_exports import parse_csv_contents, with_header_choice, without_records
 from tallystar.sources.fields import FIELD_HEADERS
+from tallystar.sources.store import save_table
 from tallystar.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
 @job
-def read_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all delivered files as twelve text fields, each file read by its own header."""
+def read_csv_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The records of all delivered files as twelve text fields, each file read by its own header.
+
+    The files that have no records are logged, and stored as the table ``files_without_records``.
+    """
     files = read_table(spark, data_dir, DELIVERED_FILES)
-    empty = without_records(files).select("file_no", "file_name").orderBy("file_no")
+    empty = save_table(without_records(files).select("file_no", "file_name"), "files_without_records", out)
     log_rows(log, logging.WARNING, "File {file_no} ({file_name}) has no records", empty)
     return parse_csv_contents(files).records.withColumns({name: clean_text(name) for name in FIELD_HEADERS})
 

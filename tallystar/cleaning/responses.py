@@ -16,7 +16,16 @@ from pyspark.sql import functions as F
 from tallystar.functions import numbers
 from tallystar.functions.text import clean_text, is_filled, is_longer_than, strip
 from tallystar.operators.latest import latest_per_key
-from tallystar.schema import CHOICES, FACTS, MAX_NAME_LENGTH, RESPONSE_COLUMNS, RESPONSE_VALUES, USED, WANTED
+from tallystar.schema import (
+    CHOICES,
+    DIMENSIONS,
+    FACTS,
+    MAX_NAME_LENGTH,
+    RESPONSE_COLUMNS,
+    RESPONSE_VALUES,
+    USED,
+    WANTED,
+)
 from tallystar.sources.fields import FIELD_HEADERS, source_columns
 
 # Each column of a response, with the raw field that it comes from and the way that field is read.
@@ -59,6 +68,12 @@ def clean(raw: DataFrame, columns: Sequence[str] = RESPONSE_COLUMNS, keep: Seque
     return raw.select(*keep, *(cleaned(raw, column) for column in columns))
 
 
+def member_names(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Three rows for each raw row, with the ``member_name``, if any, that it gives for each ``dimension_name``."""
+    labels = [cleaned(raw, dimension.label).alias(dimension.name) for dimension in DIMENSIONS]
+    return raw.unpivot(list(keep), labels, "dimension_name", "member_name")
+
+
 def blank_tokens(raw: DataFrame, tokens: Sequence[str]) -> DataFrame:
     """The raw rows with texts such as 'NA' turned into unanswered questions."""
     if not tokens:

@@ -1,4 +1,4 @@
-"""The command line. It exits with 1 if a load was refused or any part of it was rolled back."""
+"""The command line. It exits with 1 if a load was refused, any part of it was rolled back, or a check failed."""
 
 from __future__ import annotations
 
@@ -14,9 +14,11 @@ from tallystar.cleaning.responses import blank_tokens
 from tallystar.jobs import catalogue
 from tallystar.loading.deliveries import load_deliveries
 from tallystar.loading.exports import EmptyInputError, load_export, require_rows
+from tallystar.loading.facts import merge_queue
 from tallystar.loading.files import load_files
-from tallystar.loading.layout import cluster_facts
+from tallystar.loading.layout import IN_PLACE, check_layout, cluster_facts
 from tallystar.loading.setup import open_star
+from tallystar.reports.publication import publish_reports
 from tallystar.session import build_session
 from tallystar.sources.csv_exports import CsvFiles, read_csv_files
 from tallystar.sources.store import MissingTableError, TableStore, save_table
@@ -63,13 +65,25 @@ def _workflow(args: Arguments) -> bool:
 
 def _watch(args: Arguments) -> bool:
     """Load every CSV file of a folder that has not been loaded yet."""
-    start_folder_watch(build_session(args.master), args.inbox, args.star, args.every).awaitTermination()
+    spark = build_session(args.master)
+    start_folder_watch(spark, args.inbox, args.star, args.every).awaitTermination()
+    merge_queue(TableStore(spark, args.star))
     return True
 
 
 def _cluster(args: Arguments) -> bool:
-    """Rewrite a star's facts for selective reads, folding in the loads since the last time."""
-    cluster_facts(TableStore(build_session(args.master), args.star))
+    """Rewrite a star's facts for selective reads, unless they still are arranged so."""
+    store = TableStore(build_session(args.master), args.star)
+    in_place = check_layout(store).status == IN_PLACE
+    if not (in_place or args.check):
+        cluster_facts(store)
+    return in_place or not args.check
+
+
+def _publish(args: Arguments) -> bool:
+    """Write a star's five reports and their plans to fixed paths in a folder, in place of earlier ones."""
+    spark = build_session(args.master)
+    publish_reports(spark, read_star(spark, args.star), args.out.rstrip("/")).show(truncate=False)
     return True
 
 
@@ -137,7 +151,9 @@ def _parser() -> argparse.ArgumentParser:
         loader.add_argument("--no-line-breaks", action="store_true", help="no value spans lines, so files can be split")
     watch = command("watch", _watch, inbox="the folder that CSV files arrive in", star=star)
     watch.add_argument("--every", help='keep running, and look for new files at this interval, such as "5 minutes"')
-    command("cluster", _cluster, star=star)
+    cluster = command("cluster", _cluster, star=star)
+    cluster.add_argument("--check", action="store_true", help="change nothing, and fail if the layout is not in place")
+    command("publish", _publish, star=star, out="the folder that other tools read the reports from")
     command("tables", _tables, star=star)
     command("jobs", _jobs)
     run = command("run", _run)

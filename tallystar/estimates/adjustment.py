@@ -6,18 +6,18 @@ and iterate or solve on those.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallystar.functions.constants import constant_rows
 from tallystar.jobs import job
 from tallystar.models.features import token, tokens
 from tallystar.models.ridge import fit_ridge
-from tallystar.operators.joins import lookup, with_group_totals
-from tallystar.schema import DIMENSIONS, DOUBLE, TEXT, schema_of
-from tallystar.sources.scratch import materialize
+from tallystar.operators.joins import is_small, lookup
+from tallystar.schema import DIMENSIONS
+from tallystar.sources.scratch import materialize, self_contained
 from tallystar.star import read_star
 
 RAKING_MARGINS = ("country_id", "employment_id", "age", "ed_level")
@@ -28,18 +28,40 @@ FACTORS = tuple(dimension.key for dimension in DIMENSIONS)
 EFFECT_PENALTY = 10
 
 
+@self_contained
 def rake(cells: DataFrame, margins: Sequence[str], sweeps: int) -> DataFrame:
     """Scale the cells' ``mass`` to match their ``target`` along each margin in turn, sweep after sweep."""
-    totals = {"wanted": F.sum("target"), "held": F.sum("mass")}
-    scaled = F.zeroifnull(F.try_divide(F.col("mass") * F.col("wanted"), "held"))
+    stored = materialize(cells)
+    return (_rake_in_one_task if is_small(stored) else _rake_by_factors)(stored, margins, sweeps)
+
+
+def _rake_in_one_task(cells: DataFrame, margins: Sequence[str], sweeps: int) -> DataFrame:
     for sweep in range(sweeps):
         if sweep % _SWEEPS_PER_CUT == 0:
-            cells = materialize(cells)
+            cells = (materialize(cells) if sweep else cells).coalesce(1)
         for margin in margins:
-            cells = with_group_totals(cells, [margin], **totals).withColumn("mass", scaled).drop(*totals)
+            wanted, held = (F.sum(name).over(Window.partitionBy(margin)) for name in ("target", "mass"))
+            cells = cells.withColumn("mass", F.zeroifnull(F.try_divide(F.col("mass") * wanted, held)))
     return cells
 
 
+def _rake_by_factors(cells: DataFrame, margins: Sequence[str], sweeps: int) -> DataFrame:
+    """The cells stay as they are. Each step scans them once, to renew one margin's table of factors."""
+    factors: dict[str, DataFrame] = {}
+
+    def scaled(by: Sequence[str]) -> DataFrame:
+        rows = cells
+        for margin in by:
+            rows = lookup(rows, factors[margin], [margin], nulls_match=True)
+        mass = math.prod((F.col(f"{margin}_factor") for margin in by), start=F.col("mass"))
+        return rows.withColumn("mass", mass).select(*cells.columns)
+
+    for margin in sweeps * list(margins):
+        factor = F.zeroifnull(F.try_divide(F.sum("target"), F.sum("mass"))).alias(f"{margin}_factor")
+        factors[margin] = materialize(scaled([name for name in factors if name != margin]).groupBy(margin).agg(factor))
+    return scaled(list(factors))
+
+
 @job
 def rake_salary_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight those who state a salary to resemble all respondents in country, employment, age and education."""
@@ -48,11 +70,12 @@ def rake_salary_weights(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("target"), F.count("converted_comp_yearly").alias("reporters")
     )
     raked = rake(cells.withColumn("mass", F.col("reporters").cast("double")), RAKING_MARGINS, RAKING_SWEEPS)
-    weights = materialize(raked.select(*RAKING_MARGINS, F.try_divide("mass", "reporters").alias("weight")))
-    return lookup(star.salaries_in(), weights, RAKING_MARGINS, nulls_match=True).select("response_id", "weight")
+    weighted = lookup(star.salaries_in(), raked, RAKING_MARGINS, nulls_match=True)
+    return weighted.select("response_id", (F.col("mass") / F.col("reporters")).alias("weight"))
 
 
 @job
+@self_contained
 def salary_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """By what factor each country, developer type and employment moves pay, the other two held constant.
 
@@ -68,12 +91,9 @@ def salary_effects(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("weight").alias("respondents"))
         .withColumn("token", level)
     )
-    # The model has one coefficient per dimension member, and MLlib needs them all in one vector.
-    vocabulary = sorted(row.token for row in levels.select("token").collect())
     mean = cells.agg(F.sum("logs") / F.sum("weight")).first()[0]
     described = cells.withColumns(
         {"tokens": tokens({name: F.col(name) for name in FACTORS}), "label": F.col("logs") / F.col("weight") - mean}
     )
-    effects = fit_ridge(described, vocabulary, EFFECT_PENALTY).stages[-1].coefficients.toArray().tolist()
-    solved = constant_rows(spark, zip(vocabulary, effects), schema_of(token=TEXT, effect=DOUBLE))
-    return levels.join(solved, "token").select("factor", "level_id", "respondents", F.exp("effect").alias("multiplier"))
+    solved = lookup(levels, fit_ridge(described, EFFECT_PENALTY), ["token"])
+    return solved.select("factor", "level_id", "respondents", F.exp("effect").alias("multiplier"))

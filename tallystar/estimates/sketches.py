@@ -90,7 +90,7 @@ def sketch_deliveries(store: TableStore, raw: DataFrame) -> None:
         .agg(F.count("*").alias("row_count"), F.theta_sketch_agg("response_id", DISTINCT_SKETCH_BITS).alias("sketch"))
     )
     with store.transaction() as change:
-        change.add(RESPONDENT_SKETCHES, sketches)
+        change.upsert(RESPONDENT_SKETCHES, materialize(sketches))
 
 
 def respondents_so_far(store: TableStore) -> DataFrame:

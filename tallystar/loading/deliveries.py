@@ -2,14 +2,15 @@
 
 Spark prepares what every unfinished delivery will add in a fixed number of passes, however many there are.
 The deliveries are then committed in order, two commits each: its new members, and then its facts together
-with its log entry. A delivery is finished exactly if it is in the log. That includes one that was rolled back,
-whose correction needs a new number.
+with its log entry. A delivery is finished exactly if the log has its number and the digest of its rows.
 """
 
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,89 +19,90 @@ from pyspark.sql import functions as F
 from tallystar.cleaning.responses import current_responses
 from tallystar.jobs import job
 from tallystar.loading.dimensions import new_members
-from tallystar.loading.runs import CheckedRuns, LoadReport, to_facts
-from tallystar.loading.setup import open_star
+from tallystar.loading.facts import as_queued, merge_queue
+from tallystar.loading.runs import ALREADY_LOADED, LOADED, REFUSED, CheckedRuns, LoadReport, to_facts
+from tallystar.loading.setup import copy_star, empty_star
+from tallystar.notices import log_rows
+from tallystar.operators.joins import lookup
 from tallystar.parallel import map_together
 from tallystar.schema import (
     COUNTRY,
     CURRENT_EXPORT,
+    DELIVERY_LOG,
     DEVELOPER_TYPE,
     DIMENSIONS,
     EMPLOYMENT,
-    FACTS,
-    INT,
     LEGACY_EXPORT,
-    LONG,
-    TEXT,
-    TOTAL,
-    Table,
-    schema_of,
+    QUEUED_FACTS,
 )
-from tallystar.sources.scratch import scratch_scope
+from tallystar.sources.scratch import materialize, scratch_scope
 from tallystar.sources.store import PreparedParts, TableStore
 from tallystar.sources.tables import read_table
 from tallystar.star import Star, stored_star
 
 log = logging.getLogger(__name__)
 
-DELIVERY_LOG = Table(
-    "delivery_log",
-    schema_of(
-        batch_no=INT,
-        status=TEXT,
-        rows_read=LONG,
-        rows_skipped=LONG,
-        ids_inserted=LONG,
-        ids_updated=LONG,
-        countries=LONG,
-        employments=LONG,
-        developer_types=LONG,
-        facts=LONG,
-        salary_total=TOTAL,
-    ),
-    comment="Every finished delivery, with the size of the star after it",
-)
 _SIZE_COLUMNS = {COUNTRY: "countries", EMPLOYMENT: "employments", DEVELOPER_TYPE: "developer_types"}
 
 
+@scratch_scope()
 def load_deliveries(
     store: TableStore, raw: DataFrame, should_stop: Callable[[int], bool] = lambda batch_no: False
 ) -> LoadReport | None:
-    """Load every ``batch_no`` that the log lacks, in ascending order, each entirely or not at all.
+    """Load every unfinished ``batch_no`` in ascending order, each entirely or not at all.
 
+    A finished delivery is passed over and reported with its outcome. One that was rolled back loads once it is
+    corrected. But any whose number is not above all that have loaded is refused, as it could undo newer facts.
     ``should_stop`` is asked between each delivery's two commits. A stopped load returns no report.
     """
-    finished = [batch_no for (batch_no,) in store.read(DELIVERY_LOG).select("batch_no").collect()]
-    pending = raw.where(~F.col("batch_no").isin(finished)).withColumn("run_no", F.col("batch_no"))
-    with scratch_scope():
-        runs = CheckedRuns(pending)
-        members, facts, entries = _prepare(store, runs)
-        for batch_no in sorted(entries.parts):
-            _commit(store, batch_no, *members)
-            if should_stop(batch_no):
-                log.warning("Stopped before the facts of delivery %d", batch_no)
-                return None
-            _commit(store, batch_no, facts, entries)
-        runs.log_outcome("Delivery {run_no}")
-    return runs.report
+    merge_queue(store)
+    deliveries = _sort_out(raw, store.read(DELIVERY_LOG))
+    passed_over = deliveries.where(F.isnotnull("status"))
+    log_rows(log, logging.WARNING, "Delivery {run_no} with {rows} rows is passed over: {status}", passed_over)
+    pending = deliveries.where(F.isnull("status")).select("run_no", "digest")
+    runs = CheckedRuns(lookup(raw.withColumn("run_no", F.col("batch_no")), pending, ["run_no"], "left_semi"), pending)
+    members, facts, entries = _prepare(store, runs)
+    for batch_no in sorted(entries.parts):
+        _commit(store, batch_no, *members)
+        if should_stop(batch_no):
+            log.warning("Stopped before the facts of delivery %d", batch_no)
+            return None
+        _commit(store, batch_no, facts, entries)
+    merge_queue(store)
+    runs.log_outcome("Delivery {run_no}")
+    others = passed_over.groupBy("status").agg(F.count("*").alias("runs"), F.sum("rows").alias("rows")).collect()
+    statuses = Counter(runs.report.runs) + Counter({row.status: row.runs for row in others})
+    return replace(runs.report, runs=dict(statuses), rows_passed_over=sum(row.rows for row in others))
+
+
+def _sort_out(raw: DataFrame, logged: DataFrame) -> DataFrame:
+    """Each delivery as a ``run_no`` with its ``rows`` and their ``digest``. Its ``status`` is null if it is to load."""
+    digest = F.pmod(F.sum(F.xxhash64("*").cast("decimal(38,0)")), F.lit(2**62)).cast("long")
+    deliveries = raw.groupBy("batch_no").agg(F.count("*").alias("rows"), digest.alias("digest"))
+    highest = logged.where(F.col("status") == LOADED).agg(F.max("batch_no")).first()[0]
+    refused = F.when(F.isnull("batch_no") | (F.col("batch_no") <= highest), REFUSED)
+    status = F.when(F.col("status") == LOADED, ALREADY_LOADED).otherwise(F.coalesce("status", refused))
+    judged = deliveries.join(logged, ["batch_no", "digest"], "left")
+    return materialize(judged.select(F.col("batch_no").alias("run_no"), "rows", "digest", status.alias("status")))
 
 
 def _commit(store: TableStore, batch_no: int, *tables: PreparedParts) -> None:
     with store.transaction() as change:
         for prepared in tables:
-            prepared.add_to(change, batch_no)
+            prepared.append_to(change, batch_no)
 
 
 def _prepare(store: TableStore, runs: CheckedRuns) -> tuple[list[PreparedParts], PreparedParts, PreparedParts]:
     """Write each run's new members, facts and log entry, without committing any."""
     star = stored_star(store)
-    absent = new_members(star, runs.naming_rows(), first_by=["run_no"])
+    absent = new_members(star, runs.names(), first_by=["run_no"])
     members = map_together(store.spark, lambda d: store.prepare(d.table, absent[d], "run_no"), DIMENSIONS)
     added = {prepared.table.name: prepared.rows for prepared in members}
     extended = Star(lambda table: star.table(table).unionByName(added[table.name].drop("run_no")))
 
     last_rows = current_responses(runs.loading_rows(), within=["run_no"])
-    facts = store.prepare(FACTS, to_facts(extended, last_rows, keep=["run_no"]), "run_no")
+    queued = as_queued(to_facts(extended, last_rows, keep=["run_no"]), "deliveries", "run_no")
+    facts = store.prepare(QUEUED_FACTS, queued, "run_no")
 
     entries = runs.outcomes.join(_growth(star, added, facts.rows, runs.outcomes), "run_no")
     return members, facts, store.prepare(DELIVERY_LOG, entries.withColumn("batch_no", F.col("run_no")), "run_no")
@@ -143,9 +145,9 @@ def _growth(star: Star, members: Mapping[str, DataFrame], facts: DataFrame, runs
 @job
 def load_batches_all_or_nothing(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load the older edition delivery by delivery into a new star, and show which ones were rolled back."""
-    store = open_star(spark, out)
+    store = empty_star(spark, out)
     load_deliveries(store, read_table(spark, data_dir, LEGACY_EXPORT))
-    return store.read(DELIVERY_LOG).drop("ids_inserted", "ids_updated", "salary_total")
+    return store.read(DELIVERY_LOG).drop("digest", "ids_inserted", "ids_updated", "salary_total")
 
 
 @job
@@ -156,7 +158,7 @@ def load_resume_after_stop(spark: SparkSession, data_dir: str, out: str | None =
     """
     raw = read_table(spark, data_dir, CURRENT_EXPORT)
     arrived = [row.batch_no for row in raw.select("batch_no").distinct().orderBy("batch_no").take(2)]
-    stopped = open_star(spark, out, seed=data_dir)
+    stopped = copy_star(spark, data_dir, out)
     load_deliveries(stopped, raw.where(F.col("batch_no").isin(arrived)), lambda batch_no: batch_no == arrived[-1])
 
     resumed = TableStore(spark, stopped.location)

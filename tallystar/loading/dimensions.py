@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.cleaning.responses import clean, cleaned
+from tallystar.cleaning.responses import clean, member_names
 from tallystar.jobs import job
-from tallystar.loading.setup import open_star
+from tallystar.loading.setup import copy_star, empty_star
 from tallystar.operators.numbering import number_in_order
 from tallystar.schema import CURRENT_EXPORT, DIMENSIONS, Dimension
 from tallystar.sources.scratch import scratch_scope
@@ -20,21 +20,19 @@ from tallystar.star import Star, read_star, stored_star
 _MEMBER = ["dimension_name", "member_name"]
 
 
-def new_members(star: Star, raw: DataFrame, first_by: Sequence[str] = ()) -> dict[Dimension, DataFrame]:
-    """The names in raw rows that each dimension lacks, numbered on from its highest id in code-point order.
+def new_members(star: Star, names: DataFrame, first_by: Sequence[str] = ()) -> dict[Dimension, DataFrame]:
+    """Those of the ``member_names`` that each dimension lacks, numbered on from its highest id in code-point order.
 
     ``first_by`` can name the column that numbers several loads. Each name then carries the first load that
     brings it, and gets the id that it would get if the loads ran one after another.
     """
-    labels = [cleaned(raw, dimension.label).alias(dimension.name) for dimension in DIMENSIONS]
-    names = (
-        raw.unpivot(list(first_by), labels, *_MEMBER)
-        .where(F.isnotnull("member_name"))
+    distinct = (
+        names.where(F.isnotnull("member_name"))
         .groupBy(*_MEMBER)
         .agg(F.count("*"), *(F.min(name).alias(name) for name in first_by))
         .select(*_MEMBER, *first_by)
     )
-    absent = names.join(star.all_members(), _MEMBER, "left_anti")
+    absent = distinct.join(star.all_members(), _MEMBER, "left_anti")
     numbered = number_in_order(absent, ["dimension_name"], [*first_by, "member_name"], "number")
 
     def members_of(dimension: Dimension) -> DataFrame:
@@ -48,27 +46,27 @@ def new_members(star: Star, raw: DataFrame, first_by: Sequence[str] = ()) -> dic
     return {dimension: members_of(dimension) for dimension in DIMENSIONS}
 
 
-def add_members(store: TableStore, raw: DataFrame, first_by: Sequence[str] = ()) -> None:
+def add_members(store: TableStore, names: DataFrame, first_by: Sequence[str] = ()) -> None:
     """Insert the absent names into the three dimensions, in one commit. No existing id changes."""
     with scratch_scope(), store.transaction() as change:
-        for dimension, members in new_members(stored_star(store), raw, first_by).items():
-            change.add(dimension.table, members)
+        for dimension, members in new_members(stored_star(store), names, first_by).items():
+            change.append(dimension.table, members)
 
 
 @job
 def build_dimensions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the three dimensions of a raw export. Rows that a load would skip contribute their names too."""
-    store = open_star(spark, out)
-    add_members(store, read_table(spark, data_dir, CURRENT_EXPORT))
+    store = empty_star(spark, out)
+    add_members(store, member_names(read_table(spark, data_dir, CURRENT_EXPORT)))
     return stored_star(store).all_members().select(*_MEMBER, "member_id")
 
 
 @job
 def extend_dimensions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Add an export's unknown names to a copy of the given dimensions, and mark those members as new."""
-    store = open_star(spark, out, seed=data_dir)
+    store = copy_star(spark, data_dir, out)
     before = stored_star(store).all_members().select(*_MEMBER, F.lit(False).alias("is_new"))
-    add_members(store, read_table(spark, data_dir, CURRENT_EXPORT))
+    add_members(store, member_names(read_table(spark, data_dir, CURRENT_EXPORT)))
     return stored_star(store).all_members().join(before, _MEMBER, "left").fillna({"is_new": True})
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallystar.jobs import job
 from tallystar.loading.dimensions import add_members
+from tallystar.loading.facts import upsert_facts
 from tallystar.loading.runs import CheckedRuns, LoadReport, to_facts
-from tallystar.loading.setup import open_star
+from tallystar.loading.setup import copy_star, empty_star
 from tallystar.quality.verification import log_verification
 from tallystar.schema import CURRENT_EXPORT, FACTS
 from tallystar.sources.scratch import scratch_scope
@@ -35,10 +36,10 @@ def load_export(store: TableStore, raw: DataFrame) -> LoadReport:
     """
     with scratch_scope():
         run = CheckedRuns(require_rows(raw).withColumn("run_no", F.lit(1)))
-        add_members(store, run.naming_rows())
+        add_members(store, run.names())
         if run.report.succeeded:
             with store.transaction() as change:
-                change.add(FACTS, to_facts(stored_star(store), run.final_responses()))
+                upsert_facts(store, change, to_facts(stored_star(store), run.final_responses()))
         run.log_outcome("The export")
     log_verification(stored_star(store))
     return run.report
@@ -47,7 +48,7 @@ def load_export(store: TableStore, raw: DataFrame) -> LoadReport:
 @job
 def load_star_initial(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load the current export into a star that starts empty, and return its facts."""
-    store = open_star(spark, out)
+    store = empty_star(spark, out)
     load_export(store, read_table(spark, data_dir, CURRENT_EXPORT))
     return store.read(FACTS)
 
@@ -55,6 +56,6 @@ def load_star_initial(spark: SparkSession, data_dir: str, out: str | None = None
 @job
 def load_star_incremental(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load the current export on top of a copy of the given star, and return all facts afterwards."""
-    store = open_star(spark, out, seed=data_dir)
+    store = copy_star(spark, data_dir, out)
     load_export(store, read_table(spark, data_dir, CURRENT_EXPORT))
     return store.read(FACTS)

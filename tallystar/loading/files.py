@@ -8,21 +8,17 @@ from pyspark.sql import functions as F
 from tallystar.cleaning.responses import accepted_responses
 from tallystar.jobs import job
 from tallystar.loading.dimensions import add_members
+from tallystar.loading.facts import upsert_facts
 from tallystar.loading.runs import CheckedRuns, LoadReport, to_facts
-from tallystar.loading.setup import open_star
+from tallystar.loading.setup import empty_star
 from tallystar.quality.verification import log_verification
-from tallystar.schema import DELIVERED_FILES, FACTS, LONG, TEXT, Table, schema_of
+from tallystar.schema import DELIVERED_FILES, FILE_LOG
 from tallystar.sources.csv_exports import CsvFiles, parse_csv_contents
 from tallystar.sources.scratch import materialize, scratch_scope
 from tallystar.sources.store import TableStore
 from tallystar.sources.tables import read_table
 from tallystar.star import stored_star
 
-FILE_LOG = Table(
-    "file_log",
-    schema_of(file_no=LONG, file_name=TEXT, status=TEXT, rows_read=LONG, rows_skipped=LONG, ids_loaded=LONG),
-    comment="What became of a file, for every time one was loaded",
-)
 FILE_LABEL = "File {run_no} ({file_name})"
 
 
@@ -43,10 +39,10 @@ def load_files(store: TableStore, delivery: CsvFiles) -> LoadReport:
     """Load files into the store's star as if one after another. A failed file does not hold up the others."""
     with scratch_scope():
         files = check_files(delivery)
-        add_members(store, files.naming_rows(), first_by=["run_no"])
+        add_members(store, files.names(), first_by=["run_no"])
         with store.transaction() as change:
-            change.add(FACTS, to_facts(stored_star(store), files.final_responses()))
-            change.add(FILE_LOG, file_log_entries(files))
+            upsert_facts(store, change, to_facts(stored_star(store), files.final_responses()))
+            change.append(FILE_LOG, file_log_entries(files))
         files.log_outcome(FILE_LABEL)
     log_verification(stored_star(store))
     return files.report
@@ -55,6 +51,6 @@ def load_files(store: TableStore, delivery: CsvFiles) -> LoadReport:
 @job
 def load_csv_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load the delivered CSV files into a star that starts empty, and return its facts with their names."""
-    store = open_star(spark, out)
+    store = empty_star(spark, out)
     load_files(store, parse_csv_contents(read_table(spark, data_dir, DELIVERED_FILES)))
     return stored_star(store).responses()

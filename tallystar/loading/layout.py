@@ -6,27 +6,33 @@ page. Sorting along a Z-order curve keeps those ranges narrow for all four colum
 
 from __future__ import annotations
 
+import logging
 import math
+from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.constants import constant_array
-from tallystar.functions.numbers import floor_div
+from tallystar.functions.constants import constant_array, constant_rows
 from tallystar.jobs import job
-from tallystar.loading.setup import open_star
-from tallystar.operators.joins import lookup
-from tallystar.operators.ranking import value_positions
+from tallystar.loading.exports import load_export
+from tallystar.loading.facts import merge_queue
+from tallystar.loading.setup import copy_star
 from tallystar.operators.summaries import in_few_enough_tasks, quantile_grid
-from tallystar.schema import DIMENSIONS, FACTS, LONG, TOTAL
-from tallystar.sources.scratch import materialize
+from tallystar.schema import CHANGED_SINCE_CLUSTERING, CURRENT_EXPORT, DIMENSIONS, FACTS, LONG, TEXT, TOTAL, schema_of
 from tallystar.sources.store import TableStore
+from tallystar.sources.tables import read_table
+from tallystar.star import latest_arrivals, stored_star, unmerged
+
+log = logging.getLogger(__name__)
+
+MISSING = "missing"
+STALE = "stale"
+IN_PLACE = "in_place"
 
 LOOKUP_COLUMNS = (*(dimension.key for dimension in DIMENSIONS), "converted_comp_yearly")
 SALARY_BAND_WIDTH = 10_000
-# Parquet starts a new page, the smallest unit that a reader can skip, after this many rows.
-ROWS_PER_PAGE = 20_000
 # The curve is fitted to this share of the facts. A poor fit would cost reading time, never a row.
 CURVE_SAMPLE = 0.1
 
@@ -58,38 +64,44 @@ def _coordinates() -> list[Column]:
 
 
 def cluster_facts(store: TableStore) -> DataFrame:
-    """Rewrite the stored facts as one clustered part, which also folds in all upserts since the last time."""
+    """Rewrite the stored facts in the order of the curve, and return them."""
     store.require(FACTS.name)
+    merge_queue(store)
     # The id lets the range shuffle divide a crowd of facts that share one point of the curve.
     order = ["_curve", "response_id"]
-    return store.save(FACTS, _with_curve(store.read(FACTS)).repartitionByRange(*order).sortWithinPartitions(*order))
+    with store.transaction() as change:
+        change.replace(FACTS, _with_curve(store.read(FACTS)).repartitionByRange(*order).sortWithinPartitions(*order))
+        change.recreate(CHANGED_SINCE_CLUSTERING)
+    return store.read(FACTS)
 
 
-def lookup_costs(store: TableStore, rows_per_page: int = ROWS_PER_PAGE) -> DataFrame:
-    """For each lookup column, the ``share_read`` of the stored rows by a lookup of a random fact's value.
+@dataclass(frozen=True)
+class Layout:
+    """``filled`` counts the values of each lookup column, and ``pending`` the facts loaded since the clustering."""
 
-    A page has to be read if the value lies between its least and its greatest.
-    """
-    stored = store.spark.read.schema(FACTS.schema).parquet(*store.parts(FACTS.name))
-    page = F.xxhash64("_metadata.file_name", floor_div(F.col("_metadata.row_index"), rows_per_page))
-    numbers = stored.select(page.alias("page"), *_coordinates())
-    values = numbers.unpivot("page", None, "column_name", "value")
-    positions = materialize(value_positions(values, ["column_name"], "value"))
-    pages = values.groupBy("column_name", "page").agg(
-        F.count("*").alias("rows"), F.min("value").alias("least"), F.max("value").alias("greatest")
-    )
-    for end, passed in (("least", F.col("below")), ("greatest", F.col("below") + F.col("ties"))):
-        shares = positions.select("column_name", "value", passed / F.col("group_size"))
-        pages = lookup(pages, shares.toDF("column_name", end, f"at_{end}"), ["column_name", end], "left")
-    rows_read = F.col("rows") * F.zeroifnull(F.col("at_greatest") - F.col("at_least"))
-    share_read = (F.sum(rows_read) / F.sum("rows")).alias("share_read")
-    return pages.groupBy("column_name").agg(F.count("*").alias("pages"), share_read)
+    status: str
+    facts: int
+    filled: dict[str, int]
+    pending: int
+
+
+def check_layout(store: TableStore) -> Layout:
+    """Whether a stored star is still arranged for selective reads. If it is not, a warning is logged."""
+    facts, *filled = stored_star(store).facts.agg(F.count("*"), *map(F.count, LOOKUP_COLUMNS)).first()
+    status, pending = MISSING, facts
+    if store.has(CHANGED_SINCE_CLUSTERING.name):
+        queued = unmerged(latest_arrivals(store)).select("response_id")
+        pending = store.read(CHANGED_SINCE_CLUSTERING).union(queued).distinct().count()
+        status = STALE if pending else IN_PLACE
+    if status != IN_PLACE:
+        log.warning("The layout of %s is %s: %d of %d facts are not clustered", store.location, status, pending, facts)
+    return Layout(status, facts, dict(zip(LOOKUP_COLUMNS, filled)), pending)
 
 
 @job
 def cluster_fact_layout(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the facts for selective reads, and count them by every lookup value to show that none is lost."""
-    stored = cluster_facts(open_star(spark, out, seed=data_dir))
+    stored = cluster_facts(copy_star(spark, data_dir, out))
     band = F.floor(F.col("converted_comp_yearly") / SALARY_BAND_WIDTH).cast("long").alias("salary_band")
     paths = [*(dimension.key for dimension in DIMENSIONS), band]
     return (
@@ -100,9 +112,21 @@ def cluster_fact_layout(spark: SparkSession, data_dir: str, out: str | None = No
 
 
 @job
-def measure_fact_layout(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Show what clustering buys: the share of the facts that a lookup by each column reads, before and after."""
-    store = open_star(spark, out, seed=data_dir)
-    before = lookup_costs(store).select("column_name", F.col("share_read").alias("share_read_before"))
+def verify_access_paths(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Check the layout of a copy of the star as it is copied, clustered, loaded with the export and clustered again."""
+    store = copy_star(spark, data_dir, out)
+    stages = {"copied": check_layout(store)}
     cluster_facts(store)
-    return before.join(lookup_costs(store).withColumnRenamed("share_read", "share_read_after"), "column_name")
+    stages["arranged"] = check_layout(store)
+    load_export(store, read_table(spark, data_dir, CURRENT_EXPORT))
+    stages["loaded"] = check_layout(store)
+    if stages["loaded"].status != IN_PLACE:
+        cluster_facts(store)
+    stages["restored"] = check_layout(store)
+    rows = [
+        (stage, column, layout.status, layout.facts, filled, layout.pending)
+        for stage, layout in stages.items()
+        for column, filled in layout.filled.items()
+    ]
+    columns = schema_of(stage=TEXT, access_path=TEXT, status=TEXT, facts=LONG, filled_facts=LONG, pending_facts=LONG)
+    return constant_rows(spark, rows, columns)

@@ -14,12 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.cleaning.responses import current_responses, overlong_names, oversized_values, skip_reason
+from tallystar.cleaning.responses import current_responses, member_names, overlong_names, oversized_values, skip_reason
 from tallystar.functions.conditions import any_holds
 from tallystar.notices import log_rows
 from tallystar.operators.joins import lookup
 from tallystar.quality.constraints import enforce
-from tallystar.schema import FACTS
+from tallystar.schema import COUNTRY, FACTS
 from tallystar.sources.scratch import materialize
 from tallystar.star import Star
 
@@ -29,15 +29,18 @@ LOADED = "loaded"
 EMPTY = "empty"
 DIMENSIONS_FAILED = "dimensions_failed"
 FACTS_FAILED = "facts_failed"
+ALREADY_LOADED = "already_loaded"
+REFUSED = "refused"
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """``runs`` counts the runs by status. The row counts cover all of them, whatever their status."""
+    """``runs`` counts the runs by status. Rows are read whatever that is, unless their whole run is passed over."""
 
     runs: dict[str, int]
     rows_read: int
     rows_skipped: int
+    rows_passed_over: int = 0
 
     @property
     def rows_processed(self) -> int:
@@ -45,8 +48,8 @@ class LoadReport:
 
     @property
     def succeeded(self) -> bool:
-        """Whether no run was empty or rolled back."""
-        return set(self.runs) <= {LOADED}
+        """Whether no run was empty, refused or rolled back."""
+        return set(self.runs) <= {LOADED, ALREADY_LOADED}
 
 
 class CheckedRuns:
@@ -60,20 +63,21 @@ class CheckedRuns:
 
     def __init__(self, raw: DataFrame, announced: DataFrame | None = None):
         self._raw = raw
-        outcomes = _check_runs(raw)
+        self._names = materialize(_survey_names(raw))
+        outcomes = _check_runs(self._names)
         if announced is not None:
             nothing = {"status": EMPTY, "rows_read": 0, "rows_skipped": 0}
             outcomes = announced.join(outcomes, "run_no", "left").fillna(nothing)
         self.outcomes = materialize(outcomes)
         self.report = _summarize(self.outcomes)
 
-    def naming_rows(self) -> DataFrame:
-        """The raw rows whose names may enter the dimensions. Skipped rows are among them."""
-        return self._without(DIMENSIONS_FAILED)
+    def names(self) -> DataFrame:
+        """The names that may enter the dimensions, with each ``run_no`` that has them. Skipped rows give theirs too."""
+        return self._without(self._names, DIMENSIONS_FAILED)
 
     def loading_rows(self) -> DataFrame:
         """The raw rows of the runs that load."""
-        return self._without(DIMENSIONS_FAILED, FACTS_FAILED)
+        return self._without(self._raw, DIMENSIONS_FAILED, FACTS_FAILED)
 
     def final_responses(self) -> DataFrame:
         """For each id, the last row of the last run that loads it."""
@@ -87,29 +91,41 @@ class CheckedRuns:
             log_rows(log, logging.WARNING, run_label + " was not loaded: {status}", failures)
         log.info("%d rows read, %d processed, %d skipped", report.rows_read, report.rows_processed, report.rows_skipped)
 
-    def _without(self, *statuses: str) -> DataFrame:
+    def _without(self, rows: DataFrame, *statuses: str) -> DataFrame:
         if self.report.runs.keys().isdisjoint(statuses):
-            return self._raw
+            return rows
         if self.report.runs.keys() <= set(statuses):
-            return self._raw.limit(0)
+            return rows.limit(0)
         barred = self.outcomes.where(F.col("status").isin(*statuses)).select("run_no")
-        return lookup(self._raw, barred, ["run_no"], "left_anti")
+        return lookup(rows, barred, ["run_no"], "left_anti")
 
 
-def _check_runs(raw: DataFrame) -> DataFrame:
-    flags = raw.select(
-        "run_no",
-        F.isnotnull(skip_reason(raw)).alias("skipped"),
-        any_holds(overlong_names(raw)).alias("overlong"),
-        any_holds(oversized_values(raw)).alias("oversized"),
+def _survey_names(raw: DataFrame) -> DataFrame:
+    """One pass for both the names and the checks: each run's names, null included, with the faults of their rows."""
+    flagged = raw.withColumns(
+        {
+            "skipped": F.isnotnull(skip_reason(raw)),
+            "overlong": any_holds(overlong_names(raw)),
+            "oversized": any_holds(oversized_values(raw)),
+        }
     )
-    status = (
-        F.when(F.bool_or("overlong"), DIMENSIONS_FAILED)
-        .when(F.bool_or(F.col("oversized") & ~F.col("skipped")), FACTS_FAILED)
-        .otherwise(LOADED)
+    return (
+        member_names(flagged, keep=["run_no", "skipped", "overlong", "oversized"])
+        .groupBy("run_no", "dimension_name", "member_name")
+        .agg(
+            F.count("*").alias("rows_read"),
+            F.count_if("skipped").alias("rows_skipped"),
+            F.bool_or("overlong").alias("overlong"),
+            F.bool_or(F.col("oversized") & ~F.col("skipped")).alias("oversized"),
+        )
     )
-    counts = [F.count("*").alias("rows_read"), F.count_if("skipped").alias("rows_skipped")]
-    return flags.groupBy("run_no").agg(status.alias("status"), *counts)
+
+
+def _check_runs(names: DataFrame) -> DataFrame:
+    status = F.when(F.bool_or("overlong"), DIMENSIONS_FAILED).when(F.bool_or("oversized"), FACTS_FAILED)
+    counts = [F.sum(name).alias(name) for name in ("rows_read", "rows_skipped")]
+    each_row_once = names.where(F.col("dimension_name") == COUNTRY.name)
+    return each_row_once.groupBy("run_no").agg(status.otherwise(LOADED).alias("status"), *counts)
 
 
 def _summarize(outcomes: DataFrame) -> LoadReport:

@@ -1,4 +1,4 @@
-"""Starting a star in a store: empty, as a branch of another, or as a full copy."""
+"""Three ways to get a star in a store: start empty, start from a copy, or carry on with what is there."""
 
 from __future__ import annotations
 
@@ -8,36 +8,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.jobs import job
-from tallystar.schema import FACTS, STAR_TABLES, Table
+from tallystar.schema import FACTS, LOAD_RECORDS, STAR_TABLES, Table
 from tallystar.sources.store import TableStore
-from tallystar.sources.tables import table_path
-from tallystar.star import read_star
+from tallystar.star import Star, read_star
 
 
-def recreate_star(store: TableStore) -> None:
-    """Drop the four tables if they exist, and declare them empty."""
+def recreate_star(store: TableStore, content: Star | None = None) -> TableStore:
+    """In one commit, drop the four tables and the records of their loads, and declare them anew, empty or filled."""
     with store.transaction() as change:
+        change.drop(*(table.name for table in LOAD_RECORDS))
         for table in STAR_TABLES:
             change.recreate(table)
+            if content:
+                change.append(table, content.table(table))
+    return store
 
 
-def open_star(spark: SparkSession, location: str | None = None, seed: str | None = None) -> TableStore:
-    """The store at a location. If it has no star yet, it gets an empty one, or one equal to that at ``seed``.
+def empty_star(spark: SparkSession, location: str | None = None) -> TableStore:
+    """A store whose star is empty, whatever it held."""
+    return recreate_star(TableStore(spark, location))
+
 
-    Seeding copies no rows: the new star refers to the seed's files, which it never changes.
-    """
+def copy_star(spark: SparkSession, source: str, location: str | None = None) -> TableStore:
+    """A store whose star equals that at ``source``, in files of its own, whatever it held."""
+    return recreate_star(TableStore(spark, location), read_star(spark, source))
+
+
+def open_star(spark: SparkSession, location: str | None = None, seed: str | None = None) -> TableStore:
+    """A store with the star that it has. If there is none yet, it gets an empty one, or a copy of that at ``seed``."""
     store = TableStore(spark, location)
-    if store.has(FACTS.name):
-        return store
-    origin = TableStore(spark, seed) if seed else None
-    with store.transaction() as change:
-        for table in STAR_TABLES:
-            change.recreate(table)
-            if origin:
-                loaded = origin.has(table.name)
-                for part in origin.parts(table.name) if loaded else [table_path(spark, seed, table)]:
-                    change.add(table, part)
-    return store
+    return store if store.has(FACTS.name) else recreate_star(store, read_star(spark, seed) if seed else None)
 
 
 def describe_star(store: TableStore) -> DataFrame:
@@ -66,9 +66,4 @@ def _describe(store: TableStore, table: Table) -> DataFrame:
 @job
 def create_star_schema(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Recreate the four tables with their declared columns and comments, refill them, and list the result."""
-    source = read_star(spark, data_dir)
-    store = TableStore(spark, out)
-    with store.transaction() as change:
-        for table in STAR_TABLES:
-            change.replace(table, source.table(table))
-    return describe_star(store)
+    return describe_star(copy_star(spark, data_dir, out))

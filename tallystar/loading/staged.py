@@ -10,19 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallystar.jobs import job
-from tallystar.loading.setup import open_star
+from tallystar.loading.facts import upsert_facts
+from tallystar.loading.setup import copy_star
 from tallystar.notices import log_rows
 from tallystar.operators.joins import lookup
 from tallystar.operators.latest import latest_per_key
 from tallystar.quality.constraints import audit
 from tallystar.schema import FACTS, INT, LONG, STAGED_FACTS, TEXT, Table, schema_of
+from tallystar.sources.scratch import scratch_scope
 from tallystar.sources.store import TableStore
 from tallystar.sources.tables import read_table
 from tallystar.star import stored_star
 
 log = logging.getLogger(__name__)
 
-# The fact table with the batch that wrote each row. Parts that other loads wrote read as null there.
+# The fact table with the batch that wrote each row. It is null for the rows of other loads.
 PUBLISHED_FACTS = replace(FACTS, schema=StructType([*FACTS.schema, *schema_of(batch_no=INT)]))
 HELD_BACK = Table(
     "held_back_batches",
@@ -31,6 +33,7 @@ HELD_BACK = Table(
 )
 
 
+@scratch_scope()
 def publish(store: TableStore, staged: DataFrame) -> DataFrame:
     """Upsert the batches that break no rule, the highest winning a repeated id. Returns the broken rules."""
     findings = audit(staged, ["batch_no"], FACTS, stored_star(store))
@@ -39,13 +42,13 @@ def publish(store: TableStore, staged: DataFrame) -> DataFrame:
     log_rows(log, logging.WARNING, template, held_back.orderBy(*HELD_BACK.columns))
     passing = lookup(staged, held_back, ["batch_no"], "left_anti")
     with store.transaction() as change:
-        change.add(PUBLISHED_FACTS, latest_per_key(passing, FACTS.key, ["batch_no"]))
+        upsert_facts(store, change, latest_per_key(passing, FACTS.key, ["batch_no"]), PUBLISHED_FACTS)
     return held_back
 
 
 @job
 def publish_staged_facts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge the staged batches that satisfy every constraint into a copy of the given star's facts."""
-    store = open_star(spark, out, seed=data_dir)
+    store = copy_star(spark, data_dir, out)
     publish(store, read_table(spark, data_dir, STAGED_FACTS))
     return store.read(PUBLISHED_FACTS)

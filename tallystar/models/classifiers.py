@@ -1,50 +1,79 @@
 """Filling in a skipped single-choice question from the other answers.
 
-Naive Bayes needs a single counting pass, however many classes and responses there are.
+Naive Bayes needs a single counting pass, however many classes and responses there are. The model is a table, and
+scoring is a join with it, so neither classes nor tokens are limited in number.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.analytics.technologies import new_wishes
 from tallystar.functions.lists import list_items
 from tallystar.jobs import job
 from tallystar.models import features
-from tallystar.models.features import is_held_out, item_tokens, tokens
+from tallystar.models.features import in_log_units, is_held_out, item_tokens, tokens
 from tallystar.models.registry import record_run, save_model
+from tallystar.operators.joins import lookup, shuffle_tasks
+from tallystar.operators.numbering import number_in_order
 from tallystar.schema import DEVELOPER_TYPE, DIMENSIONS, NA, USED, Table
+from tallystar.sources.scratch import materialize, scratch_scope
 from tallystar.sources.store import TableStore
 from tallystar.star import read_star
 
-# Free text makes the number of classes unbounded. One rarer than this many others would never be predicted.
-MAX_CLASSES = 1_000
+# Every response has this token, whose weights are the priors of the classes.
+_ANY = ""
 
 
-def fit_classifier(training: DataFrame, target: str, classes: list[str]) -> PipelineModel:
-    """A model that reads ``tokens`` and adds the likeliest of the classes as ``predicted``."""
-    encoder = features.token_encoder(features.common_tokens(training))
-    labels = StringIndexerModel.from_labels(classes, target, "label", handleInvalid="skip")
-    bayes = NaiveBayes(probabilityCol="", rawPredictionCol="").fit(labels.transform(encoder.transform(training)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)
-    return PipelineModel([encoder, bayes, names])
+def _each_token() -> Column:
+    return F.explode(F.array_union("tokens", F.lit([_ANY]))).alias("token")
 
 
+def fit_classifier(training: DataFrame, target: str) -> DataFrame:
+    """A model with a row for each ``token`` and each class that was seen with it. Classes are numbered by size.
+
+    With add-one smoothing, a token's likelihood is (count + 1) / (the class's tokens + all distinct tokens). The
+    ``weight`` is the logarithm of the numerator, which is 0 where there is no row. That of the denominator is the
+    class's ``cost`` per token.
+    """
+    each = training.select(F.col(target).alias("name"), _each_token())
+    counts = materialize(each.groupBy("name", "token").count())
+    is_prior = F.col("token") == _ANY
+    vocabulary = counts.agg(F.count_distinct("token")).first()[0]
+    classes = counts.groupBy("name").agg(
+        F.max("count").alias("size"), F.ln(F.sum(F.when(~is_prior, F.col("count"))) + vocabulary).alias("cost")
+    )
+    numbered = number_in_order(classes, [], [F.desc("size"), "name"], "class_no")
+    weight = F.when(is_prior, F.ln("count")).otherwise(F.log1p("count"))
+    cost = F.when(is_prior, F.col("cost")).otherwise(0)
+    return lookup(counts, materialize(numbered), ["name"]).select(
+        "token", "class_no", "name", in_log_units(weight).alias("weight"), in_log_units(cost).alias("cost")
+    )
+
+
+def classify(described: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the likeliest class as ``predicted``, the larger one in a tie. Tokens that the model lacks are ignored."""
+    each = described.repartition(shuffle_tasks(described), "response_id").select("response_id", _each_token())
+    known = lookup(each, materialize(model.select("token").distinct()), ["token"], "left_semi")
+    known = known.withColumn("tokens", F.count("*").over(Window.partitionBy("response_id")) - 1)
+    score = F.sum(F.col("weight") - F.col("cost") * F.col("tokens")).alias("score")
+    scores = lookup(known, model.drop("name"), ["token"]).groupBy("response_id", "class_no").agg(score)
+    # The fraction breaks ties, and keeps the aggregation one of plain numbers.
+    best = F.max_by("class_no", F.col("score") + 0.5 / F.col("class_no")).alias("class_no")
+    names = materialize(model.where(F.col("token") == _ANY).select("class_no", F.col("name").alias("predicted")))
+    predicted = lookup(scores.groupBy("response_id").agg(best), names, ["class_no"]).drop("class_no")
+    return lookup(described, materialize(predicted), ["response_id"], "left")
+
+
+@scratch_scope()
 def _classify(store: TableStore, described: DataFrame, target: str) -> DataFrame:
     """Train on the answered rows, then store predictions for the held-out and the unanswered ones."""
     answered = F.isnotnull(target) & (F.col(target) != NA)
     training = described.where(answered & ~is_held_out())
     others = described.where(~answered | is_held_out())
-    classes = features.most_frequent(training, F.col(target), MAX_CLASSES)
-    if classes:
-        folder = save_model(store, target, fit_classifier(training, target, classes))
-        scored = PipelineModel.load(folder).transform(others)
-    else:
-        folder, scored = None, others.withColumn("predicted", F.lit(None).cast("string"))
+    scored = classify(others, save_model(store, target, fit_classifier(training, target)))
+    commonest = features.most_frequent(training, F.col(target), 1)
 
     row_kind = F.when(answered, "test").otherwise("fill").alias("row_kind")
     rows = scored.select("response_id", row_kind, target, "predicted")
@@ -52,9 +81,9 @@ def _classify(store: TableStore, described: DataFrame, target: str) -> DataFrame
     quality = predictions.where(answered).agg(
         F.count("*").alias("held_out"),
         F.avg((F.col(target) == F.col("predicted")).cast("int")).alias("accuracy"),
-        F.avg(F.col(target).isin(classes[:1]).cast("int")).alias("baseline_accuracy"),
+        F.avg(F.col(target).isin(commonest).cast("int")).alias("baseline_accuracy"),
     )
-    record_run(store, target, quality, folder)
+    record_run(store, target, quality)
     return predictions
 
 

@@ -17,8 +17,8 @@ from tallystar.functions.lists import SEPARATOR, item_set
 from tallystar.schema import NA
 
 HELD_OUT_ONE_IN = 5
-# A model has a weight for this many tokens at most. Rarer ones leave the prediction to the other answers.
-MAX_TOKENS = 1_000
+# Models keep logarithms as whole multiples of this, so that a score does not depend on the order of its terms.
+LOG_UNIT = 2**-24
 
 
 def is_held_out() -> Column:
@@ -26,6 +26,10 @@ def is_held_out() -> Column:
     return F.col("response_id") % HELD_OUT_ONE_IN == 0
 
 
+def in_log_units(logarithm: Column) -> Column:
+    return F.rint(logarithm / LOG_UNIT).cast("long")
+
+
 def real_technologies(answer: str) -> Column:
     """The distinct technologies of a list, sorted, without the token for an unanswered question."""
     return F.array_remove(item_set(answer), NA)
@@ -64,7 +68,3 @@ def most_frequent(rows: DataFrame, values: Column, limit: int) -> list[str]:
 def token_encoder(vocabulary: Sequence[str]) -> CountVectorizerModel:
     """Turns ``tokens`` into sparse 0/1 ``features``, passing over tokens that it does not know."""
     return CountVectorizerModel.from_vocabulary(list(vocabulary), "tokens", "features", binary=True)
-
-
-def common_tokens(training: DataFrame) -> list[str]:
-    return most_frequent(training, F.explode_outer("tokens"), MAX_TOKENS)

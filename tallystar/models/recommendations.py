@@ -111,6 +111,7 @@ def _hits(tried: DataFrame) -> Column:
 
 
 @job
+@scratch_scope()
 def recommend_technologies(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Recommend three new technologies to each held-out respondent, and count how often one is their wish."""
     facts = read_star(spark, data_dir).facts
@@ -124,5 +125,5 @@ def recommend_technologies(spark: SparkSession, data_dir: str, out: str | None =
     )
     quality = recommended.agg(F.count_if(F.col("recommendation_rank") == 1).alias("held_out"))
     quality = quality.withColumns({"hits": _hits(recommended), "baseline_hits": _hits(most_popular)})
-    record_run(store, "recommendation", quality, store.parts(AFFINITIES.name)[0])
+    record_run(store, "recommendation", quality)
     return store.save(RECOMMENDATIONS, recommended)

@@ -1,12 +1,10 @@
-"""Where trained models are kept, together with how well they did on held-out respondents."""
+"""Where trained models are kept, each as a table, together with how well they did on held-out respondents."""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallystar.schema import Table
 from tallystar.sources.store import TableStore
@@ -14,20 +12,17 @@ from tallystar.sources.store import TableStore
 log = logging.getLogger(__name__)
 
 
-def save_model(store: TableStore, name: str, model: PipelineModel) -> str:
-    """Save the model in a folder of its own, beside those of earlier runs."""
-    folder = store.new_folder(f"{name}_model")
-    model.save(folder)
-    return folder
+def save_model(store: TableStore, name: str, model: DataFrame) -> DataFrame:
+    """Store the model in place of an earlier one, and return it as stored."""
+    return store.save(Table(f"{name}_model", model.schema), model)
 
 
-def record_run(store: TableStore, name: str, quality: DataFrame, model_folder: str | None) -> None:
-    """Store and log a one-row table of held-out results, with the model that they belong to."""
-    record = quality.withColumn("model", F.lit(model_folder).cast("string"))
-    stored = store.save(Table(f"{name}_quality", record.schema), record)
-    log.info("Held-out results of %s: %s", name, stored.first().asDict())
+def load_model(store: TableStore, name: str) -> DataFrame:
+    """The latest model, for scoring responses that arrive later."""
+    return store.read(store.describe(f"{name}_model"))
 
 
-def load_model(store: TableStore, name: str) -> PipelineModel:
-    """The model of the latest recorded run, for scoring responses that arrive later."""
-    return PipelineModel.load(store.read(store.describe(f"{name}_quality")).first().model)
+def record_run(store: TableStore, name: str, quality: DataFrame) -> None:
+    """Store and log a one-row table of held-out results."""
+    stored = store.save(Table(f"{name}_quality", quality.schema), quality)
+    log.info("Held-out results of %s: %s", name, stored.first().asDict())

@@ -1,35 +1,112 @@
-"""Ridge regression on tokens."""
+"""Ridge regression on any number of tokens.
+
+One pass sums the sparse normal equations, and the preconditioned conjugate gradient method solves them to a
+tolerance. It iterates on tables, or on arrays if the equations are small; that changes only the time it takes.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallystar.operators.joins import is_small, lookup
+from tallystar.parallel import map_together
+from tallystar.sources.scratch import materialize, self_contained
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import DataFrame
+# The residual, scaled by the diagonal, has to fall to this share of what it was at the start.
+TOLERANCE = 1e-12
+MAX_STEPS = 10_000
 
-from tallystar.functions.constants import constant_rows
-from tallystar.models.features import token_encoder
-from tallystar.operators.summaries import in_few_enough_tasks
 
-# Up to this many tokens the normal equations are summed in one pass. Beyond it, L-BFGS iterates.
-MAX_TOKENS_SOLVED_DIRECTLY = 2_000
+class NotConvergedError(ArithmeticError):
+    """An iteration did not reach its tolerance, so its result is not to be used."""
 
 
-def fit_ridge(rows: DataFrame, vocabulary: Sequence[str], penalty: float) -> PipelineModel:
-    """The effects that minimize the weighted squared errors plus ``penalty`` times their own squares.
+@self_contained
+def fit_ridge(rows: DataFrame, penalty: float) -> DataFrame:
+    """The ``effect`` of each ``token`` that minimizes the weighted squared errors plus ``penalty`` times their squares.
 
-    ``rows`` has ``tokens``, a centred ``label`` and a ``weight``; there is no intercept. The problem is solved as
-    plain least squares in which every token also occurs alone, without effect, with the penalty as its weight.
-    That has the same minimum, whereas MLlib would rescale a penalty of its own.
+    ``rows`` has distinct ``tokens``, a centred ``label`` and a whole ``weight``; there is no intercept.
     """
-    observed = rows.select("tokens", rows.label.cast("double"), rows.weight.cast("double"))
-    vocabulary = vocabulary or [""]
-    alone = constant_rows(rows.sparkSession, (([token], 0.0, penalty) for token in vocabulary), observed.schema)
-    encoder = token_encoder(vocabulary)
-    design = encoder.transform(in_few_enough_tasks(observed).union(alone))
-    if len(vocabulary) <= MAX_TOKENS_SOLVED_DIRECTLY:
-        solver = GeneralizedLinearRegression(weightCol="weight", fitIntercept=False)
-    else:
-        solver = LinearRegression(weightCol="weight", fitIntercept=False, solver="l-bfgs", tol=1e-14, maxIter=1_000)
-    return PipelineModel([encoder, solver.fit(design)])
+    each = rows.select("label", "weight", F.explode_outer("tokens").alias("token")).groupBy("token")
+    diagonal, target = F.sum("weight") + F.lit(penalty), F.sum(F.col("label") * F.col("weight"))
+    sums = each.agg(F.xxhash64("token").alias("term"), diagonal.alias("diagonal"), target.alias("target"))
+    hashed = rows.select("weight", F.transform("tokens", lambda token: F.xxhash64(token)).alias("terms"))
+    pairs = hashed.withColumn("term", F.explode_outer("terms")).withColumn("other", F.explode_outer("terms"))
+    together = pairs.where(F.col("term") < F.col("other")).groupBy("term", "other").agg(F.sum("weight").alias("weight"))
+    terms, together = map_together(rows.sparkSession, materialize, [sums, together])
+    system = (_InMemory if is_small(terms) and is_small(together) else _InTables)(terms.drop("token"), together)
+    _solve(system)
+    return lookup(terms, system.solution(), ["term"]).select("token", "effect")
+
+
+def _solve(system: _InMemory | _InTables) -> None:
+    """Both kinds of system offer their vectors by name, as arrays or as columns, so one text serves for both."""
+    v = system.vectors
+    system.update(effect=v["target"] * 0, residual=v["target"], direction=v["target"] / v["diagonal"])
+    error = initial = system.total(v["residual"] ** 2 / v["diagonal"])
+    for _ in range(MAX_STEPS):
+        if error <= initial * TOLERANCE**2:
+            return
+        system.multiply_direction()
+        length = error / system.total(v["direction"] * v["product"])
+        system.update(effect=v["effect"] + length * v["direction"], residual=v["residual"] - length * v["product"])
+        error, previous = system.total(v["residual"] ** 2 / v["diagonal"]), error
+        system.update(direction=v["residual"] / v["diagonal"] + error / previous * v["direction"])
+    raise NotConvergedError(f"The regression did not converge in {MAX_STEPS} steps")
+
+
+class _InMemory:
+    """Sorting fixes the order of every sum, so the same equations give the same bits."""
+
+    def __init__(self, terms: DataFrame, together: DataFrame):
+        self._spark = terms.sparkSession
+        table, pairs = terms.toArrow().sort_by("term"), together.toArrow()
+        self.vectors = {name: table[name].to_numpy() for name in table.column_names}
+        pairs = pairs.sort_by([("term", "ascending"), ("other", "ascending")])
+        self._ends = [np.searchsorted(self.vectors["term"], pairs[end].to_numpy()) for end in ("term", "other")]
+        self._weights = pairs["weight"].to_numpy().astype(float)
+
+    def update(self, **vectors: np.ndarray) -> None:
+        self.vectors.update(vectors)
+
+    def total(self, vector: np.ndarray) -> float:
+        return float(vector.sum())
+
+    def multiply_direction(self) -> None:
+        direction = self.vectors["direction"]
+        product = self.vectors["diagonal"] * direction
+        for one, other in (self._ends, self._ends[::-1]):
+            product += np.bincount(one, self._weights * direction[other], len(direction))
+        self.update(product=product)
+
+    def solution(self) -> DataFrame:
+        return materialize(self._spark.createDataFrame(pa.table(self.vectors).select(["term", "effect"])))
+
+
+class _InTables:
+    def __init__(self, terms: DataFrame, together: DataFrame):
+        self._state, self._matrix = terms, together.union(together.select("other", "term", "weight"))
+        names = ("diagonal", "target", "effect", "residual", "direction", "product")
+        self.vectors = {name: F.col(name) for name in names}
+
+    def update(self, **vectors: Column) -> None:
+        self._state = self._state.withColumns(vectors)
+
+    def total(self, vector: Column) -> float:
+        return self._state.agg(F.zeroifnull(F.sum(vector))).first()[0]
+
+    def multiply_direction(self) -> None:
+        self._state = self._with_product(self._state)
+
+    @self_contained
+    def _with_product(self, state: DataFrame) -> DataFrame:
+        weighted = lookup(self._matrix, state.select(F.col("term").alias("other"), "direction"), ["other"])
+        others = weighted.groupBy("term").agg(F.sum(F.col("weight") * F.col("direction")).alias("others"))
+        product = F.col("diagonal") * F.col("direction") + F.zeroifnull("others")
+        return state.join(others, "term", "left").withColumn("product", product).drop("others")
+
+    def solution(self) -> DataFrame:
+        return materialize(self._state.select("term", "effect"))

@@ -1,19 +1,22 @@
-"""Salary from the other answers: a ridge regression on its logarithm, and a calibrated range around it."""
+"""Salary from the other answers: a ridge regression on its logarithm, and a calibrated range around it.
+
+A model is a table of the ``effect`` of every ``token``, and of the offset of every amount that it gives.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.lists import list_items
+from tallystar.functions.constants import constant_rows
+from tallystar.functions.lists import distinct_items
 from tallystar.jobs import job
-from tallystar.models.features import common_tokens, experience_step, is_held_out, item_tokens, tokens
+from tallystar.models.features import LOG_UNIT, experience_step, in_log_units, is_held_out, item_tokens, tokens
 from tallystar.models.registry import record_run, save_model
 from tallystar.models.ridge import fit_ridge
-from tallystar.parallel import run_together
-from tallystar.schema import CHOICES, DIMENSIONS, USED, Table
+from tallystar.operators.joins import lookup
+from tallystar.schema import CHOICES, DIMENSIONS, DOUBLE, TEXT, USED, Table, schema_of
+from tallystar.sources.scratch import scratch_scope
 from tallystar.sources.store import TableStore
 from tallystar.star import read_star
 
@@ -30,7 +33,8 @@ RANGE_QUANTILES = (0.1, 0.9)
 def describe(facts: DataFrame) -> DataFrame:
     """The facts as the salary models take them: ``response_id``, ``salary`` and ``tokens``."""
     answers = {name: F.col(name) for name in (*(dimension.key for dimension in DIMENSIONS), *CHOICES)}
-    described = F.concat(tokens({**answers, "experience": experience_step()}), item_tokens("uses", list_items(USED)))
+    answers["experience"] = experience_step()
+    described = F.concat(tokens(answers), item_tokens("uses", distinct_items(USED)))
     return facts.select("response_id", F.col("converted_comp_yearly").alias("salary"), described.alias("tokens"))
 
 
@@ -45,56 +49,65 @@ def _log_quantiles(rows: DataFrame, logarithm: Column, *fractions: float) -> lis
     return found or [0.0] * len(fractions)
 
 
-def _fit_log_salary(training: DataFrame) -> tuple[PipelineModel, float]:
-    """A model whose ``prediction`` is the expected log salary less the median one, and that median."""
-    vocabulary, (lowest, highest, median) = run_together(
-        training.sparkSession,
-        lambda: common_tokens(training),
-        lambda: _log_quantiles(training, F.ln("salary"), *CLIPPED_AT, 0.5),
-    )
+def _fit_log_salary(training: DataFrame) -> tuple[DataFrame, float]:
+    """The effects of the tokens on the log salary less the median one, and that median."""
+    lowest, highest, median = _log_quantiles(training, F.ln("salary"), *CLIPPED_AT, 0.5)
     clipped = F.least(F.greatest(_in_steps(F.ln("salary")), F.lit(lowest)), F.lit(highest))
-    labelled = training.withColumns({"label": clipped - median, "weight": F.lit(1)})
-    return fit_ridge(labelled, vocabulary, SHRINKAGE), median
+    return fit_ridge(training.withColumns({"label": clipped - median, "weight": F.lit(1)}), SHRINKAGE), median
+
+
+def _with_offsets(effects: DataFrame, **offsets: float) -> DataFrame:
+    amounts = constant_rows(effects.sparkSession, offsets.items(), schema_of(amount=TEXT, effect=DOUBLE))
+    return effects.unionByName(amounts, allowMissingColumns=True)
+
+
+def _with_prediction(described: DataFrame, effects: DataFrame) -> DataFrame:
+    """Each fact with the sum of its tokens' effects. A token that the model has not seen has none."""
+    each = described.select("response_id", "salary", F.explode_outer("tokens").alias("token"))
+    weighed = lookup(each, effects, ["token"], "left").groupBy("response_id", "salary")
+    return weighed.agg((F.zeroifnull(F.sum(in_log_units(F.col("effect")))) * LOG_UNIT).alias("prediction"))
 
 
-def _with_amounts(model: PipelineModel, **offsets: float) -> PipelineModel:
-    """Add a last stage that turns the prediction plus each offset into a positive amount, to the cent."""
-    columns = [
-        f"greatest(round(exp(least(prediction + {offset!r}D, 30D)), 2), 0.01D) AS {name}"
-        for name, offset in offsets.items()
+def predict_amounts(described: DataFrame, model: DataFrame) -> DataFrame:
+    """Each described fact with the amounts that a stored model gives, positive and to the cent."""
+    offsets = model.where(F.isnotnull("amount")).select("amount", "effect").collect()
+    amounts = [
+        F.greatest(F.round(F.exp(F.least(F.col("prediction") + offset, F.lit(30.0))), 2), F.lit(0.01)).alias(name)
+        for name, offset in offsets
     ]
-    return PipelineModel([*model.stages, SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")])
+    return _with_prediction(described, model).select("response_id", "salary", *amounts)
 
 
-def fit_salary_model(training: DataFrame) -> PipelineModel:
-    """A model that adds ``predicted_salary`` to described facts. It learns from positive salaries."""
-    model, median = _fit_log_salary(training)
-    return _with_amounts(model, predicted_salary=median)
+def fit_salary_model(training: DataFrame) -> DataFrame:
+    """A model of the amount ``predicted_salary``. It learns from positive salaries."""
+    effects, median = _fit_log_salary(training)
+    return _with_offsets(effects, predicted_salary=median)
 
 
-def fit_range_model(training: DataFrame) -> PipelineModel:
-    """A model that adds ``low`` and ``high``, between which four in five salaries fall.
+def fit_range_model(training: DataFrame) -> DataFrame:
+    """A model of the amounts ``low`` and ``high``, between which four in five salaries fall.
 
     The range's width is measured on training rows that the regression has not seen, because its errors on
     its own rows are too small (split conformal prediction).
     """
     calibrates = F.pmod(F.xxhash64("response_id"), F.lit(CALIBRATION_ONE_IN)) == 0
-    model, median = _fit_log_salary(training.where(~calibrates))
+    effects, median = _fit_log_salary(training.where(~calibrates))
     error = F.ln("salary") - median - F.col("prediction")
-    low, high = _log_quantiles(model.transform(training.where(calibrates)), error, *RANGE_QUANTILES)
-    return _with_amounts(model, low=median + low, high=median + high)
+    low, high = _log_quantiles(_with_prediction(training.where(calibrates), effects), error, *RANGE_QUANTILES)
+    return _with_offsets(effects, low=median + low, high=median + high)
 
 
 @job
+@scratch_scope()
 def predict_salary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Learn salary from the other answers, predict it for held-out respondents, and fill in missing ones."""
     described = describe(read_star(spark, data_dir).facts)
     paid = F.col("salary") > 0
     training = described.where(paid & ~is_held_out())
     store = TableStore(spark, out)
-    folder = save_model(store, "salary", fit_salary_model(training))
+    model = save_model(store, "salary", fit_salary_model(training))
 
-    scored = PipelineModel.load(folder).transform(described.where(F.isnull("salary") | (paid & is_held_out())))
+    scored = predict_amounts(described.where(F.isnull("salary") | (paid & is_held_out())), model)
     row_kind = F.when(paid, "test").otherwise("fill").alias("row_kind")
     rows = scored.select("response_id", row_kind, "salary", "predicted_salary")
     predictions = store.save(Table("salary_predictions", rows.schema), rows)
@@ -105,19 +118,20 @@ def predict_salary(spark: SparkSession, data_dir: str, out: str | None = None) -
         F.avg(F.abs(F.ln("salary") - F.ln("predicted_salary"))).alias("log_error"),
         F.avg(F.abs(F.ln("salary") - median)).alias("baseline_log_error"),
     )
-    record_run(store, "salary", quality, folder)
+    record_run(store, "salary", quality)
     return predictions
 
 
 @job
+@scratch_scope()
 def predict_salary_range(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Learn the range that holds four in five salaries of similar people, for each held-out respondent."""
     paid = describe(read_star(spark, data_dir).facts).where(F.col("salary") > 0)
     training = paid.where(~is_held_out())
     store = TableStore(spark, out)
-    folder = save_model(store, "salary_range", fit_range_model(training))
+    model = save_model(store, "salary_range", fit_range_model(training))
 
-    scored = PipelineModel.load(folder).transform(paid.where(is_held_out()))
+    scored = predict_amounts(paid.where(is_held_out()), model)
     rows = scored.select("response_id", "salary", "low", "high")
     ranges = store.save(Table("salary_range_predictions", rows.schema), rows)
 
@@ -128,5 +142,5 @@ def predict_salary_range(spark: SparkSession, data_dir: str, out: str | None = N
         F.avg(F.ln(F.col("high") / F.col("low"))).alias("log_width"),
         F.lit(high - low).alias("baseline_log_width"),
     )
-    record_run(store, "salary_range", quality, folder)
+    record_run(store, "salary_range", quality)
     return ranges

@@ -14,17 +14,20 @@ from tallystar.functions.constants import constant_rows
 from tallystar.functions.lists import SEPARATOR
 from tallystar.jobs import job
 from tallystar.models.features import has_real_technology, most_frequent, real_technologies, token_encoder
+from tallystar.models.ridge import NotConvergedError
 from tallystar.operators.items import explode_mentions
 from tallystar.operators.joins import lookup
 from tallystar.operators.top import top_rows
 from tallystar.schema import DOUBLE, INT, LONG, TEXT, USED, Table, schema_of
-from tallystar.sources.scratch import materialize
+from tallystar.sources.scratch import materialize, self_contained
 from tallystar.sources.store import TableStore
 from tallystar.star import read_star
 
 SEGMENTS = 8
 DESCRIBING_TECHNOLOGIES = 50
-MAX_ITERATIONS = 12
+# k-means runs until no centre moves farther than this, and fails if that takes more iterations.
+TOLERANCE = 1e-3
+MAX_ITERATIONS = 1_000
 PROFILES_PER_TASK = 500_000
 
 SEGMENT_SIZES = Table("segment_sizes", schema_of(segment=INT, segment_size=LONG))
@@ -42,7 +45,10 @@ def _cluster(profiles: DataFrame, vocabulary: list[str]) -> DataFrame:
     pinned = profiles.repartition(tasks, "profile").sortWithinPartitions("profile")
     points = token_encoder(vocabulary).transform(pinned.withColumn("tokens", F.split("profile", SEPARATOR)))
     # Unlike the block solver, the row solver copes with fewer profiles than segments.
-    means = KMeans(k=SEGMENTS, weightCol="users", maxIter=MAX_ITERATIONS, seed=1, solver="row").fit(points)
+    means = KMeans(k=SEGMENTS, weightCol="users", tol=TOLERANCE, maxIter=MAX_ITERATIONS, seed=1, solver="row")
+    means = means.fit(points)
+    if means.summary.numIter >= MAX_ITERATIONS:
+        raise NotConvergedError(f"The segments did not settle in {MAX_ITERATIONS} iterations")
     return materialize(means.transform(points).select("profile", "users", (F.col("prediction") + 1).alias("segment")))
 
 
@@ -70,6 +76,7 @@ def _store_descriptions(store: TableStore, segmented: DataFrame) -> None:
 
 
 @job
+@self_contained
 def segment_respondents(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Divide respondents into eight segments by which of the fifty commonest technologies they use.
 

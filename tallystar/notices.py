@@ -6,13 +6,9 @@ import logging
 
 from pyspark.sql import DataFrame
 
-MAX_LOGGED_ROWS = 50
-
 
 def log_rows(logger: logging.Logger, level: int, template: str, rows: DataFrame) -> None:
-    """Log each row through a ``str.format`` template. Of a long list, only the start and the length."""
-    shown = rows.take(MAX_LOGGED_ROWS + 1)
-    for row in shown[:MAX_LOGGED_ROWS]:
-        logger.log(level, template.format(**row.asDict()))
-    if len(shown) > MAX_LOGGED_ROWS:
-        logger.log(level, "... and %d more", rows.count() - MAX_LOGGED_ROWS)
+    """Log every row through a ``str.format`` template, fetching one partition at a time."""
+    if logger.isEnabledFor(level):
+        for row in rows.toLocalIterator():
+            logger.log(level, template.format(**row.asDict()))

@@ -6,7 +6,8 @@ The strategy always follows from a checked size. "Stored" rows are those read st
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ def shuffle_tasks(rows: DataFrame) -> int:
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark stored rows for broadcast if they are small. Otherwise adaptive execution has to split hot keys."""
-    return F.broadcast(stored) if is_small(stored) else stored
+    return F.broadcast(stored) if is_small(stored) else stored.hint("merge")
 
 
 def lookup(
@@ -52,18 +53,36 @@ def lookup(
     dealt into lanes, and the table's row for that key is copied into every lane.
     """
     if is_small(stored):
-        return _join(rows, F.broadcast(stored), on, how, nulls_match)
-    hot_keys = F.broadcast(_hot_keys(rows, on))
+        return join_on(rows, F.broadcast(stored), on, how, nulls_match)
+    return Lanes(rows, on).join(stored, how, nulls_match)
 
-    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
-        return _join(side, hot_keys, on, "left", nulls_match=True).withColumn("_lane", lane).drop("_lanes")
 
-    lanes = F.coalesce("_lanes", F.lit(1))
-    dealt = with_lane(rows, F.spark_partition_id() % lanes)
-    copied = with_lane(stored, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    # A hash join spares the rows a sort. Without any hint, Spark might broadcast rows that it underestimates.
-    strategy = "shuffle_hash" if is_small(stored, copies=1 / shuffle_tasks(rows)) else "merge"
-    return _join(dealt, copied.hint(strategy), [*on, "_lane"], how, nulls_match).drop("_lane")
+class Lanes:
+    """Rows dealt into lanes by key, with as many lanes for each hot key as its share of the rows calls for."""
+
+    def __init__(self, rows: DataFrame, on: Sequence[str]):
+        self._on, self._hot_keys = list(on), F.broadcast(_hot_keys(rows, on))
+        self._dealt = self._with_lane(rows, lambda lanes: F.spark_partition_id() % lanes)
+
+    def join(self, stored: DataFrame, how: str = "inner", nulls_match: bool = False) -> DataFrame:
+        copied = self._with_lane(stored, lambda lanes: F.explode(F.sequence(F.lit(0), lanes - 1)))
+        # A hash join spares the rows a sort. Without any hint, Spark might broadcast rows that it underestimates.
+        strategy = "shuffle_hash" if is_small(stored, copies=1 / shuffle_tasks(stored)) else "merge"
+        return join_on(self._dealt, copied.hint(strategy), [*self._on, "_lane"], how, nulls_match).drop("_lane")
+
+    @contextmanager
+    def shuffled_once(self) -> Iterator[Lanes]:
+        """Keep the rows in their lanes for all joins inside the block. A lost partition is computed again."""
+        self._dealt = self._dealt.repartition(shuffle_tasks(self._dealt), *self._on, "_lane").persist()
+        try:
+            self._dealt.count()
+            yield self
+        finally:
+            self._dealt.unpersist()
+
+    def _with_lane(self, side: DataFrame, lane: Callable[[Column], Column]) -> DataFrame:
+        marked = join_on(side, self._hot_keys, self._on, "left", nulls_match=True)
+        return marked.withColumn("_lane", lane(F.coalesce("_lanes", F.lit(1)))).drop("_lanes")
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -75,7 +94,8 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return materialize(counts.select(*on, lanes.alias("_lanes")).where(F.col("_lanes") > 1))
 
 
-def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
+def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
+    """An equi-join that keeps the left side's key columns."""
     if not nulls_match:
         return left.join(right, list(on), how)
     renamed = {name: f"_right_{name}" for name in on}

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.operators.joins import broadcast_if_small, join_on
 from tallystar.operators.top import top_rows
 
 
@@ -19,6 +20,9 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows with ``changes``, which are unique in ``key``, replacing or joining them."""
-    untouched = stored.join(changes.select(*key), list(key), "left_anti")
+    """The stored rows with ``changes``, which are unique in ``key``, replacing or joining them. Null equals null.
+
+    The stored rows are not shuffled while the changed keys are small.
+    """
+    untouched = join_on(stored, broadcast_if_small(changes.select(*key)), key, "left_anti", nulls_match=True)
     return untouched.unionByName(changes).select(*stored.columns)

@@ -1,111 +1,57 @@
-"""Running a query to see its final plan, its timings and what every operator did."""
+"""Running the five reports to see their final plans, their timings and what every operator did."""
 
 from __future__ import annotations
 
-import time
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallystar.functions.constants import constant_rows
 from tallystar.jobs import job
+from tallystar.reports.publication import publish_report
 from tallystar.reports.standard import REPORTS
 from tallystar.schema import DOUBLE, LONG, TEXT, Table, schema_of
-from tallystar.sources.files import SharedPath
-from tallystar.sources.scratch import ScratchTable, scratch_scope
 from tallystar.sources.store import TableStore
 from tallystar.star import read_star
 
 PLAN_INDEX = Table(
     "report_plans",
-    schema_of(report=TEXT, row_count=LONG, planning_seconds=DOUBLE, execution_seconds=DOUBLE, plan_file=TEXT),
-    comment="The latest plan file and timings of each report",
+    schema_of(
+        report=TEXT, row_count=LONG, planning_seconds=DOUBLE, execution_seconds=DOUBLE, file_bytes=LONG, plan_file=TEXT
+    ),
+    comment="The latest plan file, timings and volume of files scanned of each report",
 )
 
 
-@dataclass(frozen=True)
-class Execution:
-    row_count: int
-    planning_seconds: float
-    execution_seconds: float
-    plan: str
-    operator_metrics: str
-
-    def __str__(self) -> str:
-        return (
-            f"Rows: {self.row_count}\n"
-            f"Planning time: {self.planning_seconds:.3f} s\n"
-            f"Execution time: {self.execution_seconds:.3f} s\n\n"
-            f"== Operator Metrics ==\n{self.operator_metrics}\n\n{self.plan}"
-        )
-
-
-def formatted_plan(rows: DataFrame) -> str:
-    """The text that ``explain("formatted")`` prints."""
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
-
-
-def execute(rows: DataFrame) -> Execution:
-    """Compute all rows on the executors, discard them, and describe the plan that actually ran."""
-    query = rows._jdf.queryExecution()
-    started = time.perf_counter()
-    plan = query.executedPlan()
-    planned = time.perf_counter()
-    row_count = query.toRdd().count()
-    finished = time.perf_counter()
-    metrics = "\n".join(_metric_lines(plan, depth=0))
-    return Execution(row_count, planned - started, finished - planned, formatted_plan(rows), metrics)
-
-
-_SHOWN_METRICS = {
-    "numOutputRows": "rows",
-    "filesSize": "file bytes",
-    "scanTime": "scan ms",
-    "pipelineTime": "task ms",
-    "shuffleRecordsWritten": "shuffled rows",
-    "dataSize": "bytes",
-    "peakMemory": "peak bytes",
-    "spillSize": "spilled bytes",
-}
-
-
-def _metric_lines(node, depth: int) -> Iterator[str]:
-    name = node.nodeName()
-    if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
-        yield from _metric_lines(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan(), depth)
-        return
-    metrics = node.metrics()
-    present = metrics.keys().mkString(",").split(",")
-    shown = [f"{label}={metrics.apply(key).value()}" for key, label in _SHOWN_METRICS.items() if key in present]
-    yield f"{'  ' * depth}{name.strip()}  {', '.join(shown)}".rstrip()
-    children = node.children()
-    for at in range(children.size()):
-        yield from _metric_lines(children.apply(at), depth + 1)
-
-
-def save_plan(folder: SharedPath, name: str, steps: Sequence[ScratchTable], last_step: str) -> SharedPath:
-    """Save the plans and times of the intermediate tables that a report needed, followed by its last step."""
-    sections = [
-        *(f"Intermediate table, written in {step.seconds:.3f} s\n\n{formatted_plan(step.query)}" for step in steps),
-        last_step,
-    ]
-    path = folder / f"{name}.txt"
-    path.create_text("".join(f"==== {name}, step {at} ====\n{text}\n" for at, text in enumerate(sections, start=1)))
-    return path
-
-
 @job
 def capture_report_plans(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Run the five reports one by one, save each plan with its timings as a text file, and list the files."""
-    star = read_star(spark, data_dir)
-    store = TableStore(spark, out)
-    folder = SharedPath(spark, store.new_folder("plans"))
+    """Write the five reports one by one, save each plan with its timings as a text file, and list the files."""
+    star, store = read_star(spark, data_dir), TableStore(spark, out)
     entries = []
     for report in REPORTS:
-        with scratch_scope() as steps:
-            run = execute(report.ordered(star))
-            path = save_plan(folder, report.name, steps, str(run))
-        seconds = run.execution_seconds + sum(step.seconds for step in steps)
-        entries.append((report.name, run.row_count, run.planning_seconds, seconds, path.location))
+        steps = publish_report(report, star, store.location)
+        totals = zip(*((step.planning_seconds, step.execution_seconds, step.scanned("file bytes")) for step in steps))
+        entries.append((report.name, steps[-1].row_count, *map(sum, totals), f"{store.location}/{report.plan_path}"))
     return store.save(PLAN_INDEX, constant_rows(spark, entries, PLAN_INDEX.schema))
+
+
+@job
+def report_execution_figures(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Run the five reports, save what they did, and show the rows and groups that went in and the rows that came out.
+
+    What goes in is counted by each report's conditions. An operator's own count would depend on the plan, which
+    may apply a condition after the grouping or run a step twice.
+    """
+    written = dict(capture_report_plans(spark, data_dir, out).select("report", "row_count").collect())
+    star = read_star(spark, data_dir)
+    figures = [
+        report.groups(star).count().agg(
+            F.lit(report.name).alias("report"),
+            F.zeroifnull(F.sum("count")).alias("rows_in"),
+            F.count("*").alias("group_count"),
+            F.lit(written[report.name]).cast("long").alias("rows_out"),
+        )
+        for report in REPORTS
+    ]
+    return reduce(DataFrame.union, figures)

@@ -1,6 +1,6 @@
 """Jobs that deliver CSV files. Each returns what it wrote, read back with a declared schema.
 
-``out`` is the store that receives the files, in place of an earlier delivery of the same name.
+``out`` is the folder that receives the files, each delivery at a fixed path and in place of the one before.
 """
 
 from __future__ import annotations
@@ -13,27 +13,24 @@ from pyspark.sql import functions as F
 from tallystar.jobs import job
 from tallystar.operators.numbering import number_as_stored
 from tallystar.reports import standard
-from tallystar.schema import Table
-from tallystar.sources.store import TableStore
+from tallystar.sources.csv_tables import publish_csv, read_csv
+from tallystar.sources.scratch import scratch_location, scratch_scope
 from tallystar.star import read_star
 
 log = logging.getLogger(__name__)
 
 
-def csv_table(name: str, rows: DataFrame) -> Table:
-    return Table(name, rows.schema, file_format="csv")
-
-
-def export_csv(rows: DataFrame, name: str, out: str | None = None) -> DataFrame:
-    """Store any rows as CSV files with a header, keeping their order, and read them back."""
-    store = TableStore(rows.sparkSession, out)
-    stored = store.save(csv_table(name, rows), rows)
-    log.info("Wrote %s to %s", name, store.parts(name)[0])
-    return stored
+def export_csv(rows: DataFrame, path: str, out: str | None = None) -> DataFrame:
+    """Publish any rows as CSV files with a header at ``path`` under ``out``, in their order, and read them back."""
+    folder = f"{(out or scratch_location(rows.sparkSession)).rstrip('/')}/{path}"
+    publish_csv(rows, folder)
+    log.info("Wrote %s", folder)
+    return read_csv(rows.sparkSession, folder, rows.schema)
 
 
+@scratch_scope()
 def _deliver(report: standard.Report, spark: SparkSession, data_dir: str, out: str | None) -> DataFrame:
-    return export_csv(report.ordered(read_star(spark, data_dir)), report.name, out)
+    return export_csv(report.ordered(read_star(spark, data_dir)), report.result_path, out)
 
 
 @job

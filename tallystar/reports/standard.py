@@ -5,18 +5,32 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallystar.functions.lists import has_item
-from tallystar.operators.items import count_mentions, top_items
+from tallystar.operators.items import count_mentions, explode_mentions, top_items
 from tallystar.operators.peers import compare_with_peers
 from tallystar.operators.ranking import percentile_within, rank_within
-from tallystar.schema import COUNTRY, DEVELOPER_TYPE, USED, WANTED
+from tallystar.schema import (
+    COUNTRY,
+    DEVELOPER_TYPE,
+    LONG,
+    PERCENT,
+    SALARY,
+    SALARY_GAP,
+    TEXT,
+    USED,
+    WANTED,
+    YEARS,
+    schema_of,
+)
 from tallystar.star import Star
 
 TOP_USED = 5
 TOP_WANTED = 3
+WANTED_BY_USERS_OF = "Python"
 
 # Respondents are each other's peers if they share a member of both dimensions.
 PEER_DIMENSIONS = (COUNTRY, DEVELOPER_TYPE)
@@ -44,7 +58,7 @@ def experience_ranking(star: Star) -> DataFrame:
 
 
 def most_wanted(
-    star: Star, users_of: str = "Python", k: int = TOP_WANTED, collation: str | None = None
+    star: Star, users_of: str = WANTED_BY_USERS_OF, k: int = TOP_WANTED, collation: str | None = None
 ) -> DataFrame:
     """The ``k`` technologies most wanted by those who have used one technology."""
     users = star.facts.where(has_item(USED, users_of))
@@ -69,46 +83,90 @@ def peer_comparison(star: Star) -> DataFrame:
     )
 
 
+def _mentions(facts: DataFrame, answer: str, *by: str) -> GroupedData:
+    return explode_mentions(facts, answer, "technology").groupBy(*by, "technology")
+
+
 @dataclass(frozen=True)
 class Report:
     """A deliverable. ``control`` is the column whose total a recipient checks the files by.
 
-    ``order`` ends in a unique column, which lets the sort divide even a long run of ties between tasks.
+    ``groups`` gives what it ranks, counts or averages, grouped as it does so. ``order`` ends in a unique column,
+    which lets the sort divide even a long run of ties between tasks.
     """
 
+    number: int
     name: str
     build: Callable[[Star], DataFrame]
+    groups: Callable[[Star], GroupedData]
+    schema: StructType
     control: str
     order: tuple[str, ...]
     descending: tuple[str, ...] = ()
 
+    @property
+    def result_path(self) -> str:
+        return f"output/query_{self.number}_results.csv"
+
+    @property
+    def plan_path(self) -> str:
+        return f"explain_analyze/query_{self.number}_plan.txt"
+
     def ordered(self, star: Star) -> DataFrame:
         order = [F.desc(name) if name in self.descending else F.asc(name) for name in self.order]
         return self.build(star).orderBy(*order)
 
 
 SALARY_PERCENTILES = Report(
+    1,
     "salary_percentile_by_country",
     salary_percentiles,
+    groups=lambda star: star.salaries_in(COUNTRY).groupBy("country_id"),
+    schema=schema_of(response_id=LONG, country=TEXT, salary=SALARY, percentile=PERCENT),
     control="percentile",
     order=("country", "percentile", "response_id"),
     descending=("percentile",),
 )
 MOST_USED = Report(
-    "top_technologies_by_country", most_used, control="usage_count", order=("country", "technology_rank")
+    2,
+    "top_technologies_by_country",
+    most_used,
+    groups=lambda star: _mentions(star.facts_in(COUNTRY), USED, "country_id"),
+    schema=schema_of(country=TEXT, technology=TEXT, usage_count=LONG, technology_rank=LONG),
+    control="usage_count",
+    order=("country", "technology_rank"),
 )
 EXPERIENCE_RANKING = Report(
+    3,
     "compensation_rank_by_experience",
     experience_ranking,
+    groups=lambda star: star.salaries_in(COUNTRY).dropna(subset="years_of_experience").groupBy("years_of_experience"),
+    schema=schema_of(response_id=LONG, country=TEXT, years_of_experience=YEARS, salary=SALARY, compensation_rank=LONG),
     control="compensation_rank",
     order=("years_of_experience", "compensation_rank", "response_id"),
 )
 MOST_WANTED = Report(
-    "desired_technologies_of_python_users", most_wanted, control="desired_count", order=("technology_rank",)
+    4,
+    "desired_technologies_of_python_users",
+    most_wanted,
+    groups=lambda star: _mentions(star.facts.where(has_item(USED, WANTED_BY_USERS_OF)), WANTED),
+    schema=schema_of(technology=TEXT, desired_count=LONG, technology_rank=LONG),
+    control="desired_count",
+    order=("technology_rank",),
 )
 PEER_COMPARISON = Report(
+    5,
     "salary_versus_peer_average",
     peer_comparison,
+    groups=lambda star: star.salaries_in(*PEER_DIMENSIONS).groupBy(*PEER_KEYS),
+    schema=schema_of(
+        response_id=LONG,
+        country=TEXT,
+        dev_type=TEXT,
+        salary=SALARY,
+        average_peer_salary=SALARY,
+        difference_from_peer_average=SALARY_GAP,
+    ),
     control="average_peer_salary",
     order=("country", "dev_type", "salary", "response_id"),
     descending=("salary",),

@@ -31,13 +31,12 @@ NA = "NA"
 
 @dataclass(frozen=True)
 class Table:
-    """A named schema. Where there is a ``key``, a row written later replaces the row with the same key."""
+    """A named schema. Where there is a ``key``, an upsert replaces the row with the same key."""
 
     name: str
     schema: T.StructType
     comment: str = ""
     key: tuple[str, ...] = ()
-    file_format: str = "parquet"
 
     @property
     def columns(self) -> list[str]:
@@ -109,6 +108,47 @@ FACTS = Table(
 )
 STAR_TABLES = (*(dimension.table for dimension in DIMENSIONS), FACTS)
 
+# What loads keep beside a star. It goes when the star is recreated.
+QUEUED_FACTS = Table(
+    "queued_facts",
+    T.StructType([*FACTS.schema, *schema_of(feed=TEXT, arrival=LONG)]),
+    comment="Facts that a stream or a series of deliveries has committed, and that are not merged yet",
+)
+MERGED_ARRIVALS = Table(
+    "merged_arrivals",
+    schema_of(response_id=LONG, feed=TEXT, arrival=LONG),
+    comment="The highest arrival of each id that has been merged from each feed",
+)
+CHANGED_SINCE_CLUSTERING = Table(
+    "changed_since_clustering",
+    schema_of(response_id=LONG),
+    comment="The ids loaded since the facts were clustered. Without this table they never were",
+)
+FILE_LOG = Table(
+    "file_log",
+    schema_of(file_no=LONG, file_name=TEXT, status=TEXT, rows_read=LONG, rows_skipped=LONG, ids_loaded=LONG),
+    comment="What became of a file, for every time one was loaded",
+)
+DELIVERY_LOG = Table(
+    "delivery_log",
+    schema_of(
+        batch_no=INT,
+        digest=LONG,
+        status=TEXT,
+        rows_read=LONG,
+        rows_skipped=LONG,
+        ids_inserted=LONG,
+        ids_updated=LONG,
+        countries=LONG,
+        employments=LONG,
+        developer_types=LONG,
+        facts=LONG,
+        salary_total=TOTAL,
+    ),
+    comment="Every finished delivery, with a digest of its rows and the size of the star after it",
+)
+LOAD_RECORDS = (QUEUED_FACTS, MERGED_ARRIVALS, CHANGED_SINCE_CLUSTERING, FILE_LOG, DELIVERY_LOG)
+
 EXPORT_ANSWERS = (
     "response_id",
     "country",

@@ -10,13 +10,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallystar.functions.constants import constant_array, constant_rows
+from tallystar.functions.constants import constant_array
 from tallystar.operators.joins import lookup
-from tallystar.schema import LONG, TEXT, schema_of
+from tallystar.operators.numbering import number_in_order
+from tallystar.operators.top import top_rows
+from tallystar.schema import TEXT, schema_of
 from tallystar.sources.csv_tables import CSV_DIALECT
 from tallystar.sources.fields import FIELD_HEADERS
 from tallystar.sources.scratch import materialize
@@ -26,6 +29,11 @@ _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _LINE = rf"(?:\A\uFEFF)?+({_RECORD})(?:\r?\n)*+"
 _FIELD_CONTENT = r',"?+((?<=")(?:[^"]++|"")*+|[^,]*+)'
+_OPEN_QUOTE = r'(?:"[^"]*+")*+"[^"]*+\z'
+_UNFINISHED_HEADER = rf"\A\uFEFF?+(?:(?!{_OPEN_QUOTE}){_FIELD},)*+{_OPEN_QUOTE}"
+
+# A header is sought in so many lines first, and in so many times more for as long as one is unfinished.
+_HEADER_LINES = 8
 
 # The records of a file above this size are dealt out to many tasks before their fields are parsed.
 LARGE_CONTENT_BYTES = 2**20
@@ -111,16 +119,9 @@ def read_csv_files(
     While quoted values may hold ``line_breaks``, one task has to stream through a whole file. Without them,
     Spark splits a large file between tasks.
     """
-    lines = spark.read.text(paths)
-    names = sorted((path.rpartition("/")[2] for path in lines.inputFiles()), key=unquote)
-    if not names:
-        raise FileNotFoundError(f"There are no files at {paths}")
-    if len(set(names)) < len(names):
-        raise ValueError(f"File names at {paths} are not unique")
-    listing = ((file_no, name, unquote(name)) for file_no, name in enumerate(names, first_file_no))
-    files = constant_rows(spark, listing, schema_of(file_no=LONG, file_name=TEXT, plain_name=TEXT))
-
-    chosen = with_header_choice(_first_lines(lines).join(files, "file_name"))
+    lines = spark.read.text(paths, lineSep="\n")
+    files = _numbered_files(lines, first_file_no)
+    chosen = with_header_choice(lookup(_beginnings(lines), files, ["file_name"]))
     headers = materialize(chosen.select("file_name", "file_no", "field_nos", F.size("header").alias("width")))
     columns = [f"_c{at}" for at in range(max(headers.agg(F.max("width")).first()[0] or 0, 2))]
     reader = spark.read.schema(schema_of(**dict.fromkeys(columns, TEXT)))
@@ -139,10 +140,27 @@ def _place_in_file() -> Column:
     return F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
-    return (
-        lines.where(F.col("_metadata.file_block_start") == 0)
-        .select("_metadata.file_name", F.monotonically_increasing_id().alias("place"), "value")
-        .groupBy("file_name")
-        .agg(F.min_by("value", "place").alias("content"))
-    )
+def _numbered_files(lines: DataFrame, first_file_no: int) -> DataFrame:
+    """Spark's own listing as a table, since a scan would pass over the empty files."""
+    names = [path.rpartition("/")[2] for path in lines.inputFiles()]
+    if not names:
+        raise FileNotFoundError("There are no files to read")
+    if len(set(names)) < len(names):
+        raise ValueError("The names of the files are not unique")
+    listing = pa.table({"file_name": names, "plain_name": list(map(unquote, names))})
+    numbered = number_in_order(lines.sparkSession.createDataFrame(listing), [], ["plain_name"], "file_no")
+    return numbered.withColumn("file_no", F.col("file_no") + first_file_no - 1)
+
+
+def _beginnings(lines: DataFrame) -> DataFrame:
+    """As the ``content`` of each file, enough of its lines to hold its header, which may span many."""
+    first_block = lines.where(F.col("_metadata.file_block_start") == 0)
+    placed = first_block.select("_metadata.file_name", F.monotonically_increasing_id().alias("place"), "value")
+    content = F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], "\n")
+    wanted = _HEADER_LINES
+    while True:
+        by_file = top_rows(placed, ["file_name"], ["place"], wanted).groupBy("file_name")
+        beginnings = materialize(by_file.agg(content.alias("content"), F.count("*").alias("lines")))
+        if beginnings.where((F.col("lines") == wanted) & F.col("content").rlike(_UNFINISHED_HEADER)).isEmpty():
+            return beginnings
+        wanted *= _HEADER_LINES

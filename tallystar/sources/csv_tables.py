@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallystar.plans.execution import run_write
+from tallystar.sources.files import SharedPath, TemporaryFolder
+
 # RFC 4180 quoting with untouched padding. A fixed line separator keeps a quoted CR LF from becoming LF.
 CSV_DIALECT = {
     "header": True,
@@ -25,11 +29,34 @@ MAX_RECORDS_PER_FILE = 2_000_000
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a new folder. If the rows are sorted, the files continue one another in name order."""
-    rows.write.options(**CSV_DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE).csv(folder)
-
-
-def read_csv(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    options = {**CSV_DIALECT, "maxRecordsPerFile": MAX_RECORDS_PER_FILE}
+    run_write(rows, lambda computed: computed.write.options(**options).csv(folder))
+
+
+def publish_csv(rows: DataFrame, folder: str) -> None:
+    """Make the rows the content of the folder's files ``part-000000.csv`` and on, in place of what those held.
+
+    No file is touched before all rows are written, and none is removed: one that is not needed this time keeps
+    just the header. Files with other names are left alone.
+    """
+    target = SharedPath(rows.sparkSession, folder)
+    staging = TemporaryFolder(rows.sparkSession, folder, prefix="_staging")
+    try:
+        drafts = staging / "rows"
+        write_csv(rows, drafts.location)
+        names = {f"part-{number:06d}.csv": draft for number, draft in enumerate(drafts.names("part-*"))}
+        for name, draft in names.items():
+            (drafts / draft).become(target / name)
+    finally:
+        staging.remove()
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(rows.columns)
+    for name in target.names(f"part-{'[0-9]' * 6}.csv")[len(names) :]:
+        (target / name).write_text(header.getvalue())
+
+
+def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read what ``write_csv`` wrote: a bare empty field is null and a quoted one is the empty string."""
     # Spark reads both as null unless its null marker is a text that occurs nowhere.
     options = {**CSV_DIALECT, "multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
-    return spark.read.schema(schema).options(**options).csv(list(folders))
+    return spark.read.schema(schema).options(**options).csv(folder)

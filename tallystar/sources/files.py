@@ -31,12 +31,9 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def absolute(self) -> str:
-        return self._system.makeQualified(self._path).toString()
-
-    def names(self) -> list[str]:
-        """The names in this folder, sorted; none if there is no such folder."""
-        return [status.getPath().getName() for status in self._matching("*")]
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names in this folder that match the glob pattern, sorted; none if there is no such folder."""
+        return [status.getPath().getName() for status in self._matching(pattern)]
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches the glob pattern."""
@@ -56,25 +53,46 @@ class SharedPath:
 
     def create_text(self, text: str) -> None:
         """Create the file, which appears whole or not at all. An existing file is never replaced."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = self._draft(text)
+        if self.exists() or not self._system.rename(draft._path, self._path):
+            draft.remove()
+            raise FileExistsError(self.location)
+
+    def write_text(self, text: str) -> None:
+        """Give the file this content in one step, whether or not it exists."""
+        self._draft(text).become(self)
+
+    def _draft(self, text: str) -> SharedPath:
+        folder, _, name = self.location.rpartition("/")
+        draft = SharedPath(self._spark, f"{folder}/.{name}.{uuid.uuid4().hex}.draft")
+        stream = self._system.create(draft._path, False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft, self._path):
-            self._system.delete(draft, False)
-            raise FileExistsError(self.location)
+        return draft
+
+    def become(self, target: SharedPath) -> None:
+        """Make this file the new version of another, in a folder that exists."""
+        jvm = self._spark._jvm
+        option = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        getattr(jvm, "org.apache.hadoop.fs.FileUtil").rename(self._system, self._path, target._path, options)
+
+    def remove(self) -> None:
+        """Only for what the running application has made."""
+        self._system.delete(self._path, True)
 
 
 class TemporaryFolder(SharedPath):
     """A new folder with a random name, which lasts until it is removed or the application ends."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/tallystar-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "tallystar"):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        self._system.delete(self._path, True)
+        super().remove()
         self._system.cancelDeleteOnExit(self._path)

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import re
 import tempfile
-import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from dataclasses import dataclass
 from functools import wraps
 from pathlib import Path
 from typing import ParamSpec
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from tallystar.plans.execution import run_write
 from tallystar.sources.files import TemporaryFolder
 from tallystar.sources.sizes import input_bytes, observe_size, remember_size
 
@@ -23,17 +22,7 @@ Arguments = ParamSpec("Arguments")
 # Beyond one file for each core, a table gets no more than one for so many bytes that its query reads.
 INPUT_BYTES_PER_FILE = 4 * 2**20
 
-
-@dataclass
-class ScratchTable:
-    """A materialized table: the query behind it, where it lies, and how long it took to write."""
-
-    query: DataFrame
-    folder: TemporaryFolder
-    seconds: float = 0.0
-
-
-_scope: ContextVar[list[ScratchTable] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,28 +47,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     join broadcasts it only if it really is small.
     """
     spark = rows.sparkSession
-    table = ScratchTable(rows, TemporaryFolder(spark, shared_folder(spark)))
+    folder, size = TemporaryFolder(spark, shared_folder(spark)), Observation()
     if (made := _scope.get()) is not None:
-        made.append(table)
-    path, started = f"{table.folder.location}/rows", time.perf_counter()
-    observed, size = observe_size(rows)
-    files = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // INPUT_BYTES_PER_FILE)
-    observed.coalesce(min(files, 2**31 - 1)).write.parquet(path)
-    table.seconds = time.perf_counter() - started
+        made.append(folder)
+    path = f"{folder.location}/rows"
+    files = min(max(spark.sparkContext.defaultParallelism, input_bytes(rows) // INPUT_BYTES_PER_FILE), 2**31 - 1)
+    run_write(rows, lambda computed: observe_size(computed, size).coalesce(files).write.parquet(path))
     return remember_size(spark.read.schema(rows.schema).parquet(path), size)
 
 
 @contextmanager
-def scratch_scope() -> Iterator[list[ScratchTable]]:
-    """List the tables materialized inside the block, and free them at its end rather than at the application's."""
-    made: list[ScratchTable] = []
+def scratch_scope() -> Iterator[None]:
+    """Free the tables materialized inside a block or a function at its end, rather than at the application's."""
+    made: list[TemporaryFolder] = []
     token = _scope.set(made)
     try:
-        yield made
+        yield
     finally:
         _scope.reset(token)
-        for table in made:
-            table.folder.remove()
+        for folder in made:
+            folder.remove()
 
 
 def self_contained(build: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:

@@ -37,10 +37,9 @@ def decoded_bytes(stored: DataFrame) -> int:
     return _measured[stored]
 
 
-def observe_size(rows: DataFrame) -> tuple[DataFrame, Observation]:
+def observe_size(rows: DataFrame, observation: Observation) -> DataFrame:
     """The same rows, which measure themselves when they are next computed."""
-    observation = Observation()
-    return rows.observe(observation, _total_width(rows).alias("bytes")), observation
+    return rows.observe(observation, _total_width(rows).alias("bytes"))
 
 
 def remember_size(stored: DataFrame, observation: Observation) -> DataFrame:

@@ -1,9 +1,11 @@
 """Tables in one folder that change together or not at all.
 
-Spark writes every change as a new folder of files, a *part*. A numbered JSON record under ``_commits`` then
-lists the parts that make up each table. Readers follow the latest record, so they never see half a load, a
-failed load leaves nothing to undo, and an upsert costs as much as the rows it brings. Nothing is ever
-overwritten or removed: ``unused_parts`` tells a retention job what it may clear away.
+Spark writes every change as a new folder of Parquet files, a *part*. A numbered JSON record under ``_commits`` then
+lists the parts that make up each table. Readers follow the latest record, so they never see half a load, and a
+failed load leaves nothing to undo.
+
+A part that a commit replaces is removed if the running application wrote it. Parts of earlier applications are
+never removed: ``unused_parts`` tells a retention job what it may clear away.
 """
 
 from __future__ import annotations
@@ -11,25 +13,24 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallystar.operators.latest import latest_per_key, upsert
+from tallystar.operators.latest import upsert
 from tallystar.parallel import map_together
 from tallystar.schema import Table
-from tallystar.sources.csv_tables import read_csv, write_csv
 from tallystar.sources.files import SharedPath
 from tallystar.sources.scratch import scratch_location
 
-# This many added parts are merged into one, as are this many of those, and so on. That keeps the plans of a
-# long-running stream small, and rewrites each row only a few times.
-PARTS_PER_MERGE = 16
+_PART_NAMES = "[0-9]*-" + 12 * "[0-9a-f]"
+
+# The folders that this application has written, by their full paths. No other is ever removed.
+_own_folders: dict[str, SharedPath] = {}
 
 
 class MissingTableError(LookupError):
@@ -48,9 +49,9 @@ class PreparedParts:
     parts: dict[int, str]
     rows: DataFrame
 
-    def add_to(self, change: Transaction, value: int) -> None:
+    def append_to(self, change: Transaction, value: int) -> None:
         if value in self.parts:
-            change.add(self.table, self.parts[value])
+            change.append(self.table, self.parts[value])
 
 
 class TableStore:
@@ -64,11 +65,6 @@ class TableStore:
         blank = {"version": 0, "tables": {}, "marks": {}}
         self._record = json.loads((self._log / latest).read_text()) if latest else blank
 
-    @property
-    def version(self) -> int:
-        """How many commits there have been."""
-        return self._record["version"]
-
     def mark(self, name: str) -> int | None:
         """A progress marker that was committed together with the tables."""
         return self._record["marks"].get(name)
@@ -87,16 +83,17 @@ class TableStore:
         """The table as it was last written, with its comments and column rules."""
         self.require(name)
         entry = self._record["tables"][name]
-        schema = StructType.fromJson(entry["schema"])
-        return Table(name, schema, entry["comment"], tuple(entry["key"]), entry["format"])
+        return Table(name, StructType.fromJson(entry["schema"]), entry["comment"], tuple(entry["key"]))
 
     def parts(self, name: str) -> list[str]:
         """The folders that hold the table's rows, oldest first."""
-        return [self._resolve(part) for part in self._record["tables"].get(name, {}).get("parts", [])]
+        return [f"{self.location}/{part}" for part in self._record["tables"].get(name, {}).get("parts", [])]
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it was never written."""
-        return _read_parts(self.spark, table, self.parts(table.name))
+        if parts := self.parts(table.name):
+            return self.spark.read.schema(table.schema).parquet(*parts)
+        return self.spark.range(0).select(F.lit(None).alias(table.columns[0])).to(table.schema).limit(0)
 
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table's rows, and return them as stored."""
@@ -107,121 +104,95 @@ class TableStore:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect changes, and commit them together if the block ends without an error."""
-        change = Transaction()
+        change = Transaction(self)
         yield change
         self._commit(change)
 
     def prepare(self, table: Table, rows: DataFrame, by: str) -> PreparedParts:
-        """Write one part per value of an integer column, in a single job, for later commits to add."""
-        folder = self.new_folder(table.name)
+        """Write one part per value of an integer column, in a single job, for later commits to append."""
+        part, folder = self._new_part(table)
         schema = StructType([*table.schema, rows.schema[by]])
-        rows.to(schema).write.partitionBy(by).parquet(folder)
-        names = [name for name in SharedPath(self.spark, folder).names() if name.startswith(f"{by}=")]
-        parts = {int(name.removeprefix(f"{by}=")): f"{folder}/{name}" for name in names}
-        return PreparedParts(table, parts, self.spark.read.schema(schema).parquet(folder))
+        rows.to(schema).write.partitionBy(by).parquet(folder.location)
+        names = [name for name in folder.names() if name.startswith(f"{by}=")]
+        parts = {int(name.removeprefix(f"{by}=")): f"{part}/{name}" for name in names}
+        return PreparedParts(table, parts, self.spark.read.schema(schema).parquet(folder.location))
 
     def unused_parts(self) -> list[str]:
         """Folders that were replaced or never committed. Jobs that are still running may be using them."""
-        unused = []
-        for name, entry in self._record["tables"].items():
-            used = {part.split("/")[1] for part in entry["parts"] if part.startswith(f"{name}/")}
-            folder = SharedPath(self.spark, f"{self.location}/{name}")
-            unused += [f"{folder.location}/{part}" for part in folder.names() if part not in used]
-        return unused
-
-    def new_folder(self, name: str) -> str:
-        """A path under ``name`` that no other run uses, and that sorts after those of earlier commits."""
-        return f"{self.location}/{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-
-    def _resolve(self, part: str) -> str:
-        return part if ":/" in part else f"{self.location}/{part}"
-
-    def _stage(self, table: Table, content: DataFrame | str) -> str:
-        """Write rows as a new part, or take an existing folder, and return its name in the commit record."""
-        if isinstance(content, DataFrame):
-            content = _write_part(table, content, self.new_folder(table.name))
-        if content.startswith(f"{self.location}/"):
-            return content.removeprefix(f"{self.location}/")
-        return SharedPath(self.spark, content).absolute()
-
-    def _append(self, entry: dict, table: Table, part: str) -> None:
-        """Add a part to a table's entry. The first part, usually the bulk, is never merged."""
-        parts, pending = entry["parts"], entry["additions"]
-        parts.append(part)
-        entry["additions"] += 1
-        while pending and pending % PARTS_PER_MERGE == 0:
-            newest = [self._resolve(part) for part in parts[-PARTS_PER_MERGE:]]
-            parts[-PARTS_PER_MERGE:] = [self._stage(table, _read_parts(self.spark, table, newest))]
-            pending //= PARTS_PER_MERGE
+        root = SharedPath(self.spark, self.location)
+        folders = {f"{name}/{part}" for name in root.names("[!_]*") for part in (root / name).names(_PART_NAMES)}
+        return [f"{self.location}/{folder}" for folder in sorted(folders - _folders_of(self._record))]
+
+    def _new_part(self, table: Table) -> tuple[str, SharedPath]:
+        """A name that no other run uses and that sorts after those of earlier commits, and its folder."""
+        part = f"{table.name}/{self._record['version'] + 1:06d}-{uuid.uuid4().hex[:12]}"
+        folder = _own_folders[f"{self.location}/{part}"] = SharedPath(self.spark, f"{self.location}/{part}")
+        return part, folder
+
+    def _write(self, table: Table, content: DataFrame | str) -> str:
+        if isinstance(content, str):
+            return content
+        part, folder = self._new_part(table)
+        content.to(table.schema).write.parquet(folder.location)
+        return part
 
     def _commit(self, change: Transaction) -> None:
-        staged = map_together(self.spark, lambda addition: self._stage(*addition), change.additions)
+        written = map_together(self.spark, lambda addition: self._write(*addition), change.additions)
         record = copy.deepcopy(self._record)
         entries = record["tables"]
+        for name in change.dropped:
+            entries.pop(name, None)
         for name, table in change.tables.items():
-            if name in change.cleared or name not in entries:
-                entries[name] = {"parts": [], "additions": 0}
-            schema = table.schema.jsonValue()
-            entries[name].update(comment=table.comment, format=table.file_format, key=table.key, schema=schema)
-        for (table, _), part in zip(change.additions, staged):
-            self._append(entries[table.name], table, part)
+            entry = entries.setdefault(name, {"parts": []})
+            entry.update(comment=table.comment, key=table.key, schema=table.schema.jsonValue())
+        for (table, _), part in zip(change.additions, written):
+            entries[table.name]["parts"].append(part)
         record["marks"].update(change.marks)
         record["version"] += 1
         try:
             (self._log / f"{record['version']:012d}.json").create_text(json.dumps(record))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.location} was changed by another job") from error
-        self._record = record
+        replaced, self._record = _folders_of(self._record) - _folders_of(record), record
+        for folder in replaced:
+            if own := _own_folders.pop(f"{self.location}/{folder}", None):
+                own.remove()
+
+
+def _folders_of(record: dict) -> set[str]:
+    return {"/".join(part.split("/")[:2]) for entry in record["tables"].values() for part in entry["parts"]}
 
 
 class Transaction:
-    """Changes that wait for their commit. No rows are computed before it."""
+    """Changes that wait for their commit. No rows are written before it."""
 
-    def __init__(self) -> None:
+    def __init__(self, store: TableStore):
+        self._store = store
         self.tables: dict[str, Table] = {}
-        self.cleared: set[str] = set()
+        self.dropped: set[str] = set()
         self.additions: list[tuple[Table, DataFrame | str]] = []
-        self.marks: dict[str, int] = {}
+        self.marks: dict[str, int | None] = {}
+
+    def drop(self, *names: str) -> None:
+        """Drop whatever earlier commits stored under these names."""
+        self.dropped.update(names)
 
     def recreate(self, table: Table) -> None:
-        """Drop whatever earlier commits stored under the table's name, and declare it anew."""
+        self.drop(table.name)
         self.tables[table.name] = table
-        self.cleared.add(table.name)
 
-    def add(self, table: Table, content: DataFrame | str) -> None:
-        """Add rows, or a folder that already holds them. They must be unique in the table's key, if any."""
+    def append(self, table: Table, content: DataFrame | str) -> None:
+        """Add rows, or a prepared part."""
         self.tables[table.name] = table
         self.additions.append((table, content))
 
-    def replace(self, table: Table, content: DataFrame | str) -> None:
-        self.recreate(table)
-        self.add(table, content)
-
-
-def _write_part(table: Table, rows: DataFrame, folder: str) -> str:
-    declared = rows.to(table.schema)
-    if table.file_format == "csv":
-        write_csv(declared, folder)
-    else:
-        declared.write.parquet(folder)
-    return folder
-
-
-def _read_parts(spark: SparkSession, table: Table, parts: Sequence[str]) -> DataFrame:
-    """The rows of the parts. The first part, usually the bulk, is only filtered by the later ones' keys."""
-    if not parts:
-        return spark.range(0).select(F.lit(None).alias(table.columns[0])).to(table.schema).limit(0)
-    if table.file_format == "csv":
-        return read_csv(spark, parts, table.schema)
-    reader = spark.read.schema(table.schema)
-    if not table.key or len(parts) == 1:
-        return reader.parquet(*parts)
-    base, *later = [reader.parquet(part) for part in parts]
-    if len(later) == 1:
-        return upsert(base, later[0], table.key)
-    numbered = [rows.withColumn("_part", F.lit(number)) for number, rows in enumerate(later)]
-    changes = latest_per_key(reduce(DataFrame.unionByName, numbered), table.key, ["_part"])
-    return upsert(base, changes.drop("_part"), table.key)
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        self.drop(table.name)
+        self.append(table, rows)
+
+    def upsert(self, table: Table, stored: DataFrame) -> None:
+        """Rewrite the table with stored rows, which are unique in its key, replacing or joining those that it has."""
+        self.replace(table, upsert(self._store.read(table), stored, table.key))
 
 
 def save_table(rows: DataFrame, name: str, location: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from tallystar.sources.files import SharedPath
 from tallystar.sources.store import MissingTableError
 
 # Enough for a micro-batch to fill a large cluster, and little enough to repeat after a stop.
+TRIGGER_SETTING = "spark.tallystar.bytesPerTrigger"
 BYTES_PER_TRIGGER = 256 * 2**30
 FILES_PER_TRIGGER = 10_000
 
@@ -25,18 +26,14 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(table_path(spark, data_dir, table))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: Table, bytes_per_trigger: int | None = BYTES_PER_TRIGGER
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """The table's files as a stream: those that are there, and then any that are added."""
     path = table_path(spark, data_dir, table)
     if SharedPath(spark, path).is_file():
         # The file source takes a folder or a pattern, but not the plain name of a file.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(table.schema)
-    if bytes_per_trigger:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
-    return reader.parquet(path)
+    bytes_per_trigger = spark.conf.get(TRIGGER_SETTING, str(BYTES_PER_TRIGGER))
+    return spark.readStream.schema(table.schema).option("maxBytesPerTrigger", bytes_per_trigger).parquet(path)
 
 
 def stream_file_paths(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,15 +14,6 @@ totals(deliverable, kind, row_count, total) AS (
     UNION ALL SELECT 'dim_developer_type', 'table', count(*), sum(dev_type_id::DECIMAL(30, 2))
         FROM dim_developer_type
     UNION ALL SELECT 'fact_responses', 'table', count(*), sum(response_id::DECIMAL(30, 2)) FROM fact_responses
-    UNION ALL SELECT 'salary_percentile_by_country', 'report', count(*), sum(percentile)
-        FROM ({{salary_percentile_by_country}})
-    UNION ALL SELECT 'top_technologies_by_country', 'report', count(*), sum(usage_count::DECIMAL(30, 2))
-        FROM ({{top_technologies_by_country}})
-    UNION ALL SELECT 'compensation_rank_by_experience', 'report', count(*),
-        sum(compensation_rank::DECIMAL(30, 2)) FROM ({{compensation_rank_by_experience}})
-    UNION ALL SELECT 'desired_technologies_of_python_users', 'report', count(*),
-        sum(desired_count::DECIMAL(30, 2)) FROM ({{desired_technologies_of_python_users}})
-    UNION ALL SELECT 'salary_versus_peer_average', 'report', count(*), sum(average_peer_salary)
-        FROM ({{salary_versus_peer_average}})
+    UNION ALL SELECT report, 'report', row_count, control_total FROM ({{report_totals}})
 )
 SELECT deliverable, kind, row_count, coalesce(total, 0) AS control_total FROM totals

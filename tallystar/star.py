@@ -9,7 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.operators.joins import lookup
-from tallystar.schema import DIMENSIONS, FACTS, RESPONSE_COLUMNS, STAR_TABLES, Dimension, Table
+from tallystar.operators.latest import latest_per_key, upsert
+from tallystar.schema import (
+    DIMENSIONS,
+    FACTS,
+    MERGED_ARRIVALS,
+    QUEUED_FACTS,
+    RESPONSE_COLUMNS,
+    STAR_TABLES,
+    Dimension,
+    Table,
+)
 from tallystar.sources.store import TableStore
 from tallystar.sources.tables import read_table
 
@@ -18,7 +28,7 @@ class Star:
     """Four tables, each opened when it is first needed.
 
     Analyses group and shuffle by the narrow ids and attach names last. Dimensions grow with free-text
-    answers, so one is broadcast only while its files are small.
+    answers, so one is broadcast only while it is small.
     """
 
     def __init__(self, read: Callable[[Table], DataFrame]):
@@ -74,9 +84,25 @@ class Star:
 
 
 def stored_star(store: TableStore) -> Star:
-    """The star that loads have built in a store."""
+    """The star that loads have built in a store, with the changes that a running stream has queued."""
+
+    def read(table: Table) -> DataFrame:
+        if table.name == FACTS.name and store.has(QUEUED_FACTS.name):
+            return upsert(store.read(FACTS), unmerged(latest_arrivals(store)), FACTS.key)
+        return store.read(table)
+
     store.require(*(table.name for table in STAR_TABLES))
-    return Star(store.read)
+    return Star(read)
+
+
+def latest_arrivals(store: TableStore) -> DataFrame:
+    """Each feed's highest arrival of every id. One that is merged already has no values."""
+    arrivals = store.read(QUEUED_FACTS).unionByName(store.read(MERGED_ARRIVALS), allowMissingColumns=True)
+    return latest_per_key(arrivals, ["response_id", "feed"], ["arrival"])
+
+
+def unmerged(arrivals: DataFrame) -> DataFrame:
+    return arrivals.where(F.isnotnull("country_id")).select(*FACTS.columns)
 
 
 def read_star(spark: SparkSession, location: str) -> Star:

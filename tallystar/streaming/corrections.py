@@ -1,44 +1,63 @@
-"""Deciding, in a stream of any order, which arriving responses are news and what they replace."""
+"""Deciding, in a stream of any order, which arriving responses are news and what they replace.
+
+The winners live in Spark's keyed state, so a micro-batch touches only the ids that it brings. The functions that
+run in tasks are defined where they are used, so executors need no copy of the package.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+# Neighbouring ids share an entry of the state, because each entry that is touched costs a call into Python.
+IDS_PER_ENTRY_BITS = 8
 
-from tallystar.operators.latest import latest_per_key
-from tallystar.schema import Table
-from tallystar.sources.scratch import materialize
-from tallystar.sources.store import TableStore, Transaction
 
+def thin_out(rows: DataFrame, key: str, order: str | None = None) -> DataFrame:
+    """Drop most repeats of a key before a stream's shuffle, without state. Its last row in ``order`` always stays."""
 
-@dataclass(frozen=True)
-class Corrections:
-    """``added`` are the arrivals that now count, and ``withdrawn`` the ledger rows that they supersede."""
+    def one_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by([(order, "descending")]) if order else batch
+            yield batch.take(np.unique(batch[key].dictionary_encode("encode").indices, return_index=True)[1])
 
-    added: DataFrame
-    withdrawn: DataFrame
+    return rows.mapInArrow(one_per_key, rows.schema)
 
 
-def reconcile(latest: DataFrame, order: str, ledger: Table, store: TableStore, change: Transaction) -> Corrections:
-    """Compare a micro-batch's latest row per id with the ledger of earlier winners, and extend the ledger.
+def corrections(responses: DataFrame) -> DataFrame:
+    """A stream of responses as a stream of changes to the set of current ones, in which the highest ``row_no`` wins.
 
-    The ledger is only ever appended to, and holds no more columns than a withdrawal needs. It is scanned
-    for the arriving ids, and not shuffled while those are few enough to broadcast.
+    A change has the values of a response, and ``counts`` is true if it now counts and false if it no longer does.
     """
-    arrivals = materialize(latest)
-    earlier = store.read(ledger)
-    if not store.has(ledger.name):
-        change.add(ledger, arrivals)
-        return Corrections(arrivals, earlier)
-    key = ["response_id"]
-    known = materialize(latest_per_key(earlier.join(arrivals.select(*key), key, "left_semi"), key, [order]))
-
-    def beside(rows: DataFrame, rivals: DataFrame) -> DataFrame:
-        return rows.join(rivals.select(*key, F.col(order).alias("_rival")), key, "left")
-
-    added = beside(arrivals, known).where(F.isnull("_rival") | (F.col(order) > F.col("_rival"))).drop("_rival")
-    withdrawn = beside(known, arrivals).where(F.col(order) < F.col("_rival")).drop("_rival")
-    change.add(ledger, added)
-    return Corrections(added, withdrawn)
+    values = responses.drop("response_id", "row_no").schema
+
+    def update(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = {key: (row_no, content) for key, row_no, content in zip(*state.get)} if state.exists else {}
+        winners = dict(before)
+        for batch in batches:
+            for key, row_no, content in zip(*(batch[name].tolist() for name in ("response_id", "row_no", "content"))):
+                if key not in winners or row_no > winners[key][0]:
+                    winners[key] = row_no, content
+        if changed := [key for key, winner in winners.items() if winner != before.get(key)]:
+            state.update((list(winners), *map(list, zip(*winners.values()))))
+            changes = [(winners[key][1], True) for key in changed]
+            changes += [(before[key][1], False) for key in changed if key in before]
+            yield pd.DataFrame(changes, columns=["content", "counts"])
+
+    packed = responses.select("response_id", "row_no", F.to_json(F.struct(*values.names)).alias("content"))
+    entry = F.shiftright("response_id", IDS_PER_ENTRY_BITS)
+    by_entry = thin_out(packed, "response_id", "row_no").withColumn("entry", entry).groupBy("entry")
+    changes = by_entry.applyInPandasWithState(
+        update,
+        outputStructType="content string, counts boolean",
+        stateStructType="ids array<long>, row_nos array<long>, contents array<string>",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    return changes.select(F.from_json("content", values).alias("values"), "counts").select("values.*", "counts")

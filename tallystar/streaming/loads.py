@@ -1,4 +1,7 @@
-"""Keeping the star current from a stream of rows, or of whole CSV files."""
+"""Keeping the star current from a stream of rows, or of whole CSV files.
+
+A micro-batch queues its facts (see ``loading.facts``), so it reads none of those that came before it.
+"""
 
 from __future__ import annotations
 
@@ -8,46 +11,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystar.cleaning.responses import current_responses, overlong_names, oversized_values, skip_reason
+from tallystar.cleaning.responses import current_responses, member_names, overlong_names, oversized_values, skip_reason
 from tallystar.functions.conditions import any_holds
 from tallystar.jobs import job
 from tallystar.loading.dimensions import add_members
-from tallystar.loading.files import FILE_LABEL, FILE_LOG, file_log_entries, check_files
+from tallystar.loading.facts import as_queued, merge_queue, merge_queue_if_long
+from tallystar.loading.files import FILE_LABEL, check_files, file_log_entries
 from tallystar.loading.runs import to_facts
 from tallystar.loading.setup import open_star
-from tallystar.parallel import run_together
-from tallystar.schema import CURRENT_EXPORT, DELIVERED_FILES, FACTS, LONG, Table, schema_of
+from tallystar.schema import CURRENT_EXPORT, DELIVERED_FILES, FILE_LOG, QUEUED_FACTS, Table
 from tallystar.sources.csv_exports import CsvFiles, parse_csv_contents, read_csv_files
 from tallystar.sources.files import escape_glob
 from tallystar.sources.scratch import materialize
 from tallystar.sources.store import TableStore, Transaction
 from tallystar.sources.tables import stream_file_paths, stream_table
 from tallystar.star import stored_star
-from tallystar.streaming.corrections import reconcile
 from tallystar.streaming.runner import catch_up, maintain_tables
 
 log = logging.getLogger(__name__)
 
-ROW_LEDGER = Table("winning_rows", schema_of(response_id=LONG, row_no=LONG))
-FILE_LEDGER = Table("winning_files", schema_of(response_id=LONG, run_no=LONG))
 REJECTED_ROWS = "rejected_rows"
 OVER_LIMIT = "over_limit"
 
 
-def _load_rows(raw: DataFrame, store: TableStore, change: Transaction) -> None:
-    over_limit = any_holds(overlong_names(raw) | oversized_values(raw))
-    reason = F.coalesce(skip_reason(raw), F.when(over_limit, OVER_LIMIT))
-    arrived, rejected, news, _ = run_together(
-        store.spark,
-        raw.count,
-        lambda: materialize(raw.withColumn("reason", reason).where(F.isnotnull("reason"))),
-        lambda: reconcile(current_responses(raw.where(~over_limit)), "row_no", ROW_LEDGER, store, change),
-        lambda: add_members(store, raw.where(~any_holds(overlong_names(raw)))),
-    )
-    change.add(FACTS, to_facts(stored_star(store), news.added))
-    change.add(Table(REJECTED_ROWS, rejected.schema), rejected)
-
-    refused, set_aside = rejected.agg(F.count("*"), F.count_if(F.col("reason") == OVER_LIMIT)).first()
+def _queue(store: TableStore, change: Transaction, responses: DataFrame, feed: str, arrival: str) -> None:
+    merge_queue_if_long(store)
+    change.append(QUEUED_FACTS, as_queued(to_facts(stored_star(store), responses, keep=[arrival]), feed, arrival))
+
+
+def _load_rows(arriving: DataFrame, store: TableStore, change: Transaction) -> None:
+    over_limit = any_holds(overlong_names(arriving) | oversized_values(arriving))
+    raw = materialize(arriving.withColumn("reason", F.coalesce(skip_reason(arriving), F.when(over_limit, OVER_LIMIT))))
+    add_members(store, member_names(raw.where(~any_holds(overlong_names(raw)))))
+    _queue(store, change, current_responses(raw.where(F.isnull("reason"))), "rows", "row_no")
+    change.append(Table(REJECTED_ROWS, raw.schema), raw.where(F.isnotnull("reason")))
+
+    totals = F.count("*"), F.count("reason"), F.count_if(F.col("reason") == OVER_LIMIT)
+    arrived, refused, set_aside = raw.agg(*totals).first()
     counts = {"rows_processed": arrived - refused, "rows_skipped": refused - set_aside, "rows_set_aside": set_aside}
     change.marks.update({name: (store.mark(name) or 0) + count for name, count in counts.items()})
     log.info("So far: %s", change.marks)
@@ -59,19 +59,15 @@ def start_star_load(raw: DataFrame, location: str, every: str | None = None) ->
     A stream cannot roll back, so a row beyond a limit is set aside alone. Such rows and skipped ones are kept
     in ``rejected_rows``. The store's marks count the rows processed, skipped and set aside.
     """
-    open_star(raw.sparkSession, location)
+    merge_queue(open_star(raw.sparkSession, location))
     return maintain_tables(raw, location, "star_load", _load_rows, every)
 
 
 def _load_files(delivery: CsvFiles, store: TableStore, change: Transaction) -> None:
     files = check_files(delivery)
-    news, _ = run_together(
-        store.spark,
-        lambda: reconcile(files.final_responses(), "run_no", FILE_LEDGER, store, change),
-        lambda: add_members(store, files.naming_rows(), first_by=["run_no"]),
-    )
-    change.add(FACTS, to_facts(stored_star(store), news.added))
-    change.add(FILE_LOG, file_log_entries(files))
+    add_members(store, files.names(), first_by=["run_no"])
+    _queue(store, change, files.final_responses(), "files", "run_no")
+    change.append(FILE_LOG, file_log_entries(files))
     files.log_outcome(FILE_LABEL)
 
 
@@ -81,7 +77,7 @@ def start_csv_inbox(files: DataFrame, location: str, every: str | None = None) -
     def load(contents: DataFrame, store: TableStore, change: Transaction) -> None:
         _load_files(parse_csv_contents(contents), store, change)
 
-    open_star(files.sparkSession, location)
+    merge_queue(open_star(files.sparkSession, location))
     return maintain_tables(files, location, "csv_inbox", load, every)
 
 
@@ -96,7 +92,7 @@ def start_folder_watch(spark: SparkSession, folder: str, location: str, every: s
             _load_files(read_csv_files(store.spark, paths, first_file_no=seen + 1), store, change)
         change.marks["files_seen"] = seen + len(paths)
 
-    open_star(spark, location)
+    merge_queue(open_star(spark, location))
     return maintain_tables(stream_file_paths(spark, folder), location, "folder_watch", load, every)
 
 
@@ -105,6 +101,7 @@ def stream_load_star(spark: SparkSession, data_dir: str, out: str | None = None)
     """Stream the current export into a copy of the given star, and return the facts with their names."""
     location = open_star(spark, out, seed=data_dir).location
     store = catch_up(start_star_load, stream_table(spark, data_dir, CURRENT_EXPORT), location)
+    merge_queue(store)
     return stored_star(store).responses()
 
 
@@ -112,4 +109,5 @@ def stream_load_star(spark: SparkSession, data_dir: str, out: str | None = None)
 def stream_csv_inbox(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load the delivered CSV files as they arrive, and return what became of each."""
     store = catch_up(start_csv_inbox, stream_table(spark, data_dir, DELIVERED_FILES), out)
+    merge_queue(store)
     return store.read(FILE_LOG).drop("file_name")

@@ -11,7 +11,6 @@ from tallystar.cleaning.responses import accepted_responses
 from tallystar.jobs import job
 from tallystar.operators.items import count_mentions, top_items
 from tallystar.operators.joins import broadcast_if_small
-from tallystar.operators.latest import latest_per_key
 from tallystar.operators.ranking import quantile, values_at
 from tallystar.operators.totals import adjust_totals
 from tallystar.reports.standard import TOP_USED
@@ -20,22 +19,15 @@ from tallystar.sources.scratch import materialize
 from tallystar.sources.store import TableStore, Transaction
 from tallystar.sources.tables import stream_table
 from tallystar.star import Star, read_star
-from tallystar.streaming.corrections import Corrections, reconcile
+from tallystar.streaming.corrections import corrections
 from tallystar.streaming.runner import append_rows, catch_up, maintain_tables, read_appended
 
 MIN_SALARIES_FOR_ALERTS = 30
 
-LIST_LEDGER = Table(
-    "counted_lists", schema_of(response_id=LONG, row_no=LONG, country=TEXT, language_worked_with=TEXT)
-)
 TECHNOLOGY_COUNTS = Table("technology_counts", schema_of(country=TEXT, technology=TEXT, usage_count=LONG))
 TOP_TECHNOLOGIES = Table(
     "top_technologies", schema_of(country=TEXT, technology=TEXT, usage_count=LONG, technology_rank=LONG)
 )
-SALARY_LEDGER = Table(
-    "counted_salaries",
-    schema_of(response_id=LONG, row_no=LONG, country=TEXT, developer_type=TEXT, converted_comp_yearly=SALARY),
-)
 SALARY_ALERTS = Table(
     "salary_alerts",
     schema_of(
@@ -44,17 +36,18 @@ SALARY_ALERTS = Table(
 )
 
 
-def _corrections(arrived: DataFrame, ledger: Table, store: TableStore, change: Transaction) -> Corrections:
-    return reconcile(latest_per_key(arrived, ["response_id"], ["row_no"]), "row_no", ledger, store, change)
+def _added_and_withdrawn(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    stored = materialize(changes)
+    return stored.where("counts"), stored.where("NOT counts")
 
 
-def _update_ranking(arrived: DataFrame, store: TableStore, change: Transaction) -> None:
-    def mentions(responses: DataFrame) -> DataFrame:
-        return count_mentions(responses, ["country"], USED, "technology", "usage_count")
-
-    news = _corrections(arrived, LIST_LEDGER, store, change)
+def _update_ranking(changes: DataFrame, store: TableStore, change: Transaction) -> None:
+    added, withdrawn = (
+        count_mentions(responses, ["country"], USED, "technology", "usage_count")
+        for responses in _added_and_withdrawn(changes)
+    )
     stored, by = store.read(TECHNOLOGY_COUNTS), ["country", "technology"]
-    counts = materialize(adjust_totals(stored, mentions(news.added), mentions(news.withdrawn), by, "usage_count"))
+    counts = materialize(adjust_totals(stored, added, withdrawn, by, "usage_count"))
     change.replace(TECHNOLOGY_COUNTS, counts)
     change.replace(TOP_TECHNOLOGIES, top_items(counts, ["country"], "technology", "usage_count", TOP_USED))
 
@@ -62,18 +55,17 @@ def _update_ranking(arrived: DataFrame, store: TableStore, change: Transaction)
 def start_top_technologies(raw: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep each country's five most used technologies. A correction takes back what its id said before."""
     responses = accepted_responses(raw, ["country", USED], keep=["row_no"])
-    return maintain_tables(responses, location, TOP_TECHNOLOGIES.name, _update_ranking, every)
+    return maintain_tables(corrections(responses), location, TOP_TECHNOLOGIES.name, _update_ranking, every)
 
 
-def _update_averages(arrived: DataFrame, store: TableStore, change: Transaction) -> None:
-    news = _corrections(arrived, SALARY_LEDGER, store, change)
-    change.replace(PEER_AVERAGES, adjusted_averages(store, news.added, news.withdrawn))
+def _update_averages(changes: DataFrame, store: TableStore, change: Transaction) -> None:
+    change.replace(PEER_AVERAGES, adjusted_averages(store, *_added_and_withdrawn(changes)))
 
 
 def start_peer_averages(raw: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep the mean salary of each country and developer type. A correction can move or remove a salary."""
     responses = accepted_responses(raw, PEER_VALUES, keep=["row_no"])
-    return maintain_tables(responses, location, PEER_AVERAGES.name, _update_averages, every)
+    return maintain_tables(corrections(responses), location, PEER_AVERAGES.name, _update_averages, every)
 
 
 def start_salary_alerts(raw: DataFrame, location: str, star: Star, every: str | None = None) -> StreamingQuery:

@@ -10,18 +10,19 @@ from tallystar.functions.text import clean_text, row_key
 from tallystar.jobs import job
 from tallystar.operators.joins import lookup
 from tallystar.schema import CURRENT_EXPORT, DATE, EXPORT_ANSWERS, INT, LONG, TEXT, TIMESTAMP, Table, schema_of
-from tallystar.sources.scratch import materialize
+from tallystar.sources.scratch import materialize, scratch_scope
 from tallystar.sources.store import TableStore, Transaction
-from tallystar.sources.tables import stream_table
+from tallystar.sources.tables import read_table, stream_table
+from tallystar.streaming.corrections import thin_out
 from tallystar.streaming.runner import append_rows, catch_up, maintain_tables, read_appended
 
 SECONDS_PER_DAY = 86_400
 ALLOWED_DELAY_DAYS = 7
-# The copies of one submission are first thinned out in this many lanes, so that no task meets them all.
-DEDUPLICATION_LANES = 256
 
 DAILY_SUBMISSIONS = Table(
-    "daily_submissions", schema_of(submitted_day=DATE, country=TEXT, submissions=LONG, deliveries=LONG)
+    "daily_submissions",
+    schema_of(submitted_day=DATE, country=TEXT, submissions=LONG, deliveries=LONG),
+    key=("submitted_day", "country"),
 )
 TIMELINESS = Table(
     "delivery_timeliness",
@@ -33,70 +34,68 @@ SUBMISSIONS = Table("submissions", schema_of(submitted_at=TIMESTAMP, **dict.from
 _TIMELINESS_COUNTS = ("on_time", "late", "undated")
 
 
-def _store_daily_counts(cells: DataFrame, store: TableStore, change: Transaction) -> None:
-    days = cells.groupBy("submitted_day", "country")
-    change.replace(DAILY_SUBMISSIONS, days.agg(F.sum("count").alias("submissions"), F.count("*").alias("deliveries")))
+def _store_daily_counts(changed_days: DataFrame, store: TableStore, change: Transaction) -> None:
+    change.upsert(DAILY_SUBMISSIONS, materialize(changed_days))
 
 
 def start_daily_submissions(raw: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep the submissions per UTC day and country.
 
-    There is no watermark, so a row corrects its day however late it is. The state is one counter for each
-    day, country and delivery.
+    There is no watermark, so a row corrects its day however late it is. The state is a counter and the
+    numbers of the deliveries for each day and country, and a micro-batch passes on only those that it changes.
     """
     day = F.date_from_unix_date(F.floor(F.unix_seconds("submitted_at") / SECONDS_PER_DAY).cast("int"))
-    cells = (
+    days = (
         raw.where(F.isnotnull("submitted_at"))
-        .select(day.alias("submitted_day"), clean_text("country").alias("country"), "batch_no")
-        .groupBy("submitted_day", "country", "batch_no")
-        .count()
+        .groupBy(day.alias("submitted_day"), clean_text("country").alias("country"))
+        .agg(F.count("*").alias("submissions"), F.size(F.collect_set("batch_no")).alias("deliveries"))
     )
-    return maintain_tables(cells, location, DAILY_SUBMISSIONS.name, _store_daily_counts, every, "complete")
+    return maintain_tables(days, location, DAILY_SUBMISSIONS.name, _store_daily_counts, every, "update")
 
 
-def _track_timeliness(raw: DataFrame, store: TableStore, change: Transaction) -> None:
-    # Rows count as punctual at first. Those found to be late are moved over at the end.
-    arriving = materialize(
-        raw.groupBy("batch_no").agg(
-            F.max("submitted_at").alias("latest"),
-            F.count("submitted_at").alias("on_time"),
-            F.count_if(F.isnull("submitted_at")).alias("undated"),
-        )
-    )
-    _advance_delivery(arriving, store, change)
-    totals = (
-        store.read(TIMELINESS)
-        .unionByName(arriving, allowMissingColumns=True)
-        .groupBy("batch_no")
-        .agg(F.max("latest").alias("latest"), *(F.zeroifnull(F.sum(name)).alias(name) for name in _TIMELINESS_COUNTS))
+def _with_cutoffs(store: TableStore, arriving: DataFrame) -> DataFrame:
+    """The stored deliveries and the arriving ones. It is an error to move a cutoff by which rows have been judged."""
+    stored = store.read(TIMELINESS).withColumn("judged", F.col("on_time") + F.col("late") > 0)
+    totals = stored.unionByName(arriving, allowMissingColumns=True).groupBy("batch_no").agg(
+        *(F.max(name).alias(name) for name in ("latest", "cutoff", "judged")),
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in _TIMELINESS_COUNTS),
     )
     # This window sees one row per delivery.
     event_time = F.max("latest").over(Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1))
     cutoff = F.timestamp_micros(F.unix_micros(event_time) - ALLOWED_DELAY_DAYS * SECONDS_PER_DAY * 10**6)
-    deliveries = materialize(totals.withColumn("cutoff", cutoff))
+    moved = F.col("judged") & ~cutoff.eqNullSafe(F.col("cutoff"))
+    deliveries = materialize(totals.withColumn("moved", moved).withColumn("cutoff", cutoff))
+    if (spoiled := deliveries.where("moved").agg(F.min("batch_no")).first()[0]) is not None:
+        raise ValueError(f"An earlier delivery arrived after delivery {spoiled}, and would move its cutoff")
+    return deliveries
+
 
+def _track_timeliness(raw: DataFrame, store: TableStore, change: Transaction) -> None:
+    # Rows count as punctual at first. Those found to be late are moved over at the end.
+    arriving = raw.groupBy("batch_no").agg(
+        F.max("submitted_at").alias("latest"),
+        F.count("submitted_at").alias("on_time"),
+        F.count_if(F.isnull("submitted_at")).alias("undated"),
+    )
+    deliveries = _with_cutoffs(store, arriving)
     late_rows = materialize(lookup(raw, deliveries, ["batch_no"]).where(F.col("submitted_at") < F.col("cutoff")))
     moved = {"on_time": F.col("on_time") - F.zeroifnull("count"), "late": F.col("late") + F.zeroifnull("count")}
     counted = deliveries.join(late_rows.groupBy("batch_no").count(), "batch_no", "left")
     change.replace(TIMELINESS, counted.withColumns(moved))
-    change.add(LATE_ROWS, late_rows)
+    change.append(LATE_ROWS, late_rows)
 
 
-def _advance_delivery(arriving: DataFrame, store: TableStore, change: Transaction) -> None:
-    lowest, highest = arriving.agg(F.min("batch_no"), F.max("batch_no")).first()
-    if lowest is None:
-        return
-    reached = store.mark("highest_delivery")
-    if reached is not None and lowest < reached:
-        raise ValueError(f"Delivery {lowest} arrived after delivery {reached}, whose cutoff it could move")
-    change.marks["highest_delivery"] = highest
+@scratch_scope()
+def announce_deliveries(store: TableStore, backlog: DataFrame) -> None:
+    """Fix the cutoffs of deliveries that have arrived already, so that their rows can be streamed in any order."""
+    store.save(TIMELINESS, _with_cutoffs(store, backlog.groupBy("batch_no").agg(F.max("submitted_at").alias("latest"))))
 
 
 def start_late_submissions(raw: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Count and keep the rows sent over seven days before the newest submission of earlier deliveries.
 
     Spark's own watermark moves with micro-batches and drops what is late. This one moves with deliveries, so
-    the outcome does not depend on how the stream is cut, as long as deliveries come in ascending order.
+    the outcome does not depend on how the stream is cut, as long as deliveries are announced or ascend.
     """
     return maintain_tables(raw, location, TIMELINESS.name, _track_timeliness, every)
 
@@ -104,12 +103,8 @@ def start_late_submissions(raw: DataFrame, location: str, every: str | None = No
 def start_drop_repeats(raw: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Append each distinct submission once. The state holds only digests, and keeps them for good."""
     content = row_key(F.unix_micros("submitted_at"), *EXPORT_ANSWERS)
-    lane = F.pmod(F.xxhash64("row_no"), F.lit(DEDUPLICATION_LANES))
-    distinct = (
-        raw.select(*SUBMISSIONS.columns, F.unhex(F.sha2(content, 256)).alias("digest"), lane.alias("lane"))
-        .dropDuplicates(["digest", "lane"])
-        .dropDuplicates(["digest"])
-    )
+    digested = raw.select(*SUBMISSIONS.columns, F.unhex(F.sha2(content, 256)).alias("digest"))
+    distinct = thin_out(digested, "digest").dropDuplicates(["digest"])
     return append_rows(distinct.select(*SUBMISSIONS.columns), location, SUBMISSIONS.name, every)
 
 
@@ -123,9 +118,10 @@ def stream_daily_submissions(spark: SparkSession, data_dir: str, out: str | None
 @job
 def stream_late_submissions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Stream the current export, and return each delivery's cutoff and its punctual, late and undated rows."""
-    # A table's files are in no particular order, so all that has arrived is taken in one micro-batch.
-    raw = stream_table(spark, data_dir, CURRENT_EXPORT, bytes_per_trigger=None)
-    return catch_up(start_late_submissions, raw, out).read(TIMELINESS).drop("latest")
+    store = TableStore(spark, out)
+    announce_deliveries(store, read_table(spark, data_dir, CURRENT_EXPORT))
+    raw = stream_table(spark, data_dir, CURRENT_EXPORT)
+    return catch_up(start_late_submissions, raw, store.location).read(TIMELINESS).drop("latest")
 
 
 @job

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-import time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,60 +12,28 @@ from tallystar.loading.exports import load_export, require_rows
 from tallystar.loading.layout import cluster_facts
 from tallystar.loading.runs import LoadReport
 from tallystar.loading.setup import recreate_star
-from tallystar.parallel import map_together
-from tallystar.plans.capture import formatted_plan, save_plan
-from tallystar.reports.exports import csv_table
-from tallystar.reports.standard import REPORTS, Report
-from tallystar.schema import CURRENT_EXPORT, STAR_TABLES, TOTAL, Table
-from tallystar.sources.csv_tables import write_csv
-from tallystar.sources.files import SharedPath
-from tallystar.sources.scratch import scratch_scope
+from tallystar.reports.publication import control_totals, list_publication, publish_reports
+from tallystar.schema import CURRENT_EXPORT, STAR_TABLES
 from tallystar.sources.store import TableStore
 from tallystar.sources.tables import read_table
-from tallystar.star import Star, stored_star
-
-log = logging.getLogger(__name__)
-
-
-def deliver_reports(star: Star, store: TableStore) -> None:
-    """Write the five ordered CSV reports and their plans. The reports replace earlier ones all at once."""
-    plans = SharedPath(store.spark, store.new_folder("plans"))
-
-    def write(report: Report) -> tuple[Table, str, SharedPath]:
-        with scratch_scope() as steps:
-            rows, folder = report.ordered(star), store.new_folder(report.name)
-            started = time.perf_counter()
-            write_csv(rows, folder)
-            text = f"Report, written in {time.perf_counter() - started:.3f} s\n\n{formatted_plan(rows)}"
-            return csv_table(report.name, rows), folder, save_plan(plans, report.name, steps, text)
-
-    with store.transaction() as change:
-        for table, folder, plan in map_together(store.spark, write, REPORTS):
-            if not plan.read_text():
-                raise RuntimeError(f"The plan at {plan.location} is empty")
-            change.replace(table, folder)
-            log.info("Wrote %s to %s and its plan to %s", table.name, folder, plan.location)
+from tallystar.star import stored_star
 
 
 def list_deliverables(store: TableStore) -> DataFrame:
     """Every table and report as read back: its rows, and the total of one column to check a copy by."""
-    deliverables = [(table.name, "table", table.columns[0]) for table in STAR_TABLES]
-    deliverables += [(report.name, "report", report.control) for report in REPORTS]
-    store.require(*(name for name, _, _ in deliverables))
-    totals = [
-        store.read(store.describe(name)).agg(
-            F.lit(name).alias("deliverable"),
-            F.lit(kind).alias("kind"),
-            F.count("*").alias("row_count"),
-            F.zeroifnull(F.sum(F.col(control).cast(TOTAL))).alias("control_total"),
-        )
-        for name, kind, control in deliverables
+    star = stored_star(store)
+    tables = [
+        star.table(table).agg(F.lit(table.name), F.lit("table"), *control_totals(table.columns[0]))
+        for table in STAR_TABLES
     ]
-    return reduce(DataFrame.unionByName, totals)
+    reports = list_publication(store.spark, store.location).select(
+        F.col("report").alias("deliverable"), F.lit("report").alias("kind"), "row_count", "control_total"
+    )
+    return reduce(DataFrame.union, tables, reports)
 
 
 def rebuild_and_report(store: TableStore, raw: DataFrame) -> LoadReport:
-    """Replace the store's star with that of an export, cluster its facts, and deliver the reports.
+    """Replace the store's star with that of an export, cluster its facts, and publish the reports beside it.
 
     An empty export is refused before anything is dropped.
     """
@@ -75,7 +41,7 @@ def rebuild_and_report(store: TableStore, raw: DataFrame) -> LoadReport:
     recreate_star(store)
     report = load_export(store, raw)
     cluster_facts(store)
-    deliver_reports(stored_star(store), store)
+    publish_reports(store.spark, stored_star(store), store.location)
     return report
 
 

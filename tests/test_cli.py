@@ -38,13 +38,13 @@ def star(tmp_path):
 
 def test_the_workflow_leaves_a_star_that_jobs_and_sql_can_use(spark, inbox, star, tmp_path, capsys):
     assert main(["workflow", str(inbox / "1.csv"), star]) == 0
-    (report,) = tmp_path.glob("star/salary_percentile_by_country/*/*.csv")
+    (report,) = tmp_path.glob("star/output/query_1_results.csv/*.csv")
     assert report.read_text().splitlines() == [
         "response_id,country,salary,percentile",
         "2,Aland,70000.00,100.00",
         "1,Aland,50000.00,0.00",
     ]
-    assert len(list(tmp_path.glob("star/plans/*/*.txt"))) == 5
+    assert len(list(tmp_path.glob("star/explain_analyze/query_?_plan.txt"))) == 5
 
     assert main(["run", "verify_load", star, "--out", star]) == 0
     assert TableStore(spark, star).has("verify_load")
@@ -52,7 +52,9 @@ def test_the_workflow_leaves_a_star_that_jobs_and_sql_can_use(spark, inbox, star
     assert main(["sql", star, "SELECT sum(converted_comp_yearly) FROM fact_responses"]) == 0
     assert "120000.00" in capsys.readouterr().out
     assert main(["tables", star]) == 0
-    assert str(report.parent) in capsys.readouterr().out
+    assert f"{star}/fact_responses/" in capsys.readouterr().out
+    assert main(["publish", star, str(tmp_path / "elsewhere")]) == 0
+    assert (tmp_path / "elsewhere" / report.relative_to(star)).read_text() == report.read_text()
 
 
 @pytest.mark.parametrize("per, roles", [("export", []), ("file", [(1, "Builder"), (2, "Builder"), (3, None)])])
@@ -85,6 +87,6 @@ def test_parquet_deliveries_load_once_on_top_of_a_seed(spark, star, tmp_path):
     )
     for _ in range(2):
         assert main(["load", f"{data_dir}/survey_rows.parquet", star, "--per", "delivery", "--seed", data_dir]) == 0
-    assert main(["cluster", star]) == 0
+    assert [main(["cluster", star, *flags]) for flags in (["--check"], [], ["--check"])] == [1, 0, 0]
     assert len(TableStore(spark, star).parts("fact_responses")) == 1
     assert tuples(read_star(spark, star).facts, "response_id", "country_id") == [(1, 7), (2, 8), (3, 8)]

@@ -5,24 +5,38 @@ from __future__ import annotations
 import logging
 from decimal import Decimal
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallystar.analytics.peer_averages import apply_export, store_peer_averages
 from tallystar.cleaning.responses import clean
 from tallystar.cleaning.rows import quarantine_rejected_rows
-from tallystar.loading.deliveries import DELIVERY_LOG, load_deliveries
+from tallystar.jobs import catalogue
+from tallystar.loading.deliveries import load_deliveries
 from tallystar.loading.exports import EmptyInputError, load_export
-from tallystar.loading.layout import LOOKUP_COLUMNS, cluster_facts, lookup_costs, measure_fact_layout
+from tallystar.loading.history import extend_history, responses_as_of, start_history
+from tallystar.loading.layout import LOOKUP_COLUMNS, check_layout, cluster_facts
+from tallystar.loading.merging import merge_dimension_members
 from tallystar.loading.runs import LoadReport, to_facts
-from tallystar.loading.setup import create_star_schema, open_star
+from tallystar.loading.setup import copy_star, create_star_schema, open_star
 from tallystar.loading.staged import HELD_BACK, publish_staged_facts
+from tallystar.plans.execution import execute, recording
 from tallystar.quality.verification import verify_load
-from tallystar.schema import COUNTRY, CURRENT_EXPORT, DEVELOPER_TYPE, FACTS, STAR_TABLES
+from tallystar.schema import COUNTRY, CURRENT_EXPORT, DELIVERY_LOG, DEVELOPER_TYPE, FACTS, STAR_TABLES
 from tallystar.sources.store import MissingTableError, TableStore
-from tallystar.star import stored_star
-from tests.support import assert_matches_sql, raw_frame, tuples
+from tallystar.sources.tables import read_table
+from tallystar.star import read_star, stored_star
+from tests.support import assert_matches_sql, raw_frame, tuples, write_tables
+
+STARTING_AFRESH = [
+    "build_dimensions",
+    "cluster_fact_layout",
+    "load_batches_all_or_nothing",
+    "load_csv_files",
+    "load_star_initial",
+    "republish_reports",
+]
 
 
 def salaries(store):
@@ -70,8 +84,7 @@ def test_a_fact_without_a_known_country_cannot_be_written(spark):
         to_facts(stored_star(open_star(spark)), clean(raw_frame(spark, {"response_id": "1"}))).collect()
 
 
-def test_a_load_stopped_between_its_commits_shows_no_half_delivery_and_resumes(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tallystar.sources.store.PARTS_PER_MERGE", 2)
+def test_a_load_stopped_between_its_commits_shows_no_half_delivery_and_resumes(spark, tmp_path):
     raw = raw_frame(
         spark,
         {"batch_no": 1, "response_id": "1", "country": "Mid"},
@@ -124,22 +137,109 @@ def test_quarantine_keeps_rows_whole(spark, awkward_dir, tmp_path):
     assert set(kept) <= set(tuples(spark.read.parquet(f"{awkward_dir}/survey_rows.parquet")))
 
 
-def test_clustering_lets_a_lookup_by_any_column_skip_most_pages(spark):
-    store, size, page = open_star(spark), 40_000, 100
+@pytest.fixture(scope="module")
+def second_runs(spark, pool, small_dir, awkward_dir, tmp_path_factory):
+    def run_twice(name, out):
+        catalogue()[name](spark, small_dir, str(out))
+        return catalogue()[name](spark, awkward_dir, str(out)), out
+
+    return {name: pool.submit(run_twice, name, tmp_path_factory.mktemp("out")) for name in STARTING_AFRESH}
+
+
+@pytest.mark.parametrize("name", STARTING_AFRESH)
+def test_a_second_run_gives_the_result_of_its_own_input_and_leaves_one_copy(second_runs, awkward_dir, name):
+    result, out = second_runs[name].result()
+    assert_matches_sql(result, name, awkward_dir)
+    assert len(list(out.glob(f"{FACTS.name}/*"))) <= 1
+
+
+def test_a_copied_star_survives_a_change_to_its_source(spark, tmp_path):
+    store = copy_star(spark, write_tables(tmp_path, fact_responses=[(1, 7), (2, 7)]))
+    write_tables(tmp_path)
+    assert tuples(store.read(FACTS), "response_id") == [(1,), (2,)]
+
+
+def test_an_export_is_scanned_once_before_its_facts_are_written(spark, small_dir):
+    with recording() as steps:
+        load_export(open_star(spark), read_table(spark, small_dir, CURRENT_EXPORT))
+    assert sum(CURRENT_EXPORT.name in step.plan for step in steps) == 1
+
+
+def test_a_corrected_delivery_loads_and_a_late_or_changed_one_is_refused(spark):
+    store = open_star(spark)
+
+    def deliver(batch_no, salary):
+        row = {"batch_no": batch_no, "response_id": "1", "converted_comp_yearly": salary}
+        report = load_deliveries(store, raw_frame(spark, row))
+        return *report.runs, report.succeeded, report.rows_passed_over
+
+    assert [deliver(2, "1e13"), deliver(2, "1e13")] == [("facts_failed", False, 0), ("facts_failed", False, 1)]
+    assert [deliver(2, "5"), deliver(2, "5")] == [("loaded", True, 0), ("already_loaded", True, 1)]
+    assert deliver(1, "4") == deliver(2, "6") == ("refused", False, 1)
+    assert salaries(store) == [(1, "Aland", Decimal(5))]
+    assert tuples(store.read(DELIVERY_LOG), "batch_no", "status") == [(2, "facts_failed"), (2, "loaded")]
+
+
+def test_after_clustering_a_lookup_by_any_column_reads_fewer_rows(spark):
+    session, size = spark.newSession(), 40_000
+    session.conf.set("parquet.page.row.count.limit", "100")
+    store = open_star(session)
     keys = {name: F.pmod(F.xxhash64("response_id", F.lit(name)), F.lit(256)) for name in LOOKUP_COLUMNS}
-    keys["converted_comp_yearly"] = F.exp(8 + keys["converted_comp_yearly"] / 64)
-    store.save(FACTS, spark.range(size).toDF("response_id").withColumns(keys))
-    assert all(row.share_read > 0.9 for row in lookup_costs(store, page).collect())
+    store.save(FACTS, session.range(size).toDF("response_id").withColumns(keys))
 
+    def lookups():
+        runs = [execute(store.read(FACTS).where(F.col(name) == 100)) for name in LOOKUP_COLUMNS]
+        return [run.row_count for run in runs], [run.scanned("rows") for run in runs]
+
+    found_before, read_before = lookups()
     cluster_facts(store)
-    files = [pq.read_table(path) for path in pq.ParquetDataset(store.parts(FACTS.name)[0].removeprefix("file:")).files]
-    for column, _, share_read in lookup_costs(store, page).collect():
-        runs = [file[column].cast("double").to_numpy() for file in files]
-        pages = [run[start : start + page] for run in runs for start in range(0, len(run), page)]
-        read = sum(len(p) * ((run >= p.min()) & (run <= p.max())).sum() for p in pages for run in runs)
-        assert share_read == pytest.approx(read / size**2)
-        assert share_read < 0.5
+    found_after, read_after = lookups()
+    assert found_after == found_before and min(read_before) > 0.9 * size and max(read_after) < 0.5 * size
+
 
+def test_a_load_leaves_the_layout_stale_until_it_is_clustered_again(spark, tmp_path, caplog):
+    store = copy_star(spark, write_tables(tmp_path, dim_country=[(7, "Aland")], fact_responses=[(1, 7), (2, 7)]))
+    cluster_facts(store)
+    for _ in range(2):
+        load_export(store, raw_frame(spark, {"response_id": "2"}, {"response_id": "3"}))
+    layout = check_layout(TableStore(spark, store.location))
+    assert (layout.status, layout.facts, layout.pending) == ("stale", 3, 2)
+    assert "is stale: 2 of 3 facts" in caplog.text
+    cluster_facts(store)
+    assert check_layout(store).status == "in_place"
 
-def test_a_table_of_one_page_is_read_whole_however_it_is_arranged(spark, small_dir):
-    assert tuples(measure_fact_layout(spark, small_dir)) == [(name, 1.0, 1, 1.0) for name in sorted(LOOKUP_COLUMNS)]
+
+def test_spellings_merge_into_the_member_with_most_facts_and_stay_merged(spark, tmp_path):
+    countries = [(1, "ÅLAND"), (2, "A\u030aland\u2003"), (3, "Aland"), (4, "zed"), (5, "Zed")]
+    data_dir = write_tables(tmp_path / "in", dim_country=countries, fact_responses=[(1, 1), (2, 2), (3, 2), (4, 99)])
+    out = str(tmp_path / "out")
+    shown = "member_id", "surviving_id", "facts_before", "facts_after"
+    first = tuples(merge_dimension_members(spark, data_dir, out), *shown)
+    assert first == [(1, 2, 1, 0), (2, 2, 2, 3), (3, 3, 0, 0), (4, 4, 0, 0), (5, 4, 0, 0)]
+    assert tuples(merge_dimension_members(spark, out, out), *shown) == [(2, 2, 3, 3), (3, 3, 0, 0), (4, 4, 0, 0)]
+    assert tuples(read_star(spark, out).facts, "response_id", "country_id") == [(1, 2), (2, 2), (3, 2), (4, 99)]
+
+
+def test_a_history_grows_only_by_real_changes(spark, tmp_path):
+    store = TableStore(spark)
+    start_history(store, read_star(spark, write_tables(tmp_path, dim_country=[(7, "Aland")], fact_responses=[(1, 7)])))
+
+    def deliver(*countries):
+        rows = ({"batch_no": batch_no, "response_id": "1", "country": country} for batch_no, country in countries)
+        return extend_history(store, raw_frame(spark, *rows))
+
+    deliver((1, "Aland"), (2, "Mid"), (2, "Zed"))
+    for _ in range(2):
+        history = deliver((3, "Aland"))
+        versions = tuples(history, "version_no", "from_batch", "to_batch", "country")
+        assert versions == [(1, None, 2, "Aland"), (2, 2, 3, "Zed"), (3, 3, None, "Aland")]
+    assert tuples(responses_as_of(history, 2), "country") == [("Zed",)]
+    with pytest.raises(ValueError, match="Delivery 2"):
+        deliver((2, "Late"))
+
+
+def test_applying_an_export_twice_to_the_peer_averages_equals_once(spark, awkward_dir):
+    store, star = TableStore(spark), read_star(spark, awkward_dir)
+    before = tuples(store_peer_averages(store, star))
+    once, twice = (tuples(apply_export(store, star, read_table(spark, awkward_dir, CURRENT_EXPORT))) for _ in range(2))
+    assert before != once == twice

@@ -9,15 +9,17 @@ from statistics import fmean, median, mode
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tallystar.models import ridge
-from tallystar.models.classifiers import classify_remote_work, predict_developer_type
+from tallystar.models import ridge, segments
+from tallystar.models.classifiers import classify, classify_remote_work, fit_classifier, predict_developer_type
 from tallystar.models.recommendations import recommend_technologies
 from tallystar.models.registry import load_model
-from tallystar.models.salary import describe, predict_salary, predict_salary_range
+from tallystar.models.salary import describe, fit_salary_model, predict_amounts, predict_salary, predict_salary_range
 from tallystar.models.segments import SEGMENT_SHARES, SEGMENT_SIZES, segment_respondents
 from tallystar.quality.plausibility import score_implausible_responses
 from tallystar.schema import FACTS, USED, WANTED
+from tallystar.sources.scratch import materialize
 from tallystar.sources.store import TableStore
 from tests.support import frame, read_rows, technologies, write_tables
 
@@ -84,7 +86,7 @@ def test_salary_error_is_far_below_that_of_the_median(outcome, training_logs):
 def test_saved_salary_model_scores_a_respondent_unlike_any_before(spark, outcome):
     _, store = outcome(predict_salary)
     stranger = frame(spark, FACTS.schema, [{"response_id": 1, "country_id": -7, USED: "Moonscript"}])
-    assert 0 < load_model(store, "salary").transform(describe(stranger)).first().predicted_salary < math.inf
+    assert 0 < predict_amounts(describe(stranger), load_model(store, "salary")).first().predicted_salary < math.inf
 
 
 def test_salary_ranges_are_narrow_and_hold_four_in_five(outcome, training_logs):
@@ -200,13 +202,31 @@ def test_nothing_is_predicted_if_nobody_answered(spark, tmp_path):
     assert classify_remote_work(spark, folder).collect() == [(1, "fill", "NA", None)]
 
 
-def test_both_ridge_solvers_agree(spark, monkeypatch):
-    cells = [([f"a{number % 5}", f"b{number % 7}"], math.sin(number), 1 + number % 3) for number in range(35)]
-    rows = frame(spark, "tokens array<string>, label double, weight int", cells)
-    vocabulary = sorted({token for tokens, _, _ in cells for token in tokens})
-    direct = ridge.fit_ridge(rows, vocabulary, 10).stages[-1].coefficients.toArray()
-    monkeypatch.setattr(ridge, "MAX_TOKENS_SOLVED_DIRECTLY", 0)
-    assert ridge.fit_ridge(rows, vocabulary, 10).stages[-1].coefficients.toArray() == pytest.approx(direct, abs=1e-7)
+def test_ridge_regression_on_tables_equals_that_in_memory(spark, large_spark):
+    cells = [([f"a{number % 2}", f"b{number % 3}"], math.sin(number), 2) for number in range(6)]
+    small, large = (frame(one, "tokens array<string>, label double, weight int", cells) for one in (spark, large_spark))
+    assert dict(ridge.fit_ridge(large, 10).collect()) == pytest.approx(dict(ridge.fit_ridge(small, 10).collect()))
+
+
+def test_solvers_fail_rather_than_stop_early(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(ridge, "MAX_STEPS", 1)
+    monkeypatch.setattr(segments, "MAX_ITERATIONS", 1)
+    for job in (predict_salary, segment_respondents):
+        with pytest.raises(ridge.NotConvergedError):
+            job(spark, small_dir)
+
+
+def test_the_rarest_of_many_tokens_and_classes_still_decides(spark):
+    names = [*2 * [f"n{number}" for number in range(1_200)], "rare"]
+    rows = [(number, 1e4 if number % 2 else 1e5, name, [name]) for number, name in enumerate(names)]
+    described = frame(spark, "response_id long, salary double, role string, tokens array<string>", rows)
+    rare = described.where("role = 'rare'").withColumn("tokens", F.lit(["rare", "rarer"]))
+    training = described.where("role <> 'rare'").union(rare)
+    assert classify(rare, materialize(fit_classifier(training, "role"))).first().predicted == "rare"
+    model = materialize(fit_salary_model(training.replace(1e5, 1e4, "salary").union(described.where("salary > 1e4"))))
+    stranger = rare.withColumn("tokens", F.lit(["new"]))
+    known, unknown = (predict_amounts(one, model).first().predicted_salary for one in (rare, stranger))
+    assert known > 1.2 * unknown
 
 
 def test_surprise_is_the_rarity_of_a_value_among_comparable_responses(outcome, awkward_dir):

@@ -6,6 +6,7 @@ import pytest
 
 from tallystar.jobs import catalogue
 from tallystar.plain_sql import has_plain_sql
+from tallystar.reports.standard import REPORTS
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, write_tables
 
@@ -16,20 +17,26 @@ LOADS = [
     "load_resume_after_stop",
     "load_star_incremental",
     "load_star_initial",
+    "republish_reports",
     "run_full_workflow",
     "stream_load_star",
+    "verify_access_paths",
 ]
 # Between them, these take every path that depends on a table's size.
 SIZE_DEPENDENT = [
     "audit_repeated_ids",
     "check_primary_keys",
     "extend_dimensions",
+    "load_csv_files",
+    "load_star_incremental",
+    "merge_dimension_members",
     "peer_average_with_fallback",
     "publish_staged_facts",
     "respondent_scorecard",
     "salary_outliers",
     "technology_share_by_country",
     "top_technology_changes_after_load",
+    *(report.name for report in REPORTS),
 ]
 CASES = [
     *(("large_spark", "awkward_dir", name) for name in SIZE_DEPENDENT),

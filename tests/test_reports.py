@@ -10,11 +10,12 @@ from pathlib import Path
 import pytest
 
 from tallystar.cleaning.responses import current_responses
-from tallystar.plans.capture import capture_report_plans, formatted_plan
+from tallystar.plans.capture import capture_report_plans
+from tallystar.plans.execution import formatted_plan
 from tallystar.reports import standard
 from tallystar.reports.exports import export_csv, export_ordered_report
+from tallystar.reports.publication import list_publication, publish_report
 from tallystar.schema import CURRENT_EXPORT
-from tallystar.sources.store import TableStore
 from tallystar.sources.tables import read_table
 from tallystar.star import read_star
 from tests.support import assert_matches_sql
@@ -43,9 +44,9 @@ def many_files_spark(spark):
 @each_report
 def test_report_files_have_headers_and_continue_one_another(many_files_spark, awkward_dir, tmp_path, report):
     stored = export_csv(report.ordered(read_star(many_files_spark, awkward_dir)), report.name, str(tmp_path))
-    (folder,) = TableStore(many_files_spark, str(tmp_path)).parts(report.name)
+    assert stored.dtypes == many_files_spark.createDataFrame([], report.schema).dtypes
     records = []
-    for path in sorted(Path(folder).glob("*.csv")):
+    for path in sorted(tmp_path.glob(f"{report.name}/*.csv")):
         with path.open(encoding="utf-8", newline="") as file:
             reader = csv.DictReader(file)
             assert reader.fieldnames == stored.columns
@@ -60,18 +61,25 @@ def test_lines_are_numbered_through_many_files_of_the_latest_export(many_files_s
     assert_matches_sql(lines, "export_ordered_report", awkward_dir)
 
 
-@each_report
-def test_report_plans_prune_columns_and_stay_in_the_jvm(spark, small_dir, report):
-    plan = formatted_plan(report.build(read_star(spark, small_dir)))
-    assert not re.search("EvalPython|CartesianProduct|NestedLoop", plan)
-    assert "main_branch" not in plan
+def test_a_shorter_export_leaves_no_record_of_a_longer_one_and_other_files_alone(spark, tmp_path):
+    export_csv(spark.range(30, numPartitions=3), "ids", str(tmp_path))
+    (tmp_path / "ids" / "_notes").write_text("mine")
+    export_csv(spark.range(1, numPartitions=1), "ids", str(tmp_path))
+    assert [path.read_text() for path in sorted(tmp_path.glob("ids/[!.]*"))] == ["mine", "id\n0\n", "id\n", "id\n"]
+
 
+def test_a_missing_report_is_noticed(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        list_publication(spark, str(tmp_path))
 
-@pytest.mark.parametrize("build", [standard.salary_percentiles, standard.experience_ranking, standard.peer_comparison])
-def test_salaries_are_filtered_at_the_scan_and_never_gathered_by_group(spark, small_dir, build):
-    plan = formatted_plan(build(read_star(spark, small_dir)))
-    assert re.search(r"PushedFilters: .*IsNotNull\(converted_comp_yearly\)", plan)
-    assert not re.search("Window|hashpartitioning", plan)
+
+@each_report
+def test_every_step_prunes_columns_stays_in_the_jvm_and_windows_only_aggregates(spark, small_dir, tmp_path, report):
+    for step in publish_report(report, read_star(spark, small_dir), str(tmp_path)):
+        assert not re.search("EvalPython|CartesianProduct|NestedLoop|main_branch|isFinalPlan=false", step.plan)
+        assert not re.search("Window((?!Aggregate).)*Scan", " ".join(operator.name for operator in step.operators))
+        if "salary" in report.schema.names:
+            assert re.search(r"PushedFilters: .*IsNotNull\(converted_comp_yearly\)", step.plan)
 
 
 def test_repeats_of_an_id_are_dropped_before_the_shuffle(spark, small_dir):
@@ -89,3 +97,5 @@ def test_each_report_gets_a_plan_file_with_timings(spark, small_dir, tmp_path):
         assert all(part in text for part in (f"Rows: {entry.row_count}", "Execution time", "Scan parquet", "rows="))
         assert "fact_responses.parquet" in text.split("step 2")[0]
         assert ("step 2" in text) == (entry.report not in (standard.MOST_USED.name, standard.MOST_WANTED.name))
+        assert re.search(r"HashAggregate  rows=[1-9]", text)
+        assert entry.report == standard.PEER_COMPARISON.name or re.search(r"Window  rows=[1-9]", text)

@@ -14,15 +14,20 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallystar.cleaning.files import read_csv_records
 from tallystar.functions.text import clean_text
+from tallystar.operators.joins import is_small
+from tallystar.plans.execution import formatted_plan
+from tallystar.reports.exports import export_csv
 from tallystar.schema import DELIVERED_FILES, LONG, TEXT, Table, schema_of
 from tallystar.sources import store as store_module
 from tallystar.sources.csv_exports import parse_csv_contents, read_csv_files, without_records
 from tallystar.sources.fields import FIELD_HEADERS, source_columns
-from tallystar.sources.scratch import materialize, scratch_scope, shared_folder
+from tallystar.sources.scratch import materialize, scratch_scope, self_contained, shared_folder
+from tallystar.sources.sizes import decoded_bytes, file_bytes
 from tallystar.sources.store import ConcurrentWriteError, MissingTableError, TableStore
 from tests.awkward import csv_contents
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, tuples, write_tables
 
 NOTES = Table("notes", schema_of(id=LONG, note=TEXT), comment="A note per id", key=("id",))
 EVENTS = Table("events", schema_of(id=LONG))
@@ -71,6 +76,23 @@ def test_files_on_disk_are_read_as_python_reads_them(spark, tmp_path):
     assert delivery.files.count() == len(contents)
 
 
+def test_a_header_may_span_any_number_of_lines(spark, tmp_path):
+    questions = ['"Any\ncomments?"', '"Say ""yes""\r\nor ""no""\n"', '"' + 100 * "and,\n" + '"', 'a 5" disk']
+    contents = [f"ResponseId,{question},Country\n" + 20 * "1,none,Aland\n" for question in questions]
+    for number, content in enumerate(contents):
+        (tmp_path / f"wave{number}.csv").write_bytes(content.encode())
+    on_disk, in_table = read_csv_files(spark, str(tmp_path)), parse_csv_contents(file_table(spark, contents))
+    assert in_file_order(on_disk) == in_file_order(in_table) == records_by_python(contents)
+    assert "wave0" not in formatted_plan(on_disk.files) + formatted_plan(on_disk.records)
+
+
+def test_every_file_without_records_is_reported(spark, tmp_path, caplog):
+    data_dir = write_tables(tmp_path / "in", survey_files=[(number, "f.csv", "Country\n") for number in range(60)])
+    assert read_csv_records(spark, data_dir, str(tmp_path / "out")).isEmpty()
+    store = TableStore(spark, str(tmp_path / "out"))
+    assert store.read(store.describe("files_without_records")).count() == caplog.text.count("has no records") == 60
+
+
 def test_a_file_without_line_breaks_is_split_between_tasks_and_keeps_its_order(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
@@ -86,7 +108,7 @@ def test_any_text_survives_the_round_trip_through_csv(spark):
     random, pieces = Random(4), [*'a,"\\#\n\r\t \x00\x1f\ufeff\u2028\uffff🐍', "\r\n", "null", "NA"]
     texts = [None, *("".join(random.choices(pieces, k=random.randrange(4))) for _ in range(3_000))]
     rows = frame(spark, "first string, last string", [(None, None), *zip(texts, reversed(texts))])
-    stored = TableStore(spark).save(Table("texts", rows.schema, file_format="csv"), rows)
+    stored = export_csv(rows, "texts")
     assert_same_rows(tuples(stored), tuples(rows))
 
 
@@ -98,19 +120,24 @@ def test_the_first_header_present_feeds_a_field():
     }
 
 
-def test_upserts_survive_merging_and_reopening(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "PARTS_PER_MERGE", 2)
-    changes = [[(1, "a"), (2, "a")], [(2, "b"), (3, "b")], [(3, None)], [(4, "d"), (2, "d")], [(4, "e")], [(1, "f")]]
+def test_upserts_are_merged_as_they_are_written(spark, tmp_path):
     expected = {}
-    for rows, parts in zip(changes, [1, 2, 2, 3, 2, 3]):
+    for rows in ([(1, "a"), (2, "a")], [(2, "b"), (3, "b")], [(3, None)]):
         with TableStore(spark, str(tmp_path)).transaction() as change:
-            change.add(NOTES, frame(spark, NOTES.schema, rows))
+            change.upsert(NOTES, frame(spark, NOTES.schema, rows))
         expected.update(rows)
-        store = TableStore(spark, str(tmp_path))
-        assert tuples(store.read(NOTES)) == sorted(expected.items())
-        assert len(store.parts("notes")) == parts
-    assert store.describe("notes") == NOTES
-    assert sorted(store.parts("notes") + store.unused_parts()) == sorted(map(str, tmp_path.glob("notes/*")))
+        (part,) = tmp_path.glob("notes/*")
+        assert tuples(spark.read.parquet(str(part))) == sorted(expected.items())
+    assert TableStore(spark, str(tmp_path)).describe("notes") == NOTES
+
+
+def test_parts_of_an_earlier_application_are_listed_and_never_removed(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path))
+    store.save(EVENTS, spark.range(1))
+    earlier = store.parts(EVENTS.name)
+    monkeypatch.setattr(store_module, "_own_folders", {})
+    assert store.save(EVENTS, spark.range(2)).count() == 2
+    assert store.unused_parts() == earlier and Path(earlier[0]).exists()
 
 
 def test_a_failed_write_commits_none_of_the_tables(spark, tmp_path):
@@ -118,7 +145,7 @@ def test_a_failed_write_commits_none_of_the_tables(spark, tmp_path):
     store.save(EVENTS, spark.range(1))
     with pytest.raises(PySparkException), store.transaction() as change:
         change.replace(EVENTS, spark.range(5))
-        change.add(NOTES, spark.range(5).withColumn("note", F.raise_error("lost").cast("string")))
+        change.append(NOTES, spark.range(5).withColumn("note", F.raise_error("lost").cast("string")))
     reopened = TableStore(spark, str(tmp_path))
     assert tuples(reopened.read(EVENTS)) == [(0,)]
     with pytest.raises(MissingTableError):
@@ -144,6 +171,21 @@ def test_a_scope_frees_its_own_scratch_tables_only(spark):
     assert (outside.exists(), inside.exists()) == (True, False)
 
 
+def test_a_self_contained_function_leaves_only_its_result(spark):
+    folder = Path(urlparse(shared_folder(spark)).path)
+    before = set(folder.iterdir())
+    result = self_contained(lambda: materialize(materialize(spark.range(3))))()
+    assert result.count() == 3 and len(set(folder.iterdir()) - before) == 1
+
+
+@pytest.mark.parametrize("rows, value", [(4_000_000, 1), (40_000, "x" * 1_000), (40_000, 100 * ["x"])], ids=type)
+def test_a_table_that_only_compresses_well_is_not_small(spark, rows, value):
+    stored = materialize(spark.range(rows).select(F.lit(value).alias("value")))
+    reread = spark.read.parquet(*stored.inputFiles())
+    assert file_bytes(stored) < 2**20 and decoded_bytes(stored) == decoded_bytes(reread)
+    assert not is_small(stored) and is_small(materialize(stored.limit(10)))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=context)) == "/shared"

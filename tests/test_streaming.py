@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from pathlib import Path
 from random import Random
 
@@ -9,9 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallystar.loading.files import FILE_LOG
-from tallystar.schema import CURRENT_EXPORT, DELIVERED_FILES, STAR_TABLES
+from tallystar.loading.setup import copy_star
+from tallystar.schema import CURRENT_EXPORT, DELIVERED_FILES, FACTS, FILE_LOG, STAR_TABLES
 from tallystar.sources.store import TableStore
+from tallystar.sources.tables import TRIGGER_SETTING, stream_table
 from tallystar.star import stored_star
 from tallystar.streaming import loads, reports, submissions
 from tests.awkward import awkward_tables
@@ -84,12 +86,38 @@ def test_every_streamed_row_is_counted_once_and_refused_ones_are_kept(runs, tabl
     assert sum(reason == loads.OVER_LIMIT for _, reason in rejected) == set_aside == 3
 
 
-def test_a_delivery_out_of_order_stops_the_lateness_stream(spark, tmp_path):
-    deliver(tmp_path / "in", CURRENT_EXPORT, raw_rows({"batch_no": 2}))
+def test_a_micro_batch_leaves_the_stored_facts_alone_and_shows_at_once(spark, small_dir, tmp_path):
+    store = copy_star(spark, small_dir)
+    deliver(tmp_path, CURRENT_EXPORT, raw_rows({"response_id": "-5"}))
+    loads.start_star_load(stream_table(spark, str(tmp_path), CURRENT_EXPORT), store.location).awaitTermination()
+    after = TableStore(spark, store.location)
+    assert after.parts(FACTS.name) == store.parts(FACTS.name)
+    assert tuples(stored_star(after).facts.exceptAll(store.read(FACTS)), "response_id") == [(-5,)]
+
+
+def sent(batch_no, day):
+    return {"batch_no": batch_no, "submitted_at": datetime(2025, 3, day), "response_id": str(day)}
+
+
+def test_a_backlog_in_any_order_is_judged_in_bounded_micro_batches_and_late_rows_are_kept(spark, tmp_path):
+    session, out = spark.newSession(), str(tmp_path / "out")
+    session.conf.set(TRIGGER_SETTING, "1")
+    for rows in ([sent(2, 12), sent(2, 13)], [sent(1, 20)]):
+        deliver(tmp_path / "in", CURRENT_EXPORT, raw_rows(*rows))
+    counts = submissions.stream_late_submissions(session, str(tmp_path / "in"), out)
+    assert tuples(counts, "batch_no", "on_time", "late") == [(1, 1, 0), (2, 1, 1)]
+    store = TableStore(spark, out)
+    assert store.mark(submissions.TIMELINESS.name) == 1
+    assert tuples(store.read(submissions.LATE_ROWS), "batch_no", "response_id", "country") == [(2, "12", "Aland")]
+
+
+def test_a_delivery_that_would_move_a_used_cutoff_is_refused(spark, tmp_path):
+    deliver(tmp_path / "in", CURRENT_EXPORT, raw_rows(sent(2, 12)))
     submissions.stream_late_submissions(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    deliver(tmp_path / "in", CURRENT_EXPORT, raw_rows({"batch_no": 1}))
-    with pytest.raises(StreamingQueryException, match="Delivery 1 arrived after delivery 2"):
-        submissions.stream_late_submissions(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    deliver(tmp_path / "in", CURRENT_EXPORT, raw_rows(sent(1, 20)))
+    raw = stream_table(spark, str(tmp_path / "in"), CURRENT_EXPORT)
+    with pytest.raises(StreamingQueryException, match="arrived after delivery 2"):
+        submissions.start_late_submissions(raw, str(tmp_path / "out")).awaitTermination()
 
 
 def test_a_watched_folder_loads_each_file_once_in_order_of_arrival(spark, tmp_path):
