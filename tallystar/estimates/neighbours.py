@@ -1,113 +1,104 @@
 """For each respondent, a compatriot who works with nearly the same technologies.
 
-Of all sets that contain a given part of a respondent's set, the smallest is the most similar. So every set
-offers its parts, and is matched only with the smallest holder of each; no group is compared pair by pair. A set
-that offers all its parts finds its best match exactly. One with too many parts offers a random choice of them,
-as in an LSH forest (Bawa et al., 2005).
+Equal sets are folded. The others are sorted by MinHash labels in many trees, and each is compared exactly with its
+neighbours in those orders. Trees are added until the chance of having missed a clearly better match is small on
+average (as in Aumüller et al., 2019), so lists of any length get the same guarantee.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.analytics.technologies import with_toolset
 from tallystar.functions.lists import SEPARATOR
 from tallystar.jobs import job
-from tallystar.operators.joins import lookup
-from tallystar.sources.scratch import materialize
+from tallystar.operators.joins import lookup, shuffle_tasks
+from tallystar.sources.scratch import materialize, self_contained
 from tallystar.star import read_star
 
-# Sets up to this size offer all their parts.
-MAX_ENUMERATED_SIZE = 8
-# Larger ones offer their single items, and their beginnings in this many random orders.
-RANDOM_ORDERS = 12
-
-# A part is the sum of its items' codes. The low bits of a code are 1, so those of a part count its items.
-_COUNT_MASK = 2**10 - 1
-_PART_MASK = 2**59 - 1
-
-# A small number and a set's index share one long, so that a plain minimum or maximum picks the best set.
-_INDEX_BITS = 53
-_INDEX_MASK = 2**_INDEX_BITS - 1
-
-
-def _pack(number: Column, index: Column) -> Column:
-    return F.shiftleft(F.least(number.cast("long"), F.lit(_COUNT_MASK)), _INDEX_BITS) + index
-
-
-def _unpack(packed: str) -> tuple[Column, Column]:
-    return F.shiftright(packed, _INDEX_BITS), F.col(packed).bitwiseAND(_INDEX_MASK)
-
-
-def _code(technology: Column) -> Column:
-    return F.xxhash64("country_id", technology).bitwiseAND(_PART_MASK - _COUNT_MASK) + 1
+# The search ends when no more than this share of the sets is expected to have a match that is better by this much.
+MISS_SHARE = 0.05
+SHORTFALL = 0.1
+
+TREES_PER_ROUND = 8
+LABEL_LENGTH = 12
+# A set is compared with so many neighbours on either side in every tree.
+REACH = 4
+
+
+@self_contained
+def _nearest_sets(toolsets: DataFrame) -> DataFrame:
+    """For each set that only one respondent has, by ``first_id``, its best ``match`` of similarity and id."""
+    found = None
+    for first_tree in count(0, TREES_PER_ROUND):
+        latest = _search(toolsets, range(first_tree, first_tree + TREES_PER_ROUND))
+        merged = (latest if found is None else latest.union(found)).groupBy("first_id")
+        depths = F.flatten(F.collect_list("depths")).alias("depths")
+        found = materialize(merged.agg(F.max("match").alias("match"), depths))
+        # A tree shows a set of similarity s if the labels agree to the depth searched, which has the chance s^depth.
+        better = F.least(F.col("match.similarity") + SHORTFALL, F.lit(1.0))
+        missed = F.aggregate("depths", F.lit(1.0), lambda chance, depth: chance * (1 - F.zeroifnull(better**depth)))
+        if (found.agg(F.avg(F.when(better < 1, missed).otherwise(0))).first()[0] or 0) <= MISS_SHARE:
+            return found.drop("depths")
+
+
+def _search(toolsets: DataFrame, trees: range) -> DataFrame:
+    """Per tree, a set's best neighbour, and the least depth at which all sets that share its prefix were compared."""
+    label = [f"symbol_{place}" for place in range(LABEL_LENGTH)]
+    symbols = {name: _least_hash(F.col("tree") * LABEL_LENGTH + place) for place, name in enumerate(label)}
+    spread = toolsets.repartition(shuffle_tasks(toolsets), "first_id").select(
+        "country_id",
+        "first_id",
+        (F.col("first_id") == F.col("last_id")).alias("is_alone"),
+        F.split("toolset", SEPARATOR).alias("items"),
+        F.explode(F.lit(list(trees))).alias("tree"),
+    )
+    # Ranges of the order, unlike countries, are of even size however many respondents a country has.
+    order = ["tree", "country_id", *label, "first_id"]
+    ranged = materialize(spread.withColumns(symbols)).repartitionByRange(shuffle_tasks(toolsets), *order)
+    around = Window.partitionBy("range", "tree", "country_id").orderBy(*order[2:])
+
+    def match(offset: int) -> Column:
+        theirs = F.lead("items", offset).over(around)
+        shared = F.array_size(F.array_intersect("items", theirs))
+        similarity = F.zeroifnull(shared / (F.array_size("items") + F.array_size(theirs) - shared))
+        return F.struct(similarity.alias("similarity"), F.lead("first_id", offset).over(around).alias("id"))
+
+    beyond = [F.lead(F.struct(*label), offset).over(around) for offset in (-REACH - 1, REACH + 1)]
+    compared = ranged.withColumn("range", F.spark_partition_id()).withColumns(
+        {
+            "match": F.greatest(*(match(offset) for offset in range(-REACH, REACH + 1) if offset)),
+            **dict(zip(("before", "after"), beyond)),
+        }
+    )
+    depth = F.greatest(*(_first_difference(label, side) for side in ("before", "after")))
+    depths = F.array(F.when(depth <= LABEL_LENGTH, depth))
+    return compared.where("is_alone").select("first_id", "match", depths.alias("depths"))
 
 
-def _beginnings(order: Column) -> Column:
-    shuffled = F.sort_array(F.transform("codes", lambda code: F.array(F.xxhash64(code, order), code)))
-    return F.aggregate(
-        shuffled,
-        F.array(F.lit(0).cast("long")),
-        lambda parts, item: F.array_prepend(parts, (parts[0] + item[1]).bitwiseAND(_PART_MASK)),
-    )
+def _least_hash(seed: Column) -> Column:
+    return F.array_min(F.transform("items", lambda item: F.hash(item, seed)))
 
 
-def _offers(toolsets: DataFrame) -> DataFrame:
-    """Each ``part`` on offer, with the size and index of its ``holder``."""
-    codes = F.transform(F.split("toolset", SEPARATOR), _code)
-    coded = toolsets.select(_pack(F.col("size"), F.col("index")).alias("holder"), "size", codes.alias("codes"))
-    enumerated = F.col("size") <= MAX_ENUMERATED_SIZE
-    every_choice = F.sequence(F.lit(1), F.pow(2, "size").cast("long") - 1)
-    some_parts = F.array_union("codes", F.flatten(F.transform(F.lit(list(range(RANDOM_ORDERS))), _beginnings)))
-    chosen = sum(F.zeroifnull(F.get("codes", at)) * F.getbit("offer", F.lit(at)) for at in range(MAX_ENUMERATED_SIZE))
-    part = F.when(enumerated, chosen.bitwiseAND(_PART_MASK)).otherwise(F.col("offer"))
-    offers = F.when(enumerated, every_choice).otherwise(F.array_remove(some_parts, 0))
-    # Exploding a finished column keeps the many rows in generated code, which higher-order functions prevent.
-    offered = coded.withColumn("offers", offers).withColumn("offer", F.explode_outer("offers"))
-    return offered.select("holder", F.zeroifnull(part).alias("part"))
-
-
-def _nearest_indexes(toolsets: DataFrame) -> DataFrame:
-    """For each set's ``index``, that of the ``nearest`` set, going by the largest similarity that a part proves."""
-    offers = _offers(toolsets)
-    holders = offers.groupBy("part").agg(F.min("holder").alias("smallest"), F.count("*").alias("holders"))
-    shared_parts = materialize(holders.where(F.col("holders") > 1).drop("holders"))
-
-    (size, index), (smallest_size, smallest_index) = _unpack("holder"), _unpack("smallest")
-    shared = F.col("part").bitwiseAND(_COUNT_MASK)
-    proven = _COUNT_MASK * shared / (size + smallest_size - shared)
-    # The smallest holder cannot be its own neighbour, and chooses among all the others.
-    both_ways = F.array(
-        *(
-            F.struct(one.alias("index"), _pack(proven, other).alias("match"))
-            for one, other in ((index, smallest_index), (smallest_index, index))
-        )
-    )
-    return (
-        lookup(offers, shared_parts, ["part"])
-        .where(F.col("holder") != F.col("smallest"))
-        .select(F.inline(both_ways))
-        .groupBy("index")
-        .agg(F.max("match").alias("best"))
-        .select("index", _unpack("best")[1].alias("nearest"))
-    )
+def _first_difference(label: list[str], other: str) -> Column:
+    """The length of the shortest prefix that another label does not share. A missing label shares none."""
+    differences = (F.when(~F.col(name).eqNullSafe(F.col(other)[name]), length) for length, name in enumerate(label, 1))
+    return F.coalesce(F.when(F.isnull(other), 0), *differences, F.lit(len(label) + 1))
 
 
 @job
+@self_contained
 def approx_nearest_respondent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each respondent someone in their country with a similar toolset, and the exact Jaccard similarity.
 
-    Which of several equally similar respondents is named depends on how Spark partitions the data.
+    Which of several similar respondents is named depends on how Spark partitions the data.
     """
     respondents = with_toolset(read_star(spark, data_dir).facts).select("response_id", "country_id", "toolset")
-    own, theirs = F.split("toolset", SEPARATOR), F.split("their_toolset", SEPARATOR)
-    toolsets = materialize(
-        respondents.groupBy("country_id", "toolset")
-        .agg(F.min("response_id").alias("first_id"), F.max("response_id").alias("last_id"))
-        .sortWithinPartitions("country_id", "toolset")
-        .withColumns({"size": F.size(own), "index": F.monotonically_increasing_id()})
-    )
+    alike = respondents.groupBy("country_id", "toolset")
+    toolsets = materialize(alike.agg(F.min("response_id").alias("first_id"), F.max("response_id").alias("last_id")))
     first, last = F.col("first_id"), F.col("last_id")
     twins = lookup(respondents, materialize(toolsets.where(first != last)), ["country_id", "toolset"]).select(
         "response_id",
@@ -115,17 +106,6 @@ def approx_nearest_respondent(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("response_id") == first, last).otherwise(first).alias("neighbor_id"),
         F.lit(1.0).alias("similarity"),
     )
-    neighbours = toolsets.select(
-        F.col("index").alias("nearest"), "country_id", first.alias("their_id"), F.col("toolset").alias("their_toolset")
-    )
-    similarity = F.array_size(F.array_intersect(own, theirs)) / F.array_size(F.array_union(own, theirs))
-    loners = (
-        toolsets.where(first == last)
-        .join(_nearest_indexes(toolsets), "index", "left")
-        # A set without a match looks up an index of its own that does not exist, rather than crowding on null.
-        .withColumn("nearest", F.coalesce("nearest", -1 - F.col("index")))
-        .join(neighbours, ["nearest", "country_id"], "left")
-        .withColumn("similarity", F.zeroifnull(similarity))
-        .select(first, "country_id", F.when(F.col("similarity") > 0, F.col("their_id")), "similarity")
-    )
-    return twins.union(loners)
+    similarity = F.col("match.similarity")
+    loners = lookup(toolsets, _nearest_sets(toolsets), ["first_id"])
+    return twins.union(loners.select(first, "country_id", F.when(similarity > 0, F.col("match.id")), similarity))

@@ -125,7 +125,7 @@ def test_frequent_toolsets_survive_overflowing_and_merging_many_sketches(large_s
 
 
 def check_neighbours(rows, facts):
-    """Every answer must be true, and the best one for a small set. Returns how far each falls short of the best."""
+    """Every answer must be true. Returns how far each falls short of the best."""
     countries = defaultdict(dict)
     for fact in facts:
         if toolset := technologies(fact[USED]):
@@ -136,11 +136,9 @@ def check_neighbours(rows, facts):
         group = countries[country_id]
         own = group[response_id]
         others = {key: len(own & other) / len(own | other) for key, other in group.items() if key != response_id}
-        small = [others[key] for key in others if max(len(own), len(group[key])) <= neighbours.MAX_ENUMERATED_SIZE]
         best = max(others.values(), default=0)
         assert (neighbor_id is None) == (similarity == 0)
         assert similarity == (0 if neighbor_id is None else others[neighbor_id])
-        assert similarity >= max(small, default=0)
         assert best < 1 or similarity == 1
         shortfalls.append(best - similarity)
     return shortfalls
@@ -152,7 +150,7 @@ def test_nearest_respondent_is_nearly_always_the_best(result_of, facts):
 
 
 def test_long_lists_find_their_near_copies(spark, tmp_path):
-    lists = [range(start + shift, stop + shift) for start, stop in [(0, 12), (5, 45), (0, 900)] for shift in (0, 1)]
+    lists = [range(start + shift, stop + shift) for start, stop in [(0, 12), (5, 45), (0, 1_500)] for shift in (0, 1)]
     facts = [
         {"response_id": number, "country_id": 1, USED: ";".join(f"T{item}" for item in items)}
         for number, items in enumerate(lists)
@@ -161,6 +159,15 @@ def test_long_lists_find_their_near_copies(spark, tmp_path):
     assert max(check_neighbours(rows, facts)) == 0
 
 
+@pytest.mark.parametrize("shortest, longest, choice", [(10, 14, 50), (15, 20, 60)])
+def test_random_long_lists_find_nearly_their_best_match(spark, tmp_path, shortest, longest, choice):
+    random = np.random.default_rng(choice)
+    lists = (random.choice(choice, random.integers(shortest, longest + 1), replace=False) for _ in range(2_000))
+    facts = [{"response_id": at, "country_id": 1, USED: ";".join(map(str, items))} for at, items in enumerate(lists)]
+    rows = neighbours.approx_nearest_respondent(spark, write_tables(tmp_path, fact_responses=facts)).collect()
+    assert sum(shortfall > 0.1 for shortfall in check_neighbours(rows, facts)) <= 0.05 * len(facts)
+
+
 def test_sample_takes_an_even_tenth_of_every_country(result_of, facts):
     ids = defaultdict(list)
     for fact in sorted(facts, key=lambda fact: fact["response_id"]):
