@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.operators.joins import is_small, lookup, with_group_totals
+from tallystar.operators.joins import Lanes, is_small, lookup, with_group_totals
 from tallystar.sources.scratch import materialize, self_contained
 
 _STEPS_PER_CUT = 7
@@ -64,6 +66,7 @@ def _is_star_forest(links: DataFrame) -> bool:
     return around.where((F.col("least") < F.col("centre")) & (F.col("n") > 1)).isEmpty()
 
 
+@self_contained
 def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) -> DataFrame:
     """Each ``node``'s ``score`` after a number of steps from an even start. Nodes are non-empty strings.
 
@@ -76,17 +79,23 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) ->
     links = _transitions(nodes, edges, size, damping)
     hub = links.where(F.isnull("source")).select("target", "share")
     scores = nodes.withColumn("score", F.lit(1 / size)).union(hub)
-    # No node has more edges than there are nodes. So among few nodes none is hot, and a step needs one shuffle.
-    few_nodes = is_small(nodes)
-    for step in range(1, steps + 1):
-        senders = scores.toDF("source", "score")
-        if not few_nodes or step % _STEPS_PER_CUT == 0:
-            senders = materialize(senders)
-        sent = links.join(senders.hint("shuffle_hash"), "source") if few_nodes else lookup(links, senders, ["source"])
-        scores = sent.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("share") * F.col("score")).alias("score"))
+    if is_small(links):
+        scores = _iterate(scores, lambda senders: links.join(senders.hint("shuffle_hash"), "source"), steps)
+    else:
+        with Lanes(links, ["source"]).shuffled_once() as lanes:
+            scores = _iterate(scores, lambda senders: lanes.join(materialize(senders)), steps)
     return scores.where(F.col("node") != _HUB)
 
 
+def _iterate(scores: DataFrame, send: Callable[[DataFrame], DataFrame], steps: int) -> DataFrame:
+    for step in range(1, steps + 1):
+        sent = send(scores.toDF("source", "score")).groupBy(F.col("target").alias("node"))
+        scores = sent.agg(F.sum(F.col("share") * F.col("score")).alias("score"))
+        if step % _STEPS_PER_CUT == 0 or step == steps:
+            scores = materialize(scores)
+    return scores
+
+
 def _transitions(nodes: DataFrame, edges: DataFrame, size: int, damping: float) -> DataFrame:
     """The ``share`` of its score that each ``source`` passes to each ``target`` in one step.
 

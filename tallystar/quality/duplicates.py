@@ -11,7 +11,7 @@ from tallystar.functions.text import row_key
 from tallystar.jobs import job
 from tallystar.operators.graphs import connected_components
 from tallystar.operators.joins import lookup, with_group_totals
-from tallystar.sources.scratch import materialize
+from tallystar.sources.scratch import materialize, self_contained
 from tallystar.star import read_star
 
 PROFILE = ("country_id", "employment_id", "dev_type_id", "salary", "years_of_experience", "age")
@@ -48,6 +48,7 @@ def _variants(responses: DataFrame) -> DataFrame:
 
 
 @job
+@self_contained
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group responses with the same profile and salary whose technologies differ by at most one extra.
 
