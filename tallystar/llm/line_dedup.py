@@ -6,23 +6,18 @@ a band of it are compared by their exact Jaccard similarity, and a union-find gr
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.columns import document_key, fingerprint, has_words, pack, unpack
+from tallystar.llm.columns import document_key, has_words, pack, unpack
 from tallystar.llm.components import with_root
 from tallystar.llm.set_similarity import Sets, shared_buckets, similar_components
 from tallystar.operators.joins import lookup
 from tallystar.sources.scratch import materialize, self_contained
 
 SHINGLE_CHARS = 8
-# Two lines with a similarity of 0.8 agree in some band with a chance of 99.5%, and at 0.9 of 99.998%.
+# A band has four rows. Lines with a similarity of 0.8 agree in one with a chance of 99.5%, and at 0.9 of 99.998%.
 BANDS = 10
-BAND_ROWS = 4
-# A bin's minimum is sought among the shingles with the least draws, of which about so many fall into each bin.
-CONTENDERS_PER_BIN = 3
 
 # In UTF-32, a shingle is found by its position rather than by walking the line.
 _CHAR_BYTES = 4
@@ -31,9 +26,10 @@ _CHAR_BYTES = 4
 def remove_duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Keep only the first of each group of similar lines in ``text``, and add ``n_lines`` and ``n_removed``.
 
-    Lines end at a line feed. They are similar if their sets of eight-character shingles, as 64-bit hashes, have a
-    Jaccard similarity of ``percent`` or more; a shorter line is one shingle. The first is that in the document with
-    the least ``doc_id``, and there the earliest. Null ids come last, and a hash of the text orders equal ids.
+    Lines end at a line feed. They are similar if their sets of eight-character shingles have a Jaccard similarity
+    of ``percent`` or more; a shorter line is one shingle. Lines and shingles are told apart by 64-bit hashes. The
+    first is that in the document with the least ``doc_id``, and there the earliest. Null ids come last, and a hash
+    of the text orders equal ids.
 
     Lines without words always stay. A null text stays null and has no lines. Repeated rows count as one document
     and get the same result. No rows give no rows. Columns named like the two new ones are replaced.
@@ -55,12 +51,11 @@ def remove_duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 def _removals(texts: DataFrame, percent: int) -> DataFrame:
     """The ``positions`` of the lines that each ``key`` loses."""
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("position", "line")).where(has_words("line"))
-    lines = lines.select("*", fingerprint(F.col("line")).alias("digest")).select("key", "position", "line", "digest.*")
+    lines = lines.withColumn("node", F.xxhash64("line"))
     signed = materialize(_sign(lines))
-    buckets = shared_buckets(signed.select("node", F.explode("bands").alias("bucket")))
-    suspects = materialize(buckets.select("node", F.lit(True).alias("suspect")).distinct())
-    involved = lookup(signed, suspects, ["node"], "left").where(F.col("suspect") | F.col("repeated"))
-    found = lookup(lines, materialize(involved.select("high", "low", "node", "suspect")), ["high", "low"])
+    buckets = shared_buckets(signed.drop("repeated"))
+    involved = buckets.select("node", F.lit(True).alias("suspect")).union(signed.where("repeated").select("node", F.lit(False)))
+    found = lookup(lines, materialize(involved.groupBy("node").agg(F.bool_or("suspect").alias("suspect"))), ["node"])
     place, content = F.struct("key", "position").alias("place"), F.when(F.col("suspect"), F.col("line")).alias("content")
     places = materialize(found.select("node", place, content))
     contents = materialize(places.select("node", "content").where(F.isnotnull("content")).distinct())
@@ -71,40 +66,22 @@ def _removals(texts: DataFrame, percent: int) -> DataFrame:
 
 
 def _sign(lines: DataFrame) -> DataFrame:
-    """For each distinct line, a ``node`` number, whether it is ``repeated``, and the hashes of its ``bands``.
+    """The ``bucket`` of every distinct line's ``node`` in each band, and whether the line is ``repeated``.
 
-    This is one-permutation hashing (Li et al., 2012). Every shingle is hashed to a bin and a draw, and a bin's
-    value is its least draw. A bin that stays empty takes the minimum of a permutation of its own.
+    This is one-permutation hashing (Li et al., 2012): the hash of a shingle picks one row of one band, and the
+    signature holds the least hash in each. An empty row borrows from its band, and an empty band has no bucket.
 
     The shingles are rows of an aggregation rather than items of an array, because only that runs as generated
-    code. They are never shuffled, since the lines are already partitioned by the same key.
-    """
-    distinct = lines.groupBy("high", "low").agg(F.first("line").alias("line"), (F.count("*") > 1).alias("repeated"))
-    line, bins, hashed = ["high", "low", "repeated"], BANDS * BAND_ROWS, F.col("hash")
-    wide = distinct.select(*line, F.encode("line", "UTF-32").alias("wide"), _highest_contender(bins).alias("cutoff"))
-    shingles = wide.select("*", F.explode_outer(_shingle_starts(F.col("wide"))).alias("start"))
-    shingles = shingles.withColumn("hash", _shingle_hash(F.col("wide"), F.col("start")))
-    drawn = shingles.withColumns({"bin": F.shiftrightunsigned(hashed, 32) % bins, "draw": hashed.bitwiseAND(2**32 - 1)})
-    masks = random.Random(0)
-
-    def value(place: int) -> Column:
-        permuted = F.shiftrightunsigned(F.shiftleft(hashed.bitwiseXOR(masks.getrandbits(63)), place), 1)
-        return F.min(F.when(F.col("bin") == place, F.col("draw").bitwiseOR(-(2**32))).otherwise(permuted))
-
-    bands = [F.xxhash64(F.lit(band), *map(value, range(band, bins, BANDS))) for band in range(BANDS)]
-    contenders = drawn.where((F.col("draw") <= F.col("cutoff")) | (F.col("start") == 1))
-    return contenders.groupBy(*line).agg(F.array(*bands).alias("bands")).withColumn("node", F.monotonically_increasing_id())
-
-
-def _highest_contender(bins: int) -> Column:
-    """The draw above which a shingle of ``line`` is not expected to be the least of its bin.
-
-    The length of the distinct words stands in for the number of distinct shingles, so a line that repeats itself
-    keeps enough contenders. A word counts as one shingle's length at most, as it may repeat itself too.
+    code. They are never shuffled, since the lines are already partitioned by their node.
     """
-    words = F.array_distinct(F.split("line", " "))
-    variety = F.least(F.length("line"), F.array_size(words) * SHINGLE_CHARS)
-    return F.ceil(2**32 * bins * CONTENDERS_PER_BIN / variety)
+    distinct = lines.groupBy("node").agg(F.first("line").alias("line"), (F.count("*") > 1).alias("repeated"))
+    wide = distinct.withColumn("wide", F.encode("line", "UTF-32"))
+    shingles = wide.withColumn("start", F.explode_outer(_shingle_starts(F.col("wide"))))
+    shingles = shingles.select("node", "repeated", _shingle_hash(F.col("wide"), F.col("start")).alias("hash"))
+    # Flipping the two leading bits brings each quarter of the hashes to the front in turn.
+    minima = [F.min(F.col("hash").bitwiseXOR(flip * 2**62)) for flip in (-2, -1, 0, 1)]
+    band = (F.col("hash").bitwiseAND(2**31 - 1) % BANDS).alias("band")
+    return shingles.groupBy("node", "repeated", band).agg(F.xxhash64(*minima).alias("bucket")).drop("band")
 
 
 def _shingle_starts(wide: Column) -> Column:

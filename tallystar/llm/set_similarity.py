@@ -27,6 +27,8 @@ from tallystar.sources.scratch import materialize, self_contained
 CROWD = 8
 PAIRS_PER_LANE = 64
 
+_ENTRY = ("node", "root", "size", "reach")
+
 
 @dataclass(frozen=True)
 class Sets:
@@ -119,13 +121,16 @@ def _prefix_index(nodes: DataFrame, sets: Sets, percent: int) -> DataFrame:
     """Each set under every ``element`` that can be the rarest that it shares with a similar set.
 
     All else that the two share is then among its commoner elements, which limits the other set's size to ``reach``.
+    Of the elements that exactly the same sets hold, one stands in for all.
     """
     chosen = lookup(sets.rows, nodes, ["node"]).repartition(shuffle_tasks(nodes), "node")
     chosen = materialize(chosen.select("node", sets.elements(F.col("content")).alias("elements")))
     entries = chosen.select("node", F.size("elements").cast("long").alias("size"), F.explode("elements").alias("element"))
-    holders = materialize(entries.groupBy("element").agg(F.count("*").alias("holders")).where(F.col("holders") > 1))
-    commoner = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "element")).cast("long")
-    ranked = lookup(entries, holders, ["element"]).withColumn("overlap", commoner)
+    held = entries.groupBy("element").agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node")).alias("by"))
+    alike = held.where(F.col("holders") > 1).groupBy("holders", "by")
+    standing_in = materialize(alike.agg(F.min("element").alias("element"), F.count("*").alias("weight")).drop("by"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "element")
+    ranked = lookup(entries, standing_in, ["element"]).withColumn("overlap", F.sum("weight").over(commonest_first))
     reach = F.floor(F.col("overlap") * (100 + percent) / percent) - F.col("size")
     return ranked.where(F.col("overlap") * 100 >= F.col("size") * percent).select(
         "element", "node", "size", reach.alias("reach")
@@ -139,14 +144,15 @@ def _may_be_similar(one: str, other: str) -> Column:
 
 
 def _entries(index: DataFrame, roots: DataFrame) -> DataFrame:
-    return with_root(index, roots).select("element", F.struct("node", "root", "size", "reach").alias("entry"))
+    return with_root(index, roots).select("element", F.struct(*_ENTRY).alias("entry"))
 
 
 def _central_pairs(index: DataFrame, roots: DataFrame) -> DataFrame:
     """Pair each entry with the one under its element that has the least of its own, and so reaches farthest."""
     entries = _entries(index, roots)
-    centrality = F.struct(F.col("entry.reach") / F.col("entry.size"), "entry.node")
-    centres = materialize(entries.groupBy("element").agg(F.max_by("entry", centrality).alias("centre")))
+    centrality = F.col("entry.reach") / F.col("entry.size")
+    centre = F.struct(*(F.max_by(f"entry.{name}", centrality).alias(name) for name in _ENTRY))
+    centres = materialize(entries.groupBy("element").agg(centre.alias("centre")))
     pairs = lookup(entries, centres, ["element"]).where(_may_be_similar("entry", "centre"))
     return pairs.select(F.col("entry.node").alias("one"), F.col("centre.node").alias("other"))
 
