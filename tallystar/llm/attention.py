@@ -119,7 +119,8 @@ class Attention:
         hidden += asking
         odds = weights.output.T @ np.tanh(hidden, out=hidden).T
         priors = np.exp(weights.bias)
-        return _State(inputs, across, queries, attention, gathered, hidden, priors, odds, priors @ np.exp(odds, out=odds))
+        totals = priors @ np.exp(odds, out=odds)
+        return _State(inputs, across, queries, attention, gathered, hidden, priors, odds, totals)
 
     def _row_totals(self, rows: np.ndarray) -> np.ndarray:
         """Each row's sum in every place of the row."""
@@ -127,7 +128,7 @@ class Attention:
 
 
 class _State(NamedTuple):
-    """A class's probability at a position is its entry of ``priors`` times that of ``odds``, over that of ``totals``."""
+    """What a forward pass computed. The probabilities of the classes are ``priors * odds / totals``."""
 
     inputs: np.ndarray
     across: np.ndarray

@@ -54,10 +54,11 @@ def _removals(texts: DataFrame, percent: int) -> DataFrame:
     lines = lines.withColumn("node", F.xxhash64("line"))
     signed = materialize(_sign(lines))
     buckets = shared_buckets(signed.drop("repeated"))
-    involved = buckets.select("node", F.lit(True).alias("suspect")).union(signed.where("repeated").select("node", F.lit(False)))
+    repeated = signed.where("repeated").select("node", F.lit(False).alias("suspect"))
+    involved = repeated.union(buckets.select("node", F.lit(True)))
     found = lookup(lines, materialize(involved.groupBy("node").agg(F.bool_or("suspect").alias("suspect"))), ["node"])
-    place, content = F.struct("key", "position").alias("place"), F.when(F.col("suspect"), F.col("line")).alias("content")
-    places = materialize(found.select("node", place, content))
+    content = F.when(F.col("suspect"), F.col("line")).alias("content")
+    places = materialize(found.select("node", F.struct("key", "position").alias("place"), content))
     contents = materialize(places.select("node", "content").where(F.isnotnull("content")).distinct())
     grouped = with_root(places.drop("content"), similar_components(Sets(contents, _shingle_set), buckets, percent))
     firsts = materialize(grouped.groupBy("root").agg(F.min("place").alias("first")))

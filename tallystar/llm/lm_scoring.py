@@ -45,8 +45,9 @@ def score_texts(
     lexicon = share(docs.sparkSession, words.lexicon(codec, lexicon_words))
     fields = "words long, listed_log double, unlisted array<string>, subwords binary"
     packed = pack(docs, trains=trains, found=per_text(lambda texts: _encode(texts, lexicon.value), "text", fields))
-    row, row_no = F.col("row").withField("text", F.lit("")).alias("row"), F.monotonically_increasing_id().alias("row_no")
-    encoded = materialize(packed.select(row, row_no, "trains", "found.*"))
+    without_text = F.col("row").withField("text", F.lit("")).alias("row")
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    encoded = materialize(packed.select(without_text, row_no, "trains", "found.*"))
 
     training = encoded.where("trains").select("subwords")
     model = share(docs.sparkSession, train_subword_model(training, codec, shape, seed))

@@ -56,7 +56,8 @@ def find_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group that ``find_near_duplicates`` finds.
 
-    That is the row with the least id. Among rows that share it, or have none, a hash of the text decides.
+    That is the row with the least id. Among rows that share it, or have none, a hash of the text decides, and of
+    rows that agree in both, any one stays.
     """
     firsts = _label_documents(docs, percent).where(F.col("key") == F.col("least")).select("key").distinct()
     return unpack(pack(docs, key=document_key()).dropDuplicates(["key"]).join(firsts.hint("merge"), "key"))
@@ -95,8 +96,9 @@ def _propose(leaves: DataFrame) -> DataFrame:
     in_order = leaves.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
     neighbours = in_order.mapInArrow(_neighbours, "node long, other long, depth long")
     # A node has a bounded number of neighbours in each tree.
-    by_depth = neighbours.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("depth", "other")), False).alias("all"))
-    return by_depth.select("node", F.explode(F.slice(F.array_distinct("all.other"), 1, NEIGHBOURS)))
+    deepest_first = F.sort_array(F.collect_list(F.struct("depth", "other")), asc=False)["other"]
+    chosen = neighbours.groupBy("node").agg(F.slice(F.array_distinct(deepest_first), 1, NEIGHBOURS).alias("others"))
+    return chosen.select("node", F.explode("others"))
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -94,7 +94,8 @@ class _Linker:
             pairs = lookup(pairs.withColumn("node", F.col(end)), needed, ["node"])
             pairs = pairs.withColumn("lane", F.pmod(F.xxhash64("one", "other"), "lanes")).drop("lanes")
             pairs = pairs.join(contents, ["node", "lane"]).withColumnRenamed("content", f"{end}_content")
-        pairs = pairs.withColumns({f"{end}_set": self._sets.elements(F.col(f"{end}_content")) for end in ("one", "other")})
+        for end in ("other", "one"):
+            pairs = pairs.withColumn(f"{end}_set", self._sets.elements(F.col(f"{end}_content")))
         common, sizes = F.size(F.array_intersect("one_set", "other_set")), F.size("one_set") + F.size("other_set")
         similar = common.cast("long") * (100 + self._percent) >= sizes.cast("long") * self._percent
         return pairs.select("one", "other", similar.alias("similar"))
@@ -125,7 +126,8 @@ def _prefix_index(nodes: DataFrame, sets: Sets, percent: int) -> DataFrame:
     """
     chosen = lookup(sets.rows, nodes, ["node"]).repartition(shuffle_tasks(nodes), "node")
     chosen = materialize(chosen.select("node", sets.elements(F.col("content")).alias("elements")))
-    entries = chosen.select("node", F.size("elements").cast("long").alias("size"), F.explode("elements").alias("element"))
+    size = F.size("elements").cast("long").alias("size")
+    entries = chosen.select("node", size, "elements").withColumn("element", F.explode("elements")).drop("elements")
     held = entries.groupBy("element").agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node")).alias("by"))
     alike = held.where(F.col("holders") > 1).groupBy("holders", "by")
     standing_in = materialize(alike.agg(F.min("element").alias("element"), F.count("*").alias("weight")).drop("by"))
@@ -168,6 +170,7 @@ def _remaining_pairs(index: DataFrame, roots: DataFrame) -> DataFrame:
     )
     hopeful = (F.col("entry.size") <= F.col("reach")) & (F.col("size") <= F.col("entry.reach"))
     hopeful = materialize(lookup(entries, materialize(limits), ["element"]).where(hopeful))
-    outsiders = hopeful.where(F.col("entry.root") != F.col("largest")).select("element", F.col("entry").alias("outsider"))
-    pairs = lookup(hopeful, materialize(outsiders), ["element"]).where(_may_be_similar("entry", "outsider"))
+    outsiders = hopeful.where(F.col("entry.root") != F.col("largest"))
+    outsiders = materialize(outsiders.select("element", F.col("entry").alias("outsider")))
+    pairs = lookup(hopeful, outsiders, ["element"]).where(_may_be_similar("entry", "outsider"))
     return pairs.select(F.col("entry.node").alias("one"), F.col("outsider.node").alias("other"))
