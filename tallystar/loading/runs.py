@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallystar.cleaning.responses import current_responses, member_names, overlong_names, oversized_values, skip_reason
 from tallystar.functions.conditions import any_holds
 from tallystar.notices import log_rows
-from tallystar.operators.joins import lookup
+from tallystar.operators.joins import lookup, one_task_if_small
 from tallystar.quality.constraints import enforce
 from tallystar.schema import COUNTRY, FACTS
 from tallystar.sources.scratch import materialize
@@ -63,13 +63,13 @@ class CheckedRuns:
 
     def __init__(self, raw: DataFrame, announced: DataFrame | None = None):
         self._raw = raw
-        self._names = materialize(_survey_names(raw))
+        self._names = one_task_if_small(materialize(_survey_names(raw)))
         outcomes = _check_runs(self._names)
         if announced is not None:
             nothing = {"status": EMPTY, "rows_read": 0, "rows_skipped": 0}
             outcomes = announced.join(outcomes, "run_no", "left").fillna(nothing)
         self.outcomes = materialize(outcomes)
-        self.report = _summarize(self.outcomes)
+        self.report = _summarize(one_task_if_small(self.outcomes))
 
     def names(self) -> DataFrame:
         """The names that may enter the dimensions, with each ``run_no`` that has them. Skipped rows give theirs too."""

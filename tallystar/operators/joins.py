@@ -44,6 +44,11 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_small(stored) else stored.hint("merge")
 
 
+def one_task_if_small(stored: DataFrame) -> DataFrame:
+    """Have one task read stored rows if they are small, so that grouping or numbering them takes no shuffle."""
+    return stored.coalesce(1) if is_small(stored) else stored
+
+
 def lookup(
     rows: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "inner", nulls_match: bool = False
 ) -> DataFrame:

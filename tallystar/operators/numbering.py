@@ -15,7 +15,8 @@ def number_in_order(rows: DataFrame, by: Sequence[str], order: Sequence[Column |
     """Number each group's rows from 1 in a total order. Unless they are small, a range shuffle spreads a group."""
     stored = materialize(rows)
     if is_small(stored):
-        return stored.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("long"))
+        number = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        return stored.coalesce(1).withColumn(name, number.cast("long"))
     ranged = stored.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     return materialize(_number_pieces(ranged, by, F.spark_partition_id(), name))
 

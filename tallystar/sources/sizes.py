@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 # What Spark spends on a fixed-width value, on the pointer to any other, and on a row's null flags.
 SLOT_BYTES = 8
+_FILE_BYTES_PER_TASK = 8 * 2**20
 
 _observed: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
 _measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
@@ -32,11 +33,15 @@ def decoded_bytes(stored: DataFrame) -> int:
         observation = _observed.get(stored)
         # A busy listener bus may drop the observation, and an empty plan may be optimized away with it.
         seen = observation._jo.getOrEmpty() if observation else None
-        total = seen.apply("bytes") if seen and seen.nonEmpty() else stored.agg(_total_width(stored)).first()[0]
-        _measured[stored] = total or 0
+        _measured[stored] = (seen.apply("bytes") if seen and seen.nonEmpty() else _measure(stored)) or 0
     return _measured[stored]
 
 
+def _measure(stored: DataFrame) -> int | None:
+    tasks = min(file_bytes(stored) // _FILE_BYTES_PER_TASK + 1, 2**31 - 1)
+    return stored.coalesce(tasks).agg(_total_width(stored)).first()[0]
+
+
 def observe_size(rows: DataFrame, observation: Observation) -> DataFrame:
     """The same rows, which measure themselves when they are next computed."""
     return rows.observe(observation, _total_width(rows).alias("bytes"))
