@@ -35,14 +35,16 @@ def _nearest_sets(toolsets: DataFrame) -> DataFrame:
     found = None
     for first_tree in count(0, TREES_PER_ROUND):
         latest = _search(toolsets, range(first_tree, first_tree + TREES_PER_ROUND))
-        merged = (latest if found is None else latest.union(found)).groupBy("first_id")
+        merged = (latest if found is None else latest.union(found)).groupBy("first_id", "size")
         depths = F.flatten(F.collect_list("depths")).alias("depths")
         found = materialize(merged.agg(F.max("match").alias("match"), depths))
         # A tree shows a set of similarity s if the labels agree to the depth searched, which has the chance s^depth.
         better = F.least(F.col("match.similarity") + SHORTFALL, F.lit(1.0))
         missed = F.aggregate("depths", F.lit(1.0), lambda chance, depth: chance * (1 - F.zeroifnull(better**depth)))
-        if (found.agg(F.avg(F.when(better < 1, missed).otherwise(0))).first()[0] or 0) <= MISS_SHARE:
-            return found.drop("depths")
+        # No other set is more similar than one with a single item more.
+        possible = better < F.col("size") / (F.col("size") + 1)
+        if (found.agg(F.avg(F.when(possible, missed).otherwise(0))).first()[0] or 0) <= MISS_SHARE:
+            return found.select("first_id", "match")
 
 
 def _search(toolsets: DataFrame, trees: range) -> DataFrame:
@@ -76,7 +78,7 @@ def _search(toolsets: DataFrame, trees: range) -> DataFrame:
     )
     depth = F.greatest(*(_first_difference(label, side) for side in ("before", "after")))
     depths = F.array(F.when(depth <= LABEL_LENGTH, depth))
-    return compared.where("is_alone").select("first_id", "match", depths.alias("depths"))
+    return compared.where("is_alone").select("first_id", F.size("items").alias("size"), "match", depths.alias("depths"))
 
 
 def _least_hash(seed: Column) -> Column:
