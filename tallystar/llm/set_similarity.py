@@ -80,8 +80,8 @@ class _Linker:
             pairs = lookup(pairs, earlier, ["one", "other"], "left_anti")
         if is_empty(pairs := materialize(pairs)):
             return
-        self._tried.append(verdicts := self._compare(pairs))
-        self.roots = connected_components(self.roots.union(verdicts.where("similar").drop("similar")))
+        self._tried.append(compared := self._compare(pairs))
+        self.roots = connected_components(self.roots.union(compared.where("similar").drop("similar")))
 
     @self_contained
     def _compare(self, pairs: DataFrame) -> DataFrame:
