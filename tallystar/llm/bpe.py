@@ -8,37 +8,36 @@ with a failing pair are merged byte by byte.
 from __future__ import annotations
 
 import heapq
-import re
 from collections.abc import Mapping, Sequence
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tallystar.llm.arrays import as_bytes, as_lists, bytes_of, flatten, offsets_of, owners, run_starts
+from tallystar.llm.arrays import as_bytes, as_lists, bytes_of, flatten, offsets_of, owners, ranges, run_starts
+from tallystar.llm.pretokenizer import Pretokenizer
 
 _NEVER = np.iinfo(np.int32).max
-# Merging in lockstep takes a pass per merge, so words beyond this many bytes get a heap of their own.
+# Work in lockstep takes as many passes as the longest word needs. So a word beyond this many bytes is matched in
+# stretches of that length, and merged with a heap of its own.
 _LOCKSTEP_BYTES = 48
 
 
 class BytePairCodec:
-    """A vocabulary of byte strings by id, its merges as pairs of ids in order, and the pattern that finds words.
+    """A vocabulary of byte strings by id, and its merges as pairs of ids in order.
 
-    ``added`` maps strings that become one token wherever they stand to their ids.
+    ``added`` maps strings that become one token wherever they stand to their ids. For ``kinds``, see ``Pretokenizer``.
     """
 
     def __init__(
-        self, spellings: Sequence[bytes], merges: Sequence[tuple[int, int]], word_pattern: str, added: Mapping[str, int]
+        self, spellings: Sequence[bytes], merges: Sequence[tuple[int, int]], kinds: np.ndarray, added: Mapping[str, int]
     ):
         self.size = len(spellings)
         self.spellings = pa.array(spellings, pa.large_binary())
-        self._word_pattern = re.compile(word_pattern)
-        longest_first = sorted(added, key=len, reverse=True)
-        self._added = pa.array(longest_first, pa.large_string())
-        self._added_ids = np.array([added[text] for text in longest_first], np.int64)
-        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._pretokenizer = Pretokenizer(kinds, added)
+        self._added = pa.array(list(added), pa.large_binary())
+        self._added_ids = np.array(list(added.values()), np.int64)
         id_of = {spelling: token for token, spelling in enumerate(spellings)}
         self._byte_ids = np.array([id_of[bytes([byte])] for byte in range(256)])
         self._lefts, self._rights = np.array(merges, np.int64).reshape(-1, 2).T
@@ -53,32 +52,23 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. Null counts as empty, and broken UTF-8 as U+FFFD."""
-        chunks, chunk_offsets = _cut_at_spaces(texts)
-        chunks = chunks.dictionary_encode()
-        split = [self._split(chunk.decode(errors="replace")) for chunk in chunks.dictionary.to_pylist()]
-        words = pa.array(list(chain.from_iterable(split)), pa.large_string()).dictionary_encode()
-        word_offsets = offsets_of(np.fromiter(map(len, split), np.int64, len(split)))
-        of_chunks = _concatenate(self._encode_words(words.dictionary), words.indices, word_offsets)
-        return _concatenate(of_chunks, chunks.indices, chunk_offsets)
+        words, offsets = self._pretokenizer.split(texts)
+        words = words.dictionary_encode()
+        ids, ends = flatten(self._encode_words(words.dictionary).take(words.indices))
+        return as_lists(ids, ends[offsets])
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The text of each list of ids. Unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD."""
         data, ends = bytes_of(self.spellings.take(pa.array(ids, mask=ids >= self.size)))
         return pa.array([text.decode(errors="replace") for text in as_bytes(data, ends[offsets]).to_pylist()], "string")
 
-    def _split(self, chunk: str) -> list[str]:
-        if not self._added_pattern.search(chunk):
-            return self._word_pattern.findall(chunk)
-        parts = enumerate(self._added_pattern.split(chunk))
-        return [word for place, part in parts for word in ([part] if place % 2 else self._word_pattern.findall(part))]
-
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         data, offsets = bytes_of(words)
         word, tokens = self._trie.longest_matches(data, offsets)
         pairs = np.flatnonzero(word[1:] == word[:-1])
         failed = np.zeros(len(words), bool)
         failed[word[pairs[~self.compatible(tokens[pairs], tokens[pairs + 1])]]] = True
-        added = pd.Index(self._added.to_pylist()).get_indexer(words.to_numpy(zero_copy_only=False))
+        added = pc.index_in(words, self._added).fill_null(-1).to_numpy()
         failed &= added < 0
         confirmed = (~failed & (added < 0))[word]
         long = np.diff(offsets) > _LOCKSTEP_BYTES
@@ -176,41 +166,30 @@ class _Trie:
         node_of = {prefix: node for node, prefix in enumerate(prefixes)}
         self._edges = pd.Index([-1, *(node_of[prefix[:-1]] * 256 + prefix[-1] for prefix in prefixes[1:])])
         self._tokens = np.array([tokens.get(prefix, -1) for prefix in prefixes])
+        self._first_nodes = self._edges.get_indexer(np.arange(256))
 
     def longest_matches(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Cover each word from the left with the longest tokens. Returns each token's word, and the tokens."""
-        word = owners(offsets)
-        word_ends = offsets[1:][word]
-        token_at, token_end = np.zeros((2, len(data)), np.int64)
-        starts, nodes, length = np.arange(len(data)), np.zeros(len(data), np.int64), 0
+        stretches = -(-np.diff(offsets) // _LOCKSTEP_BYTES)
+        starts = np.repeat(offsets[:-1], stretches) + ranges(0, stretches) * _LOCKSTEP_BYTES
+        ends = np.append(starts, len(data))[1:]
+        token_at = np.full(len(data), -1)
         while len(starts):
-            nodes = self._edges.get_indexer(nodes * 256 + data[starts + length])
+            token_at[starts], lengths = self._longest_match(data, starts, ends)
+            going = np.flatnonzero(starts + lengths < ends)
+            starts, ends = (starts + lengths)[going], ends[going]
+        chosen = np.flatnonzero(token_at >= 0)
+        return owners(offsets)[chosen], token_at[chosen]
+
+    def _longest_match(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The longest token at each start, and its length. Every single byte is a token."""
+        nodes, walking, length = self._first_nodes[data[starts]], np.arange(len(starts)), 1
+        tokens, lengths, room = self._tokens[nodes], np.ones(len(starts), np.int64), ends - starts
+        while len(going := np.flatnonzero((nodes > 0) & (room[walking] > length))):
+            walking = walking[going]
+            nodes = self._edges.get_indexer(nodes[going] * 256 + data[starts[walking] + length])
             length += 1
-            starts, nodes = starts[nodes > 0], nodes[nodes > 0]
-            whole = self._tokens[nodes] >= 0
-            token_at[starts[whole]], token_end[starts[whole]] = self._tokens[nodes[whole]], starts[whole] + length
-            going = starts + length < word_ends[starts]
-            starts, nodes = starts[going], nodes[going]
-        chosen = np.zeros(len(data), bool)
-        starts = offsets[:-1]
-        while len(starts):
-            chosen[starts] = True
-            starts = token_end[starts][token_end[starts] < word_ends[starts]]
-        return word[chosen], token_at[chosen]
-
-
-def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space that a visible ASCII character follows or precedes. No word reaches across such a cut."""
-    data, offsets = bytes_of(texts)
-    visible = (data > 0x20) & (data < 0x7F)
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-2] = (data[1:-1] == 0x20) & (visible[2:] | visible[:-2])
-    cuts[offsets] = True
-    ends = np.flatnonzero(cuts)
-    return as_bytes(data, ends), np.searchsorted(ends, offsets)
-
-
-def _concatenate(lists: pa.ListArray, picks: pa.Array, offsets: np.ndarray) -> pa.ListArray:
-    """Join the picked lists into one list for each stretch of picks."""
-    values, ends = flatten(lists.take(picks))
-    return as_lists(values, ends[offsets])
+            found = self._tokens[np.maximum(nodes, 0)]
+            whole = np.flatnonzero(found >= 0)
+            tokens[walking[whole]], lengths[walking[whole]] = found[whole], length
+        return tokens, lengths

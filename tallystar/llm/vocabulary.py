@@ -12,12 +12,10 @@ import numpy as np
 from tokenizers import Regex, normalizers
 
 from tallystar.llm.bpe import BytePairCodec
+from tallystar.llm.pretokenizer import LETTER, NUMBER, OTHER, SPACE
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# How the byte-level pre-tokenizer finds words. L, N and S stand for the letters, numbers and white space.
-WORD_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
-
 
 def load_codec(path: str | None = None) -> BytePairCodec:
     """Read a tokenizer file, by default ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
@@ -39,7 +37,7 @@ def _parse(text: str) -> BytePairCodec:
     return BytePairCodec(
         [spellings.get(token, b"") for token in range(max(spellings) + 1)],
         [(ids[left], ids[right]) for left, right in pairs],
-        WORD_PATTERN.format(L=_ranges_of(r"\p{L}"), N=_ranges_of(r"\p{N}"), S=_ranges_of(r"\s")),
+        _character_kinds(),
         added,
     )
 
@@ -53,9 +51,8 @@ def _refuse_unsupported(settings: dict) -> None:
         "a pre-tokenizer other than the plain byte-level one": (
             splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter.get("use_regex", True)
         ),
-        "added tokens that hold or strip spaces, or match whole words only": any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
-            for token in settings["added_tokens"]
+        "added tokens that strip spaces or match whole words only": any(
+            token["lstrip"] or token["rstrip"] or token["single_word"] for token in settings["added_tokens"]
         ),
     }
     if found := [problem for problem, present in problems.items() if present]:
@@ -69,10 +66,11 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in printing} | {chr(0x100 + place): byte for place, byte in enumerate(others)}
 
 
-def _ranges_of(category: str) -> str:
-    """A character class as explicit ranges, as the tokenizers library reads it. Unicode versions differ on it."""
+def _character_kinds() -> np.ndarray:
+    """The kind of every code point as the tokenizers library sees it, since Unicode versions differ on that."""
     characters = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
-    members = normalizers.Replace(Regex(f"[^{category}]+"), "").normalize_str(characters)
-    points = np.frombuffer(members.encode("utf-32-le"), "<i4")
-    runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
-    return "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs)
+    kinds = np.full(sys.maxunicode + 1, OTHER, np.uint8)
+    for kind, category in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\s")):
+        members = normalizers.Replace(Regex(f"[^{category}]+"), "").normalize_str(characters)
+        kinds[np.frombuffer(members.encode("utf-32-le"), "<u4")] = kind
+    return kinds
