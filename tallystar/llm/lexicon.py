@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -48,15 +47,11 @@ class Lexicon:
 
     def __init__(self, table: pa.Table, codec: BytePairCodec):
         self._words, self._subwords = table["word"].combine_chunks(), table["subwords"].combine_chunks()
-        self._hashes = hash_each(self._words)
+        places = pd.Series(np.arange(len(table)), hash_each(self._words))
+        self._index = places[~places.index.duplicated()]
         self.counts = table["count"].to_numpy()
         self.codec = codec
 
-    @cached_property
-    def _index(self) -> pd.Series:
-        places = pd.Series(np.arange(len(self._hashes)), self._hashes)
-        return places[~places.index.duplicated()]
-
     def find(self, words: pa.Array) -> np.ndarray:
         """The place of each word, or -1."""
         places = self._index.reindex(hash_each(words), fill_value=-1).to_numpy()
@@ -77,6 +72,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counted = pc.value_counts(pc.ascii_split_whitespace(pc.ascii_lower(batch["text"])).flatten())
         yield pa.record_batch(counted.flatten(), ["word", "count"]).filter(pc.not_equal(counted.field(0), ""))
+    # The worker lives on, and its later tasks need far less than splitting a whole batch took.
+    pa.default_memory_pool().release_unused()
 
 
 def _spell(codec: BytePairCodec, words: pa.Array) -> pa.ListArray:

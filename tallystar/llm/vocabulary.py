@@ -68,7 +68,7 @@ def _byte_alphabet() -> dict[str, int]:
 
 def _character_kinds() -> np.ndarray:
     """The kind of every code point as the tokenizers library sees it, since Unicode versions differ on that."""
-    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    characters = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4").tobytes().decode("utf-32-le")
     kinds = np.full(sys.maxunicode + 1, OTHER, np.uint8)
     for kind, category in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\s")):
         members = normalizers.Replace(Regex(f"[^{category}]+"), "").normalize_str(characters)
