@@ -16,7 +16,7 @@ from tallystar.operators.joins import lookup
 from tallystar.sources.scratch import materialize, self_contained
 
 SHINGLE_CHARS = 8
-# A band has four rows. Lines with a similarity of 0.8 agree in one with a chance of 99.5%, and at 0.9 of 99.998%.
+# A band has four rows. Lines with a similarity of 0.8 agree in some band with a chance of 99.5%, and at 0.9 of 99.998%.
 BANDS = 10
 
 # In UTF-32, a shingle is found by its position rather than by walking the line.
