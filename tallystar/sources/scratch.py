@@ -19,7 +19,7 @@ from tallystar.sources.sizes import input_bytes, observe_size, remember_size
 
 Arguments = ParamSpec("Arguments")
 
-# Beyond one file for each core, a table gets no more than one for so many bytes that its query reads.
+# A table needs no more than one file for so many bytes that its query reads.
 INPUT_BYTES_PER_FILE = 4 * 2**20
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
@@ -51,11 +51,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     if (made := _scope.get()) is not None:
         made.append(folder)
     path = f"{folder.location}/rows"
-    files = min(max(spark.sparkContext.defaultParallelism, input_bytes(rows) // INPUT_BYTES_PER_FILE), 2**31 - 1)
-    run_write(rows, lambda computed: observe_size(computed, size).coalesce(files).write.parquet(path))
+    run_write(_in_few_files(rows), lambda computed: observe_size(computed, size).write.parquet(path))
     return remember_size(spark.read.schema(rows.schema).parquet(path), size)
 
 
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather the result of a small query, unless Spark merges small shuffle partitions by itself.
+
+    That takes a shuffle. A task that ran many partitions in turn would hold the memory of all their sorts and
+    aggregations until its end.
+    """
+    setting = rows.sparkSession.conf.get
+    if setting("spark.sql.adaptive.coalescePartitions.enabled").lower() == "true":
+        return rows
+    files = input_bytes(rows) // INPUT_BYTES_PER_FILE + 1
+    return rows.repartition(files) if files < int(setting("spark.sql.shuffle.partitions")) else rows
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free the tables materialized inside a block or a function at its end, rather than at the application's."""
