@@ -6,6 +6,7 @@ calibrate the softmax, so that a score is the probability of being right and a t
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Sequence
 from itertools import product
 from typing import NamedTuple
@@ -73,11 +74,19 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = 4000, seed: int =
         sample = drawn.where(F.col("rank") < sample_rows / max(counts.count(), 1)).distinct()
         counted = per_text(_count_buckets, "text", "buckets array<int>, counts array<int>")
         sample = materialize(sample.select("lang", "rank", counted.alias("features")))
-        table = sample.orderBy("rank", "lang").limit(sample_rows).select("lang", "features.*").toArrow()
-    languages, labels = np.unique(np.array(table["lang"].to_pylist(), object), return_inverse=True)
-    features = zip(labels, *([row.values.to_numpy() for row in table[name]] for name in ("buckets", "counts")))
-    examples = [Example(label, at, (n / n.sum()).astype(np.float32), int(n.sum())) for label, at, n in features]
-    return train_and_calibrate(languages.tolist(), examples, seed)
+        bounded = sample.orderBy("rank", "lang").limit(sample_rows).select("lang", "rank", "features.*")
+        # One task trains, so that the application's own process receives only the model.
+        fitted = bounded.groupBy().applyInArrow(lambda examples: _fit(examples, seed), "model binary").collect()
+    return LanguageModel(*pickle.loads(fitted[0].model)) if fitted else train_and_calibrate([], [], seed)
+
+
+def _fit(sample: pa.Table, seed: int) -> pa.Table:
+    languages, labels = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
+    examples = []
+    for row in np.lexsort((labels, sample["rank"].to_numpy())):
+        buckets, counts = (sample[name][row].values.to_numpy() for name in ("buckets", "counts"))
+        examples.append(Example(labels[row], buckets, (counts / counts.sum()).astype(np.float32), int(counts.sum())))
+    return pa.table({"model": [pickle.dumps(tuple(train_and_calibrate(languages.tolist(), examples, seed)))]})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_confidence: float = 0.5) -> DataFrame:
