@@ -1,12 +1,19 @@
 """Filling in a skipped single-choice question from the other answers.
 
 Naive Bayes needs a single counting pass, however many classes and responses there are. The model is a table, and
-scoring is a join with it, so neither classes nor tokens are limited in number.
+each block of responses is joined with the part of it that it needs, so neither classes nor tokens are limited in
+number.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.analytics.technologies import new_wishes
@@ -15,19 +22,27 @@ from tallystar.jobs import job
 from tallystar.models import features
 from tallystar.models.features import in_log_units, is_held_out, item_tokens, tokens
 from tallystar.models.registry import record_run, save_model
-from tallystar.operators.joins import lookup, shuffle_tasks
+from tallystar.operators.joins import lookup
 from tallystar.operators.numbering import number_in_order
 from tallystar.schema import DEVELOPER_TYPE, DIMENSIONS, NA, USED, Table
 from tallystar.sources.scratch import materialize, scratch_scope
+from tallystar.sources.sizes import decoded_bytes
 from tallystar.sources.store import TableStore
 from tallystar.star import read_star
 
+# The code that runs in tasks travels with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Responses are scored in blocks of about this size, so many weights at a time. Neither changes a result.
+BLOCK_BYTES = 16 * 2**20
+WEIGHTS_AT_ONCE = 2**20
+
 # Every response has this token, whose weights are the priors of the classes.
 _ANY = ""
 
 
-def _each_token() -> Column:
-    return F.explode(F.array_union("tokens", F.lit([_ANY]))).alias("token")
+def _all_tokens() -> Column:
+    return F.array_union("tokens", F.lit([_ANY]))
 
 
 def fit_classifier(training: DataFrame, target: str) -> DataFrame:
@@ -37,7 +52,7 @@ def fit_classifier(training: DataFrame, target: str) -> DataFrame:
     ``weight`` is the logarithm of the numerator, which is 0 where there is no row. That of the denominator is the
     class's ``cost`` per token.
     """
-    each = training.select(F.col(target).alias("name"), _each_token())
+    each = training.select(F.col(target).alias("name"), F.explode(_all_tokens()).alias("token"))
     counts = materialize(each.groupBy("name", "token").count())
     is_prior = F.col("token") == _ANY
     vocabulary = counts.agg(F.count_distinct("token")).first()[0]
@@ -54,16 +69,51 @@ def fit_classifier(training: DataFrame, target: str) -> DataFrame:
 
 def classify(described: DataFrame, model: DataFrame) -> DataFrame:
     """Add the likeliest class as ``predicted``, the larger one in a tie. Tokens that the model lacks are ignored."""
-    each = described.repartition(shuffle_tasks(described), "response_id").select("response_id", _each_token())
-    known = lookup(each, materialize(model.select("token").distinct()), ["token"], "left_semi")
-    known = known.withColumn("tokens", F.count("*").over(Window.partitionBy("response_id")) - 1)
-    score = F.sum(F.col("weight") - F.col("cost") * F.col("tokens")).alias("score")
-    scores = lookup(known, model.drop("name"), ["token"]).groupBy("response_id", "class_no").agg(score)
-    # The fraction breaks ties, and keeps the aggregation one of plain numbers.
-    best = F.max_by("class_no", F.col("score") + 0.5 / F.col("class_no")).alias("class_no")
+    responses = materialize(described.select("response_id", _all_tokens().alias("tokens")))
+    blocks = decoded_bytes(responses) // BLOCK_BYTES + 1
+    dealt = responses.dropna().withColumn("block", F.pmod(F.xxhash64("response_id"), blocks))
+    needed = materialize(dealt.select("block", F.explode("tokens").alias("token")).distinct())
+    weights = lookup(needed, model.drop("name").dropna(), ["token"])
+    together = dealt.groupBy("block").cogroup(weights.groupBy("block"))
+    best = materialize(together.applyInArrow(_likeliest_classes, "response_id long, class_no long"))
     names = materialize(model.where(F.col("token") == _ANY).select("class_no", F.col("name").alias("predicted")))
-    predicted = lookup(scores.groupBy("response_id").agg(best), names, ["class_no"]).drop("class_no")
-    return lookup(described, materialize(predicted), ["response_id"], "left")
+    return lookup(described, materialize(lookup(best, names, ["class_no"]).drop("class_no")), ["response_id"], "left")
+
+
+def _likeliest_classes(responses: pa.Table, weights: pa.Table) -> pa.Table:
+    """Score one block for every class. As rows of a join, each token of a response would take one for each class."""
+    if not weights:
+        return pa.schema({"response_id": pa.int64(), "class_no": pa.int64()}).empty_table()
+    vocabulary = weights["token"].unique()
+    token_of = pc.index_in(weights["token"], vocabulary).to_numpy()
+    classes, class_of = np.unique(weights["class_no"].to_numpy(), return_inverse=True)
+    weight, costs = weights["weight"].to_numpy(), np.zeros(len(classes), np.int64)
+    np.add.at(costs, class_of, weights["cost"].to_numpy())
+
+    # Rows that share an id are scored as one response.
+    responses = responses.sort_by("response_id")
+    ids, owner, copies = np.unique(responses["response_id"].to_numpy(), return_inverse=True, return_counts=True)
+    listed = responses["tokens"].combine_chunks()
+    found = pc.index_in(listed.flatten(), vocabulary)
+    known = found.drop_null().to_numpy()
+    lengths = np.bincount(owner[pc.list_parent_indices(listed).filter(found.is_valid()).to_numpy()])
+    starts = np.cumsum(lengths) - lengths
+
+    best, highest = np.zeros(len(ids), np.int64), np.full(len(ids), np.iinfo(np.int64).min)
+    width = max(WEIGHTS_AT_ONCE // len(vocabulary), 1)
+    for first in range(0, len(classes), width):
+        cost, within = costs[first : first + width], (first <= class_of) & (class_of < first + width)
+        table = np.zeros((len(vocabulary), len(cost)), np.int64)
+        table[token_of[within], class_of[within] - first] = weight[within]
+        for length in np.unique(lengths):
+            alike, step = np.flatnonzero(lengths == length), max(WEIGHTS_AT_ONCE // (length * len(cost)), 1)
+            for some in np.split(alike, range(step, len(alike), step)):
+                scores = table[known[starts[some, None] + np.arange(length)]].sum(axis=1)
+                scores -= np.outer(copies[some] * (length - 1), cost)
+                top = scores.max(axis=1)
+                best[some] = np.where(top > highest[some], first + scores.argmax(axis=1), best[some])
+                highest[some] = np.maximum(top, highest[some])
+    return pa.table({"response_id": ids, "class_no": classes[best]})
 
 
 @scratch_scope()

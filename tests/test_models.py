@@ -11,12 +11,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallystar.models import ridge, segments
+from tallystar.models import classifiers, ridge, segments
 from tallystar.models.classifiers import classify, classify_remote_work, fit_classifier, predict_developer_type
 from tallystar.models.recommendations import recommend_technologies
 from tallystar.models.registry import load_model
 from tallystar.models.salary import describe, fit_salary_model, predict_amounts, predict_salary, predict_salary_range
 from tallystar.models.segments import SEGMENT_SHARES, SEGMENT_SIZES, segment_respondents
+from tallystar.plans.execution import recording
 from tallystar.quality.plausibility import score_implausible_responses
 from tallystar.schema import FACTS, USED, WANTED
 from tallystar.sources.scratch import materialize
@@ -229,6 +230,31 @@ def test_the_rarest_of_many_tokens_and_classes_still_decides(spark):
     assert known > 1.2 * unknown
 
 
+def test_blocks_find_the_likeliest_class_without_a_row_for_each_response_and_class(spark, monkeypatch):
+    random, roles = np.random.default_rng(3), 50
+    lists = [[f"t{item}" for item in random.choice(12, random.integers(1, 6), replace=False)] for _ in range(1_000)]
+    # Every role has a twin that is trained alike, so each prediction breaks a tie.
+    taught = [(0, f"role {at % (roles // 2)}{twin}", items) for at, items in enumerate(lists[:100]) for twin in "ab"]
+    asked = [(at, None, items) for at, items in enumerate([*lists, [], ["new"], ["t1", "t1", "new", None], None])]
+    columns = "response_id long, role string, tokens array<string>"
+    model = materialize(fit_classifier(frame(spark, columns, taught), "role"))
+    weights = model.collect()
+
+    def likeliest(items):
+        known, scores = set(items) & {row.token for row in weights}, Counter()
+        for token, class_no, name, weight, cost in weights:
+            if token == "" or token in known:
+                scores[class_no, name] += weight - cost * len(known)
+        return max(sorted(scores), key=scores.get)[1]
+
+    monkeypatch.setattr(classifiers, "BLOCK_BYTES", 30_000, raising=False)
+    monkeypatch.setattr(classifiers, "WEIGHTS_AT_ONCE", 100, raising=False)
+    with recording() as steps:
+        predicted = dict(classify(frame(spark, columns, asked), model).select("response_id", "predicted").collect())
+    assert predicted == {at: None if items is None else likeliest(items) for at, _, items in asked}
+    assert max(operator.metrics["rows"] for step in steps for operator in step.operators) < len(asked) * roles / 5
+
+
 def test_surprise_is_the_rarity_of_a_value_among_comparable_responses(outcome, awkward_dir):
     facts = read_rows(awkward_dir, FACTS.name)
     answered = [fact for fact in facts if fact["years_of_experience"] is not None]
