@@ -7,9 +7,15 @@ average (as in Aumüller et al., 2019), so lists of any length get the same guar
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.analytics.technologies import with_toolset
@@ -19,6 +25,9 @@ from tallystar.operators.joins import lookup, shuffle_tasks
 from tallystar.sources.scratch import materialize, self_contained
 from tallystar.star import read_star
 
+# The code that runs in tasks travels with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The search ends when no more than this share of the sets is expected to have a match that is better by this much.
 MISS_SHARE = 0.05
 SHORTFALL = 0.1
@@ -28,16 +37,21 @@ LABEL_LENGTH = 12
 # A set is compared with so many neighbours on either side in every tree.
 REACH = 4
 
+# A label is sorted as longs that hold two symbols each.
+_LABEL = [f"label_{place}" for place in range(0, LABEL_LENGTH, 2)]
+
 
 @self_contained
 def _nearest_sets(toolsets: DataFrame) -> DataFrame:
     """For each set that only one respondent has, by ``first_id``, its best ``match`` of similarity and id."""
+    spread = toolsets.repartition(shuffle_tasks(toolsets), "first_id")
+    is_alone = (F.col("first_id") == F.col("last_id")).alias("is_alone")
+    hashes = F.transform(F.split("toolset", SEPARATOR), lambda item: F.hash(item)).alias("hashes")
+    hashed = materialize(spread.select("country_id", "first_id", is_alone, "toolset", hashes))
     found = None
     for first_tree in count(0, TREES_PER_ROUND):
-        latest = _search(toolsets, range(first_tree, first_tree + TREES_PER_ROUND))
-        merged = (latest if found is None else latest.union(found)).groupBy("first_id", "size")
-        depths = F.flatten(F.collect_list("depths")).alias("depths")
-        found = materialize(merged.agg(F.max("match").alias("match"), depths))
+        latest = _search(hashed, range(first_tree, first_tree + TREES_PER_ROUND))
+        found = materialize(latest if found is None else _merged(latest, found))
         # A tree shows a set of similarity s if the labels agree to the depth searched, which has the chance s^depth.
         better = F.least(F.col("match.similarity") + SHORTFALL, F.lit(1.0))
         missed = F.aggregate("depths", F.lit(1.0), lambda chance, depth: chance * (1 - F.zeroifnull(better**depth)))
@@ -47,48 +61,121 @@ def _nearest_sets(toolsets: DataFrame) -> DataFrame:
             return found.select("first_id", "match")
 
 
-def _search(toolsets: DataFrame, trees: range) -> DataFrame:
-    """Per tree, a set's best neighbour, and the least depth at which all sets that share its prefix were compared."""
-    label = [f"symbol_{place}" for place in range(LABEL_LENGTH)]
-    symbols = {name: _least_hash(F.col("tree") * LABEL_LENGTH + place) for place, name in enumerate(label)}
-    spread = toolsets.repartition(shuffle_tasks(toolsets), "first_id").select(
-        "country_id",
-        "first_id",
-        (F.col("first_id") == F.col("last_id")).alias("is_alone"),
-        F.split("toolset", SEPARATOR).alias("items"),
-        F.explode(F.lit(list(trees))).alias("tree"),
-    )
-    # Ranges of the order, unlike countries, are of even size however many respondents a country has.
-    order = ["tree", "country_id", *label, "first_id"]
-    ranged = materialize(spread.withColumns(symbols)).repartitionByRange(shuffle_tasks(toolsets), *order)
-    around = Window.partitionBy("range", "tree", "country_id").orderBy(*order[2:])
-
-    def match(offset: int) -> Column:
-        theirs = F.lead("items", offset).over(around)
-        shared = F.array_size(F.array_intersect("items", theirs))
-        similarity = F.zeroifnull(shared / (F.array_size("items") + F.array_size(theirs) - shared))
-        return F.struct(similarity.alias("similarity"), F.lead("first_id", offset).over(around).alias("id"))
-
-    beyond = [F.lead(F.struct(*label), offset).over(around) for offset in (-REACH - 1, REACH + 1)]
-    compared = ranged.withColumn("range", F.spark_partition_id()).withColumns(
-        {
-            "match": F.greatest(*(match(offset) for offset in range(-REACH, REACH + 1) if offset)),
-            **dict(zip(("before", "after"), beyond)),
-        }
-    )
-    depth = F.greatest(*(_first_difference(label, side) for side in ("before", "after")))
-    depths = F.array(F.when(depth <= LABEL_LENGTH, depth))
-    return compared.where("is_alone").select("first_id", F.size("items").alias("size"), "match", depths.alias("depths"))
-
+def _merged(latest: DataFrame, found: DataFrame) -> DataFrame:
+    earlier = found.select("first_id", F.struct("match", "depths").alias("earlier"))
+    match, depths = F.greatest("match", "earlier.match"), F.concat("depths", "earlier.depths")
+    both = latest.join(earlier.hint("merge"), "first_id")
+    return both.select("first_id", "size", match.alias("match"), depths.alias("depths"))
 
-def _least_hash(seed: Column) -> Column:
-    return F.array_min(F.transform("items", lambda item: F.hash(item, seed)))
 
-
-def _first_difference(label: list[str], other: str) -> Column:
-    """The length of the shortest prefix that another label does not share. A missing label shares none."""
-    differences = (F.when(~F.col(name).eqNullSafe(F.col(other)[name]), length) for length, name in enumerate(label, 1))
-    return F.coalesce(F.when(F.isnull(other), 0), *differences, F.lit(len(label) + 1))
+def _search(hashed: DataFrame, trees: range) -> DataFrame:
+    """A set's best neighbour, and per tree the least depth at which all sets that share its prefix were compared."""
+    columns = ", ".join([hashed.drop("hashes").schema.toDDL(), *(f"{name} long" for name in ("tree", *_LABEL))])
+    labelled = hashed.mapInArrow(lambda batches: (rows for sets in batches for rows in _label(sets, trees)), columns)
+    # Ranges of the order, unlike countries, are of even size however many respondents a country has.
+    order = ["tree", "country_id", *_LABEL, "first_id"]
+    ranged = labelled.repartitionByRange(shuffle_tasks(hashed), *order).sortWithinPartitions(*order)
+    columns = "first_id long, tree long, size int, similarity double, id long, depth long"
+    compared = ranged.mapInArrow(_compare_along, columns).repartition("first_id")
+
+    # A column for each tree keeps the aggregation one of plain numbers.
+    def of(tree: int, name: str) -> Column:
+        return F.max(F.when(F.col("tree") == tree, F.col(name))).alias(name)
+
+    match = F.greatest(*(F.struct(of(tree, "similarity"), of(tree, "id")) for tree in range(len(trees))))
+    depths = F.array(*(of(tree, "depth") for tree in range(len(trees))))
+    return compared.groupBy("first_id", "size").agg(match.alias("match"), depths.alias("depths"))
+
+
+def _label(sets: pa.RecordBatch, trees: range) -> Iterator[pa.RecordBatch]:
+    """The sets once for each ``tree``, which is numbered within its round, with their labels in it."""
+    items, sizes = sets["hashes"].flatten().dictionary_encode(), sets["hashes"].value_lengths().to_numpy()
+    hashes, item_of = items.dictionary.to_numpy(), items.indices.to_numpy().astype(np.intp)
+    starts = np.cumsum(sizes) - sizes
+    for number, tree in enumerate(trees):
+        seeds = range(tree * LABEL_LENGTH, (tree + 1) * LABEL_LENGTH)
+        symbols = [np.minimum.reduceat(_rehash(hashes, seed)[item_of], starts) for seed in seeds]
+        labelled = sets.drop_columns("hashes").append_column("tree", pa.repeat(number, len(sets)))
+        for name, high, low in zip(_LABEL, symbols[::2], symbols[1::2]):
+            labelled = labelled.append_column(name, pa.array((high << 32) + low + 2**31))
+        yield labelled
+
+
+def _rehash(hashes: np.ndarray, seed: int) -> np.ndarray:
+    """Continue 32-bit MurmurHash3 values with the seed, so that an item's text is hashed only once."""
+
+    def rotated(words: np.ndarray, bits: int) -> np.ndarray:
+        return words << bits | words >> 32 - bits
+
+    word = rotated(np.array([seed], np.uint32) * 0xCC9E2D51, 15) * 0x1B873593
+    state = (rotated(hashes.view(np.uint32) ^ word, 13) * 5 + 0xE6546B64) ^ 4
+    for bits, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        state = (state ^ state >> bits) * factor
+    return state.view(np.int32).astype(np.int64)
+
+
+def _compare_along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare a sorted range batch by batch. The last rows of a batch wait for their neighbours in the next."""
+    rows, done, margin = None, 0, REACH + 1
+    for batch in batches:
+        rows = batch if rows is None else pa.concat_batches([rows, batch])
+        ready = max(len(rows) - margin, done)
+        yield _compare(rows, slice(done, ready))
+        rows, done = rows[max(ready - margin, 0) :], min(ready, margin)
+    if rows is not None:
+        yield _compare(rows, slice(done, None))
+
+
+def _compare(rows: pa.RecordBatch, due: slice) -> pa.RecordBatch:
+    """The best neighbour, the one with the greater id in a tie, and the ``depth`` of each due set that is alone."""
+    tree, country = rows["tree"].to_numpy(), rows["country_id"].dictionary_encode("encode").indices.to_numpy()
+    group, ids = tree * len(rows) + country, rows["first_id"].fill_null(-(2**63)).to_numpy()
+    items = pc.split_pattern(rows["toolset"], SEPARATOR)
+    size, places = items.value_lengths().to_numpy(), np.arange(len(rows))
+    best, highest = places.copy(), np.zeros(len(rows))
+    for gap, shared in enumerate(_shared_items(items), 1):
+        one, other = slice(None, -gap), slice(gap, None)
+        similarity = (group[one] == group[other]) * shared[one] / (size[one] + size[other] - shared[one])
+        for own, theirs in ((one, other), (other, one)):
+            wins = (similarity > highest[own]) | (similarity == highest[own]) & (ids[theirs] > ids[best[own]])
+            best[own], highest[own] = np.where(wins, places[theirs], best[own]), np.maximum(similarity, highest[own])
+    depth = _depths(rows, group)
+    compared = {
+        "first_id": rows["first_id"],
+        "tree": tree,
+        "size": size,
+        "similarity": highest,
+        "id": rows["first_id"].take(best),
+        "depth": pa.array(depth, mask=depth > LABEL_LENGTH),
+    }
+    return pa.record_batch(compared)[due].filter(rows["is_alone"][due])
+
+
+def _shared_items(items: pa.ListArray) -> np.ndarray:
+    """For each gap from 1 to ``REACH``, the number of items that every set shares with the one so far after it."""
+    codes, span = items.flatten().dictionary_encode().indices.to_numpy().astype(np.int64), len(items) + REACH
+    # Sorted by item and then by set, the entries of sets within reach are within reach too.
+    entries = np.sort(codes * span + pc.list_parent_indices(items).to_numpy())
+    holder, shared = entries % span, np.zeros((REACH + 2) * len(items), np.int64)
+    for step in range(1, REACH + 1):
+        gaps = np.minimum(entries[step:] - entries[:-step], REACH + 1)
+        shared += np.bincount(gaps * len(items) + holder[:-step], minlength=len(shared))
+    return shared.reshape(REACH + 2, -1)[1:-1]
+
+
+def _depths(rows: pa.RecordBatch, group: np.ndarray) -> np.ndarray:
+    """The length of the shortest prefix that neither label just out of reach shares. A missing label shares none."""
+    one, other = slice(None, -REACH - 1), slice(REACH + 1, None)
+    agree = group[one] == group[other]
+    length, depths = agree.astype(np.int64), np.zeros(len(rows), np.int64)
+    for name in _LABEL:
+        pair = rows[name].to_numpy()
+        for prefix in (pair >> 32, pair):
+            agree &= prefix[one] == prefix[other]
+            length += agree
+    depths[one] = length
+    depths[other] = np.maximum(depths[other], length)
+    return depths
 
 
 @job

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallystar.estimates import adjustment, neighbours, sampling, sketches
 from tallystar.operators.summaries import RANK_ACCURACY
 from tallystar.plain_sql import plain_sql
+from tallystar.plans.execution import recording
 from tallystar.schema import FACTS, USED
 from tallystar.sources.store import TableStore
 from tests.support import frame, raw_frame, read_rows, run_sql, technologies, tuples, write_tables
@@ -168,6 +169,21 @@ def test_random_long_lists_find_nearly_their_best_match(spark, tmp_path, shortes
     assert sum(shortfall > 0.1 for shortfall in check_neighbours(rows, facts)) <= 0.05 * len(facts)
 
 
+def test_neighbours_are_found_across_batches_without_storing_a_set_for_each_tree(spark, tmp_path):
+    random = np.random.default_rng(4)
+    lists = (";".join(map(str, random.choice(30, random.integers(1, 9), replace=False))) for _ in range(300))
+    facts = [{"response_id": at, "country_id": at % 3, USED: items} for at, items in enumerate(lists)]
+    folder, session, results = write_tables(tmp_path, fact_responses=facts), spark.newSession(), []
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    for batch_rows in (3, 10_000):
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        with recording() as steps:
+            results.append(sorted(neighbours.approx_nearest_respondent(session, folder).collect()))
+        assert max(step.row_count for step in steps) <= len(facts)
+    assert results[0] == results[1]
+    assert sum(shortfall > 0.1 for shortfall in check_neighbours(results[0], facts)) <= 0.02 * len(facts)
+
+
 def test_sample_takes_an_even_tenth_of_every_country(result_of, facts):
     ids = defaultdict(list)
     for fact in sorted(facts, key=lambda fact: fact["response_id"]):
