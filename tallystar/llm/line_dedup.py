@@ -6,7 +6,10 @@ a band of it are compared by their exact Jaccard similarity, and a union-find gr
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.llm.columns import document_key, has_words, pack, unpack
@@ -22,6 +25,10 @@ BANDS = 10
 # In UTF-32, a shingle is found by its position rather than by walking the line.
 _CHAR_BYTES = 4
 
+# Spark aggregates a task's first 65,536 groups at far less cost than the rest. Signing has one per line and band.
+_FAST_GROUPS_SETTING = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
+_FAST_GROUPS_BITS = 20
+
 
 def remove_duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Keep only the first of each group of similar lines in ``text``, and add ``n_lines`` and ``n_removed``.
@@ -52,7 +59,8 @@ def _removals(texts: DataFrame, percent: int) -> DataFrame:
     """The ``positions`` of the lines that each ``key`` loses."""
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("position", "line")).where(has_words("line"))
     lines = lines.withColumn("node", F.xxhash64("line"))
-    signed = materialize(_sign(lines))
+    with _room_for_many_groups(texts.sparkSession):
+        signed = materialize(_sign(lines))
     buckets = shared_buckets(signed.drop("repeated"))
     repeated = signed.where("repeated").select("node", F.lit(False).alias("suspect"))
     involved = repeated.union(buckets.select("node", F.lit(True)))
@@ -66,6 +74,19 @@ def _removals(texts: DataFrame, percent: int) -> DataFrame:
     return later.groupBy("place.key").agg(F.collect_set("place.position").alias("positions"))
 
 
+@contextmanager
+def _room_for_many_groups(spark: SparkSession) -> Iterator[None]:
+    """Enlarge the fast table of the aggregations that run inside the block, unless the caller has chosen its size."""
+    if spark.conf.get(_FAST_GROUPS_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_FAST_GROUPS_SETTING, _FAST_GROUPS_BITS)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_FAST_GROUPS_SETTING)
+
+
 def _sign(lines: DataFrame) -> DataFrame:
     """The ``bucket`` of every distinct line's ``node`` in each band, and whether the line is ``repeated``.
 
@@ -73,10 +94,12 @@ def _sign(lines: DataFrame) -> DataFrame:
     signature holds the least hash in each. An empty row borrows from its band, and an empty band has no bucket.
 
     The shingles are rows of an aggregation rather than items of an array, because only that runs as generated
-    code. They are never shuffled, since the lines are already partitioned by their node.
+    code. They are never shuffled, since the lines are already partitioned by their node. Long lines go first, so
+    that the groups with the most shingles are those in the aggregation's fast table.
     """
     distinct = lines.groupBy("node").agg(F.first("line").alias("line"), (F.count("*") > 1).alias("repeated"))
-    wide = distinct.withColumn("wide", F.encode("line", "UTF-32"))
+    longest_first = distinct.sortWithinPartitions(F.octet_length("line").desc())
+    wide = longest_first.withColumn("wide", F.encode("line", "UTF-32"))
     shingles = wide.withColumn("start", F.explode_outer(_shingle_starts(F.col("wide"))))
     shingles = shingles.select("node", "repeated", _shingle_hash(F.col("wide"), F.col("start")).alias("hash"))
     # Flipping the two leading bits brings each quarter of the hashes to the front in turn.

@@ -8,7 +8,9 @@ from itertools import islice
 from random import Random
 
 import numpy as np
+import pytest
 
+from tallystar.llm import line_dedup
 from tallystar.llm.line_dedup import SHINGLE_CHARS, remove_duplicate_lines
 from tallystar.plans.execution import formatted_plan, recording
 from tests.llm.support import assert_clashes_survive, components, corpus, edited, random_words, similar, words_of
@@ -65,5 +67,26 @@ def test_short_long_and_repetitive_pairs_just_at_the_threshold_are_nearly_always
     assert by_kind.mean(axis=1).min() >= 0.98 and by_kind.max() == 1
 
 
+@pytest.mark.parametrize("chosen, used", [(None, "20"), ("12", "12")])
+def test_long_lines_are_signed_first_in_a_roomy_table_and_the_session_is_left_as_it_was(
+    spark, monkeypatch, chosen, used
+):
+    setting, session = "spark.sql.codegen.aggregate.fastHashMap.capacityBit", spark.newSession()
+    if chosen:
+        session.conf.set(setting, chosen)
+    materialize, stored = line_dedup.materialize, []
+
+    def watched(rows):
+        stored.append((session.conf.get(setting, None), formatted_plan(rows)))
+        return materialize(rows)
+
+    monkeypatch.setattr(line_dedup, "materialize", watched)
+    cleaned = remove_duplicate_lines(corpus(session, [(1, "short\na much longer line"), (2, "other\nshort")]))
+    assert tuples(cleaned, "doc_id", "text") == [(1, "short\na much longer line"), (2, "other")]
+    while_signing, plan = stored[0]
+    assert while_signing == used and re.search(r"octet_length\(line#\d+\) DESC", plan)
+    assert session.conf.get(setting, None) == chosen
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_duplicate_lines(corpus(spark, [])).collect() == []
