@@ -10,7 +10,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def has_words(text: str) -> Column:
-    return F.coalesce(F.col(text).rlike(WORD), F.lit(False))
+    # A text that sorts at or after "!" starts with a word, which spares decoding it for the pattern.
+    return F.coalesce((F.col(text) >= "!") | F.col(text).rlike(WORD), F.lit(False))
 
 
 def word_count(text: str) -> Column:

@@ -6,8 +6,8 @@ a band of it are compared by their exact Jaccard similarity, and a union-find gr
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tallystar.llm.columns import document_key, has_words, pack, unpack
 from tallystar.llm.components import with_root
 from tallystar.llm.set_similarity import Sets, shared_buckets, similar_components
-from tallystar.operators.joins import lookup
+from tallystar.operators.joins import lookup, shuffle_tasks
 from tallystar.sources.scratch import materialize, self_contained
+from tallystar.sources.sizes import input_bytes
 
 SHINGLE_CHARS = 8
 # A band has four rows. Lines with a similarity of 0.8 agree in some band with a chance of 99.5%, and at 0.9 of 99.998%.
@@ -28,6 +29,17 @@ _CHAR_BYTES = 4
 # Spark aggregates a task's first 65,536 groups at far less cost than the rest. Signing has one per line and band.
 _FAST_GROUPS_SETTING = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 _FAST_GROUPS_BITS = 20
+# That table also ends with its one page of memory, which holds the groups of a few megabytes of lines.
+_TASKS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_TASK_BYTES = 4 * 2**20
+_MOST_TASKS = 2**15
+
+# The working tables hold hashes that seldom repeat. Neither a dictionary nor a partial aggregation shrinks them.
+_SETTINGS_FOR_HASHES = {
+    "parquet.enable.dictionary": False,
+    "spark.sql.codegen.aggregate.map.twolevel.partialOnly": False,
+}
 
 
 def remove_duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -41,7 +53,8 @@ def remove_duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     Lines without words always stay. A null text stays null and has no lines. Repeated rows count as one document
     and get the same result. No rows give no rows. Columns named like the two new ones are replaced.
     """
-    removals = _removals(docs.select(document_key().alias("key"), "text"), percent)
+    with _unless_chosen(docs.sparkSession, _SETTINGS_FOR_HASHES):
+        removals = _removals(docs.select(document_key().alias("key"), "text"), percent)
     marked = lookup(pack(docs, key=document_key()), removals, ["key"], "left")
     marked = marked.withColumn("lines", F.split("row.text", "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "positions")
@@ -59,36 +72,46 @@ def _removals(texts: DataFrame, percent: int) -> DataFrame:
     """The ``positions`` of the lines that each ``key`` loses."""
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("position", "line")).where(has_words("line"))
     lines = lines.withColumn("node", F.xxhash64("line"))
-    with _room_for_many_groups(texts.sparkSession):
+    with _room_for_many_groups(lines):
         signed = materialize(_sign(lines))
-    buckets = shared_buckets(signed.drop("repeated"))
-    repeated = signed.where("repeated").select("node", F.lit(False).alias("suspect"))
+    buckets = shared_buckets(signed.select("node", F.shiftright("marked", 1).alias("bucket")))
+    repeated = signed.where(_mark_of("marked") == 1).select("node", F.lit(False).alias("suspect"))
     involved = repeated.union(buckets.select("node", F.lit(True)))
     found = lookup(lines, materialize(involved.groupBy("node").agg(F.bool_or("suspect").alias("suspect"))), ["node"])
     content = F.when(F.col("suspect"), F.col("line")).alias("content")
     places = materialize(found.select("node", F.struct("key", "position").alias("place"), content))
     contents = materialize(places.select("node", "content").where(F.isnotnull("content")).distinct())
-    grouped = with_root(places.drop("content"), similar_components(Sets(contents, _shingle_set), buckets, percent))
+    roots = similar_components(Sets(contents, _shingle_hashes, repeats=True), buckets, percent)
+    grouped = with_root(places.drop("content"), roots)
     firsts = materialize(grouped.groupBy("root").agg(F.min("place").alias("first")))
     later = lookup(grouped, firsts, ["root"]).where(F.col("place") != F.col("first"))
     return later.groupBy("place.key").agg(F.collect_set("place.position").alias("positions"))
 
 
+def _room_for_many_groups(lines: DataFrame) -> AbstractContextManager[None]:
+    """Inside the block, aggregate with a large fast table, in tasks small enough for it to hold their lines' groups."""
+    settings = {_FAST_GROUPS_SETTING: _FAST_GROUPS_BITS, _TASK_BYTES_SETTING: _TASK_BYTES}
+    # Rows that come from no files count as boundless, and keep the session's number of tasks.
+    if shuffle_tasks(lines) < (tasks := input_bytes(lines) // _TASK_BYTES) <= _MOST_TASKS:
+        settings[_TASKS_SETTING] = tasks
+    return _unless_chosen(lines.sparkSession, settings)
+
+
 @contextmanager
-def _room_for_many_groups(spark: SparkSession) -> Iterator[None]:
-    """Enlarge the fast table of the aggregations that run inside the block, unless the caller has chosen its size."""
-    if spark.conf.get(_FAST_GROUPS_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_FAST_GROUPS_SETTING, _FAST_GROUPS_BITS)
+def _unless_chosen(spark: SparkSession, settings: Mapping[str, int | bool]) -> Iterator[None]:
+    """Inside the block, apply those of the settings that the caller has not chosen. None of them changes a result."""
+    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unchosen:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(_FAST_GROUPS_SETTING)
+        for name in unchosen:
+            spark.conf.unset(name)
 
 
 def _sign(lines: DataFrame) -> DataFrame:
-    """The ``bucket`` of every distinct line's ``node`` in each band, and whether the line is ``repeated``.
+    """The bucket of every distinct line's ``node`` in each band, ``marked`` with whether the line is repeated.
 
     This is one-permutation hashing (Li et al., 2012): the hash of a shingle picks one row of one band, and the
     signature holds the least hash in each. An empty row borrows from its band, and an empty band has no bucket.
@@ -104,8 +127,18 @@ def _sign(lines: DataFrame) -> DataFrame:
     shingles = shingles.select("node", "repeated", _shingle_hash(F.col("wide"), F.col("start")).alias("hash"))
     # Flipping the two leading bits brings each quarter of the hashes to the front in turn.
     minima = [F.min(F.col("hash").bitwiseXOR(flip * 2**62)) for flip in (-2, -1, 0, 1)]
-    band = (F.col("hash").bitwiseAND(2**31 - 1) % BANDS).alias("band")
-    return shingles.groupBy("node", "repeated", band).agg(F.xxhash64(*minima).alias("bucket")).drop("band")
+    band = _marked(F.col("hash").bitwiseAND(2**31 - 1) % BANDS, F.col("repeated"))
+    bands = shingles.groupBy("node", band.alias("band")).agg(F.xxhash64(*minima).alias("bucket"))
+    return bands.select("node", _marked(F.col("bucket"), _mark_of("band")).alias("marked"))
+
+
+def _marked(value: Column, mark: Column) -> Column:
+    """Append one bit to a long, which costs less than another column to group by and to store."""
+    return F.shiftleft(value, 1).bitwiseOR(mark.cast("long"))
+
+
+def _mark_of(marked: str) -> Column:
+    return F.col(marked).bitwiseAND(1)
 
 
 def _shingle_starts(wide: Column) -> Column:
@@ -117,9 +150,9 @@ def _shingle_hash(wide: Column, start: Column) -> Column:
     return F.xxhash64(F.substring(wide, start, SHINGLE_CHARS * _CHAR_BYTES))
 
 
-def _shingle_set(line: Column) -> Column:
+def _shingle_hashes(line: Column) -> Column:
     def hashes(wide: Column) -> Column:
         return F.transform(_shingle_starts(wide), lambda start: _shingle_hash(wide, start))
 
     # The array of one item binds the encoded line to a variable, so that it is not encoded again for each shingle.
-    return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0])
+    return F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0]

@@ -15,34 +15,77 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.components import with_root
 from tallystar.operators.graphs import connected_components
-from tallystar.operators.joins import is_empty, lookup, shuffle_tasks
+from tallystar.operators.joins import is_empty, lookup
 from tallystar.sources.scratch import materialize, self_contained
 
 # A bucket with more members is searched through an index. That changes the work, and never the result.
 CROWD = 8
 PAIRS_PER_LANE = 64
+# Shared buckets are found by sorting arrays of about so many.
+BUCKETS_PER_SLICE = 2**18
 
 _ENTRY = ("node", "root", "size", "reach")
+_HOLDER_BITS = 23
 
 
 @dataclass(frozen=True)
 class Sets:
-    """Stored rows of ``node`` and ``content``, and how to get an array of distinct longs from a content."""
+    """Stored rows of ``node`` and ``content``, how to get a content's array of longs, and if that has ``repeats``."""
 
     rows: DataFrame
     elements: Callable[[Column], Column]
+    repeats: bool = False
+
+    def distinct(self, elements: Column) -> Column:
+        return F.array_distinct(elements) if self.repeats else elements
 
 
 @self_contained
 def shared_buckets(entries: DataFrame) -> DataFrame:
     """The entries of ``node`` and ``bucket`` that have company, with the bucket's ``members`` and ``first`` node."""
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("first"))
-    return lookup(entries, materialize(buckets.where(F.col("members") > 1)), ["bucket"])
+    shared = materialize(lookup(entries, materialize(_recurring_buckets(entries)), ["bucket"]))
+    buckets = shared.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("first"))
+    return lookup(shared, materialize(buckets), ["bucket"])
+
+
+def _recurring_buckets(entries: DataFrame) -> DataFrame:
+    """Each ``bucket`` that has more than one entry.
+
+    Nearly all occur once, so counting them would shuffle a row for each. They travel in arrays instead, where
+    sorting brings equal ones together.
+    """
+    merged = _slices(entries).groupBy("slice").agg(F.sort_array(F.flatten(F.collect_list("buckets"))).alias("buckets"))
+    buckets = F.col("buckets")
+    seconds = F.filter(buckets, lambda bucket, at: _is_at(bucket, buckets, at - 1) & ~_is_at(bucket, buckets, at - 2))
+    return merged.select(F.explode(seconds).alias("bucket"))
+
+
+def _is_at(item: Column, items: Column, position: Column) -> Column:
+    return F.equal_null(item, F.get(items, position))
+
+
+def _slices(entries: DataFrame) -> DataFrame:
+    """The ``buckets`` that each partition has for each ``slice``. Buckets are hashes, so only a crowd is uneven.
+
+    An array far above its share keeps two of each bucket, which still shows that the bucket recurs.
+    """
+    partition = F.spark_partition_id().cast("long")
+    total, last = entries.select(partition.alias("partition")).agg(F.count("*"), F.max("partition")).first()
+    slices, share = total // BUCKETS_PER_SLICE + 1, BUCKETS_PER_SLICE // ((last or 0) + 1)
+    pieces = entries.groupBy((partition * slices + F.pmod("bucket", F.lit(slices))).alias("piece"))
+    pieces = pieces.agg(F.collect_list("bucket").alias("buckets"))
+
+    def two_of_each(in_order: Column) -> Column:
+        return F.filter(in_order, lambda bucket, at: ~_is_at(bucket, in_order, at - 2))
+
+    folded = F.transform(F.array(F.sort_array("buckets")), two_of_each)[0]
+    buckets = F.when(F.size("buckets") > 2 * share, folded).otherwise(F.col("buckets"))
+    return pieces.select((F.col("piece") % slices).alias("slice"), buckets.alias("buckets"))
 
 
 @self_contained
@@ -54,7 +97,7 @@ def similar_components(sets: Sets, buckets: DataFrame, percent: int, proposals:
     firsts = buckets.groupBy("node").agg(F.min("first"))
     linker.try_pairs(firsts if proposals is None else firsts.union(proposals))
     divided = _divided_buckets(buckets, linker.roots)
-    crowded = materialize(divided.where(F.col("members") > CROWD).select("node").distinct())
+    crowded = materialize(divided.where(F.col("members") > CROWD).groupBy("node").agg(F.min("bucket").alias("bucket")))
     if is_empty(crowded):
         linker.try_pairs(_small_bucket_pairs(divided))
     else:
@@ -85,21 +128,32 @@ class _Linker:
 
     @self_contained
     def _compare(self, pairs: DataFrame) -> DataFrame:
-        """Only the sets that the pairs name are shuffled. One that is in many pairs is copied into many lanes."""
-        ends = pairs.select(F.explode(F.array("one", "other")).alias("node"))
-        needed = materialize(ends.groupBy("node").agg(F.ceil(F.count("*") / PAIRS_PER_LANE).alias("lanes")))
+        """Only the sets that the pairs name are shuffled. One that is in many pairs is copied into many lanes.
+
+        The set of the end that is joined last is built once for its lane rather than once for each pair.
+        """
+        ends = pairs.select(F.posexplode(F.array("one", "other")).alias("end", "node"))
+        needed = materialize(ends.groupBy("end", "node").agg(F.ceil(F.count("*") / PAIRS_PER_LANE).alias("lanes")))
         every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
-        contents = lookup(self._sets.rows, needed, ["node"]).select("node", every_lane, "content").hint("merge")
-        for end in ("other", "one"):
-            pairs = lookup(pairs.withColumn("node", F.col(end)), needed, ["node"])
-            pairs = pairs.withColumn("lane", F.pmod(F.xxhash64("one", "other"), "lanes")).drop("lanes")
-            pairs = pairs.join(contents, ["node", "lane"]).withColumnRenamed("content", f"{end}_content")
-        for end in ("other", "one"):
-            pairs = pairs.withColumn(f"{end}_set", self._sets.elements(F.col(f"{end}_content")))
-        common, sizes = F.size(F.array_intersect("one_set", "other_set")), F.size("one_set") + F.size("other_set")
-        similar = common.cast("long") * (100 + self._percent) >= sizes.cast("long") * self._percent
+        contents = lookup(self._sets.rows, needed, ["node"])
+        ones, others = (contents.where(F.col("end") == end).select("node", every_lane, "content") for end in (0, 1))
+        one_set = self._sets.distinct(self._sets.elements(F.col("content")))
+        ones = ones.repartition("node", "lane").select("node", "lane", one_set.alias("one_set"))
+        for end, name, side in ((1, "other", others), (0, "one", ones)):
+            pairs = lookup(pairs.withColumn("node", F.col(name)), needed, ["node"]).where(F.col("end") == end)
+            pairs = pairs.withColumn("lane", F.pmod(F.xxhash64("one", "other"), "lanes")).drop("end", "lanes")
+            pairs = pairs.join(side.hint("merge"), ["node", "lane"])
+        pairs = pairs.withColumn("other_set", self._sets.elements(F.col("content")))
+        one, other = F.col("one_set"), F.col("other_set")
+        pairs = pairs.withColumn("union", F.size(F.array_union(one, other)).cast("long"))
+        # Repeats only make a pair look more similar, so they are removed only where it looks similar with them.
+        similar = self._overlap_enough(one, other) & self._overlap_enough(one, self._sets.distinct(other))
         return pairs.select("one", "other", similar.alias("similar"))
 
+    def _overlap_enough(self, one: Column, other: Column) -> Column:
+        """Two sets have as much in common as their sizes exceed that of their ``union``."""
+        return (F.size(one).cast("long") + F.size(other)) * 100 >= F.col("union") * (100 + self._percent)
+
 
 @self_contained
 def _divided_buckets(buckets: DataFrame, roots: DataFrame) -> DataFrame:
@@ -122,21 +176,32 @@ def _prefix_index(nodes: DataFrame, sets: Sets, percent: int) -> DataFrame:
     """Each set under every ``element`` that can be the rarest that it shares with a similar set.
 
     All else that the two share is then among its commoner elements, which limits the other set's size to ``reach``.
-    Of the elements that exactly the same sets hold, one stands in for all.
+    Of the elements that exactly the same sets hold, one stands in for all. Nodes of one ``bucket`` are kept
+    together, so that most of their elements are counted before the shuffle.
     """
-    chosen = lookup(sets.rows, nodes, ["node"]).repartition(shuffle_tasks(nodes), "node")
-    chosen = materialize(chosen.select("node", sets.elements(F.col("content")).alias("elements")))
+    chosen = lookup(sets.rows, nodes, ["node"]).repartitionByRange("bucket", "node")
+    chosen = materialize(chosen.select("node", sets.distinct(sets.elements(F.col("content"))).alias("elements")))
     size = F.size("elements").cast("long").alias("size")
     entries = chosen.select("node", size, "elements").withColumn("element", F.explode("elements")).drop("elements")
     held = entries.groupBy("element").agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node")).alias("by"))
     alike = held.where(F.col("holders") > 1).groupBy("holders", "by")
     standing_in = materialize(alike.agg(F.min("element").alias("element"), F.count("*").alias("weight")).drop("by"))
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "element")
-    ranked = lookup(entries, standing_in, ["element"]).withColumn("overlap", F.sum("weight").over(commonest_first))
-    reach = F.floor(F.col("overlap") * (100 + percent) / percent) - F.col("size")
-    return ranked.where(F.col("overlap") * 100 >= F.col("size") * percent).select(
-        "element", "node", "size", reach.alias("reach")
-    )
+    ranks = F.explode(F.array_repeat(_rank(F.col("holders"), F.col("element")), F.col("weight").cast("int")))
+    ranked = lookup(entries, standing_in, ["element"]).select("node", "size", ranks.alias("rank"))
+    rarest_first = F.sort_array(F.collect_list("rank")).alias("ranks")
+    ranked = ranked.groupBy("node").agg(F.max("size").alias("size"), rarest_first)
+    spare = F.size("ranks") - F.ceil(F.col("size") * percent / 100)
+    prefix = F.slice("ranks", 1, F.greatest(spare + 1, F.lit(0)).cast("int"))
+    firsts = F.transform(prefix, lambda rank, at: F.when(~_is_at(rank, F.col("ranks"), at - 1), rank))
+    index = ranked.select("node", "size", F.size("ranks").alias("shared"), F.posexplode(firsts).alias("at", "element"))
+    reach = F.floor((F.col("shared") - F.col("at")).cast("long") * (100 + percent) / percent) - F.col("size")
+    return index.where(F.isnotnull("element")).select("element", "node", "size", reach.alias("reach"))
+
+
+def _rank(holders: Column, element: Column) -> Column:
+    """A long that names an element and sorts rare ones first. Should two get the same, that only adds candidates."""
+    rarity = F.shiftleft(F.least(holders, F.lit(2**_HOLDER_BITS - 1)), 63 - _HOLDER_BITS)
+    return rarity.bitwiseOR(F.shiftrightunsigned(F.xxhash64(element), _HOLDER_BITS + 1))
 
 
 def _may_be_similar(one: str, other: str) -> Column:

@@ -11,8 +11,10 @@ import numpy as np
 import pytest
 
 from tallystar.llm import line_dedup
+from tallystar.llm.columns import has_words
 from tallystar.llm.line_dedup import SHINGLE_CHARS, remove_duplicate_lines
 from tallystar.plans.execution import formatted_plan, recording
+from tallystar.sources.sizes import input_bytes
 from tests.llm.support import assert_clashes_survive, components, corpus, edited, random_words, similar, words_of
 from tests.support import tuples
 
@@ -88,5 +90,21 @@ def test_long_lines_are_signed_first_in_a_roomy_table_and_the_session_is_left_as
     assert session.conf.get(setting, None) == chosen
 
 
+def test_a_larger_input_is_signed_in_more_tasks_and_the_session_is_left_as_it_was(spark, monkeypatch):
+    session = spark.newSession()
+    docs = line_dedup.materialize(corpus(session, [(number, f"line {number}") for number in range(50)]))
+    monkeypatch.setattr(line_dedup, "_TASK_BYTES", input_bytes(docs) // 20)
+    before = session.conf.getAll
+    with line_dedup._room_for_many_groups(docs):
+        assert re.search(r"hashpartitioning\(text#\d+, 20\)", formatted_plan(docs.groupBy("text").count()))
+    assert session.conf.getAll == before
+
+
+def test_a_line_has_words_whatever_it_starts_with(spark):
+    texts = [None, "", " ", "\t\r", "\x0b\x0c", "!", " a", "\ta", "\x00", "\x1f", "\xa0", "é", "😀"]
+    found = corpus(spark, enumerate(texts)).select("doc_id", has_words("text"))
+    assert tuples(found) == [(number, bool(words_of(text or ""))) for number, text in enumerate(texts)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_duplicate_lines(corpus(spark, [])).collect() == []
